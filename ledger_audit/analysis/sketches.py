@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledger_audit.functions.dates import month_name, month_number, quarter_name
 from ledger_audit.operators.columns import with_invoice_date
 from ledger_audit.operators.invoices import exclude_prefixes, total_invoices
+from ledger_audit.operators.joins import look_up
 from ledger_audit.operators.periods import dated_by_quarter
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 
@@ -52,16 +53,23 @@ def size_percentiles(
     rank_error: float = 0.001,
     rules: AuditRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Percentiles of the absolute invoice totals in each quarter, off by at most ``rank_error`` in rank."""
+    """Percentiles of the absolute invoice totals in each quarter, off by at most ``rank_error`` in rank.
+
+    The sketch works in floating point, so each answer is traced back to an invoice for its exact amount.
+    """
     invoices = total_invoices(dated_by_quarter(exclude_prefixes(ledger, rules.excluded_prefixes)), "quarter")
+    sizes = invoices.selectExpr("quarter", "abs(total) AS amount", "double(abs(total)) AS size")
     fractions = [percentile / 100 for percentile in percentiles]
-    quarters = invoices.groupBy("quarter").agg(
+    quarters = sizes.groupBy("quarter").agg(
         F.count("*").alias("invoice_count"),
-        F.percentile_approx(F.abs("total"), fractions, math.ceil(1 / rank_error)).alias("amounts"),
+        F.percentile_approx("size", fractions, math.ceil(1 / rank_error)).alias("sizes"),
+    )
+    point = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "sizes")).alias("pct", "size")
+    return (
+        look_up(sizes, quarters.select("quarter", "invoice_count", point), ["quarter", "size"], "inner")
+        .groupBy(quarter_name(F.col("quarter")).alias("quarter"), "pct", "invoice_count")
+        .agg(F.min("amount").alias("amount"))
     )
-    points = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "amounts")).alias("pct", "amount")
-    named = quarters.select(quarter_name(F.col("quarter")).alias("quarter"), "invoice_count", points)
-    return named.select("quarter", "pct", "invoice_count", "amount")
 
 
 def frequent_values(

@@ -48,17 +48,11 @@ def scan_folders(year: Column, month: Column) -> dict[str, Column]:
     return {when: F.concat(label, F.lit(" Invoices")) for when, label in quarter_labels(year, month).items()}
 
 
-def linked_image(image: Column, is_first: Column) -> Column:
-    """The image if it gets links, else null. Only an exhibit's first line has links."""
-    return F.when(is_first & names_image(image), image)
-
-
-def hyperlink(image: Column, root: str, folder: Column, style: LinkStyle = STANDARD_RULES.links) -> Column:
-    """A spreadsheet formula that opens the image; the placeholder if the image is null.
+def hyperlink(image: Column, root: Column, folder: Column, style: LinkStyle = STANDARD_RULES.links) -> Column:
+    """A spreadsheet formula that opens the image; the placeholder if the slot names no file.
 
     Double quotes are doubled, so no file name can end the formula's text and add to it.
     """
-    base = F.lit(style.separator.join((root, style.image_folder, "")))
-    path = F.replace(F.concat(base, folder, F.lit(style.separator), image), F.lit('"'), F.lit('""'))
-    formula = F.format_string('=HYPERLINK("%1$s", "%1$s")', path)
-    return F.when(image.isNotNull(), formula).otherwise(PLACEHOLDER)
+    path = F.concat_ws(style.separator, root, F.lit(style.image_folder), folder, image)
+    formula = F.format_string('=HYPERLINK("%1$s", "%1$s")', F.replace(path, F.lit('"'), F.lit('""')))
+    return F.when(names_image(image), formula).otherwise(PLACEHOLDER)

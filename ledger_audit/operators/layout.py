@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledger_audit import schema
 from ledger_audit.functions.dates import display_date
-from ledger_audit.functions.labels import exhibit_filename, hyperlink, linked_image, scan_folders, sequence_label
+from ledger_audit.functions.labels import exhibit_filename, hyperlink, scan_folders, sequence_label
 from ledger_audit.operators.columns import as_clock_time
 from ledger_audit.rules import STANDARD_RULES, AuditRules, LinkStyle, Period
 
@@ -40,16 +40,24 @@ def exhibit_labels(lines: DataFrame) -> DataFrame:
 
 
 def image_links(lines: DataFrame, style: LinkStyle = STANDARD_RULES.links) -> DataFrame:
-    """Add the sixteen links: four images, in two stores, in the current and the next quarter's folder."""
-    is_first = F.col("is_first")
+    """Add the sixteen links: four images, in two stores, in the current and the next quarter's folder.
+
+    Only an exhibit's first line has links, so they are built together behind that one test.
+    """
+    roots = {f"_root_{store}": F.lit(root) for store, root in style.roots.items()}
     folders = scan_folders(F.col("report_year"), F.col("report_month"))
-    pieces = {f"_folder_{when}": F.when(is_first, folder) for when, folder in folders.items()}
-    pieces |= {f"_linked_{slot}": linked_image(F.col(f"image_{slot}"), is_first) for slot in schema.SLOTS}
-    links = {
-        name: hyperlink(F.col(f"_linked_{slot}"), style.roots[store], F.col(f"_folder_{when}"), style)
-        for name, (store, slot, when) in schema.LINK_COLUMNS.items()
-    }
-    return lines.withColumns(pieces).withColumns(links).drop(*pieces)
+    places = roots | {f"_folder_{when}": F.when(F.col("is_first"), folder) for when, folder in folders.items()}
+    targets = ", ".join(
+        f"(image_{slot} AS image, _root_{store} AS root, _folder_{when} AS folder)"
+        for store, slot, when in schema.LINK_COLUMNS.values()
+    )
+    links = F.transform(F.expr(f"array({targets})"), lambda to: hyperlink(to.image, to.root, to.folder, style))
+    linked = lines.withColumns(places).withColumn("_links", F.when(F.col("is_first"), links))
+    columns = (
+        f"coalesce(_links[{index}], '{schema.PLACEHOLDER}') AS {name}"
+        for index, name in enumerate(schema.LINK_COLUMNS)
+    )
+    return linked.selectExpr("*", *columns).drop("_links", *places)
 
 
 def add_review_columns(lines: DataFrame, columns: Sequence[str] = tuple(schema.REVIEW_HEADERS)) -> DataFrame:

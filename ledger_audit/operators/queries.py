@@ -153,8 +153,8 @@ def first_image_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """A link to each entry's first image in the scan folder of the quarter in which it was indexed."""
     entries = columns.strip_timezones(Tables(spark, data_dir).crosswalk)
     folder = labels.scan_folders(F.year("indexed_at"), F.month("indexed_at"))["cur"]
-    image = labels.linked_image(F.col("image_1"), F.lit(True))
-    return entries.select("row_id", labels.hyperlink(image, STANDARD_RULES.links.drive_root, folder).alias("link"))
+    link = labels.hyperlink(F.col("image_1"), F.lit(STANDARD_RULES.links.drive_root), folder)
+    return entries.select("row_id", link.alias("link"))
 
 
 def invoice_links(spark: SparkSession, data_dir: str, period: Period = AUDIT_PERIOD) -> DataFrame:

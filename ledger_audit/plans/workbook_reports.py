@@ -102,6 +102,7 @@ def report_each_workbook(
     unpriced = report.reported_invoices(selected.where("NOT has_amounts").drop("gross_amt"), rules, "workbook_id")
     invoices = attach_images(priced.unionByName(unpriced, allowMissingColumns=True), crosswalk_files.entries())
     numbered = exhibit_labels(in_period(report.number_lines(selected, invoices, rules, "workbook_id"), period))
+    numbered = numbered.withColumn("first_amt", F.when(F.col("has_amounts"), F.col("first_amt")))
 
     standard_name = report_name(F.lit(period.year), F.lit(period.first_month), rules.report_title)
     file_name = F.format_string("%d/%s", "workbook_id", standard_name).alias("file_name")
