@@ -6,8 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.columns import with_invoice_date
-from ledger_audit.operators.invoices import distinct_charges, earliest_line, exclude_prefixes, total_charges
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.invoices import (
+    date_place,
+    distinct_charges,
+    exclude_prefixes,
+    join_to_lines,
+    total_charges,
+)
+from ledger_audit.operators.joins import broadcast_if_small, look_up
 from ledger_audit.operators.running import Previous, RowNumber, RunningSum, with_running
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 from ledger_audit.schema import CHARGE_KEY, MONEY_SUM
@@ -70,8 +76,9 @@ def match_credits(ledger: DataFrame) -> DataFrame:
     group = ["vendor_name", "property", "size"]
     lines = with_invoice_date(ledger).where("vendor_name IS NOT NULL AND property IS NOT NULL AND gross_amt != 0")
     lines = lines.withColumn("size", F.abs("gross_amt"))
-    credited = lines.where("gross_amt < 0").select(group).distinct()
-    charges = distinct_charges(look_up(lines, credited, group, "left_semi"), "size", first=earliest_line())
+    groups = lines.groupBy(group).agg(F.count("*").alias("line_count"), F.min("gross_amt").alias("lowest"))
+    credited = join_to_lines(lines, groups.where("lowest < 0").drop("lowest"), group, "left_semi")
+    charges = distinct_charges(credited, "size", first=F.min(date_place()))
     numbered = with_running(
         charges.select(*group, "gross_amt", "invoice_no", "first.*"),
         ["undated", "inv_ts", "row_id"],
@@ -103,10 +110,10 @@ def amount_outliers(ledger: DataFrame, factor: int = 20) -> DataFrame:
     amounts = charges.groupBy("billing_cat", "gross_amt").count()
     counted = with_running(amounts, ["gross_amt"], by=["billing_cat"], up_to=RunningSum(F.col("count")))
     sizes = counted.groupBy("billing_cat").agg(F.max("up_to").alias("size"))
-    upper_half = look_up(counted, sizes, ["billing_cat"]).where("2 * up_to >= size")
+    upper_half = look_up(counted, broadcast_if_small(sizes), ["billing_cat"]).where("2 * up_to >= size")
     medians = upper_half.groupBy("billing_cat").agg(F.min("gross_amt").alias("median_amt"))
-    outliers = look_up(charges, medians, ["billing_cat"]).where(F.col("gross_amt") > factor * F.col("median_amt"))
-    return outliers.selectExpr(
+    compared = look_up(charges, broadcast_if_small(medians), ["billing_cat"])
+    return compared.where(F.col("gross_amt") > factor * F.col("median_amt")).selectExpr(
         "min_row_id",
         "invoice_no",
         "vendor_name",

@@ -26,6 +26,7 @@ from ledger_audit.operators.periods import dated_by_quarter, with_quarter
 from ledger_audit.operators.running import with_position
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 from ledger_audit.schema import MONEY_SUM
+from ledger_audit.workspace import checkpoint
 
 THRESHOLDS = (0, 500, 1000, 2000, 5000, 10000, 25000)
 
@@ -56,7 +57,8 @@ def invoices_across_quarters(ledger: DataFrame, rules: AuditRules = STANDARD_RUL
     Undated lines count as a quarter. ``flips`` marks where the part and the whole lie on different sides of
     the threshold.
     """
-    parts = total_invoices(with_quarter(ledger), "quarter").selectExpr("invoice_no", "quarter", "total AS quarter_total")
+    totals = total_invoices(with_quarter(ledger), "quarter")
+    parts = totals.selectExpr("invoice_no", "quarter", "total AS quarter_total")
     quarter_count = F.count("*").over(Window.partitionBy("invoice_no"))
     spread = parts.withColumn("quarter_count", quarter_count).where("quarter_count > 1")
     return spread.join(total_invoices(ledger), "invoice_no").select(
@@ -71,7 +73,8 @@ def invoices_across_quarters(ledger: DataFrame, rules: AuditRules = STANDARD_RUL
 
 def numbers_shared_by_vendors(ledger: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
     """Vendors who use the same invoice number, and whether pooling moves them across the threshold."""
-    bills = total_invoices(ledger, "vendor_name").selectExpr("invoice_no", "vendor_name", "total AS vendor_total")
+    totals = total_invoices(ledger, "vendor_name")
+    bills = checkpoint(totals.selectExpr("invoice_no", "vendor_name", "total AS vendor_total"))
     pools = bills.groupBy("invoice_no").agg(
         F.count("vendor_name").alias("vendor_count"), F.sum("vendor_total").cast(MONEY_SUM).alias("pooled_total")
     )
@@ -129,16 +132,16 @@ def top_vendors(ledger: DataFrame, count: int = 10, rules: AuditRules = STANDARD
     """
     key = ["quarter", "invoice_no"]
     lines = dated_by_quarter(exclude_prefixes(ledger, rules.excluded_prefixes))
-    bills = total_invoices(lines, "quarter", "vendor_name").select(*key, "vendor_name", "total")
+    bills = checkpoint(total_invoices(lines, "quarter", "vendor_name").select(*key, "vendor_name", "total"))
     reportable = filter_material(bills.groupBy(key).agg(F.sum("total").alias("total")), rules.threshold, "total")
-    quarters = reportable.groupBy("quarter").agg(F.sum("total").alias("quarter_amount"))
-    vendors = (
-        look_up(bills.where("vendor_name IS NOT NULL"), reportable.select(key), key, "left_semi")
+    vendors = checkpoint(
+        look_up(bills, reportable.select(key), key, "left_semi")
         .groupBy("quarter", "vendor_name")
         .agg(F.sum("total").cast(MONEY_SUM).alias("amount"), F.count("*").alias("invoice_count"))
     )
     rank = F.row_number().over(Window.partitionBy("quarter").orderBy(F.desc("amount"), "vendor_name"))
-    leaders = vendors.withColumn("vendor_rank", rank).where(F.col("vendor_rank") <= count)
+    leaders = vendors.dropna(subset="vendor_name").withColumn("vendor_rank", rank).where(F.col("vendor_rank") <= count)
+    quarters = vendors.groupBy("quarter").agg(F.sum("amount").alias("quarter_amount"))
     return leaders.join(quarters, "quarter").select(
         quarter_name(F.col("quarter")).alias("quarter"),
         "vendor_rank",

@@ -24,7 +24,8 @@ def profile_text_columns(ledger: DataFrame, columns: Sequence[str] = PROFILED_CO
     One scan counts each distinct value; the text tests then run once per value instead of once per line.
     """
     months = ledger.select(month_number(utc_day("loaded_at")).alias("load_month"), *columns)
-    counts = months.unpivot("load_month", list(columns), "column_name", "value").groupBy("load_month", "column_name", "value").count()
+    cells = months.unpivot("load_month", list(columns), "column_name", "value")
+    counts = cells.groupBy(cells.columns).count()
     value, count = F.col("value"), F.col("count")
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), "value")))
     profile = counts.groupBy("load_month", "column_name").agg(

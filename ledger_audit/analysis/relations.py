@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.functions.text import blank_to_null, is_blank
 from ledger_audit.operators.crosswalk import invoice_images
 from ledger_audit.operators.graphs import chain_roots, linked_groups
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import look_up, look_up_salted
+from ledger_audit.schema import named
 from ledger_audit.workspace import checkpoint
 
 REBILL_MARK = "REBILL OF "
@@ -28,29 +29,27 @@ def vendor_groups(ledger: DataFrame) -> DataFrame:
     folded = F.nullif(F.regexp_replace(F.lower("member"), r"[^\p{L}\p{Nd}]+", ""), F.lit(""))
     tokens = F.array(F.concat(F.lit("code:"), "vendor_code"), F.concat(F.lit("name:"), folded))
     holdings = accounts.select("member", F.explode(tokens).alias("token")).where("token IS NOT NULL")
-    placed = _with_leader(accounts, linked_groups(holdings))
-    groups = placed.groupBy("leader").agg(
-        F.count_distinct("member").alias("name_count"),
-        F.count_distinct("vendor_code").alias("code_count"),
-        F.sum("lines").alias("line_count"),
+    names = _describe_groups(
+        accounts,
+        linked_groups(holdings),
+        code_count=F.count_distinct("vendor_code"),
+        line_count=F.sum("lines"),
     )
-    names = look_up(placed.select("member", "leader").distinct(), groups, ["leader"])
-    return names.withColumnsRenamed({"member": "vendor_name", "leader": "group_name"})
+    return names.withColumnsRenamed({"member": "vendor_name", "leader": "group_name", "members": "name_count"})
 
 
 def scan_bundles(crosswalk: DataFrame) -> DataFrame:
     """Bundle the invoices whose scans overlap, directly or through others."""
     holdings = checkpoint(invoice_images(crosswalk).toDF("member", "token"))
-    placed = _with_leader(holdings, linked_groups(holdings))
-    bundles = placed.groupBy("leader").agg(
-        F.count_distinct("member").alias("invoice_count"), F.count_distinct("token").alias("image_count")
-    )
-    invoices = look_up(placed.select("member", "leader").distinct(), bundles, ["leader"])
-    return invoices.withColumnsRenamed({"member": "invoice_no", "leader": "bundle_id"})
+    invoices = _describe_groups(holdings, linked_groups(holdings), image_count=F.count_distinct("token"))
+    return invoices.withColumnsRenamed({"member": "invoice_no", "leader": "bundle_id", "members": "invoice_count"})
 
 
-def _with_leader(rows: DataFrame, followers: DataFrame) -> DataFrame:
-    return look_up(rows, followers, ["member"]).withColumn("leader", F.coalesce("leader", "member"))
+def _describe_groups(rows: DataFrame, followers: DataFrame, **measures: Column) -> DataFrame:
+    """Each ``member`` with its group's ``leader``, number of ``members`` and aggregates of the group's rows."""
+    placed = checkpoint(look_up(rows, followers, ["member"]).withColumn("leader", F.coalesce("leader", "member")))
+    groups = placed.groupBy("leader").agg(F.count_distinct("member").alias("members"), *named(measures))
+    return look_up_salted(placed.select("member", "leader").distinct(), groups, ["leader"], spread_by=["member"])
 
 
 def trace_rebills(ledger: DataFrame) -> DataFrame:

@@ -6,20 +6,20 @@ sequence numbers sort anything; the others work on aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.functions.text import has_prefix
 from ledger_audit.operators.invoices import (
+    date_place,
     distinct_charges,
-    earliest_line,
     exclude_prefixes,
     filter_material,
     is_material,
     sum_or_zero,
     total_invoices,
 )
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import broadcast_if_small, look_up
 from ledger_audit.operators.periods import Calendar, select_period
 from ledger_audit.operators.running import RunNumber, with_running
 from ledger_audit.plans.report import report_lines
@@ -68,7 +68,7 @@ def reconcile(lines: DataFrame, periods: DataFrame, rules: AuditRules = STANDARD
         ) AS (fate, lines, invoices, gross)""",
     )
 
-    def summed(name: str, ledger_figure: object):
+    def summed(name: str, ledger_figure: object) -> Column:
         return F.sum(name) + F.when(F.col("fate") == "outside_span", ledger_figure).otherwise(0)
 
     fates = shares.where("fate IS NOT NULL").groupBy("report_id", "fate").agg(
@@ -90,7 +90,8 @@ def lines_out_of_period(lines: DataFrame, periods: DataFrame, rules: AuditRules
                 WHEN inv_ts > last_ts THEN 'after'
                 WHEN NOT array_contains(months, month(inv_ts)) THEN 'gap_month' END"""
     )
-    strays = look_up(reported, bounds, ["report_id"]).withColumn("reason", reason).where("reason IS NOT NULL")
+    judged = look_up(reported, broadcast_if_small(bounds), ["report_id"]).withColumn("reason", reason)
+    strays = judged.where("reason IS NOT NULL")
     holders = reported.groupBy("row_id").agg((F.count("*") - 1).alias("other_reports"))
     return strays.join(holders, "row_id").select(
         "report_id", "row_id", "invoice_no", "seq_no", "inv_ts", "reason", "first_amt", "other_reports"
@@ -104,10 +105,10 @@ def spend_rollup(lines: DataFrame, periods: DataFrame, rules: AuditRules = STAND
     """
     key, kind = ["report_id", "invoice_no"], ["billing_cat_type", "billing_cat"]
     selected = exclude_prefixes(Calendar(lines).lines_by_period(periods, rules), rules.excluded_prefixes)
-    typed = checkpoint(
-        distinct_charges(selected.where("invoice_no IS NOT NULL"), "report_id", "billing_cat_type", first=earliest_line())
-    )
-    amounts = typed.groupBy("report_id", *CHARGE_KEY).agg(F.min_by("billing_cat_type", "first").alias("billing_cat_type"))
+    numbered = selected.where("invoice_no IS NOT NULL")
+    typed = checkpoint(distinct_charges(numbered, "report_id", "billing_cat_type", "inv_ts", row_id=F.min("row_id")))
+    first_type = F.min_by("billing_cat_type", date_place()).alias("billing_cat_type")
+    amounts = typed.groupBy("report_id", *CHARGE_KEY).agg(first_type)
     amount = F.col("gross_amt")
     cells = checkpoint(
         typed.select(*key, *kind, "line_count")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.invoices import exclude_prefixes, total_invoices
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import broadcast_if_small, look_up
 from ledger_audit.operators.running import RowNumber, RunningSum, with_running
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 from ledger_audit.schema import MONEY_SUM
@@ -29,7 +29,8 @@ def sample_by_amount(
 
     laid_out = with_running(_population(ledger, rules), ["invoice_no"], running_total=RunningSum(F.col("total")))
     hits = points_up_to("running_total") - points_up_to("running_total - total")
-    return laid_out.withColumns({"running_total": F.col("running_total").cast(MONEY_SUM), "hits": hits}).where("hits > 0")
+    drawn = laid_out.withColumn("hits", hits).where("hits > 0")
+    return drawn.withColumn("running_total", F.col("running_total").cast(MONEY_SUM))
 
 
 def sample_below_threshold(
@@ -40,10 +41,12 @@ def sample_below_threshold(
     ``weight`` is how many invoices of its band each drawn one stands for.
     """
     small = _population(ledger, rules).where(F.col("total") < rules.threshold)
-    banded = small.selectExpr("*", f"int(total div {stratum_width}) AS stratum", "unhex(sha2(invoice_no, 256)) AS digest")
+    stratum = F.expr(f"int(total div {stratum_width})")
+    banded = small.withColumns({"stratum": stratum, "digest": F.unhex(F.sha2("invoice_no", 256))})
     queued = with_running(banded, ["digest", "invoice_no"], by=["stratum"], draw_no=RowNumber())
     strata = queued.groupBy("stratum").agg(
         F.count("*").alias("stratum_size"), F.expr(f"(count(*) * {percent} + 99) div 100 AS drawn")
     )
-    drawn = look_up(queued, strata, ["stratum"]).where("draw_no <= drawn")
-    return drawn.selectExpr("invoice_no", "total", "stratum", "stratum_size", "draw_no", "stratum_size / drawn AS weight")
+    drawn = look_up(queued, broadcast_if_small(strata), ["stratum"]).where("draw_no <= drawn")
+    weight = F.expr("stratum_size / drawn AS weight")
+    return drawn.select("invoice_no", "total", "stratum", "stratum_size", "draw_no", weight)

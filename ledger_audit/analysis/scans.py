@@ -12,7 +12,7 @@ from ledger_audit.analysis.materiality import reportable_invoices
 from ledger_audit.functions.labels import scan_folders
 from ledger_audit.functions.text import names_image
 from ledger_audit.operators.crosswalk import dedupe_crosswalk, invoice_images, named_images
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import broadcast_if_small, look_up, look_up_salted
 from ledger_audit.operators.layout import exhibit_labels
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 from ledger_audit.schema import IMAGE_COLUMNS, SLOTS
@@ -44,11 +44,11 @@ def lost_images(crosswalk: DataFrame) -> DataFrame:
         .groupBy("invoice_no", "image")
         .agg(F.min("row_id").alias("found_row_id"))
     )
-    kept = dedupe_crosswalk(crosswalk).select(
-        "invoice_no", F.col("row_id").alias("kept_row_id"), F.array_distinct(named_images()).alias("kept")
+    kept = dedupe_crosswalk(crosswalk, listed=F.count("*")).select(
+        "invoice_no", "listed", F.col("row_id").alias("kept_row_id"), F.array_distinct(named_images()).alias("kept")
     )
-    lost = look_up(mentions, kept, ["invoice_no"], "inner").where("NOT array_contains(kept, image)")
-    return lost.selectExpr(
+    compared = look_up_salted(mentions, checkpoint(kept), ["invoice_no"], "inner", spread_by=["image"], size="listed")
+    return compared.where("NOT array_contains(kept, image)").selectExpr(
         "invoice_no",
         "image",
         "kept_row_id",
@@ -62,7 +62,8 @@ def _exhibit_slots(numbered: DataFrame) -> DataFrame:
     """One row per exhibit and linked image, with the two folders linked to; a null ``slot`` without images."""
     slots = F.array(*(F.struct(F.lit(slot).alias("slot"), F.col(f"image_{slot}").alias("image")) for slot in SLOTS))
     folders = scan_folders(F.col("report_year"), F.col("report_month"))
-    linked = numbered.where("is_first").select("*", F.inline_outer(F.filter(slots, lambda item: names_image(item["image"]))))
+    filled = F.filter(slots, lambda slot: names_image(slot["image"]))
+    linked = numbered.where("is_first").select("*", F.inline_outer(filled))
     return linked.withColumns({"name": F.lower("image")} | {f"{when}_folder": name for when, name in folders.items()})
 
 
@@ -70,11 +71,13 @@ def link_targets(numbered: DataFrame, files: DataFrame, *by: str) -> DataFrame:
     """For each link of some numbered report lines, where the file really is."""
     places = checkpoint(files.select(F.lower("file_name").alias("name"), "folder").distinct())
     links = _exhibit_slots(numbered).where("slot IS NOT NULL")
-    links = look_up(links, places.groupBy("name").agg(F.count("*").alias("folder_count")), ["name"])
+    key = ["name", "cur_folder", "next_folder"]
+    folder_counts = places.groupBy("name").agg(F.count("*").alias("folder_count"))
+    targets = look_up(links.groupBy(key).agg(F.count("*").alias("links")), folder_counts, ["name"])
     for when in ("cur", "next"):
         held = places.selectExpr("name", f"folder AS {when}_folder", f"true AS in_{when}")
-        links = look_up(links, held, ["name", f"{when}_folder"])
-    return links.selectExpr(
+        targets = look_up(targets, held, ["name", f"{when}_folder"])
+    return look_up_salted(links, checkpoint(targets), key, spread_by=["seq_no"], size="links").selectExpr(
         *by,
         "seq_no",
         "slot",
@@ -99,14 +102,14 @@ def binding_list(numbered: DataFrame, files: DataFrame) -> DataFrame:
     folders = slots.selectExpr("stack(2, cur_folder, true, next_folder, false) AS (folder, preferred)").distinct()
     listing = F.struct("preferred", "modified_at", "size_bytes", "page_count", "folder")
     sources = (
-        look_up(files, folders, ["folder"], "inner")
+        look_up(files, broadcast_if_small(folders), ["folder"], "inner")
         .groupBy(F.lower("file_name").alias("name"))
         .agg(F.max(listing).alias("source"))
         .select("name", "source.folder", "source.size_bytes", "source.page_count")
     )
     pages_so_far = F.sum("page_count").over(Window.partitionBy("seq_no").orderBy("slot"))
     return (
-        look_up(slots, sources, ["name"])
+        look_up_salted(slots, sources, ["name"], spread_by=["seq_no"])
         .fillna({"slot": 0})
         .repartitionByRange("seq_no")
         .withColumn("first_page", pages_so_far - F.col("page_count") + 1)
@@ -122,9 +125,10 @@ def unindexed_files(files: DataFrame, crosswalk: DataFrame) -> DataFrame:
         "folder", "file_name", "newest.size_bytes", "newest.checksum", F.lower("file_name").alias("name")
     )
     names = crosswalk.select(F.explode(F.array(*ENTRY_SLOTS)).alias("image")).where("image IS NOT NULL")
-    marked = checkpoint(look_up(current, names.selectExpr("lower(image) AS name", "true AS named").distinct(), ["name"]))
+    listed = names.selectExpr("lower(image) AS name", "true AS named").distinct()
+    marked = checkpoint(look_up(current, listed, ["name"]))
     named_content = marked.where("named AND checksum IS NOT NULL").selectExpr("checksum", "true AS is_copy").distinct()
-    unnamed = look_up(marked.where("named IS NULL"), named_content, ["checksum"])
+    unnamed = look_up_salted(marked.where("named IS NULL"), named_content, ["checksum"], spread_by=["folder", "name"])
     return unnamed.fillna({"is_copy": False}).drop("name", "named")
 
 
@@ -136,13 +140,16 @@ def scans_filed_twice(crosswalk: DataFrame, files: DataFrame) -> DataFrame:
     """
     uses = checkpoint(invoice_images(crosswalk).select("invoice_no", F.lower("image").alias("name")))
     contents = files.where("checksum IS NOT NULL").select(F.lower("file_name").alias("name"), "checksum").distinct()
-    used = look_up(contents, uses.select("name").distinct(), ["name"], "left_semi")
+    names = uses.select("name").distinct()
+    used = checkpoint(look_up_salted(contents, names, ["name"], "left_semi", spread_by=["checksum"]))
     renamed = used.groupBy("checksum").agg(F.count("*").alias("name_count")).where("name_count > 1")
-    suspects = look_up(uses, look_up(used, renamed, ["checksum"], "inner"), ["name"], "inner")
+    aliases = look_up_salted(used, renamed, ["checksum"], "inner", spread_by=["name"], size="name_count")
+    suspects = look_up_salted(uses, aliases, ["name"], "inner", spread_by=["invoice_no"])
     holders = checkpoint(suspects.drop("name").distinct())
-    shared = holders.groupBy("checksum").agg(
-        F.min("invoice_no").alias("first_invoice_no"), F.count("*").alias("invoice_count")
-    )
-    return look_up(holders, shared.where("invoice_count > 1"), ["checksum"], "inner").select(
-        "checksum", "invoice_no", "first_invoice_no", "invoice_count", "name_count"
+    shared = (
+        holders.groupBy("checksum")
+        .agg(F.min("invoice_no").alias("first_invoice_no"), F.count("*").alias("invoice_count"))
+        .where("invoice_count > 1")
     )
+    listed = look_up_salted(holders, shared, ["checksum"], "inner", spread_by=["invoice_no"], size="invoice_count")
+    return listed.select("checksum", "invoice_no", "first_invoice_no", "invoice_count", "name_count")

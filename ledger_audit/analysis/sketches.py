@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from ledger_audit.functions.dates import month_name, month_number, quarter_name
 from ledger_audit.operators.columns import with_invoice_date
 from ledger_audit.operators.invoices import exclude_prefixes, total_invoices
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import broadcast_if_small, look_up
 from ledger_audit.operators.periods import dated_by_quarter
 from ledger_audit.rules import STANDARD_RULES, AuditRules
+from ledger_audit.workspace import checkpoint
 
 # 2 ** 14 registers take 8 KB and have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -58,15 +59,16 @@ def size_percentiles(
     The sketch works in floating point, so each answer is traced back to an invoice for its exact amount.
     """
     invoices = total_invoices(dated_by_quarter(exclude_prefixes(ledger, rules.excluded_prefixes)), "quarter")
-    sizes = invoices.selectExpr("quarter", "abs(total) AS amount", "double(abs(total)) AS size")
+    sizes = checkpoint(invoices.selectExpr("quarter", "abs(total) AS amount", "double(abs(total)) AS size"))
     fractions = [percentile / 100 for percentile in percentiles]
     quarters = sizes.groupBy("quarter").agg(
         F.count("*").alias("invoice_count"),
         F.percentile_approx("size", fractions, math.ceil(1 / rank_error)).alias("sizes"),
     )
     point = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "sizes")).alias("pct", "size")
+    points = broadcast_if_small(quarters.select("quarter", "invoice_count", point))
     return (
-        look_up(sizes, quarters.select("quarter", "invoice_count", point), ["quarter", "size"], "inner")
+        look_up(sizes, points, ["quarter", "size"], "inner")
         .groupBy(quarter_name(F.col("quarter")).alias("quarter"), "pct", "invoice_count")
         .agg(F.min("amount").alias("amount"))
     )

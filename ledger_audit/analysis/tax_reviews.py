@@ -13,7 +13,7 @@ from ledger_audit.operators.invoices import (
     total_charges,
     total_invoices,
 )
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import broadcast_if_small, look_up, look_up_salted
 from ledger_audit.operators.reviews import current_reviews
 from ledger_audit.operators.running import RowNumber, with_position, with_running
 from ledger_audit.rules import STANDARD_RULES, AuditRules
@@ -30,9 +30,9 @@ def review_problems(reviews: DataFrame, ledger: DataFrame) -> DataFrame:
         "tax_sum IS NOT NULL AS finished",
         "zeroifnull(combined_tax) - zeroifnull(state_tax) - zeroifnull(county_tax) AS combined_gap",
         "tax_sum - zeroifnull(state_tax) - zeroifnull(county_tax) - zeroifnull(other_local_tax) AS sum_gap",
-    ).distinct()
+    )
     invoices = ledger.where("invoice_no IS NOT NULL").selectExpr("invoice_no", "true AS known").distinct()
-    checks = look_up(entered, invoices, ["invoice_no"]).selectExpr(
+    checks = look_up_salted(entered, invoices, ["invoice_no"], spread_by=["review_id"]).selectExpr(
         "*",
         f"""stack(4,
             'unknown_invoice', known IS NULL, NULL,
@@ -41,7 +41,7 @@ def review_problems(reviews: DataFrame, ledger: DataFrame) -> DataFrame:
             'sum_mismatch', sum_gap != 0, CAST(sum_gap AS {MONEY_SUM})
         ) AS (problem, applies, difference)""",
     )
-    return checks.where("applies").select("review_id", "problem", "invoice_no", "reviewer", "difference")
+    return checks.where("applies").select("review_id", "problem", "invoice_no", "reviewer", "difference").distinct()
 
 
 def backlog(ledger: DataFrame, reviews: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
@@ -86,15 +86,10 @@ def allocate_tax(ledger: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     key = ["invoice_no"]
     taxed = current_reviews(reviews, "tax_sum").where("tax_sum > 0").selectExpr(*key, "bigint(tax_sum * 100) AS tax")
-    shares = ledger.where("owner IS NOT NULL").select("owner", *CHARGE_KEY, "net_amt")
-    weights = checkpoint(
-        look_up(shares, taxed, key, "inner")
-        .distinct()
-        .groupBy(*key, "owner", "tax")
-        .agg(F.sum("net_amt").alias("weight"))
-        .where("weight > 0")
-        .withColumn("part", (F.col("weight") * 100).cast("decimal(30,0)"))
-    )
+    shares = ledger.where("owner IS NOT NULL AND net_amt != 0").select("owner", *CHARGE_KEY, "net_amt").distinct()
+    paid = shares.groupBy(*key, "owner").agg(F.sum("net_amt").alias("weight")).where("weight > 0")
+    part = (F.col("weight") * 100).cast("decimal(30,0)")
+    weights = checkpoint(look_up(paid, taxed, key, "inner").withColumn("part", part))
     wholes = weights.groupBy(key).agg(F.sum("part").alias("whole"))
     cut = look_up(weights, wholes, key).selectExpr(
         *key, "owner", "weight", "tax", "(tax * part) div whole AS cents", "(tax * part) % whole AS remainder"
@@ -121,4 +116,4 @@ def unusually_taxed(ledger: DataFrame, reviews: DataFrame, max_taxed_share: floa
         .agg(F.count("*").alias("reviewed_count"), F.count_if(F.col("tax_sum") != 0).alias("taxed_count"))
         .where(F.col("taxed_count") <= max_taxed_share * F.col("reviewed_count"))
     )
-    return look_up(reviewed.where("tax_sum > 0"), rarely_taxed, ["main_cat"], "inner")
+    return look_up(reviewed.where("tax_sum > 0"), broadcast_if_small(rarely_taxed), ["main_cat"], "inner")

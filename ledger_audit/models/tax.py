@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +43,12 @@ def describe_invoices(ledger: DataFrame) -> DataFrame:
         .groupBy("invoice_no", "billing_cat", "vendor_name")
         .agg(sum_or_zero("gross_amt").alias("amount"), F.expr("sum(abs(zeroifnull(double(gross_amt))) + 0.01) AS size"))
     )
-    invoices = parts.groupBy("invoice_no").agg(F.sum("amount").cast(MONEY_SUM).alias("total"), F.sum("size").alias("whole"))
+    total = F.sum("amount").cast(MONEY_SUM).alias("total")
+    invoices = parts.groupBy("invoice_no").agg(total, F.sum("size").alias("whole"))
     portions = F.expr(f"int({_PORTIONS} * size / whole + 0.5)")
     names = F.expr("array('category:' || coalesce(billing_cat, ''), 'vendor:' || coalesce(vendor_name, ''))")
-    traits = F.collect_list(F.when(portions > 0, F.flatten(F.array_repeat(names, portions))))
-    return look_up(parts, invoices, ["invoice_no"]).groupBy("invoice_no", "total").agg(F.flatten(traits).alias("traits"))
+    traits = F.flatten(F.collect_list(F.when(portions > 0, F.flatten(F.array_repeat(names, portions)))))
+    return look_up(parts, invoices, ["invoice_no"]).groupBy("invoice_no", "total").agg(traits.alias("traits"))
 
 
 def _with_labels(invoices: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
@@ -67,14 +68,13 @@ def _training_rows(labelled: DataFrame) -> DataFrame:
     Those two make a model exist, with even odds, before the first review is finished.
     """
     neutral = ({"traits": [""], "label": label, "rate": 0.0, "weight": 0.01} for label in (0.0, 1.0))
-    prior = small_frame(labelled.sparkSession, neutral, "traits array<string>, label double, rate double, weight double")
     known = labelled.where("subset = 'train'").selectExpr("traits", "label", "rate", "1D AS weight")
-    return checkpoint(known.union(prior).hint("rebalance"))
+    return checkpoint(known.union(small_frame(labelled.sparkSession, neutral, known.schema)).hint("rebalance"))
 
 
-def _ridge(rows: DataFrame) -> dict:
+def _ridge(rows: DataFrame, label_scale: float = 1.0) -> dict:
     """Settings under which a trait needs a few invoices before it counts, however many there are in all."""
-    strength = _PENALTY * _PORTIONS**2 / rows.count()
+    strength = _PENALTY * _PORTIONS**2 * label_scale / rows.count()
     return {"regParam": strength, "standardization": False, "weightCol": "weight", "maxIter": 30, "tol": 1e-4}
 
 
@@ -83,6 +83,15 @@ def _fit_classifier(training: DataFrame) -> PipelineModel:
     return Pipeline(stages=[counter, LogisticRegression(**_ridge(training))]).fit(training)
 
 
+def _fit_rates(counted: DataFrame) -> LinearRegressionModel:
+    """The tax rate of a taxed invoice. Extreme rates, from totals that credits nearly cancel, are clipped."""
+    taxed = counted.where("label = 1 AND rate IS NOT NULL")
+    low, high = taxed.agg(F.percentile_approx("rate", [0.02, 0.9])).first()[0]
+    clipped = taxed.withColumn("rate", F.least(F.greatest("rate", F.lit(low)), F.lit(high)))
+    settings = _ridge(taxed, label_scale=(high - low) / 2)
+    return LinearRegression(labelCol="rate", predictionCol="taxed_rate", solver="l-bfgs", **settings).fit(clipped)
+
+
 def apply_model(invoices: DataFrame, folder: str) -> DataFrame:
     """Apply a saved model to described invoices, adding ``score``, the chance that they carry tax."""
     scored = PipelineModel.load(f"{folder}/model").transform(invoices)
@@ -117,14 +126,12 @@ def estimate_tax(
     labelled = _with_labels(keep_reportable(describe_invoices(ledger), rules), reviews, cutoff)
     training = _training_rows(labelled)
     classifier = _fit_classifier(training)
-    taxed = training.where("label = 1 AND rate IS NOT NULL")
-    low, high = taxed.agg(F.percentile_approx("rate", [0.02, 0.9])).first()[0]
-    plausible = classifier.stages[0].transform(taxed).withColumn("rate", F.expr(f"least(greatest(rate, {low}D), {high}D)"))
-    settings = _ridge(taxed) | {"regParam": _ridge(taxed)["regParam"] * (high - low) / 2}
-    rates = LinearRegression(labelCol="rate", predictionCol="taxed_rate", solver="l-bfgs", **settings).fit(plausible)
-    PipelineModel([*classifier.stages, rates]).save(f"{folder}/model")
+    rates = _fit_rates(classifier.stages[0].transform(training))
+    model = PipelineModel([*classifier.stages, rates])
+    model.save(f"{folder}/model")
 
-    estimated = apply_model(labelled, folder).withColumn("estimated_rate", F.expr("if(score >= 0.5, greatest(taxed_rate, 0), 0)"))
+    likely_rate = F.expr("if(prediction = 1, greatest(taxed_rate, 0), 0)")
+    estimated = model.transform(labelled).withColumn("estimated_rate", likely_rate)
     flat_rate = labelled.where("subset = 'train'").agg(F.avg("rate")).first()[0] or 0.0
     figures = estimated.where("subset = 'test'").agg(
         F.count("*").alias("invoices"),

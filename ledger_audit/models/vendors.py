@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_audit.operators.columns import with_invoice_date
 from ledger_audit.operators.invoices import distinct_charges, exclude_prefixes, total_charges
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import look_up, look_up_salted
 from ledger_audit.operators.running import with_position
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 from ledger_audit.sources.sinks import publish_table
@@ -80,10 +80,12 @@ def rank_unusual_bills(ledger: DataFrame, folder: str, rules: AuditRules = STAND
     habits = publish_table(bills.groupBy("vendor_name").agg(*moments), folder)
     overall = bills.agg(*(F.struct(F.avg(habit), F.var_pop(habit)).alias(habit) for habit in HABITS)).first()
     deviations = {f"{habit}_deviation": _deviation(habit, *overall[habit]) for habit in HABITS}
-    measured = look_up(bills, habits, ["vendor_name"]).withColumns(deviations)
-    largest = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(habit).alias("habit")) for name, habit in zip(deviations, HABITS)))
+    compared = look_up_salted(bills, habits, ["vendor_name"], spread_by=["invoice_no"], size="amount_count")
+    measured = compared.withColumns(deviations)
+    largest = F.greatest(*(F.expr(f"({habit}_deviation AS size, '{habit}' AS habit)") for habit in HABITS))
     score = F.sqrt(sum(F.col(name) ** 2 for name in deviations))
-    scored = measured.select("vendor_name", "invoice_no", "total", score.alias("score"), largest["habit"].alias("reason"), *deviations)
+    verdict = score.alias("score"), largest["habit"].alias("reason")
+    scored = measured.select("vendor_name", "invoice_no", "total", *verdict, *deviations)
     return with_position(scored, [F.desc("score"), "vendor_name", "invoice_no"], "attention_rank")
 
 
@@ -97,10 +99,10 @@ def _measure_bills(ledger: DataFrame) -> DataFrame:
     billed = charges.selectExpr(*bill, "stack(2, 'wells', property, 'categories', billing_cat) AS (habit, value)")
     billed = billed.where("value IS NOT NULL").distinct()
     choice = ["vendor_name", "habit", "value"]
-    uses = billed.groupBy(choice).agg(F.count("*").alias("uses"))
+    uses = checkpoint(billed.groupBy(choice).agg(F.count("*").alias("uses")))
     favourites = uses.groupBy("vendor_name", "habit").agg(F.max("uses").alias("most_uses"))
-    rarities = look_up(uses, favourites, ["vendor_name", "habit"]).selectExpr(*choice, "ln(most_uses / uses) AS rarity")
-    rarity = look_up(billed, rarities, choice).groupBy(bill).agg(
+    rarities = look_up(uses, favourites, ["vendor_name", "habit"]).withColumn("rarity", F.expr("ln(most_uses / uses)"))
+    rarity = look_up_salted(billed, rarities, choice, spread_by=["invoice_no"], size="uses").groupBy(bill).agg(
         *(F.avg(F.when(F.col("habit") == habit, F.col("rarity"))).alias(habit) for habit in ("wells", "categories"))
     )
     return bills.join(rarity, bill, "left")

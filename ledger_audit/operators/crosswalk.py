@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_audit.functions.text import names_image, normalize_image_slots
 from ledger_audit.operators.joins import look_up
-from ledger_audit.schema import IMAGE_COLUMNS, PLACEHOLDER, column
+from ledger_audit.schema import IMAGE_COLUMNS, PLACEHOLDER, column, named
 
 KEY_HEADER = "Invoice #"
 
@@ -41,7 +41,7 @@ def dedupe_crosswalk(entries: DataFrame, *fields: str, **measures: Column) -> Da
     firsts = (
         entries.where(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no")
-        .agg(first, *(measure.alias(name) for name, measure in measures.items()))
+        .agg(first, *named(measures))
         .select("invoice_no", "first.*", *measures)
     )
     images = normalize_image_slots([F.col(name) for name in IMAGE_COLUMNS])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import look_up, look_up_salted
 from ledger_audit.workspace import checkpoint
 
 
@@ -20,7 +20,7 @@ def linked_groups(holdings: DataFrame) -> DataFrame:
     et al., "Connected Components in MapReduce and Beyond" (2014).
     """
     hubs = holdings.groupBy("token").agg(F.min("member").alias("low"), F.count("*").alias("holders"))
-    spokes = look_up(holdings, hubs.where("holders > 1"), ["token"], "inner")
+    spokes = look_up_salted(holdings, hubs.where("holders > 1"), ["token"], "inner", spread_by=["member"])
     edges = checkpoint(spokes.where("member != low").selectExpr("member AS high", "low").distinct())
     while not _are_stars(edges):
         edges = checkpoint(_join_lower_neighbours(_skip_to_lowest(edges)))
@@ -34,7 +34,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _skip_to_lowest(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return look_up(edges, onward, ["low"]).selectExpr("high", "coalesce(lowest, low) AS low")
+    return look_up_salted(edges, onward, ["low"], spread_by=["high"]).selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _join_lower_neighbours(edges: DataFrame) -> DataFrame:

@@ -17,27 +17,25 @@ from pyspark.sql import functions as F
 
 from ledger_audit.functions.text import has_prefix
 from ledger_audit.operators.columns import adapt_schema
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import look_up_salted
 from ledger_audit.rules import STANDARD_RULES, AuditRules
-
-
-def _named(measures: dict[str, Column]) -> list[Column]:
-    return [measure.alias(name) for name, measure in measures.items()]
+from ledger_audit.schema import named
+from ledger_audit.workspace import stage
 
 
 def sum_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
-def earliest_line(*fields: str) -> Column:
-    """Aggregate: ``inv_ts``, ``row_id`` and the given fields of the first line in date order."""
-    return F.min(F.struct(F.isnull("inv_ts").alias("undated"), "inv_ts", "row_id", *fields))
+def date_place() -> Column:
+    """A struct of ``undated``, ``inv_ts`` and ``row_id`` that compares as lines do in date order."""
+    return F.struct(F.isnull("inv_ts").alias("undated"), "inv_ts", "row_id")
 
 
 def distinct_charges(lines: DataFrame, *by: str, **measures: Column) -> DataFrame:
     """One row per charge, with its ``line_count`` and the given aggregates of its lines."""
     charges = lines.groupBy(*dict.fromkeys((*by, *adapt_schema(lines).charge_key)))
-    return charges.agg(*_named({"line_count": F.count("*")} | measures))
+    return charges.agg(*named({"line_count": F.count("*")} | measures))
 
 
 def total_charges(charges: DataFrame, *by: str, **measures: Column) -> DataFrame:
@@ -46,7 +44,7 @@ def total_charges(charges: DataFrame, *by: str, **measures: Column) -> DataFrame
     """
     standard = {"total": sum_or_zero("gross_amt"), "line_count": F.sum("line_count"), "charge_count": F.count("*")}
     numbered = charges.where(F.col("invoice_no").isNotNull())
-    return numbered.groupBy(*by, "invoice_no").agg(*_named(standard | measures))
+    return numbered.groupBy(*by, "invoice_no").agg(*named(standard | measures))
 
 
 def total_invoices(lines: DataFrame, *by: str, **measures: Column) -> DataFrame:
@@ -76,18 +74,24 @@ def keep_reportable(invoices: DataFrame, rules: AuditRules = STANDARD_RULES) ->
     return filter_material(exclude_prefixes(invoices, rules.excluded_prefixes), rules.threshold, "total")
 
 
-def _first_row_id(lines: DataFrame) -> Column:
-    return earliest_line()["row_id"] if adapt_schema(lines).has_dates else F.min("row_id")
+def join_to_lines(lines: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Put the figures of invoices or charges, which have a ``line_count``, on their lines.
+
+    The groups are stored first. Spark then knows their true size, and if it is under the broadcast threshold
+    the lines are not shuffled at all. Otherwise the lines of large groups are salted.
+    """
+    stored = stage(groups.withColumnRenamed("line_count", "_line_count"), "line-groups")
+    return look_up_salted(lines, stored, key, how, spread_by=["row_id"], size="_line_count").drop("_line_count")
 
 
 def flag_duplicates(lines: DataFrame, *by: str) -> DataFrame:
     """Add ``first_row_id``, the charge's first line in date order, and ``is_duplicate`` for all its others."""
-    key = [*by, *adapt_schema(lines).charge_key]
-    firsts = lines.groupBy(*key).agg(_first_row_id(lines).alias("first_row_id"), F.count("*").alias("_copies"))
-    repeated = firsts.where(F.col("_copies") > 1).drop("_copies")
+    shape = adapt_schema(lines)
+    first = F.min(date_place())["row_id"] if shape.has_dates else F.min("row_id")
+    repeated = distinct_charges(lines, *by, first_row_id=first).where("line_count > 1")
     first_row_id = F.coalesce("first_row_id", "row_id")
     flags = {"first_row_id": first_row_id, "is_duplicate": first_row_id != F.col("row_id")}
-    return look_up(lines, repeated, key).withColumns(flags)
+    return join_to_lines(lines, repeated, [*by, *shape.charge_key]).withColumns(flags)
 
 
 def first_occurrence_amount(lines: DataFrame) -> DataFrame:
@@ -96,11 +100,7 @@ def first_occurrence_amount(lines: DataFrame) -> DataFrame:
     return lines.withColumn("first_amt", F.when(F.col("is_duplicate"), zero).otherwise(F.col("gross_amt")))
 
 
-def invoice_total(lines: DataFrame, *by: str, ledger: DataFrame | None = None) -> DataFrame:
-    """Put each invoice's total on its lines: 0 without amounts, null without an invoice number.
-
-    If ``lines`` is costly to compute, ``ledger`` can give the same lines from an earlier step to total.
-    """
-    totals = total_invoices(lines if ledger is None else ledger, *by)
-    key = [*by, "invoice_no"]
-    return look_up(lines, totals.select(*key, F.col("total").alias("invoice_total")), key)
+def invoice_total(lines: DataFrame, *by: str) -> DataFrame:
+    """Put each invoice's total on its lines: 0 without amounts, null without an invoice number."""
+    totals = total_invoices(lines, *by).drop("charge_count").withColumnRenamed("total", "invoice_total")
+    return join_to_lines(lines, totals, ["invoice_no", *by])

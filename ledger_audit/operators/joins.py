@@ -7,22 +7,57 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_audit.workspace import shuffle_width
+
 BROADCAST_ROWS = 100_000
+ROWS_PER_SALT = 20_000
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with few rows per key. Null keys match, and columns keep their order.
 
-    This is how a figure per invoice or charge gets back onto the lines; a window would pull a catch-all
-    invoice into one task. Adaptive execution splits a hot key over many tasks only if both sides come
-    straight from a shuffle and nothing later relies on the join's partitioning. A plain join to an
-    aggregate on the same key fails that test. Null-safe keys are partitioned afresh and pass it.
+    This is how a figure per group gets back onto the group's rows; a window would pull a large group into
+    one task. Adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle and nothing later relies on the join's partitioning. A plain join to an aggregate on the same key
+    fails that test. Null-safe keys are partitioned afresh and pass it.
     """
     renamed = {key: f"_looked_up_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def look_up_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[str],
+    size: str | None = None,
+) -> DataFrame:
+    """:func:`look_up` where hot keys are to be expected, so that they are split whatever the session's settings.
+
+    A hot key's rows are dealt out over salts by a hash of ``spread_by``, and its table row is copied to each
+    salt. ``size`` names a column of the table that counts each key's rows; without one they are counted here.
+    Whichever is counted is read twice, so it should be stored or cheap.
+
+    Only the largest keys are salted, four for each shuffle partition, which bounds the broadcast. Any other
+    key has at most a quarter of an average partition's rows.
+    """
+    limit = 4 * shuffle_width(rows.sparkSession)
+    sizes = table.selectExpr(*keys, f"{size} AS count") if size else rows.groupBy(*keys).count()
+    largest = sizes.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count")).limit(limit)
+    salts = largest.selectExpr(*keys, f"int(least(count div {ROWS_PER_SALT} + 1, {limit})) AS _salts")
+    found = salts.toArrow()
+    if not found.num_rows:
+        return look_up(rows, table, keys, how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found, salts.schema))
+    count = F.coalesce("_salts", F.lit(1))
+    dealt = look_up(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), count).cast("int"))
+    copied = look_up(table, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return look_up(dealt.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Narrow rows computed once and marked for broadcast if there are at most ``max_rows``.
 

@@ -75,9 +75,8 @@ def vendor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_line_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger sorted by vendor and invoice, with repeats marked and each invoice's true total."""
-    lines = Tables(spark, data_dir).charge_lines()
-    flagged = invoices.first_occurrence_amount(invoices.flag_duplicates(sequencing.order_lines(lines)))
-    return invoices.invoice_total(flagged, ledger=lines).selectExpr(
+    ordered = sequencing.order_lines(invoices.invoice_total(Tables(spark, data_dir).charge_lines()))
+    return invoices.first_occurrence_amount(invoices.flag_duplicates(ordered)).selectExpr(
         "row_id", "line_pos", "first_row_id", "is_duplicate AS is_repeat", "first_amt", "invoice_total"
     )
 
@@ -124,7 +123,8 @@ def sequence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exhibit_files(spark: SparkSession, data_dir: str, period: Period = AUDIT_PERIOD) -> DataFrame:
     """Each reportable line's exhibit file name, were the whole ledger handed over with this period."""
-    return layout.exhibit_labels(layout.in_period(run_numbers(spark, data_dir), period)).select("row_id", "exhibit_file")
+    numbered = layout.in_period(run_numbers(spark, data_dir), period)
+    return layout.exhibit_labels(numbered).select("row_id", "exhibit_file")
 
 
 def crosswalk_entries(spark: SparkSession, data_dir: str) -> DataFrame:

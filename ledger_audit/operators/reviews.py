@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.joins import look_up
-from ledger_audit.schema import REVIEW_HEADERS
+from ledger_audit.schema import REVIEW_HEADERS, named
 
 
 def current_reviews(reviews: DataFrame, *fields: str, **measures: Column) -> DataFrame:
@@ -18,7 +18,7 @@ def current_reviews(reviews: DataFrame, *fields: str, **measures: Column) -> Dat
     return (
         reviews.where(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no")
-        .agg(current, *(measure.alias(name) for name, measure in measures.items()))
+        .agg(current, *named(measures))
         .select("invoice_no", *(f"current.{name}" for name in ("review_id", "reviewed_at", *fields)), *measures)
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.joins import look_up
-from ledger_audit.workspace import checkpoint, small_frame
+from ledger_audit.workspace import checkpoint, shuffle_width, small_frame
 
 _SLICE, _OPENS, _CLOSES = "_slice", "_opens", "_closes"
 
@@ -131,24 +131,19 @@ def with_running(
     sliced = checkpoint(
         rows.repartitionByRange(*by, *order)
         .withColumn(_SLICE, F.spark_partition_id())
-        .repartitionById(_most_slices(rows), _SLICE)
+        .repartitionById(shuffle_width(rows.sparkSession), _SLICE)
         .withColumns({name: measure.in_slice(window) for name, measure in measures.items()} | ends)
     )
+    carries = list(_carries(_slice_ends(sliced, by, measures), by, measures))
+    if not carries:
+        return sliced.drop(_SLICE, *ends)
     carried = {name: f"_carried_{name}" for name in measures}
-    layout = sliced.select(_SLICE, *by, *measures).schema
-    carries = small_frame(rows.sparkSession, _carries(_slice_ends(sliced, by, measures), by, measures), layout)
-    joined = look_up(sliced, F.broadcast(carries.withColumnsRenamed(carried)), [_SLICE, *by])
+    inherited = small_frame(rows.sparkSession, carries, sliced.select(_SLICE, *by, *measures).schema)
+    joined = look_up(sliced, F.broadcast(inherited.withColumnsRenamed(carried)), [_SLICE, *by])
     completed = {name: measure.complete(F.col(name), F.col(carried[name])) for name, measure in measures.items()}
     return joined.withColumns(completed).drop(_SLICE, *ends, *carried.values())
 
 
-def _most_slices(rows: DataFrame) -> int:
-    """How many partitions a shuffle has before adaptive execution merges small ones."""
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(initial or 0), int(settings.get("spark.sql.shuffle.partitions")))
-
-
 def _slice_ends(sliced: DataFrame, by: Sequence[str], measures: Mapping[str, Measure]) -> list[dict]:
     """For each slice in order, the group, results and values of its ``first`` and ``last`` row."""
     values = [measure.value.alias(f"_value_{name}") for name, measure in measures.items()]

@@ -99,7 +99,8 @@ class QuarterlyReports:
         lines = calendar.lines_by_period(periods_frame(self._spark, quarters), self._rules)
         entries = resolve_crosswalk(crosswalk)
         hashed = lines.select("report_id", _row_hash(lines)).union(entries.select(F.lit(None), _row_hash(entries)))
-        sums = {name: rest for name, *rest in hashed.groupBy("report_id").agg(F.count("*"), F.bit_xor("hash")).collect()}
+        folded = hashed.groupBy("report_id").agg(F.count("*"), F.bit_xor("hash"))
+        sums = {name: figures for name, *figures in folded.collect()}
         return {
             name: hashlib.sha256(repr((sums.get(name), sums.get(None), self._rules)).encode()).hexdigest()
             for name in quarters

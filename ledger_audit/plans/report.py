@@ -17,13 +17,19 @@ from pyspark.sql import functions as F
 from ledger_audit.operators import layout
 from ledger_audit.operators.columns import adapt_schema, prepare_ledger
 from ledger_audit.operators.crosswalk import attach_images
-from ledger_audit.operators.invoices import exclude_prefixes, first_occurrence_amount, keep_reportable, total_invoices
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.invoices import (
+    exclude_prefixes,
+    filter_material,
+    first_occurrence_amount,
+    join_to_lines,
+    total_invoices,
+)
 from ledger_audit.operators.periods import Calendar, select_period
 from ledger_audit.operators.requests import rejected_requests, requested_periods
 from ledger_audit.operators.reviews import fill_reviews
 from ledger_audit.operators.sequencing import rank_invoices, sequence_invoices
 from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
+from ledger_audit.schema import named
 from ledger_audit.sources.published import PublishedTable
 from ledger_audit.sources.sinks import publish_table, publish_reports
 
@@ -38,25 +44,22 @@ def report_source(ledger: DataFrame) -> DataFrame:
 
 
 def reported_invoices(selected: DataFrame, rules: AuditRules, *by: str) -> DataFrame:
-    """One row per invoice that gets into the report, with what its lines need to be sorted.
+    """One row per invoice that gets into the report, with its ``line_count`` and what its lines sort by.
 
     A ledger without amounts has no totals and no threshold, and its lines without a number stay.
     """
-    shape = adapt_schema(selected)
+    shape, allowed = adapt_schema(selected), exclude_prefixes(selected, rules.excluded_prefixes)
     by_vendor = rules.numbering == "invoices" and "vendor_name" in shape.charge_key
     measures = {"first_vendor": F.min("vendor_name")} if by_vendor else {}
-    if shape.has_amounts:
-        invoices = keep_reportable(total_invoices(selected, *by, **measures), rules)
-        return invoices.select(*by, "invoice_no", F.col("total").alias("invoice_total"), *measures)
-    allowed = exclude_prefixes(selected, rules.excluded_prefixes)
-    if by_vendor:
-        return allowed.groupBy(*by, "invoice_no").agg(measures["first_vendor"].alias("first_vendor"))
-    return allowed.select(*by, "invoice_no").distinct()
+    if not shape.has_amounts:
+        return allowed.groupBy(*by, "invoice_no").agg(*named({"line_count": F.count("*")} | measures))
+    invoices = total_invoices(allowed, *by, **measures).withColumnRenamed("total", "invoice_total")
+    return filter_material(invoices, rules.threshold).drop("charge_count")
 
 
 def number_lines(selected: DataFrame, invoices: DataFrame, rules: AuditRules, *by: str) -> DataFrame:
     """The selected lines of the given invoices in report order, numbered, and with repeats zeroed."""
-    kept = look_up(exclude_prefixes(selected, rules.excluded_prefixes), invoices, [*by, "invoice_no"], "inner")
+    kept = join_to_lines(exclude_prefixes(selected, rules.excluded_prefixes), invoices, ["invoice_no", *by], "inner")
     numbered = (rank_invoices if rules.numbering == "invoices" else sequence_invoices)(kept, *by)
     return first_occurrence_amount(numbered) if "gross_amt" in numbered.columns else numbered
 

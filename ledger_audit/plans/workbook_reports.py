@@ -89,8 +89,8 @@ def report_each_workbook(
         F.expr("transform(headers, (header, offset) -> get(cells, offset)) AS own_cells"),
         F.expr("rpad(kinds, size(headers), ' ') AS own_kinds"),
     )
-    needed = ("row_id", "workbook_id", "sheet_row", *schema.CHARGE_KEY, "inv_ts", "has_amounts", "own_cells", "own_kinds")
-    lines = stage(lines.select(*needed), "ledger-lines")
+    own = ("has_amounts", "own_cells", "own_kinds")
+    lines = stage(lines.select("row_id", "workbook_id", "sheet_row", *schema.CHARGE_KEY, "inv_ts", *own), "lines")
 
     spans = spans_by_ledger(lines, period, "workbook_id")
     unmatched = ledger_files.accepted.join(spans.where("first_month IS NOT NULL"), "workbook_id", "left_anti")
@@ -107,7 +107,8 @@ def report_each_workbook(
     standard_name = report_name(F.lit(period.year), F.lit(period.first_month), rules.report_title)
     file_name = F.format_string("%d/%s", "workbook_id", standard_name).alias("file_name")
     rows = _own_layout_rows(image_links(numbered, rules.links), file_name)
-    write_workbooks(rows, _own_layout_headers(ledger_files.accepted, file_name, period, rules), output, rules.sheet_name)
+    headers = _own_layout_headers(ledger_files.accepted, file_name, period, rules)
+    write_workbooks(rows, headers, output, rules.sheet_name)
     return numbered.drop("own_cells", "own_kinds")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -89,6 +91,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name, for ``select`` and ``agg``."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def quoted(name: str) -> str:
     """A column name as ``select`` needs it to take dots and backticks literally."""
     return "`" + name.replace("`", "``") + "`"

@@ -160,7 +160,7 @@ def read_ledger(spark: SparkSession, paths: str | Sequence[str], types: Mapping[
     return spread_other_cells(LedgerWorkbooks(read_workbook_files(spark, paths)).lines(), types)
 
 
-def added_columns() -> Column:
+def _added_columns() -> Column:
     """The names of the columns that a layout's report has after the file's own."""
     amounts = F.when(~has_column("gross_amt"), F.lit(list(schema.AMOUNT_HEADERS))).otherwise(F.array())
     supplied = F.when(has_column("entity_tax_paid"), F.lit(["entity_tax_paid"])).otherwise(F.array())
@@ -179,12 +179,11 @@ def with_report_columns(layouts: DataFrame) -> DataFrame:
         for start, end in (map(place, ends) for ends in schema.HIDDEN_RANGES)
     ]
     spans.append(F.when(has_column("gross_amt"), F.array(place(schema.HIDDEN_BETWEEN[0]) + 1, F.size(headers))))
-    hidden = F.transform(
-        "report_columns",
-        lambda _, offset: F.exists(
-            "hidden_spans", lambda span: (offset + 1 - len(leading)).between(span[0], span[1]).eqNullSafe(True)
-        ),
-    )
-    names = F.concat(F.lit(leading), headers, added_columns())
-    laid_out = layouts.withColumns({"report_columns": names, "hidden_spans": F.array(*spans)})
-    return laid_out.withColumn("hidden", hidden).drop("hidden_spans")
+    names = F.concat(F.lit(leading), headers, _added_columns())
+
+    def hide(flags: Column, span: Column) -> Column:
+        return F.transform(flags, lambda flag, offset: flag | (offset + 1 - len(leading)).between(span[0], span[1]))
+
+    present = F.filter(F.array(*spans), lambda span: span[0].isNotNull())
+    hidden = F.aggregate(present, F.array_repeat(F.lit(False), F.size("report_columns")), hide)
+    return layouts.withColumn("report_columns", names).withColumn("hidden", hidden)

@@ -54,7 +54,9 @@ def report_column_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each loadable workbook's own report, in order, and which are hidden."""
     layouts = with_report_columns(ledger_layouts(_ledger_sheet_rows(spark, data_dir)).where("status = 'ok'"))
     columns = layouts.selectExpr("workbook_id", "posexplode(arrays_zip(report_columns, hidden)) AS (offset, item)")
-    return columns.selectExpr("workbook_id", "offset + 1 AS position", "item.report_columns AS column_name", "item.hidden")
+    return columns.selectExpr(
+        "workbook_id", "offset + 1 AS position", "item.report_columns AS column_name", "item.hidden"
+    )
 
 
 def ledger_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,9 +101,8 @@ def write_report_workbooks(
     files = headers.select("report_id", "file_name")
     cells, kinds = report_cells(reports, names)
     lines = reports.select("report_id", "line_no", cells.alias("cells"), kinds.alias("kinds"))
-    delivered = write_workbooks(
-        look_up(lines, files, ["report_id"], "inner"), headers.drop("report_id"), folder, rules.sheet_name, max_rows
-    )
+    filed = look_up(lines, F.broadcast(files), ["report_id"], "inner")
+    delivered = write_workbooks(filed, headers, folder, rules.sheet_name, max_rows)
     return files.join(delivered, "file_name")
 
 

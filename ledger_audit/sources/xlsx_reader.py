@@ -34,6 +34,9 @@ DAMAGE = (
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
 
+_ELEMENTS = ("row", "c", "v", "f", "is", "si", "r", "t")
+_SMALL_PART_BYTES = 1 << 20
+
 # The ids of the built-in date and time formats (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59), *range(71, 82)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
@@ -52,7 +55,7 @@ class Workbook:
         self.sheets = [(sheet.attrib["name"], links[_link_id(sheet)][1]) for sheet in book.iterfind("*/{*}sheet")]
         if not self.sheets:
             raise ValueError("the file has no sheets")
-        self._namespace = book.tag.removesuffix("workbook")
+        self._tags = {name: book.tag.removesuffix("workbook") + name for name in _ELEMENTS}
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
         self._shared_texts = [self._joined_text(item) for item in shared]
@@ -68,14 +71,14 @@ class Workbook:
                 if not given < number <= MAX_SHEET_ROWS:
                     raise ValueError(f"row {number} is out of place")
                 yield from (([], "", 0) for _ in range(given + 1, number))
-                yield cells, kinds, len(list(row.iter(f"{self._namespace}f")))
+                yield cells, kinds, len(list(row.iter(self._tags["f"])))
                 given = number
         if not given:
             yield [], "", 0
 
     def _cells(self, row: ElementTree.Element) -> tuple[list[str | None], str]:
         cells, kinds, place = [], [], 0
-        for cell in row.findall(f"{self._namespace}c"):
+        for cell in row.findall(self._tags["c"]):
             address = cell.get("r")
             place = self._column_number(address.rstrip("0123456789")) if address else place + 1
             text, kind = self._value(cell)
@@ -87,9 +90,9 @@ class Workbook:
         return cells, "".join(kinds)
 
     def _value(self, cell: ElementTree.Element) -> tuple[str | None, str]:
-        stored_as, stored = cell.get("t", "n"), cell.findtext(f"{self._namespace}v")
+        stored_as, stored = cell.get("t", "n"), cell.findtext(self._tags["v"])
         if stored_as == "inlineStr":
-            inline = cell.find(f"{self._namespace}is")
+            inline = cell.find(self._tags["is"])
             text = None if inline is None else self._joined_text(inline)
         elif not stored or stored_as == "e":
             text = None
@@ -121,9 +124,9 @@ class Workbook:
 
     def _joined_text(self, item: ElementTree.Element) -> str:
         """Plain text or its formatted runs joined; pronunciation hints are left out."""
-        tag = f"{self._namespace}t"
+        tag = self._tags["t"]
         text = item.findtext(tag, "")
-        for run in item.findall(f"{self._namespace}r"):
+        for run in item.findall(self._tags["r"]):
             text += run.findtext(tag, "")
         return _unescape(text)
 
@@ -139,8 +142,11 @@ class Workbook:
         return ElementTree.fromstring(self._archive.read(part))
 
     def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        """Stream the elements of a large part, forgetting each after use."""
-        tag = self._namespace + name
+        """The named elements of a part. A large part is streamed, and each element forgotten after use."""
+        tag = self._tags[name]
+        if self._archive.getinfo(part).file_size <= _SMALL_PART_BYTES:
+            yield from self._xml(part).iter(tag)
+            return
         with self._archive.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
                 if element.tag == tag:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,27 @@ from ledger_audit.workspace import new_folder
 
 _BYTES_PER_CORE_AND_BATCH = 256 << 20
 
+# State that grows with the ledger must live on disk, not on the heap, and be saved by its changes alone.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in what the session leaves unset. A stream keeps the settings that it was started under."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 class StreamJob(ABC):
     """A stream whose progress and state are in ``{folder}/progress``. Started again, it resumes from there."""
@@ -34,7 +57,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="5 minutes"``; by default, until caught up."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        with _defaults(self.spark, _STATE_SETTINGS):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived since the job last ran, then stop."""
@@ -79,10 +103,11 @@ def backfill(job: StreamJob, tables: Sequence[tuple[DataFrame, str]], stages: in
     cuts = [F.timestamp_micros(F.lit(earliest + (latest + 1 - earliest) * n // stages)) for n in range(stages + 1)]
     inboxes = [new_folder(spark, "inbox") for _ in tables]
     batch_bytes = _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    for start, end in zip(cuts, cuts[1:]):
+    for start, end in pairwise(cuts):
         streams = []
         for (rows, name), inbox in zip(tables, inboxes):
             rows.where((F.col(name) >= start) & (F.col(name) < end)).write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox))
+            reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes)
+            streams.append(reader.parquet(inbox))
         job.catch_up(*streams)
     return job.result()

@@ -1,7 +1,7 @@
 """Streams over arriving ledger lines.
 
 Repeats and scans can come months late and must still count, so none of these jobs sets a watermark. Their
-state grows with the charges or invoices seen, and belongs in the RocksDB state store.
+state grows with the charges or invoices seen, and is kept in RocksDB.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledger_audit.functions.dates import utc_day
 from ledger_audit.operators.crosswalk import dedupe_crosswalk
 from ledger_audit.operators.invoices import is_material, sum_or_zero
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import look_up, look_up_salted
 from ledger_audit.operators.reviews import current_reviews
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 from ledger_audit.schema import CHARGE_KEY, IMAGE_COLUMNS, MONEY_SUM, REVIEW_HEADERS
@@ -45,27 +45,28 @@ class MergedTable(ABC):
         """The table's rows for some invoices, from all their facts."""
 
     def merge(self, batch: DataFrame) -> None:
-        merges = [str(number) for number in range(1, self._current.version + 1)]
-        fresh = self.facts_of(batch)
-        if merges:
-            fresh = checkpoint(look_up(fresh, self._facts.read(merges).select(*self.identity), self.identity, "left_anti"))
+        fresh, known = self.facts_of(batch), self._known_facts() if self._current.version else None
+        if known is not None:
+            fresh = checkpoint(look_up(fresh, known.select(*self.identity), self.identity, "left_anti"))
             if fresh.isEmpty():
                 return
-        this_merge = str(len(merges) + 1)
+        this_merge = str(self._current.version + 1)
         self._facts.publish(fresh, this_merge)
-        relevant = self._facts.read([this_merge])
-        if merges:
-            touched = relevant.select("invoice_no").distinct()
-            relevant = relevant.union(look_up(self._facts.read(merges), touched, ["invoice_no"], "left_semi"))
-        self._current.upsert(self.derive(relevant.where("invoice_no IS NOT NULL")))
+        facts = self._facts.read([this_merge])
+        if known is not None:
+            touched = facts.select("invoice_no").distinct()
+            facts = facts.union(look_up_salted(known, touched, ["invoice_no"], "left_semi", spread_by=self.identity))
+        self._current.upsert(self.derive(facts.where("invoice_no IS NOT NULL")))
 
     def read(self) -> DataFrame:
         return self._current.read()
 
     def quarantine(self) -> DataFrame:
         """The facts that were set aside because they name no invoice."""
-        merged = self._facts.read(str(number) for number in range(1, self._current.version + 1))
-        return merged.where("invoice_no IS NULL").withColumn("reason", F.lit("no invoice number"))
+        return self._known_facts().where("invoice_no IS NULL").withColumn("reason", F.lit("no invoice number"))
+
+    def _known_facts(self) -> DataFrame:
+        return self._facts.read(str(number) for number in range(1, self._current.version + 1))
 
 
 class ImageLookup(MergedTable):

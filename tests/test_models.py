@@ -43,20 +43,23 @@ def test_the_estimate_beats_a_flat_rate_without_seeing_later_reviews(spark, tabl
     labels = f"""SELECT invoice_no, total, {_SUBSET}, tax_sum
                  FROM {sql.REPORTABLE_INVOICES} LEFT JOIN {sql.CURRENT_REVIEWS} USING (invoice_no)"""
     assert_same_rows(estimated.drop("estimated_tax"), run_sql(labels, medium_dir))
-    rates = pd.DataFrame(rows_of(estimated.selectExpr("subset", "tax_sum / double(total) rate", "estimated_tax / total guess")))
+    compared = estimated.selectExpr("subset", "tax_sum / double(total) AS rate", "estimated_tax / total AS guess")
+    rates = pd.DataFrame(rows_of(compared))
     train, test = rates.query("subset == 'train'"), rates.query("subset == 'test'")
     error = (test.guess - test.rate).abs().mean()
     assert error <= 0.75 * (train.rate.mean() - test.rate).abs().mean()
     assert read_quality(spark, f"{tmp_path}/a")["mean_rate_error"] == pytest.approx(error)
 
-    spoilt = tables.reviews.withColumn("tax_sum", F.when(F.col("reviewed_at") < TRAINED_UP_TO, F.col("tax_sum")).otherwise(9))
+    later = F.col("reviewed_at") >= TRAINED_UP_TO
+    spoilt = tables.reviews.withColumn("tax_sum", F.when(later, 9).otherwise(F.col("tax_sum")))
     again = dict(values(tax.estimate_tax(tables.ledger, spoilt, f"{tmp_path}/b"), "invoice_no", "estimated_tax"))
     assert again == pytest.approx(dict(values(estimated, "invoice_no", "estimated_tax")), rel=1e-4)
 
 
 def test_odd_invoices_get_an_estimate_before_any_review(spark, awkward_dir, tmp_path):
     awkward = Tables(spark, awkward_dir)
-    assert set(values(tax.estimate_tax(awkward.ledger, awkward.reviews.limit(0), str(tmp_path)), "estimated_tax")) == {0}
+    estimated = tax.estimate_tax(awkward.ledger, awkward.reviews.limit(0), str(tmp_path))
+    assert set(values(estimated, "estimated_tax")) == {0}
 
 
 def test_categories_are_mostly_guessed_right(spark, tables, medium_dir, tmp_path):
@@ -76,11 +79,13 @@ def test_categories_are_mostly_guessed_right(spark, tables, medium_dir, tmp_path
 
 def test_without_training_charges_there_is_no_suggestion(spark, awkward_dir, tmp_path):
     late = Tables(spark, awkward_dir).ledger.where(F.col("loaded_at") >= TRAINED_UP_TO)
-    assert set(values(categories.suggest_categories(late, str(tmp_path)), "suggested_cat", "confidence")) == {(None, None)}
+    suggested = categories.suggest_categories(late, str(tmp_path))
+    assert set(values(suggested, "suggested_cat", "confidence")) == {(None, None)}
 
 
 def test_segments_are_tight_and_distances_exact(spark, tables, medium_dir, tmp_path):
-    found = pd.DataFrame(rows_of(vendors.segment_vendors(tables.ledger, str(tmp_path)))).set_index("vendor_name").sort_index()
+    segmented = vendors.segment_vendors(tables.ledger, str(tmp_path))
+    found = pd.DataFrame(rows_of(segmented)).set_index("vendor_name").sort_index()
     charges = pd.DataFrame(run_sql(f"SELECT DISTINCT {sql.CHARGE} FROM ledger_lines", medium_dir))
     counts = pd.crosstab(charges.vendor_name, charges.billing_cat)
     profiles = counts.div(counts.sum(axis=1), axis=0)

@@ -51,7 +51,7 @@ def test_upserts_and_deletes_survive_folding(spark, tmp_path):
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "007", "é😀", "null", "﻿", " ", "\x00"]
+    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "007", "é😀", "null", "\ufeff", "\u2028", "\x00"]
     texts = [None, *("".join(parts) for parts in product(pieces, repeat=3)), "long " * 50_000]
     rows = [(text, number, datetime(2024, 3, 10, 2, 30, 0, 1), text) for number, text in enumerate(texts)]
     table = frame(spark, "first string, line_no long, at timestamp_ntz, last string", rows)

@@ -1,7 +1,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledger_audit import QuarterlyReports
 from tests.samples import CROSSWALK, LEDGER, crosswalk, ledger, values
@@ -16,7 +15,7 @@ def test_a_run_that_fails_midway_is_finished_by_the_next(spark, tmp_path):
     broken = QuarterlyReports(spark, str(tmp_path))
     assert next(broken.publish_in_steps(ledger(spark), crosswalk(spark))) == ["2024 Q3", "2024 Q4"]
     with pytest.raises(Exception, match="storage failed"):
-        broken.publish(ledger(spark).withColumn("memo", F.raise_error("storage failed").cast("string")), crosswalk(spark))
+        broken.publish(ledger(spark).selectExpr("*", "string(raise_error('storage failed')) memo"), crosswalk(spark))
 
     restarted = QuarterlyReports(spark, str(tmp_path))
     assert list(restarted.table.parts) == ["2024 Q3", "2024 Q4"]

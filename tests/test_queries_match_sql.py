@@ -1,4 +1,7 @@
-"""Every query that SQL can state returns what its SQL returns, on tables with awkward rows."""
+"""Every query that SQL can state returns what its SQL returns, on tables with awkward rows.
+
+Keys count as hot from four rows on, so that the salted joins are tested as well.
+"""
 
 import sys
 from importlib import import_module
@@ -6,6 +9,7 @@ from importlib import import_module
 import pytest
 
 from ledger_audit.cli import named_queries
+from ledger_audit.operators import joins
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -20,7 +24,8 @@ def _stated_queries() -> list:
 
 @pytest.mark.filterwarnings("ignore::ledger_audit.operators.periods.EmptyPeriodWarning")
 @pytest.mark.parametrize(("query", "sql"), _stated_queries())
-def test_query_matches_its_sql(spark, awkward_dir, query, sql):
+def test_query_matches_its_sql(spark, awkward_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     expected = run_sql(sql, awkward_dir)
     assert expected, "the tables must give the query something to find"
     assert_same_rows(query(spark, awkward_dir), expected)

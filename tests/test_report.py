@@ -103,7 +103,8 @@ def test_export_headers_other_types_and_unknown_columns(spark):
         [("a", 10, 2000.0, day, "kept", 1), ("b", 9, 0.1, day, None, 2), ("c", 9, 1999.9, day, None, 3)],
     )
     report = rows_of(audit_report(lines, crosswalk(spark, [(1, "10", "ten.pdf", None)]), PERIOD))
-    assert values(report, "Ref. No", "image_1", "notes") == [("c", "0", None), ("b", "0", None), ("a", "ten.pdf", "kept")]
+    found = values(report, "Ref. No", "image_1", "notes")
+    assert found == [("c", "0", None), ("b", "0", None), ("a", "ten.pdf", "kept")]
     assert list(report[0])[:8] == [
         *("seq_no", "seq_label", "Ref. No", "invoice_no", "gross_amt", "inv_date", "notes", "first_amt")
     ]

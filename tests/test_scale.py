@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ledger_audit import Period
 from ledger_audit.analysis import queries as analysis
+from ledger_audit.operators import joins
 from ledger_audit.operators.graphs import chain_roots, linked_groups
 from ledger_audit.operators.invoices import invoice_total
-from ledger_audit.operators.joins import broadcast_if_small
+from ledger_audit.operators.joins import broadcast_if_small, look_up
 from ledger_audit.operators.periods import filter_period, period_span
 from ledger_audit.operators.running import (
     Previous,
@@ -90,7 +91,16 @@ def test_numbering_cuts_through_a_charge_with_half_of_all_lines(spark, configure
     assert tuple(hot.selectExpr("count(DISTINCT seq_no)", "count_if(NOT is_duplicate)").first()) == (1, 1)
 
 
-def test_joining_totals_back_splits_a_hot_invoice(spark, configure, capsys):
+def test_salting_spreads_a_hot_invoice_without_help_from_the_session(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    totalled = invoice_total(_copies_of_one_charge(spark, 16_000)).where("invoice_total = 5000")
+    sizes = values(totalled.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 16_000
+    assert max(sizes) < 16_000 / 6
+
+
+def test_adaptive_execution_can_split_an_unsalted_lookup(spark, configure, capsys):
     configure(
         {
             "spark.sql.shuffle.partitions": "16",
@@ -99,9 +109,10 @@ def test_joining_totals_back_splits_a_hot_invoice(spark, configure, capsys):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         }
     )
-    totalled = invoice_total(_copies_of_one_charge(spark, 16_000))
-    assert len(totalled.collect()) == 16_000
-    assert "skew=true" in plan_of(totalled, capsys)
+    lines = _copies_of_one_charge(spark, 16_000)
+    counted = look_up(lines, lines.groupBy("invoice_no").count(), ["invoice_no"])
+    assert len(counted.collect()) == 16_000
+    assert "skew=true" in plan_of(counted, capsys)
 
 
 def test_only_small_tables_are_marked_for_broadcast(spark, configure, capsys):

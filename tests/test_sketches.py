@@ -18,13 +18,15 @@ def test_distinct_counts(spark, data_dir):
     periods = """if(inv_ts IS NULL, ['undated', 'all'],
                     [strftime(inv_ts, '%Y-%m'), quarter, strftime(inv_ts, '%Y'), 'all'])"""
     exact = run_sql(
-        f"""SELECT period, count(*) AS lines, count(DISTINCT invoice_no) AS invoice, count(DISTINCT vendor_name) AS vendor
+        f"""SELECT period, count(*) AS lines, count(DISTINCT invoice_no) AS invoice,
+                   count(DISTINCT vendor_name) AS vendor
             FROM (SELECT *, unnest({periods}) AS period FROM {sql.LINES}) GROUP BY ALL""",
         data_dir,
     )
     found = {row["period"]: row for row in rows_of(queries.approx_invoice_counts(spark, data_dir))}
-    assert {period: row["line_count"] for period, row in found.items()} == {row["period"]: row["lines"] for row in exact}
+    assert found.keys() == {row["period"] for row in exact}
     for row in exact:
+        assert found[row["period"]]["line_count"] == row["lines"]
         for name in ("invoice", "vendor"):
             assert found[row["period"]][f"{name}_estimate"] == pytest.approx(row[name], rel=0.05, abs=2)
 

@@ -12,7 +12,6 @@ from tests import workbook_samples as samples
 from tests.samples import frame, values
 
 
-
 def arrive(rows, inbox: Path):
     rows.coalesce(1).write.mode("append").parquet(str(inbox))
     return rows.sparkSession.readStream.schema(rows.schema).parquet(str(inbox))

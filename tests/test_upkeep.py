@@ -51,7 +51,7 @@ def test_an_older_review_replaces_nothing_and_one_without_a_number_is_set_aside(
 
     table = CurrentReviews(spark, str(tmp_path))
     table.merge(reviews((2, "A", at(5), "r1", None), (2, "A", at(5), "r1", None), (3, None, at(1), "r1", "lost")))
-    table.merge(reviews((9, "A", at(1), "r2", "older"), (1, "A", at(5), "r2", "same time"), (2, "A", at(5), "r1", None)))
+    table.merge(reviews((9, "A", at(1), "r2", "older"), (1, "A", at(5), "r2", "tie"), (2, "A", at(5), "r1", None)))
     assert values(table.read(), "review_id", "notes", "version_count") == [(2, None, 3)]
     assert values(table.quarantine(), "review_id", "reason") == [(3, "no invoice number")]
 

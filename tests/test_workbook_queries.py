@@ -118,7 +118,8 @@ def test_ledger_lines(spark, data_dir, files):
 
 
 def test_image_lookup(spark, data_dir):
-    assert_same_rows(sources.crosswalk_workbook_ingest(spark, data_dir), workbook_samples.image_lookup(data_dir).values())
+    expected = workbook_samples.image_lookup(data_dir).values()
+    assert_same_rows(sources.crosswalk_workbook_ingest(spark, data_dir), expected)
 
 
 def _expected_report(lines, lookup, columns, has_amounts=True):

@@ -55,6 +55,11 @@ def test_the_1904_date_system():
     assert first_sheet(content) == [(["2024-01-05 00:00:00"], "d")]
 
 
+def test_a_large_sheet_is_streamed_to_its_end():
+    rows = first_sheet(build({"S": [[number] for number in range(40_000)]}))
+    assert rows == [([str(number)], "n") for number in range(40_000)]
+
+
 def test_skipped_rows_keep_their_places_and_trailing_ones_go():
     assert first_sheet(build({"S": [[], [None, 1], ["NA"]]}), {"NA"}) == [([], ""), ([None, "1"], " n")]
 

@@ -45,7 +45,8 @@ HEADER_ONLY = build({"Pivot JIB": [["Interest", "Txn Invoice No", "Txn Net Amt",
 NO_INVOICE_COLUMN = build({"JIB": [["Owner", "txn invoice no"], ["O1", "A"]]})
 HEADER_TOO_LOW = build({"JIB": [*[[]] * 50, ["Txn Invoice No"], ["A"]]})
 BROKEN_LAST_SHEET = build({"JIB": [["Txn Invoice No"], ["A"]], "Notes": [[Raw("", "<v>")]]})
-LEDGERS = [UNTIDY, WITHOUT_AMOUNTS, HEADER_ONLY, NO_INVOICE_COLUMN, HEADER_TOO_LOW, BROKEN_LAST_SHEET, UNTIDY[:200], b""]
+UNUSABLE = [NO_INVOICE_COLUMN, HEADER_TOO_LOW, BROKEN_LAST_SHEET, UNTIDY[:200], b""]
+LEDGERS = [UNTIDY, WITHOUT_AMOUNTS, HEADER_ONLY, *UNUSABLE]
 LOOKUP = build(
     {
         "Any": [["Box", "Invoice #", "x"], [1, 123, 'a "1".pdf', " ", "nan", 4, "fifth"], [2, "123", "late"], [3]],
@@ -140,5 +141,6 @@ def image_lookup(data_dir: str) -> dict[str, dict]:
             number, *images = map(as_text, (row[start:] + [None] * 5)[:5])
             shown = {f"image_{slot}": name if (name or "").strip() else "0" for slot, name in enumerate(images, 1)}
             if number is not None:
-                lookup.setdefault(number, {"invoice_no": number, "workbook_id": workbook_id, "sheet_row": sheet_row} | shown)
+                entry = {"invoice_no": number, "workbook_id": workbook_id, "sheet_row": sheet_row}
+                lookup.setdefault(number, entry | shown)
     return lookup
