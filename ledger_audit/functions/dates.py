@@ -42,12 +42,17 @@ def utc_day(instant: Column | str) -> Column:
 
 def month_number(moment: Column | str) -> Column:
     """Months since January of year 0, so that months compare and subtract as integers."""
-    return F.year(moment) * 12 + F.month(moment) - 1
+    return _since_year_zero("MONTH", moment)
 
 
 def quarter_number(moment: Column | str) -> Column:
     """Quarters since the first of year 0, so that quarters compare and group as integers."""
-    return F.year(moment) * 4 + F.quarter(moment) - 1
+    return _since_year_zero("QUARTER", moment)
+
+
+def _since_year_zero(unit: str, moment: Column | str) -> Column:
+    """Names ``moment`` only once, because in a join key or filter Spark would parse a date at each mention."""
+    return F.timestamp_diff(unit, F.expr("DATE '0000-01-01'"), F.to_date(moment)).cast("int")
 
 
 def month_name(number: Column) -> Column:

@@ -58,9 +58,14 @@ def reported_invoices(selected: DataFrame, rules: AuditRules, *by: str) -> DataF
 
 
 def number_lines(selected: DataFrame, invoices: DataFrame, rules: AuditRules, *by: str) -> DataFrame:
-    """The selected lines of the given invoices in report order, numbered, and with repeats zeroed."""
+    """The selected lines of the given invoices in report order, numbered, and with repeats zeroed.
+
+    A sort reads its input twice, first to sample it. Rebalancing makes that input the kept lines alone, where
+    it would otherwise be the scan of the whole ledger.
+    """
     kept = join_to_lines(exclude_prefixes(selected, rules.excluded_prefixes), invoices, ["invoice_no", *by], "inner")
-    numbered = (rank_invoices if rules.numbering == "invoices" else sequence_invoices)(kept, *by)
+    number = rank_invoices if rules.numbering == "invoices" else sequence_invoices
+    numbered = number(kept.hint("rebalance", "row_id"), *by)
     return first_occurrence_amount(numbered) if "gross_amt" in numbered.columns else numbered
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,14 +67,26 @@ def row_id_in_file(file_no: Column, row_no: Column) -> Column:
     return file_no.cast("decimal(19,0)") * 10**12 + row_no
 
 
+def listed_files(table: DataFrame) -> DataFrame:
+    """The files that Spark found for a table, empty ones too: ``file_name``, ``file_no`` and ``_file``.
+
+    They are numbered from 1 by name, and ``_file`` equals :func:`source_file` on the rows that they hold.
+    """
+    uris = sorted((uri.replace(":///", ":/", 1) for uri in table.inputFiles()), key=unquote)
+    files = ({"file_name": unquote(uri), "file_no": number, "_file": uri} for number, uri in enumerate(uris, start=1))
+    return small_frame(table.sparkSession, files, "file_name string, file_no long, _file string")
+
+
+def source_file() -> Column:
+    return F.expr("replace(_metadata.file_path, ':///', ':/')")
+
+
 def read_ordered_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     """A Parquet table with a ``row_id``. Without one of its own, rows count by file name, then position."""
     table = spark.read.parquet(*paths)
     if "row_id" in table.columns:
         return table
-    names = sorted(name.replace(":///", ":/", 1) for name in table.inputFiles())
-    numbers = ({"_file": name, "_file_no": number} for number, name in enumerate(names))
-    files = small_frame(spark, numbers, "_file string, _file_no long")
-    located = table.selectExpr("*", "replace(_metadata.file_path, ':///', ':/') _file", "_metadata.row_index _row_no")
+    located = table.withColumns({"_file": source_file(), "_row_no": F.col("_metadata.row_index")})
+    numbered = look_up(located, listed_files(table).selectExpr("_file", "file_no AS _file_no"), ["_file"])
     row_id = row_id_in_file(F.col("_file_no"), F.col("_row_no"))
-    return look_up(located, files, ["_file"]).withColumn("row_id", row_id).drop("_file", "_file_no", "_row_no")
+    return numbered.withColumn("row_id", row_id).drop("_file", "_file_no", "_row_no")

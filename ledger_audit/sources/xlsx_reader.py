@@ -16,6 +16,7 @@ import zlib
 from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import lru_cache, partial
 from xml.etree import ElementTree
 
 # What a cut-off, encrypted or otherwise malformed file can raise on its way through zip and XML.
@@ -34,8 +35,11 @@ DAMAGE = (
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
 
-_ELEMENTS = ("row", "c", "v", "f", "is", "si", "r", "t")
-_SMALL_PART_BYTES = 1 << 20
+_ELEMENTS = ("c", "v", "f", "is", "r", "t")
+_CHUNK_BYTES = 1 << 15
+_REMEMBERED_NUMBERS = 4096
+# A float holds fifteen digits, so larger numbers are taken as the file spells them.
+_EXACT_CENTS_BELOW = 1e13
 
 # The ids of the built-in date and time formats (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59), *range(71, 82)}
@@ -56,15 +60,16 @@ class Workbook:
         if not self.sheets:
             raise ValueError("the file has no sheets")
         self._tags = {name: book.tag.removesuffix("workbook") + name for name in _ELEMENTS}
-        self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
-        shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
+        self._number = lru_cache(_REMEMBERED_NUMBERS)(partial(_number, from_1904))
+        shared = self._children(parts["sharedStrings"], "{*}sst") if "sharedStrings" in parts else ()
         self._shared_texts = [self._joined_text(item) for item in shared]
         self._date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
 
     def rows(self, part: str) -> Iterator[tuple[list[str | None], str, int]]:
         """Cells, kinds and formula count of each row through the last with a value; at least one row."""
         number = given = 0
-        for row in self._elements(part, "row"):
+        for row in self._children(part, "*/{*}sheetData"):
             number = int(row.get("r") or number + 1)
             cells, kinds = self._cells(row)
             if cells:
@@ -99,7 +104,7 @@ class Workbook:
         elif stored_as == "s":
             text = self._shared_texts[int(stored)]
         elif stored_as == "n":
-            return self._number(float(stored), cell.get("s", "0") in self._date_styles)
+            return self._number(stored, cell.get("s", "0") in self._date_styles)
         elif stored_as == "b":
             return ("TRUE" if stored in ("1", "true") else "FALSE"), "b"
         elif stored_as == "d":
@@ -109,19 +114,6 @@ class Workbook:
             text = _unescape(stored)
         return (None if text in self._null_texts else text), "t"
 
-    def _number(self, value: float, as_date: bool) -> tuple[str | None, str]:
-        if not math.isfinite(value):
-            return None, "n"
-        if as_date:
-            # The 1900 system counts a 29 February 1900 that never was, so later serials are one day ahead.
-            epoch = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 31 if 1 <= value < 60 else 30)
-            if (datetime.min - epoch).days <= value <= (datetime.max - epoch).days:
-                return (epoch + timedelta(seconds=math.floor(value * 86_400 + 0.5))).isoformat(" "), "d"
-        if value.is_integer():
-            return str(int(value)), "n"
-        shortest = repr(value)
-        return (format(Decimal(shortest), "f") if "e" in shortest else shortest), "n"
-
     def _joined_text(self, item: ElementTree.Element) -> str:
         """Plain text or its formatted runs joined; pronunciation hints are left out."""
         tag = self._tags["t"]
@@ -141,17 +133,18 @@ class Workbook:
     def _xml(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        """The named elements of a part. A large part is streamed, and each element forgotten after use."""
-        tag = self._tags[name]
-        if self._archive.getinfo(part).file_size <= _SMALL_PART_BYTES:
-            yield from self._xml(part).iter(tag)
-            return
+    def _children(self, part: str, path: str) -> Iterator[ElementTree.Element]:
+        """Stream the children of the element at ``path``, forgetting each once it is complete and used."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self._archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.iterfind(f"{path}/*")
 
     def _links(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and path of each part that this one points to, by link id."""
@@ -165,6 +158,23 @@ class Workbook:
         }
 
 
+def _number(from_1904: bool, stored: str, as_date: bool) -> tuple[str | None, str]:
+    value = float(stored)
+    if not math.isfinite(value):
+        return None, "n"
+    if as_date:
+        # The 1900 system counts a 29 February 1900 that never was, so later serials are one day ahead.
+        epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if 1 <= value < 60 else 30)
+        if (datetime.min - epoch).days <= value <= (datetime.max - epoch).days:
+            return (epoch + timedelta(seconds=math.floor(value * 86_400 + 0.5))).isoformat(" "), "d"
+    if abs(value) >= _EXACT_CENTS_BELOW:
+        return format(Decimal(stored).normalize(), "f"), "n"
+    if value.is_integer():
+        return str(int(value)), "n"
+    shortest = repr(value)
+    return (format(Decimal(shortest), "f") if "e" in shortest else shortest), "n"
+
+
 def _link_id(sheet: ElementTree.Element) -> str | None:
     return next((value for name, value in sheet.attrib.items() if name.endswith("}id")), None)
 

@@ -48,6 +48,21 @@ def test_utc_clock_and_day_ignore_the_session_zone(spark):
     check(spark, "timestamp", dates.utc_day, {new_year: date(2025, 1, 1)})
 
 
+def test_month_and_quarter_numbers_have_their_names(spark):
+    def names(moment):
+        month, quarter = dates.month_number(moment), dates.quarter_number(moment)
+        return F.concat(dates.month_name(month), F.lit(", "), dates.quarter_name(quarter))
+
+    cases = {
+        datetime(1, 1, 1): "0001-01, 0001 Q1",
+        datetime(2024, 9, 30, 23, 59, 59): "2024-09, 2024 Q3",
+        datetime(2024, 10, 1): "2024-10, 2024 Q4",
+        datetime(9999, 12, 31): "9999-12, 9999 Q4",
+        None: None,
+    }
+    check(spark, "timestamp_ntz", names, cases)
+
+
 def test_display_dates_use_a_twelve_hour_clock(spark):
     cases = {
         datetime(2024, 10, 3): "10/3/2024 12:00 AM",

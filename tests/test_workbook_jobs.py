@@ -1,4 +1,4 @@
-"""What the workbook jobs leave on disk."""
+"""What the workbook jobs leave on disk. The damaged files and the failures are made up for the tests."""
 
 import json
 from datetime import datetime
@@ -150,7 +150,7 @@ def test_leftover_parts_of_a_longer_report_are_pointed_out(spark, tmp_path):
 
 
 def test_loading_a_folder_again_adds_only_new_files(spark, tmp_path):
-    inbox = folder_of(tmp_path / "inbox", m=samples.WITHOUT_AMOUNTS, n=b"cut off")
+    inbox = folder_of(tmp_path / "inbox", m=samples.WITHOUT_AMOUNTS, n=b"", **{"~$m": b"lock file"})
     for arrivals in ({}, {}, {"a": samples.UNTIDY}):
         LedgerStore(spark, f"{tmp_path}/store").load(folder_of(tmp_path / "inbox", **arrivals))
     store = LedgerStore(spark, f"{tmp_path}/store")

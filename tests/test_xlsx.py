@@ -30,6 +30,7 @@ def written_and_read(cells, kinds):
         (Raw('t="str"', '<f>"o"&amp;"k"</f><v>ok</v>'), "ok", "t"),
         (Raw("", "<f>1+1</f><v>2</v>"), "2", "n"),
         (Raw("", "<v>1.2E+20</v>"), "120000000000000000000", "n"),
+        (Raw("", "<v>9999999999999999.99</v>"), "9999999999999999.99", "n"),
         (Raw("", "<v>1E-7</v>"), "0.0000001", "n"),
         (Raw("", "<v>1.0049999999999999</v>"), "1.005", "n"),
         (Raw('s="3"', "<v>45296</v>"), "45296", "n"),
