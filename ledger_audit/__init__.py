@@ -1,5 +1,6 @@
 """Sales-tax audit reports and controls over joint-interest billing ledgers, on PySpark."""
 
+from ledger_audit.operators.periods import periods_frame
 from ledger_audit.plans.quarterly import QuarterlyReports
 from ledger_audit.plans.report import audit_report, audit_reports_by_period, run_audit_report, run_requested_reports
 from ledger_audit.plans.workbook_reports import report_each_workbook, report_from_workbooks, write_monthly_workbooks
@@ -19,6 +20,7 @@ __all__ = [
     "audit_report",
     "audit_reports_by_period",
     "build_session",
+    "periods_frame",
     "read_crosswalk",
     "read_ledger",
     "report_each_workbook",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_audit.analysis import (
     anomalies,
+    claims,
     matching,
     materiality,
     quality,
@@ -19,9 +20,8 @@ from ledger_audit.analysis import (
     sketches,
     tax_reviews,
 )
-from ledger_audit.operators.layout import in_period
-from ledger_audit.operators.periods import Calendar, select_period
-from ledger_audit.plans.report import report_lines
+from ledger_audit.operators.periods import Calendar
+from ledger_audit.plans.report import period_lines, report_lines
 from ledger_audit.rules import AUDIT_PERIOD, STANDARD_RULES, Period
 from ledger_audit.sources.sinks import publish_table
 from ledger_audit.sources.tables import Tables
@@ -158,8 +158,7 @@ def link_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def exhibit_manifest(spark: SparkSession, data_dir: str, period: Period = AUDIT_PERIOD) -> DataFrame:
     """Write the list of source files and pages to bind into each exhibit."""
     tables = Tables(spark, data_dir)
-    numbered = report_lines(select_period(tables.charge_lines(), period), tables.crosswalk, STANDARD_RULES)
-    manifest = scans.binding_list(in_period(numbered, period), tables.image_files)
+    manifest = scans.binding_list(period_lines(tables.charge_lines(), tables.crosswalk, period), tables.image_files)
     return publish_table(manifest, new_folder(spark, "exhibit-manifest"))
 
 
@@ -217,6 +216,19 @@ def overcharged_tax_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax_reviews.unusually_taxed(tables.ledger, tables.reviews)
 
 
+def refund_claim_schedule(spark: SparkSession, data_dir: str, period: Period = AUDIT_PERIOD) -> DataFrame:
+    """The tax that can be claimed on each exhibit of a report, and why the rest is held back."""
+    tables = Tables(spark, data_dir)
+    numbered = period_lines(tables.charge_lines(), tables.crosswalk, period)
+    return claims.claim_schedule(numbered, tables.ledger, tables.reviews)
+
+
+def implausible_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewed tax that does not fit the invoice's total."""
+    tables = Tables(spark, data_dir)
+    return claims.implausible_rates(tables.ledger, tables.reviews)
+
+
 def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample in which an invoice's chance is proportional to its amount."""
     return sampling.sample_by_amount(Tables(spark, data_dir).ledger)

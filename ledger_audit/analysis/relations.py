@@ -52,13 +52,17 @@ def _describe_groups(rows: DataFrame, followers: DataFrame, **measures: Column)
     return look_up_salted(placed.select("member", "leader").distinct(), groups, ["leader"], spread_by=["member"])
 
 
-def trace_rebills(ledger: DataFrame) -> DataFrame:
-    """Trace each invoice whose memo names the one it replaces back to the original."""
+def rebill_parents(ledger: DataFrame) -> DataFrame:
+    """Each invoice (``node``) whose memos name one that it replaces, and the first that they name (``parent``)."""
     rebills = ledger.where(F.col("memo").startswith(REBILL_MARK) & (F.col("memo") != REBILL_MARK))
     parent = F.min_by(F.substr("memo", F.lit(len(REBILL_MARK) + 1)), "row_id").alias("parent")
-    parents = rebills.where("invoice_no IS NOT NULL").groupBy(F.col("invoice_no").alias("node")).agg(parent)
+    return rebills.where("invoice_no IS NOT NULL").groupBy(F.col("invoice_no").alias("node")).agg(parent)
+
+
+def trace_rebills(ledger: DataFrame) -> DataFrame:
+    """Trace each invoice that replaces another back to the original."""
     invoices = ledger.selectExpr("invoice_no AS root", "true AS in_ledger").distinct()
-    return look_up(chain_roots(parents), invoices, ["root"]).selectExpr(
+    return look_up(chain_roots(rebill_parents(ledger)), invoices, ["root"]).selectExpr(
         "node AS invoice_no",
         "parent AS parent_invoice_no",
         "root AS root_invoice_no",

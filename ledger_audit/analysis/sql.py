@@ -305,6 +305,22 @@ OVERCHARGED_TAX_CANDIDATES = f"""
            count(nullif(tax_sum, 0)) OVER alike AS taxed_count
     FROM main JOIN {sql.CURRENT_REVIEWS} USING (invoice_no) WHERE tax_sum IS NOT NULL
     WINDOW alike AS (PARTITION BY main_cat) QUALIFY tax_sum > 0 AND 4 * taxed_count <= reviewed_count"""
+REFUND_CLAIM_SCHEDULE = f"""
+    WITH replaced AS (SELECT arg_min(substring(memo, 11), row_id) AS parent FROM ledger_lines
+                      WHERE memo LIKE 'REBILL OF _%' GROUP BY invoice_no HAVING parent <> invoice_no),
+    judged AS (
+        SELECT seq_no, exhibit_file, invoice_no, invoice_total, tax_sum,
+               CASE WHEN tax_sum IS NULL THEN 'unreviewed' WHEN tax_sum = 0 THEN 'untaxed'
+                    WHEN invoice_no IN (FROM replaced) THEN 'rebilled'
+                    WHEN tax_sum > 0 AND link_count = 0 THEN 'no_scan' ELSE 'claimed' END AS status
+        FROM {reports.REPORT_LINES} LEFT JOIN {sql.CURRENT_REVIEWS} USING (invoice_no)
+        QUALIFY line_no = min(line_no) OVER (PARTITION BY invoice_no))
+    SELECT *, sum(if(status = 'claimed', tax_sum, 0)) OVER (ORDER BY seq_no) AS claimed_so_far FROM judged"""
+IMPLAUSIBLE_TAX_RATES = f"""
+    SELECT invoice_no, review_id, total, tax_sum, tax_sum / total AS rate,
+           if(rate < 0, 'wrong_sign', 'too_high') AS problem
+    FROM {sql.REPORTABLE_INVOICES} JOIN {sql.CURRENT_REVIEWS} USING (invoice_no)
+    WHERE rate < 0 OR abs(tax_sum) > abs(total) * 0.1"""
 
 MONETARY_UNIT_SAMPLE = f"""
     SELECT invoice_no, total, sum(total) OVER (ORDER BY invoice_no) AS running_total,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_audit.operators import layout
 from ledger_audit.operators.columns import strip_timezones
-from ledger_audit.operators.periods import Calendar, periods_frame, select_period
+from ledger_audit.operators.periods import Calendar, periods_frame
 from ledger_audit.operators.requests import describe_requests
 from ledger_audit.plans import report, workbook_reports
 from ledger_audit.plans.quarterly import QuarterlyReports
@@ -71,8 +71,8 @@ def report_image_links(
 ) -> DataFrame:
     """The sixteen spreadsheet links of each report line."""
     tables = Tables(spark, data_dir)
-    numbered = report.report_lines(select_period(tables.charge_lines(), period), tables.crosswalk, STANDARD_RULES)
-    return layout.image_links(layout.in_period(numbered, period), style).select("row_id", "seq_no", *LINK_COLUMNS)
+    numbered = report.period_lines(tables.charge_lines(), tables.crosswalk, period)
+    return layout.image_links(numbered, style).select("row_id", "seq_no", *LINK_COLUMNS)
 
 
 def full_report(spark: SparkSession, data_dir: str, period: Period = AUDIT_PERIOD) -> DataFrame:

@@ -75,6 +75,13 @@ def report_lines(selected: DataFrame, crosswalk: DataFrame | None, rules: AuditR
     return number_lines(selected, invoices if crosswalk is None else attach_images(invoices, crosswalk), rules, *by)
 
 
+def period_lines(
+    lines: DataFrame, crosswalk: DataFrame, period: Period, rules: AuditRules = STANDARD_RULES
+) -> DataFrame:
+    """The numbered lines of one period's report, with their images."""
+    return layout.in_period(report_lines(select_period(lines, period, rules), crosswalk, rules), period)
+
+
 def finish_report(numbered: DataFrame, ledger_columns: Sequence[str], rules: AuditRules, *keep: str) -> DataFrame:
     """Label and link numbered lines, and lay them out. The ``keep`` columns are added at the end."""
     complete = layout.add_review_columns(layout.image_links(layout.exhibit_labels(numbered), rules.links))
@@ -93,7 +100,7 @@ def audit_report(
     With ``reviews``, the review columns hold what was already entered, and ``review_id`` says where from.
     """
     lines = report_source(ledger)
-    numbered = layout.in_period(report_lines(select_period(lines, period, rules), crosswalk, rules), period)
+    numbered = period_lines(lines, crosswalk, period, rules)
     if reviews is None:
         return finish_report(numbered, lines.columns, rules)
     return finish_report(fill_reviews(numbered, reviews).orderBy("line_no"), lines.columns, rules, "review_id")

@@ -19,7 +19,7 @@ from ledger_audit.plans import report
 from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
 from ledger_audit.sources.crosswalk_workbooks import CrosswalkWorkbooks
 from ledger_audit.sources.files import Location
-from ledger_audit.sources.ledger_workbooks import LedgerWorkbooks, has_column, spread_other_cells, with_report_columns
+from ledger_audit.sources.ledger_workbooks import LedgerWorkbooks, has_column, with_report_columns
 from ledger_audit.sources.published import PublishedTable
 from ledger_audit.sources.sinks import write_report_workbooks
 from ledger_audit.sources.workbook_sink import report_cells, write_workbooks
@@ -43,11 +43,13 @@ def report_from_workbooks(
 
     Workbooks are given as tables, or as paths of files or folders. ``output`` is a file name ending in
     ``.xlsx``, or a folder in which the file gets its standard name. Workbooks that cannot be used are listed
-    in ``set_aside`` beside it.
+    in ``set_aside`` beside it. The threshold always applies, so a file without amounts adds nothing to a total.
     """
     period = Period.requested(year, months)
     ledger_files, crosswalk_files = LedgerWorkbooks(as_workbooks(ledgers)), CrosswalkWorkbooks(as_workbooks(crosswalks))
-    lines = spread_other_cells(stage(ledger_files.lines(), "ledger-lines"))
+    lines = ledger_files.ledger()
+    lacking = [(name, data_type) for name, data_type, _ in schema.LEDGER_COLUMNS if name not in lines.columns]
+    lines = lines.withColumns({name: F.lit(None).cast(kind) for name, kind in lacking if name in schema.CHARGE_KEY})
     folder, file_name = output, None
     if output.lower().endswith(".xlsx") and not Location(lines.sparkSession, output).is_folder():
         folder, file_name = posixpath.dirname(output), F.lit(posixpath.basename(output))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +104,25 @@ class LedgerWorkbooks:
             *also,
         )
 
+    def ledger(self, types: Mapping[str, str] | None = None) -> DataFrame:
+        """All lines as one flat ledger, ready for the report, in which unknown headers are columns too.
+
+        If the files all have the same header row, the ledger has just those columns in that order. Otherwise it
+        has the standard ones and then the others. An unknown column of only numbers, dates or booleans gets
+        that type, unless ``types`` declares one for its header.
+        """
+        lines = stage(self.lines(), "ledger-lines")
+        name_of = {header: name for name, header in (schema.REVIEW_HEADERS | schema.LEDGER_HEADERS).items()}
+        others = _spread_other_cells(lines, types or {})
+        for header in others:
+            name_of.setdefault(header, _unused(header, [*lines.columns, *RESERVED_COLUMNS, *name_of.values()]))
+        flat = lines.withColumns({name_of[header]: value for header, value in others.items()}).drop("other_cells")
+        layouts = self.accepted.select("headers").distinct().take(2)
+        if len(layouts) != 1:
+            return flat
+        own = [name_of[header] for header in (*layouts[0].headers, *others) if name_of.get(header) in flat.columns]
+        return flat.select("row_id", "workbook_id", "sheet_row", *map(schema.quoted, dict.fromkeys(own)), "inv_ts")
+
 
 def _typed(text: Column, data_type: str) -> Column:
     if data_type == "string":
@@ -123,12 +142,8 @@ def _other_cells() -> Column:
     )
 
 
-def spread_other_cells(lines: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Turn ``other_cells`` into one column per header, in order of first appearance.
-
-    A column whose cells are all numbers, all dates or all booleans gets that type, unless ``types`` declares
-    one for its header. Any other column is text.
-    """
+def _spread_other_cells(lines: DataFrame, types: Mapping[str, str]) -> dict[str, Column]:
+    """A column for each header in ``other_cells``, in order of first appearance."""
     cells = lines.select("row_id", F.posexplode("other_cells").alias("place", "cell"))
     kind = F.when(F.col("cell.value").isNotNull(), F.col("cell.kind"))
     found = (
@@ -137,27 +152,27 @@ def spread_other_cells(lines: DataFrame, types: Mapping[str, str] | None = None)
         .orderBy("seen")
         .take(MAX_SPREAD_COLUMNS + 1)
     )
-    taken = {name.lower() for name in (*lines.columns, *RESERVED_COLUMNS, *schema.REVIEW_HEADERS, OVERFLOW_COLUMN)}
-    review_columns = {header: name for name, header in schema.REVIEW_HEADERS.items()}
     spread = {}
     for header, _, only_kind in found[:MAX_SPREAD_COLUMNS]:
-        name = header
-        while name.lower() in taken:
-            name += " (source)"
-        taken.add(name.lower())
-        data_type = (types or {}).get(header) or _TYPE_OF_KIND.get(only_kind, "string")
-        place = F.array_position("other_cells.header", header).cast("int")
-        spread[review_columns.get(header, name)] = F.get("other_cells.value", place - 1).try_cast(data_type)
+        text = F.get("other_cells.value", F.array_position("other_cells.header", header).cast("int") - 1)
+        spread[header] = text.try_cast(types.get(header) or _TYPE_OF_KIND.get(only_kind, "string"))
     if len(found) > MAX_SPREAD_COLUMNS:
-        headers = [row.header for row in found[:MAX_SPREAD_COLUMNS]]
-        rest = F.filter("other_cells", lambda cell: ~cell["header"].isin(headers) & cell["value"].isNotNull())
-        spread[OVERFLOW_COLUMN] = F.nullif(F.to_json(rest), F.lit("[]"))
-    return lines.withColumns(spread).drop("other_cells")
+        rest = F.filter("other_cells", lambda cell: ~cell["header"].isin(*spread) & cell["value"].isNotNull())
+        spread[_unused(OVERFLOW_COLUMN, spread)] = F.when(F.size(rest) > 0, F.to_json(rest))
+    return spread
+
+
+def _unused(name: str, taken: Iterable[str]) -> str:
+    """The name, marked if need be to tell it from those taken. Spark does not tell names apart by case."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name += " (source)"
+    return name
 
 
 def read_ledger(spark: SparkSession, paths: str | Sequence[str], types: Mapping[str, str] | None = None) -> DataFrame:
-    """The ledger held by some ``.xlsx`` files or folders of them, ready for the report."""
-    return spread_other_cells(LedgerWorkbooks(read_workbook_files(spark, paths)).lines(), types)
+    """The :meth:`LedgerWorkbooks.ledger` of some ``.xlsx`` files or folders of them."""
+    return LedgerWorkbooks(read_workbook_files(spark, paths)).ledger(types)
 
 
 def _added_columns() -> Column:

@@ -83,6 +83,17 @@ def test_from_folders_to_a_report_workbook(spark, tmp_path, delivered):
     assert sorted(values(set_aside, "role", "workbook_id")) == [("crosswalk", 2), ("ledger", 3), ("ledger", 4)]
 
 
+@pytest.mark.filterwarnings("ignore::ledger_audit.operators.periods.EmptyPeriodWarning")
+def test_a_single_export_keeps_its_column_order(tmp_path, delivered):
+    header = ["Txn Gross Amt", "Owner", "AFE", "Billing Cat Type", "OWNER", "Txn Invoice No", "Team Notes", "Addr 1"]
+    export = workbook_files.build({"JIB": [header, [2500, "O1", 77, "LOE", "other", "A-1", "seen"]]})
+    report_from_workbooks(folder_of(tmp_path / "one", a=export) + "/a.xlsx", delivered[1], str(tmp_path), 2024, [10])
+    written, (line,) = sheet_of(tmp_path / STANDARD_NAME)
+    assert written[2:10] == [name.replace("OWNER", "OWNER (source)") for name in header]
+    assert (line["AFE"], line["Team Notes"], written.count("Team Notes")) == (77, "seen", 1)
+    assert hidden_headers(tmp_path / STANDARD_NAME) == ["Owner", "AFE", "Billing Cat Type", "Addr 1"]
+
+
 def test_a_report_without_lines_has_its_header_under_the_given_name(tmp_path, delivered):
     report_from_workbooks(*delivered, str(tmp_path / "mine.xlsx"), 2024, [10], AuditRules(threshold=10**9))
     header, lines = sheet_of(tmp_path / "mine.xlsx")
@@ -164,7 +175,7 @@ def test_loading_a_folder_again_adds_only_new_files(spark, tmp_path):
 def test_unknown_columns_are_typed_and_never_lost(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ledger_workbooks, "MAX_SPREAD_COLUMNS", 3)
     lines = read_ledger(spark, folder_of(tmp_path, a=samples.UNTIDY), {"Unnamed: 2": "int"})
-    assert lines.dtypes[-4:-1] == [("Unnamed: 2", "int"), ("Memo.1", "string"), ("Ok.?", "boolean")]
+    assert set(lines.dtypes) >= {("Unnamed: 2", "int"), ("Memo.1", "string"), ("Ok.?", "boolean")}
     (overflow,) = filter(None, values(lines, "Other columns"))
     assert json.loads(overflow) == [{"header": "Unnamed: 9", "value": "stray", "kind": "t"}]
 
