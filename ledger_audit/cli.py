@@ -143,3 +143,4 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_options(arguments)
     options.job(SparkSession.getActiveSession() or build_session(), options)
+    print(f"done: {options.output}")

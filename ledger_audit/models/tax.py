@@ -78,9 +78,9 @@ def _ridge(rows: DataFrame, label_scale: float = 1.0) -> dict:
     return {"regParam": strength, "standardization": False, "weightCol": "weight", "maxIter": 30, "tol": 1e-4}
 
 
-def _fit_classifier(training: DataFrame) -> PipelineModel:
+def _fit_classifier(training: DataFrame, **settings: object) -> PipelineModel:
     counter = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
-    return Pipeline(stages=[counter, LogisticRegression(**_ridge(training))]).fit(training)
+    return Pipeline(stages=[counter, LogisticRegression(**_ridge(training), **settings)]).fit(training)
 
 
 def _fit_rates(counted: DataFrame) -> LinearRegressionModel:
@@ -121,11 +121,12 @@ def estimate_tax(
     """Estimate the tax on every reportable invoice, saving the model in ``folder``.
 
     An invoice is either untaxed or taxed at close to a statutory rate, so an average of the two is wrong for
-    both. One model decides which is likelier, and a second gives the rate of a taxed invoice.
+    both. One model decides which is likelier, and a second gives the rate of a taxed invoice. The first
+    learns no base rate, so an invoice unlike any reviewed one adds nothing to the expected claim.
     """
     labelled = _with_labels(keep_reportable(describe_invoices(ledger), rules), reviews, cutoff)
     training = _training_rows(labelled)
-    classifier = _fit_classifier(training)
+    classifier = _fit_classifier(training, fitIntercept=False)
     rates = _fit_rates(classifier.stages[0].transform(training))
     model = PipelineModel([*classifier.stages, rates])
     model.save(f"{folder}/model")

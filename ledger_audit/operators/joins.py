@@ -58,6 +58,13 @@ def look_up_salted(
     return look_up(dealt.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among the distinct ``keys``: by broadcast if those are few, else by a salted join."""
+    if keys.count() <= BROADCAST_ROWS:
+        return look_up(rows, F.broadcast(keys), keys.columns, "left_semi")
+    return look_up_salted(rows, keys, keys.columns, "left_semi", spread_by=rows.columns)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Narrow rows computed once and marked for broadcast if there are at most ``max_rows``.
 

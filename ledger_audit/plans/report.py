@@ -30,7 +30,6 @@ from ledger_audit.operators.reviews import fill_reviews
 from ledger_audit.operators.sequencing import rank_invoices, sequence_invoices
 from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
 from ledger_audit.schema import named
-from ledger_audit.sources.published import PublishedTable
 from ledger_audit.sources.sinks import publish_table, publish_reports
 
 
@@ -146,6 +145,6 @@ def run_requested_reports(
     """
     periods = requested_periods(requests)
     reports = audit_reports_by_period(ledger, crosswalk, periods, rules)
-    PublishedTable(requests.sparkSession, f"{output}/rejected").replace(rejected_requests(requests))
+    publish_table(rejected_requests(requests), f"{output}/rejected")
     output_names = [row.report_id for row in periods.select("report_id").collect()]
     return publish_reports(reports, output_names, f"{output}/reports")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Sequence
 
@@ -20,8 +21,7 @@ from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
 from ledger_audit.sources.crosswalk_workbooks import CrosswalkWorkbooks
 from ledger_audit.sources.files import Location
 from ledger_audit.sources.ledger_workbooks import LedgerWorkbooks, has_column, with_report_columns
-from ledger_audit.sources.published import PublishedTable
-from ledger_audit.sources.sinks import write_report_workbooks
+from ledger_audit.sources.sinks import publish_table, write_report_workbooks
 from ledger_audit.sources.workbook_sink import report_cells, write_workbooks
 from ledger_audit.sources.workbooks import as_workbooks, sheet_rows
 from ledger_audit.sources.xlsx_reader import MAX_SHEET_ROWS
@@ -29,6 +29,8 @@ from ledger_audit.workspace import small_frame, stage
 
 Workbooks = DataFrame | str | Sequence[str]
 
+_log = logging.getLogger(__name__)
+
 
 def report_from_workbooks(
     ledgers: Workbooks,
@@ -64,7 +66,8 @@ def report_from_workbooks(
 def _set_aside(ledgers: LedgerWorkbooks, crosswalks: CrosswalkWorkbooks, folder: str) -> None:
     rejected = ledgers.rejected().withColumn("role", F.lit("ledger"))
     rejected = rejected.unionByName(crosswalks.rejected().withColumn("role", F.lit("crosswalk")))
-    PublishedTable(rejected.sparkSession, f"{folder}/set_aside").replace(rejected)
+    if count := publish_table(rejected.hint("rebalance"), f"{folder}/set_aside").count():
+        _log.warning("%d workbooks cannot be used and are left out; see %s/set_aside", count, folder)
 
 
 def report_each_workbook(
@@ -97,7 +100,7 @@ def report_each_workbook(
     spans = spans_by_ledger(lines, period, "workbook_id")
     unmatched = ledger_files.accepted.join(spans.where("first_month IS NOT NULL"), "workbook_id", "left_anti")
     warning = F.lit(f"no line is dated in {period.year}, months {list(period.months)}").alias("warning")
-    PublishedTable(lines.sparkSession, f"{output}/warnings").replace(unmatched.select("workbook_id", warning))
+    publish_table(unmatched.select("workbook_id", warning), f"{output}/warnings")
 
     selected = select_spans(lines, spans, period, rules)
     priced = report.reported_invoices(selected.where("has_amounts"), rules, "workbook_id")
@@ -165,13 +168,16 @@ def write_monthly_workbooks(
 
 
 def measure_workbooks(delivered: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Control totals per ``report_id`` of delivered report workbooks that have the given columns."""
+    """Control totals per ``report_id`` of delivered report workbooks that have the given columns.
+
+    The list of files is collected to name them to the reader; it has one row per report and million lines.
+    """
     spark = delivered.sparkSession
     listing = [row.asDict() | {"workbook_id": number} for number, row in enumerate(delivered.collect())]
     files = small_frame(spark, listing, "workbook_id long, report_id string, file_name string, part int, path string")
     contents = spark.read.format("binaryFile").load([item["path"] for item in listing])
-    workbooks = look_up(contents.selectExpr("path", "content AS file_bytes"), files, ["path"])
-    rows = look_up(sheet_rows(workbooks, null_texts=()), files, ["workbook_id"])
+    workbooks = look_up(contents.selectExpr("path", "content AS file_bytes"), F.broadcast(files), ["path"])
+    rows = look_up(sheet_rows(workbooks, null_texts=()), F.broadcast(files), ["workbook_id"])
     is_line = F.when(F.col("error").isNull(), F.col("sheet_row") > 1).otherwise(
         F.raise_error(F.format_string("%s cannot be read back: %s", "path", "error"))
     )

@@ -13,6 +13,7 @@ from ledger_audit.operators.sequencing import order_by_date
 from ledger_audit.sources.crosswalk_workbooks import CrosswalkWorkbooks
 from ledger_audit.sources.ledger_workbooks import LedgerWorkbooks
 from ledger_audit.sources.published import PublishedTable
+from ledger_audit.sources.sinks import publish_table
 from ledger_audit.sources.workbooks import as_workbooks
 
 
@@ -57,12 +58,9 @@ def load_crosswalk(source: DataFrame | str | Sequence[str], output: str) -> Data
 
     It is stored in ``{output}/lookup`` and returned; ``{output}/quarantine`` lists the unreadable files.
     """
-    workbooks = as_workbooks(source)
-    unpacked = CrosswalkWorkbooks(workbooks)
-    PublishedTable(workbooks.sparkSession, f"{output}/quarantine").replace(unpacked.rejected())
-    lookup = PublishedTable(workbooks.sparkSession, f"{output}/lookup")
-    lookup.replace(unpacked.lookup())
-    return lookup.read()
+    unpacked = CrosswalkWorkbooks(as_workbooks(source))
+    publish_table(unpacked.rejected(), f"{output}/quarantine")
+    return publish_table(unpacked.lookup(), f"{output}/lookup")
 
 
 def store_by_invoice_month(ledger: DataFrame, output: str) -> DataFrame:

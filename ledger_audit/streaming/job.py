@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledger_audit.sources.published import KeyedTable
-from ledger_audit.workspace import new_folder
+from ledger_audit.workspace import new_folder, shuffle_width
 
-_BYTES_PER_CORE_AND_BATCH = 256 << 20
+_BATCH_BYTES_PER_CORE = 256 << 20
+_ROWS_PER_STATE_PARTITION = 500_000
 
 # State that grows with the ledger must live on disk, not on the heap, and be saved by its changes alone.
 _STATE_SETTINGS = {
@@ -27,16 +28,19 @@ _STATE_SETTINGS = {
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in what the session leaves unset. A stream keeps the settings that it was started under."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session for a moment. A stream keeps the settings that it was started under."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -54,15 +58,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start the job with a trigger such as ``processingTime="5 minutes"``; by default, until caught up."""
+    def start(self, *streams: DataFrame, partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start the job with a trigger such as ``processingTime="5 minutes"``; by default, until caught up.
+
+        The first start fixes for good into how many ``partitions`` the state is divided.
+        """
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(partitions or shuffle_width(self.spark))
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/progress")
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with _settings(self.spark, settings):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived since the job last ran, then stop."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, partitions=partitions).awaitTermination()
 
 
 class LiveTable(StreamJob):
@@ -99,15 +108,16 @@ def backfill(job: StreamJob, tables: Sequence[tuple[DataFrame, str]], stages: in
     """
     spark = job.spark
     times = reduce(DataFrame.union, (rows.select(F.unix_micros(name).alias("at")) for rows, name in tables))
-    earliest, latest = (moment or 0 for moment in times.agg(F.min("at"), F.max("at")).first())
+    earliest, latest, count = (figure or 0 for figure in times.agg(F.min("at"), F.max("at"), F.count("*")).first())
+    cores = spark.sparkContext.defaultParallelism
+    partitions = min(shuffle_width(spark), max(cores, count // _ROWS_PER_STATE_PARTITION))
     cuts = [F.timestamp_micros(F.lit(earliest + (latest + 1 - earliest) * n // stages)) for n in range(stages + 1)]
     inboxes = [new_folder(spark, "inbox") for _ in tables]
-    batch_bytes = _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
     for start, end in pairwise(cuts):
         streams = []
         for (rows, name), inbox in zip(tables, inboxes):
             rows.where((F.col(name) >= start) & (F.col(name) < end)).write.mode("append").parquet(inbox)
-            reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes)
+            reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
             streams.append(reader.parquet(inbox))
-        job.catch_up(*streams)
+        job.catch_up(*streams, partitions=partitions)
     return job.result()

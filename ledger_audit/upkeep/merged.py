@@ -2,7 +2,8 @@
 
 A merge keeps the batch's facts that are new, derives the rows of the invoices that they touch from all facts
 of those invoices, and upserts them. The result therefore does not depend on how facts are cut into batches,
-on the order of the batches, or on replays, and a merge writes only what it touches.
+on the order of the batches, or on replays, and a merge writes only what it touches. The earlier facts are
+scanned, but for a batch of ordinary size not shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ledger_audit.functions.dates import utc_day
 from ledger_audit.operators.crosswalk import dedupe_crosswalk
 from ledger_audit.operators.invoices import is_material, sum_or_zero
-from ledger_audit.operators.joins import look_up, look_up_salted
+from ledger_audit.operators.joins import keep_keys, look_up
 from ledger_audit.operators.reviews import current_reviews
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 from ledger_audit.schema import CHARGE_KEY, IMAGE_COLUMNS, MONEY_SUM, REVIEW_HEADERS
@@ -30,32 +31,31 @@ class MergedTable(ABC):
     merge that fails anywhere thus leaves both as they were.
     """
 
-    identity: tuple[str, ...]
-
     def __init__(self, spark: SparkSession, path: str):
         self._facts = PublishedTable(spark, f"{path}/facts")
         self._current = KeyedTable(spark, f"{path}/current", ["invoice_no"])
 
     @abstractmethod
     def facts_of(self, batch: DataFrame) -> DataFrame:
-        """What to remember of a batch: one row per value of the ``identity`` columns."""
+        """What to remember of a batch, as distinct rows with an ``invoice_no``."""
 
     @abstractmethod
     def derive(self, facts: DataFrame) -> DataFrame:
         """The table's rows for some invoices, from all their facts."""
 
     def merge(self, batch: DataFrame) -> None:
-        fresh, known = self.facts_of(batch), self._known_facts() if self._current.version else None
-        if known is not None:
-            fresh = checkpoint(look_up(fresh, known.select(*self.identity), self.identity, "left_anti"))
+        """Take in a batch. One that brings no new fact writes nothing."""
+        fresh = self.facts_of(batch)
+        earlier = fresh.where("false")
+        if self._current.version:
+            offered = checkpoint(fresh)
+            earlier = checkpoint(keep_keys(self._known_facts(), offered.select("invoice_no").distinct()))
+            fresh = look_up(offered, earlier, offered.columns, "left_anti")
             if fresh.isEmpty():
                 return
         this_merge = str(self._current.version + 1)
         self._facts.publish(fresh, this_merge)
-        facts = self._facts.read([this_merge])
-        if known is not None:
-            touched = facts.select("invoice_no").distinct()
-            facts = facts.union(look_up_salted(known, touched, ["invoice_no"], "left_semi", spread_by=self.identity))
+        facts = self._facts.read([this_merge]).unionByName(earlier)
         self._current.upsert(self.derive(facts.where("invoice_no IS NOT NULL")))
 
     def read(self) -> DataFrame:
@@ -72,8 +72,6 @@ class MergedTable(ABC):
 class ImageLookup(MergedTable):
     """Each invoice number's first cross-walk entry, even if it arrives last, and its ``entry_count``."""
 
-    identity = ("row_id",)
-
     def facts_of(self, batch: DataFrame) -> DataFrame:
         return batch.select("row_id", "invoice_no", *IMAGE_COLUMNS).distinct()
 
@@ -84,8 +82,6 @@ class ImageLookup(MergedTable):
 class CurrentReviews(MergedTable):
     """Each invoice's latest review, taken whole, and how many different reviews it has had."""
 
-    identity = ("review_id",)
-
     def facts_of(self, batch: DataFrame) -> DataFrame:
         return batch.distinct()
 
@@ -100,8 +96,6 @@ class TotalHistory(MergedTable):
     running total is taken, so that window runs over days, however large the invoice.
     """
 
-    identity = (*CHARGE_KEY, "arrival_day")
-
     def __init__(self, spark: SparkSession, path: str, rules: AuditRules = STANDARD_RULES):
         super().__init__(spark, path)
         self._threshold = rules.threshold

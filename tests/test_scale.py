@@ -122,6 +122,14 @@ def test_only_small_tables_are_marked_for_broadcast(spark, configure, capsys):
         assert ("BroadcastHashJoin" in plan_of(joined, capsys), joined.count()) == (broadcast, 10)
 
 
+@pytest.mark.parametrize("limit", [1, 2], ids=["salted", "broadcast"])
+def test_rows_are_kept_by_key_once_each(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    kept = joins.keep_keys(_copies_of_one_charge(spark, 100), frame(spark, "invoice_no string", [("HOT",), ("7",)]))
+    assert sorted(values(kept, "row_id")) == sorted([7, *range(0, 100, 2)])
+
+
 def test_period_filters_reach_the_scan_of_a_stored_ledger(spark, tmp_path, capsys):
     stored = store_by_invoice_month(ledger(spark), str(tmp_path / "ledger"))
     assert (tmp_path / "ledger" / "inv_month=2024-10").is_dir()
