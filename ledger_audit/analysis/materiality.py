@@ -55,7 +55,7 @@ def invoices_across_quarters(ledger: DataFrame, rules: AuditRules = STANDARD_RUL
     """Invoices with lines in several quarters, of whose total a quarterly report sees only a part.
 
     Undated lines count as a quarter. ``flips`` marks where the part and the whole lie on different sides of
-    the threshold.
+    the threshold. The window sees one row per quarter, however large the invoice.
     """
     totals = total_invoices(with_quarter(ledger), "quarter")
     parts = totals.selectExpr("invoice_no", "quarter", "total AS quarter_total")

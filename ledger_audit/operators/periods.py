@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import operator
 import warnings
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,7 +46,7 @@ def _clock_literal(moment: datetime) -> Column:
 
 
 def month_ends(lines: DataFrame, *by: str) -> DataFrame:
-    """Per month with lines: how many there are, and the date and ``row_id`` of the first and the last."""
+    """One row per month with lines, with the fields of :class:`Month`."""
     moments = lines.groupBy(*by, "inv_ts").agg(
         F.count("*").alias("line_count"), F.min("row_id").alias("lowest"), F.max("row_id").alias("highest")
     )
@@ -54,25 +56,38 @@ def month_ends(lines: DataFrame, *by: str) -> DataFrame:
         F.max("inv_ts").alias("last_ts"),
         F.min(F.struct("inv_ts", "lowest"))["lowest"].alias("first_row_id"),
         F.max(F.struct("inv_ts", "highest"))["highest"].alias("last_row_id"),
+        F.array(F.min("lowest"), F.max("highest")).alias("row_id_range"),
     )
 
 
+class Month(NamedTuple):
+    """A month's lines: their number, the first and last in date order, and their lowest and highest ``row_id``."""
+
+    month: int
+    line_count: int
+    first_ts: datetime | None
+    last_ts: datetime | None
+    first_row_id: int
+    last_row_id: int
+    row_id_range: list[int]
+
+
+def _within(row_ids: Sequence[int]) -> Column:
+    """A range of rows that holds these. Exports run roughly in date order, so it lets a scan skip most files."""
+    return F.col("row_id").between(min(row_ids), max(row_ids)) if row_ids else F.lit(False)
+
+
 class Calendar:
-    """A ledger's months, each linked to its neighbours. Four-digit years allow at most 120,001 of them."""
+    """A ledger's months in order, read in one narrow scan. Four-digit years allow at most 120,001 of them."""
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
-        self._months = sorted(month_ends(lines).toArrow().to_pylist(), key=operator.itemgetter("month"))
-        self.line_count = 0
-        for before, month, after in zip([{}, *self._months], self._months, [*self._months[1:], {}]):
-            month.update(before_month=before.get("month"), before_row_id=before.get("last_row_id"))
-            month.update(after_month=after.get("month"), after_row_id=after.get("first_row_id"))
-            month.update(lines_before=self.line_count)
-            self.line_count += month["line_count"]
+        self._months = sorted(Month(**row) for row in month_ends(lines).toArrow().to_pylist())
+        self.line_count = sum(month.line_count for month in self._months)
 
     def months(self) -> list[Period]:
         """The months in which a line is dated, oldest first."""
-        dated = [month["month"] for month in self._months if month["month"] != UNDATED_MONTH]
+        dated = [month.month for month in self._months if month.month != UNDATED_MONTH]
         return [Period(number // 12, (number % 12 + 1,)) for number in dated]
 
     def quarters(self) -> dict[str, Period]:
@@ -82,26 +97,36 @@ class Calendar:
     def span(self, period: Period) -> Column | None:
         """The filter for a period's span, made of literals that reach the scan; None if no line matches."""
         wanted = _month_numbers(period)
-        matches = [month for month in self._months if month["month"] in wanted]
-        if not matches:
+        places = [place for place, month in enumerate(self._months) if month.month in wanted]
+        if not places:
             return None
-        first, last = matches[0], matches[-1]
-        inside = F.col("inv_ts").between(_clock_literal(first["first_ts"]), _clock_literal(last["last_ts"]))
-        neighbours = [row for row in (first["before_row_id"], last["after_row_id"]) if row is not None]
-        return inside | F.col("row_id").isin(neighbours)
-
-    def bounds(self, periods: DataFrame) -> DataFrame:
-        """The span of each period that matches a line."""
+        start, end = places[0], places[-1] + 1
+        before, inside, after = self._months[:start], self._months[start:end], self._months[end:]
+        neighbours = [month.last_row_id for month in before[-1:]] + [month.first_row_id for month in after[:1]]
+        rows = _within([row_id for month in inside for row_id in month.row_id_range] + neighbours)
+        dates = F.col("inv_ts").between(_clock_literal(inside[0].first_ts), _clock_literal(inside[-1].last_ts))
+        return rows & (dates | F.col("row_id").isin(neighbours))
+
+    def _linked_months(self) -> DataFrame:
+        """Each month with the count of all lines before it, and the line just before and just after it."""
+        counts = accumulate((month.line_count for month in self._months), initial=0)
+        rows = [month._asdict() | {"lines_before": count} for month, count in zip(self._months, counts)]
+        for earlier, later in pairwise(rows):
+            earlier.update(after_month=later["month"], after_row_id=later["first_row_id"])
+            later.update(before_month=earlier["month"], before_row_id=earlier["last_row_id"])
         row_id = self.lines.schema["row_id"].dataType.simpleString()
-        months = small_frame(
+        return small_frame(
             self.lines.sparkSession,
-            self._months,
+            rows,
             "month int, line_count long, lines_before long, first_ts timestamp_ntz, last_ts timestamp_ntz, "
             f"before_month int, before_row_id {row_id}, after_month int, after_row_id {row_id}",
         )
+
+    def bounds(self, periods: DataFrame) -> DataFrame:
+        """The span of each period that matches a line."""
         return (
             _listed_months(periods)
-            .join(F.broadcast(months), "month")
+            .join(F.broadcast(self._linked_months()), "month")
             .groupBy(*_LABELS)
             .agg(
                 F.sum("line_count").alias("match_count"),
@@ -116,22 +141,30 @@ class Calendar:
     def lines_by_period(self, periods: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
         """The lines of every period in one scan, each with ``report_id``, ``report_year`` and ``report_month``.
 
-        A line appears once for each period that selects it. Periods are spelled out as the months they cover,
-        a neighbour as a month of which only one row counts, so the join is on equal months.
+        A line appears once for each period that selects it.
         """
-        if rules.period_rule == "strict":
-            coverage = _listed_months(periods).selectExpr(*_LABELS, "month AS _month", "NULL AS _only_row")
-        else:
-            covered = F.expr(
-                """inline(concat(
-                    transform(sequence(first_month, last_month), month -> (month AS _month, NULL AS _only_row)),
-                    array((before_month AS _month, before_row_id AS _only_row)),
-                    array((after_month AS _month, after_row_id AS _only_row))))"""
-            )
-            coverage = self.bounds(periods).select(*_LABELS, covered)
+        coverage = broadcast_if_small(self._coverage(periods, rules))
+        covered = set(coverage.select("_month", "_only_row").distinct().collect())
+        whole = [row_id for month in self._months if (month.month, None) in covered for row_id in month.row_id_range]
+        candidates = self.lines.where(_within(whole + [row_id for _, row_id in covered if row_id is not None]))
         covers = [_line_month() == F.col("_month"), F.expr("_only_row IS NULL OR _only_row = row_id")]
-        typed = coverage.withColumn("_only_row", F.col("_only_row").cast(self.lines.schema["row_id"].dataType))
-        return self.lines.join(broadcast_if_small(typed), covers).drop("_month", "_only_row")
+        return candidates.join(coverage, covers).drop("_month", "_only_row")
+
+    def _coverage(self, periods: DataFrame, rules: AuditRules) -> DataFrame:
+        """Periods spelled out as the months that they cover, so that lines can be joined on equal months.
+
+        A neighbouring line is a month of which ``_only_row`` counts.
+        """
+        whole_month = f"CAST(NULL AS {self.lines.schema['row_id'].dataType.simpleString()}) AS _only_row"
+        if rules.period_rule == "strict":
+            return _listed_months(periods).selectExpr(*_LABELS, "month AS _month", whole_month)
+        return self.bounds(periods).selectExpr(
+            *_LABELS,
+            f"""inline(concat(
+                transform(sequence(first_month, last_month), month -> (month AS _month, {whole_month})),
+                array((before_month AS _month, before_row_id AS _only_row)),
+                array((after_month AS _month, after_row_id AS _only_row))))""",
+        )
 
 
 def _listed_months(periods: DataFrame) -> DataFrame:

@@ -32,6 +32,9 @@ from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
 from ledger_audit.schema import named
 from ledger_audit.sources.sinks import publish_table, publish_reports
 
+# Each stored report is a folder and an entry in the list of current folders.
+MAX_REPORTS = 100_000
+
 
 def report_source(ledger: DataFrame) -> DataFrame:
     """The ledger made ready for reporting, or a ``ValueError`` before any work is done."""
@@ -144,7 +147,9 @@ def run_requested_reports(
     Reports of other requests stay as they are. ``{output}/rejected`` lists this run's invalid requests.
     """
     periods = requested_periods(requests)
+    report_ids = [row.report_id for row in periods.select("report_id").take(MAX_REPORTS + 1)]
+    if len(report_ids) > MAX_REPORTS:
+        raise ValueError(f"one run stores at most {MAX_REPORTS} reports; divide the requests among several")
     reports = audit_reports_by_period(ledger, crosswalk, periods, rules)
     publish_table(rejected_requests(requests), f"{output}/rejected")
-    output_names = [row.report_id for row in periods.select("report_id").collect()]
-    return publish_reports(reports, output_names, f"{output}/reports")
+    return publish_reports(reports, report_ids, f"{output}/reports")

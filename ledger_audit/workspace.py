@@ -6,10 +6,12 @@ no such folder gets a temporary one.
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +21,14 @@ from pyspark.sql.types import StructType
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that all executors can reach."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        if not named and not context.master.startswith("local"):
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if named and posixpath.normpath(urlsplit(named).path) not in (current or ""):
+        context.setCheckpointDir(named)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="ledger-audit-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledger-audit-"))
     return context.getCheckpointDir()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledger_audit import Period
 from ledger_audit.analysis import queries as analysis
 from ledger_audit.operators import joins
+from ledger_audit.operators.columns import with_invoice_date
 from ledger_audit.operators.graphs import chain_roots, linked_groups
 from ledger_audit.operators.invoices import invoice_total
 from ledger_audit.operators.joins import broadcast_if_small, look_up
@@ -138,6 +139,12 @@ def test_period_filters_reach_the_scan_of_a_stored_ledger(spark, tmp_path, capsy
         assert "GreaterThanOrEqual(inv_ts" in plan_of(select(stored, Period(2024, (10,))), capsys)
 
 
+def test_a_span_of_text_dates_still_narrows_the_scan(spark, tmp_path, capsys):
+    ledger(spark).write.parquet(str(tmp_path / "ledger"))
+    selected = period_span(with_invoice_date(spark.read.parquet(str(tmp_path / "ledger"))), Period(2025, (1,)))
+    assert "GreaterThanOrEqual(row_id,16), LessThanOrEqual(row_id,18)" in plan_of(selected, capsys)
+
+
 def test_top_vendors_are_pruned_and_cut_before_the_shuffle(spark, medium_dir, capsys):
     plan = plan_of(analysis.top_vendors_by_quarter(spark, medium_dir), capsys)
     assert "row_number(), 10, Partial" in plan
