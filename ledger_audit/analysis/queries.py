@@ -23,7 +23,7 @@ from ledger_audit.analysis import (
 from ledger_audit.operators.periods import Calendar
 from ledger_audit.plans.report import period_lines, report_lines
 from ledger_audit.rules import AUDIT_PERIOD, STANDARD_RULES, Period
-from ledger_audit.sources.sinks import publish_table
+from ledger_audit.sources.published import publish_table
 from ledger_audit.sources.tables import Tables
 from ledger_audit.workspace import new_folder
 

@@ -12,7 +12,7 @@ from ledger_audit.operators.invoices import distinct_charges, exclude_prefixes,
 from ledger_audit.operators.joins import look_up, look_up_salted
 from ledger_audit.operators.running import with_position
 from ledger_audit.rules import STANDARD_RULES, AuditRules
-from ledger_audit.sources.sinks import publish_table
+from ledger_audit.sources.published import publish_table
 from ledger_audit.workspace import checkpoint
 
 # Clustering gives the commonest categories an axis each, and all rarer ones a further axis together.

@@ -1,4 +1,8 @@
-"""Follow links of any length in a logarithmic number of passes, each cut off by a checkpoint."""
+"""Follow links of any length in a logarithmic number of passes.
+
+Each pass is stored as a table. A checkpoint would keep Spark's estimate of its size, which the self-joins
+square on every pass until computing it takes longer than the pass itself.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.joins import look_up, look_up_salted
-from ledger_audit.workspace import checkpoint
+from ledger_audit.workspace import stage
 
 
 def linked_groups(holdings: DataFrame) -> DataFrame:
@@ -21,9 +25,9 @@ def linked_groups(holdings: DataFrame) -> DataFrame:
     """
     hubs = holdings.groupBy("token").agg(F.min("member").alias("low"), F.count("*").alias("holders"))
     spokes = look_up_salted(holdings, hubs.where("holders > 1"), ["token"], "inner", spread_by=["member"])
-    edges = checkpoint(spokes.where("member != low").selectExpr("member AS high", "low").distinct())
+    edges = stage(spokes.where("member != low").selectExpr("member AS high", "low").distinct(), "edges")
     while not _are_stars(edges):
-        edges = checkpoint(_join_lower_neighbours(_skip_to_lowest(edges)))
+        edges = stage(_join_lower_neighbours(_skip_to_lowest(edges)), "edges")
     return edges.selectExpr("high AS member", "low AS leader")
 
 
@@ -57,21 +61,20 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     nodes have got. A chain that ends finishes some node in every pass, so a pass that finishes none leaves
     only loops.
     """
-    unfinished = checkpoint(parents.selectExpr("node", "parent", "parent AS root", "1L AS depth", "false AS done"))
+    unfinished = stage(parents.selectExpr("node", "parent", "parent AS root", "1L AS depth", "false AS done"), "chains")
     finished = unfinished.where("false")
     while True:
         onward = finished.union(unfinished).selectExpr(
             "node AS root", "root AS next_root", "depth AS steps", "done AS ends"
         )
-        moved = checkpoint(
-            look_up(unfinished, onward, ["root"]).selectExpr(
-                "node",
-                "parent",
-                "coalesce(next_root, root) AS root",
-                "depth + coalesce(steps, 0) AS depth",
-                "coalesce(ends, true) AS done",
-            )
+        jumped = look_up(unfinished, onward, ["root"]).selectExpr(
+            "node",
+            "parent",
+            "coalesce(next_root, root) AS root",
+            "depth + coalesce(steps, 0) AS depth",
+            "coalesce(ends, true) AS done",
         )
+        moved = stage(jumped, "chains")
         arrived, unfinished = moved.where("done"), moved.where("NOT done")
         if arrived.isEmpty():
             return finished.drop("done").unionByName(unfinished.select("node", "parent"), allowMissingColumns=True)

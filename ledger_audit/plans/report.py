@@ -30,7 +30,8 @@ from ledger_audit.operators.reviews import fill_reviews
 from ledger_audit.operators.sequencing import rank_invoices, sequence_invoices
 from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
 from ledger_audit.schema import named
-from ledger_audit.sources.sinks import publish_table, publish_reports
+from ledger_audit.sources.published import publish_table
+from ledger_audit.sources.sinks import publish_reports
 
 # Each stored report is a folder and an entry in the list of current folders.
 MAX_REPORTS = 100_000

@@ -21,7 +21,8 @@ from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
 from ledger_audit.sources.crosswalk_workbooks import CrosswalkWorkbooks
 from ledger_audit.sources.files import Location
 from ledger_audit.sources.ledger_workbooks import LedgerWorkbooks, has_column, with_report_columns
-from ledger_audit.sources.sinks import publish_table, write_report_workbooks
+from ledger_audit.sources.published import publish_table
+from ledger_audit.sources.sinks import write_report_workbooks
 from ledger_audit.sources.workbook_sink import report_cells, write_workbooks
 from ledger_audit.sources.workbooks import as_workbooks, sheet_rows
 from ledger_audit.sources.xlsx_reader import MAX_SHEET_ROWS

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +26,8 @@ class Location:
         return Location(self._spark, f"{self}/{name}")
 
     def uri(self) -> str:
-        return self._path.toUri().toASCIIString()
+        """The address under which tasks reach this location through ``pyarrow.fs``."""
+        return re.sub(r"\As3[an]:", "s3:", self._path.toUri().toASCIIString())
 
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
@@ -51,3 +55,13 @@ class Location:
             stream.close()
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self} was written by another job")
+
+    @contextmanager
+    def drafts(self) -> Iterator[Location]:
+        """Make a new hidden folder in this one, and remove that folder again afterwards."""
+        made = self / f".drafts-{uuid.uuid4().hex}"
+        self._system.mkdirs(made._path)
+        try:
+            yield made
+        finally:
+            self._system.delete(made._path, True)

@@ -12,8 +12,7 @@ from ledger_audit.operators.columns import with_invoice_date
 from ledger_audit.operators.sequencing import order_by_date
 from ledger_audit.sources.crosswalk_workbooks import CrosswalkWorkbooks
 from ledger_audit.sources.ledger_workbooks import LedgerWorkbooks
-from ledger_audit.sources.published import PublishedTable
-from ledger_audit.sources.sinks import publish_table
+from ledger_audit.sources.published import PublishedTable, publish_table
 from ledger_audit.sources.workbooks import as_workbooks
 
 

@@ -82,6 +82,13 @@ class PublishedTable:
         self.version, self.parts, self._schema = version, parts, listing["schema"]
 
 
+def publish_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store the rows in place of whatever an earlier run left at ``path``, and read them back."""
+    table = PublishedTable(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()
+
+
 class KeyedTable:
     """A published table that takes inserts, updates and deletes by key.
 

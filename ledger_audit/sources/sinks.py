@@ -37,13 +37,6 @@ _CSV_OPTIONS = {
 }
 
 
-def publish_table(report: DataFrame, output: str) -> DataFrame:
-    """Store one ordered table in place of whatever an earlier run left there, and read it back."""
-    table = PublishedTable(report.sparkSession, output)
-    table.replace(report)
-    return table.read()
-
-
 def publish_reports(reports: DataFrame, report_ids: Iterable[object], output: str) -> DataFrame:
     """Store each of the listed reports in a folder of its own, leaving others alone, and read them back."""
     parts = [str(report_id) for report_id in report_ids]

@@ -171,6 +171,11 @@ def test_groups_follow_long_chains_and_a_token_that_many_hold(spark):
     assert sorted(values(groups, "member", "leader")) == sorted(expected.items())
 
 
+def test_a_chain_of_thousands_takes_a_dozen_passes_that_stay_cheap_to_plan(spark):
+    groups = linked_groups(spark.range(3000).selectExpr("id AS member", "explode(array(id, id + 1)) AS token"))
+    assert values(groups.groupBy("leader").count(), "leader", "count") == [(0, 2999)]
+
+
 def test_roots_are_found_at_any_depth_and_loops_have_none(spark):
     parents = {node: node - 1 for node in range(1, 70)} | {100: 100, 101: 102, 102: 103, 103: 101, 104: 101}
     roots = rows_of(chain_roots(frame(spark, "node int, parent int", parents.items())))

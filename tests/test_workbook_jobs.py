@@ -16,9 +16,8 @@ from ledger_audit import (
     report_from_workbooks,
     write_monthly_workbooks,
 )
-from ledger_audit.sources import ledger_workbooks
+from ledger_audit.sources import ledger_workbooks, workbook_sink
 from ledger_audit.sources.ingest import LedgerStore, load_crosswalk
-from ledger_audit.sources.workbook_sink import write_workbooks
 from tests import workbook_files
 from tests import workbook_samples as samples
 from tests.comparing import rows_of
@@ -128,28 +127,34 @@ def test_long_reports_continue_in_numbered_files(spark, tmp_path):
     assert "F drive Link to Image 1 for Q3" in sheet_of(tmp_path / STANDARD_NAME.replace("10", "09"))[0]
 
 
-def _write(spark, folder, cells, kinds="t", max_rows=100, spoil=lambda lines: lines):
+def _write(spark, folder, cells, kinds="t", max_rows=100):
     columns = "file_name string, cells array<string>, kinds string"
     rows = [("a.xlsx", [cell], kinds, number) for number, cell in enumerate(cells, start=1)]
     lines, headers = frame(spark, f"{columns}, line_no long", rows), frame(spark, columns, [("a.xlsx", ["A"], " ")])
-    write_workbooks(spoil(lines), headers, str(folder), "sales tax by invoice", max_rows)
+    workbook_sink.write_workbooks(lines, headers, str(folder), "sales tax by invoice", max_rows)
 
 
-def test_a_failed_write_leaves_the_earlier_workbook_and_nothing_else(spark, tmp_path):
+def test_a_failure_in_the_last_part_leaves_the_earlier_report_and_nothing_else(spark, tmp_path):
     _write(spark, tmp_path, ["old"])
     with pytest.raises(Exception, match="no date at all"):
-        _write(spark, tmp_path, ["2024-01-01 00:00:00", "no date at all"], kinds="d")
+        _write(spark, tmp_path, [*["2024-01-01 00:00:00"] * 5, "no date at all"], kinds="d", max_rows=2)
     assert [path.name for path in tmp_path.iterdir()] == ["a.xlsx"]
     assert sheet_of(tmp_path / "a.xlsx")[1] == [{"A": "old"}]
 
 
-def test_retried_tasks_double_nothing(spark, tmp_path):
+@pytest.mark.parametrize("step", ["_write_drafts", "_deliver"])
+def test_tasks_that_are_lost_after_their_work_double_nothing(spark, tmp_path, monkeypatch, step):
     def fail_once(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("this task was lost")
 
-    _write(spark, tmp_path, "abc", spoil=lambda lines: lines.mapInArrow(fail_once, lines.schema))
+    def unreliable(*arguments, original=getattr(workbook_sink, step)):
+        done = original(*arguments)
+        return done.mapInArrow(fail_once, done.schema)
+
+    monkeypatch.setattr(workbook_sink, step, unreliable)
+    _write(spark, tmp_path, "abc")
     assert [path.name for path in tmp_path.iterdir()] == ["a.xlsx"]
     assert values(sheet_of(tmp_path / "a.xlsx")[1], "A") == list("abc")
 
