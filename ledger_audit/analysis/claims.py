@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +44,7 @@ def claim_schedule(numbered: DataFrame, ledger: DataFrame, reviews: DataFrame) -
     return schedule.withColumn("claimed_so_far", F.col("claimed_so_far").cast(MONEY_SUM))
 
 
-def implausible_rates(
-    ledger: DataFrame, reviews: DataFrame, max_rate: Decimal = Decimal("0.1"), rules: AuditRules = STANDARD_RULES
-) -> DataFrame:
+def implausible_rates(ledger: DataFrame, reviews: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
     """Reportable invoices whose reviewed tax has the ``wrong_sign`` for their total, or is ``too_high`` a share.
 
     Such tax was mistyped or read off another invoice, or credits have since shrunk what was paid.
@@ -56,7 +52,7 @@ def implausible_rates(
     invoices = keep_reportable(total_invoices(ledger), rules)
     tax, total = F.col("tax_sum"), F.col("total")
     problem = F.when(F.signum(tax) * F.signum(total) < 0, "wrong_sign").when(
-        F.abs(tax) > F.abs(total) * max_rate, "too_high"
+        F.abs(tax) > F.abs(total) * rules.max_tax_rate, "too_high"
     )
     rate = F.try_divide(tax.cast("double"), total)
     reviewed = invoices.join(current_reviews(reviews, "tax_sum"), "invoice_no").where(problem.isNotNull())

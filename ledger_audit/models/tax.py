@@ -1,114 +1,119 @@
 """Learn from finished reviews which invoices carry sales tax, and how much.
 
-Tax depends on what was bought and on who sold it, so an invoice is described by the shares of its money in
-each cost category and with each vendor.
+Tax depends on what was bought and on who sold it. The model gives each cost category a level and each vendor
+a shift from it, both for the chance of tax and for the rate of a taxed invoice. An invoice is judged by the
+shares of its money that go to each. Levels and shifts are shrunken means, so training takes two aggregations,
+gives the same model every time, and has room for any number of vendors.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_audit.models.training import TRAINED_UP_TO, record_quality, subset
 from ledger_audit.operators.invoices import distinct_charges, keep_reportable, sum_or_zero
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import broadcast_if_small, look_up, look_up_salted
 from ledger_audit.operators.reviews import current_reviews
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 from ledger_audit.schema import MONEY_SUM
-from ledger_audit.workspace import checkpoint, small_frame
+from ledger_audit.sources.published import PublishedTable
+from ledger_audit.workspace import checkpoint
 
-# An invoice's money is dealt out in so many portions, and each portion names its category and vendor.
-_PORTIONS = 10
-_MAX_TRAITS = 1 << 18
-# The ridge penalty on a whole invoice's trait, in units of one training invoice.
-_PENALTY = 1.0
+# A mean is taken as if this many more invoices had been just as expected.
+_PRIOR_INVOICES = 4
 
 
-def describe_invoices(ledger: DataFrame) -> DataFrame:
-    """One row per invoice with its ``total`` and ``traits``, the input of both models.
+def invoice_parts(ledger: DataFrame) -> DataFrame:
+    """One row per invoice, category and vendor, with its ``share`` of the invoice's money and the ``total``.
 
-    Only a category and vendor with at least half a portion are named, so an invoice of any size has at most
-    ``2 * _PORTIONS`` of them.
+    Every charge weighs at least a cent, so that an invoice without amounts has shares too.
     """
+    size = F.expr("sum(abs(zeroifnull(gross_amt)) + 0.01)").cast("double")
     parts = checkpoint(
         distinct_charges(ledger.where("invoice_no IS NOT NULL"))
         .groupBy("invoice_no", "billing_cat", "vendor_name")
-        .agg(sum_or_zero("gross_amt").alias("amount"), F.expr("sum(abs(zeroifnull(double(gross_amt))) + 0.01) AS size"))
+        .agg(sum_or_zero("gross_amt").alias("amount"), size.alias("size"))
     )
     total = F.sum("amount").cast(MONEY_SUM).alias("total")
     invoices = parts.groupBy("invoice_no").agg(total, F.sum("size").alias("whole"))
-    portions = F.expr(f"int({_PORTIONS} * size / whole + 0.5)")
-    names = F.expr("array('category:' || coalesce(billing_cat, ''), 'vendor:' || coalesce(vendor_name, ''))")
-    traits = F.flatten(F.collect_list(F.when(portions > 0, F.flatten(F.array_repeat(names, portions)))))
-    return look_up(parts, invoices, ["invoice_no"]).groupBy("invoice_no", "total").agg(traits.alias("traits"))
+    return look_up(parts, invoices, ["invoice_no"]).selectExpr(
+        "invoice_no", "total", "billing_cat", "vendor_name", "size / whole AS share"
+    )
 
 
-def _with_labels(invoices: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
-    tax = F.col("tax_sum")
-    labels = {
-        "subset": subset(tax, F.col("reviewed_at"), cutoff),
-        "label": (tax != 0).cast("double"),
-        "rate": F.try_divide(tax.cast("double"), "total"),
-    }
-    labelled = invoices.join(current_reviews(reviews, "tax_sum"), "invoice_no", "left").withColumns(labels)
-    return checkpoint(labelled.drop("review_id", "reviewed_at"))
+class TaxModel:
+    """The levels and shifts, saved as the tables ``categories`` and ``vendors`` in a folder."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self._categories = PublishedTable(spark, f"{folder}/categories")
+        self._vendors = PublishedTable(spark, f"{folder}/vendors")
 
-def _training_rows(labelled: DataFrame) -> DataFrame:
-    """The training invoices, plus a taxed and an untaxed one without traits or weight to speak of.
+    def train(self, parts: DataFrame, rules: AuditRules = STANDARD_RULES) -> None:
+        """Learn from :func:`invoice_parts` that carry their invoice's ``tax_sum``, and save the result."""
+        taxed = F.col("tax_sum") != 0
+        plausible_rate = F.least(F.greatest(_rate("tax_sum"), F.lit(0.0)), F.lit(float(rules.max_tax_rate)))
+        known = parts.withColumns({"chance": taxed.cast("double"), "rate": F.when(taxed, plausible_rate)})
+        targets = ("chance", "rate")
+        overall = known.agg(*(F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in targets)).first()
 
-    Those two make a model exist, with even odds, before the first review is finished.
-    """
-    neutral = ({"traits": [""], "label": label, "rate": 0.0, "weight": 0.01} for label in (0.0, 1.0))
-    known = labelled.where("subset = 'train'").selectExpr("traits", "label", "rate", "1D AS weight")
-    return checkpoint(known.union(small_frame(labelled.sparkSession, neutral, known.schema)).hint("rebalance"))
+        levels = (_shrunken_mean(F.col(name), overall[name]).alias(f"{name}_level") for name in targets)
+        self._categories.replace(known.groupBy("billing_cat").agg(*levels))
+        shifts = (_shrunken_mean(F.expr(f"{name} - {name}_level"), 0.0).alias(f"{name}_shift") for name in targets)
+        self._vendors.replace(self._with_levels(known).groupBy("vendor_name").agg(*shifts))
 
+    def apply(self, parts: DataFrame) -> DataFrame:
+        """One row per invoice, with ``score``, its chance of tax, and ``taxed_rate``, its rate if it is taxed.
 
-def _ridge(rows: DataFrame, label_scale: float = 1.0) -> dict:
-    """Settings under which a trait needs a few invoices before it counts, however many there are in all."""
-    strength = _PENALTY * _PORTIONS**2 * label_scale / rows.count()
-    return {"regParam": strength, "standardization": False, "weightCol": "weight", "maxIter": 30, "tol": 1e-4}
+        A category that no review has shown gives even odds and no rate.
+        """
 
+        def blended(name: str, unknown: float) -> Column:
+            value = F.expr(f"sum(share * (coalesce({name}_level, {unknown}) + zeroifnull({name}_shift)))")
+            return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
 
-def _fit_classifier(training: DataFrame, **settings: object) -> PipelineModel:
-    counter = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
-    return Pipeline(stages=[counter, LogisticRegression(**_ridge(training), **settings)]).fit(training)
+        vendors = self._vendors.read()
+        judged = look_up_salted(self._with_levels(parts), vendors, ["vendor_name"], spread_by=["invoice_no"])
+        invoice = parts.drop("billing_cat", "vendor_name", "share").columns
+        return judged.groupBy(invoice).agg(
+            blended("chance", 0.5).alias("score"), blended("rate", 0.0).alias("taxed_rate")
+        )
 
+    def _with_levels(self, parts: DataFrame) -> DataFrame:
+        return look_up(parts, broadcast_if_small(self._categories.read()), ["billing_cat"])
 
-def _fit_rates(counted: DataFrame) -> LinearRegressionModel:
-    """The tax rate of a taxed invoice. Extreme rates, from totals that credits nearly cancel, are clipped."""
-    taxed = counted.where("label = 1 AND rate IS NOT NULL")
-    low, high = taxed.agg(F.percentile_approx("rate", [0.02, 0.9])).first()[0]
-    clipped = taxed.withColumn("rate", F.least(F.greatest("rate", F.lit(low)), F.lit(high)))
-    settings = _ridge(taxed, label_scale=(high - low) / 2)
-    return LinearRegression(labelCol="rate", predictionCol="taxed_rate", solver="l-bfgs", **settings).fit(clipped)
 
+def _rate(tax: str) -> Column:
+    return F.try_divide(F.col(tax).cast("double"), "total")
 
-def apply_model(invoices: DataFrame, folder: str) -> DataFrame:
-    """Apply a saved model to described invoices, adding ``score``, the chance that they carry tax."""
-    scored = PipelineModel.load(f"{folder}/model").transform(invoices)
-    return scored.withColumn("score", vector_to_array("probability")[1])
+
+def _shrunken_mean(value: Column, expected: float) -> Column:
+    weight = F.when(value.isNotNull(), F.col("share"))
+    return (sum_or_zero(weight * value) + _PRIOR_INVOICES * expected) / (sum_or_zero(weight) + _PRIOR_INVOICES)
+
+
+def _train_and_apply(
+    parts: DataFrame, reviews: DataFrame, folder: str, cutoff: datetime, rules: AuditRules
+) -> DataFrame:
+    reviewed = look_up(parts, current_reviews(reviews, "tax_sum"), ["invoice_no"])
+    split = subset(F.col("tax_sum"), F.col("reviewed_at"), cutoff)
+    labelled = checkpoint(reviewed.withColumn("subset", split).drop("review_id", "reviewed_at"))
+    TaxModel(parts.sparkSession, folder).train(labelled.where("subset = 'train'"), rules)
+    return checkpoint(TaxModel(parts.sparkSession, folder).apply(labelled))
 
 
 def classify_taxed(ledger: DataFrame, reviews: DataFrame, folder: str, cutoff: datetime = TRAINED_UP_TO) -> DataFrame:
     """Train on reviews from before ``cutoff``, save the model in ``folder``, and score every invoice with it."""
-    labelled = _with_labels(describe_invoices(ledger), reviews, cutoff)
-    _fit_classifier(_training_rows(labelled)).save(f"{folder}/model")
-    scored = apply_model(labelled, folder)
-    test = scored.where("subset = 'test'")
+    scored = _train_and_apply(invoice_parts(ledger), reviews, folder, cutoff, STANDARD_RULES)
+    test = scored.where("subset = 'test'").selectExpr("score", "double(tax_sum != 0) AS label")
     figures = test.selectExpr("count_if(label = 1) AS taxed", "count_if(label = 0) AS untaxed").first().asDict()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
     figures["area_under_roc"] = evaluator.evaluate(test) if all(figures.values()) else None
     record_quality(ledger.sparkSession, folder, figures)
-    return scored.selectExpr("invoice_no", "subset", "label = 1 AS taxed", "score")
+    return scored.selectExpr("invoice_no", "subset", "tax_sum != 0 AS taxed", "score")
 
 
 def estimate_tax(
@@ -120,26 +125,20 @@ def estimate_tax(
 ) -> DataFrame:
     """Estimate the tax on every reportable invoice, saving the model in ``folder``.
 
-    An invoice is either untaxed or taxed at close to a statutory rate, so an average of the two is wrong for
-    both. One model decides which is likelier, and a second gives the rate of a taxed invoice. The first
-    learns no base rate, so an invoice unlike any reviewed one adds nothing to the expected claim.
+    An invoice is either untaxed or taxed at close to a statutory rate, so an average of the two would be wrong
+    for both. The estimate is that of the likelier case.
     """
-    labelled = _with_labels(keep_reportable(describe_invoices(ledger), rules), reviews, cutoff)
-    training = _training_rows(labelled)
-    classifier = _fit_classifier(training, fitIntercept=False)
-    rates = _fit_rates(classifier.stages[0].transform(training))
-    model = PipelineModel([*classifier.stages, rates])
-    model.save(f"{folder}/model")
-
-    likely_rate = F.expr("if(prediction = 1, greatest(taxed_rate, 0), 0)")
-    estimated = model.transform(labelled).withColumn("estimated_rate", likely_rate)
-    flat_rate = labelled.where("subset = 'train'").agg(F.avg("rate")).first()[0] or 0.0
+    scored = _train_and_apply(keep_reportable(invoice_parts(ledger), rules), reviews, folder, cutoff, rules)
+    estimated = scored.selectExpr(
+        "invoice_no", "total", "subset", "tax_sum", "if(score > 0.5, taxed_rate * total, 0) AS estimated_tax"
+    )
+    flat_rate = estimated.where("subset = 'train'").agg(F.avg(_rate("tax_sum"))).first()[0] or 0.0
     figures = estimated.where("subset = 'test'").agg(
         F.count("*").alias("invoices"),
-        F.avg(F.abs(F.col("estimated_rate") - F.col("rate"))).alias("mean_rate_error"),
-        F.avg(F.abs(flat_rate - F.col("rate"))).alias("flat_rate_error"),
-        F.expr("sum(estimated_rate * total) AS estimated_tax"),
-        F.expr("double(sum(tax_sum)) AS reviewed_tax"),
+        F.avg(F.abs(_rate("estimated_tax") - _rate("tax_sum"))).alias("mean_rate_error"),
+        F.avg(F.abs(flat_rate - _rate("tax_sum"))).alias("flat_rate_error"),
+        F.sum("estimated_tax").alias("estimated_tax"),
+        F.sum("tax_sum").cast("double").alias("reviewed_tax"),
     )
     record_quality(ledger.sparkSession, folder, figures.first().asDict())
-    return estimated.selectExpr("invoice_no", "total", "subset", "tax_sum", "estimated_rate * total AS estimated_tax")
+    return estimated

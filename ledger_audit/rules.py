@@ -83,6 +83,7 @@ class AuditRules:
     :param numbering: ``"runs"`` numbers each stretch of adjacent lines of one invoice; ``"invoices"``
         keeps an invoice's lines together under exactly one number.
     :param headers: display headers for workbooks, by column name, in place of the standard ones.
+    :param max_tax_rate: tax above this share of an invoice's total is taken for a mistake.
     """
 
     threshold: Decimal | int = 2000
@@ -94,6 +95,7 @@ class AuditRules:
     report_title: str = "Sales Tax - ENTITY PY d1-4-4"
     sheet_name: str = "sales tax by invoice"
     headers: Mapping[str, str] = field(default_factory=dict)
+    max_tax_rate: Decimal = Decimal("0.1")
 
     def __post_init__(self) -> None:
         if self.threshold < 0:
