@@ -62,7 +62,7 @@ def rebill_parents(ledger: DataFrame) -> DataFrame:
 def trace_rebills(ledger: DataFrame) -> DataFrame:
     """Trace each invoice that replaces another back to the original."""
     invoices = ledger.selectExpr("invoice_no AS root", "true AS in_ledger").distinct()
-    return look_up(chain_roots(rebill_parents(ledger)), invoices, ["root"]).selectExpr(
+    return look_up_salted(chain_roots(rebill_parents(ledger)), invoices, ["root"], spread_by=["node"]).selectExpr(
         "node AS invoice_no",
         "parent AS parent_invoice_no",
         "root AS root_invoice_no",

@@ -67,7 +67,7 @@ def chain_roots(parents: DataFrame) -> DataFrame:
         onward = finished.union(unfinished).selectExpr(
             "node AS root", "root AS next_root", "depth AS steps", "done AS ends"
         )
-        jumped = look_up(unfinished, onward, ["root"]).selectExpr(
+        jumped = look_up_salted(unfinished, onward, ["root"], spread_by=["node"]).selectExpr(
             "node",
             "parent",
             "coalesce(next_root, root) AS root",

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from ledger_audit import schema
 from ledger_audit.functions.labels import report_name
 from ledger_audit.operators.crosswalk import attach_images
-from ledger_audit.operators.invoices import sum_or_zero
-from ledger_audit.operators.joins import look_up
 from ledger_audit.operators.layout import DATE_COLUMNS, display_headers, exhibit_labels, image_links, in_period
 from ledger_audit.operators.periods import Calendar, periods_frame, select_spans, spans_by_ledger
 from ledger_audit.plans import report
@@ -24,9 +22,10 @@ from ledger_audit.sources.ledger_workbooks import LedgerWorkbooks, has_column, w
 from ledger_audit.sources.published import publish_table
 from ledger_audit.sources.sinks import write_report_workbooks
 from ledger_audit.sources.workbook_sink import report_cells, write_workbooks
-from ledger_audit.sources.workbooks import as_workbooks, sheet_rows
+from ledger_audit.sources.workbook_totals import measure_workbooks
+from ledger_audit.sources.workbooks import as_workbooks
 from ledger_audit.sources.xlsx_reader import MAX_SHEET_ROWS
-from ledger_audit.workspace import small_frame, stage
+from ledger_audit.workspace import stage
 
 Workbooks = DataFrame | str | Sequence[str]
 
@@ -53,14 +52,14 @@ def report_from_workbooks(
     lines = ledger_files.ledger()
     lacking = [(name, data_type) for name, data_type, _ in schema.LEDGER_COLUMNS if name not in lines.columns]
     lines = lines.withColumns({name: F.lit(None).cast(kind) for name, kind in lacking if name in schema.CHARGE_KEY})
-    folder, file_name = output, None
+    folder, file_names = output, None
     if output.lower().endswith(".xlsx") and not Location(lines.sparkSession, output).is_folder():
-        folder, file_name = posixpath.dirname(output), F.lit(posixpath.basename(output))
+        folder, file_names = posixpath.dirname(output), {"report": posixpath.basename(output)}
     folder = folder or "."
     _set_aside(ledger_files, crosswalk_files, folder)
     finished = report.audit_report(lines, crosswalk_files.entries(), period, rules)
     sheet = finished.drop("workbook_id", "sheet_row").withColumn("report_id", F.lit("report"))
-    write_report_workbooks(sheet, {"report": period}, folder, rules, file_name, max_rows)
+    write_report_workbooks(sheet, {"report": period}, folder, rules, file_names, max_rows)
     return finished
 
 
@@ -165,31 +164,4 @@ def write_monthly_workbooks(
     periods = {str(month.first_month): month for month in calendar.months() if month.year == year}
     reports = report.reports_from_calendar(calendar, crosswalk, periods_frame(ledger.sparkSession, periods), rules)
     delivered = write_report_workbooks(reports, periods, output, rules, max_rows=max_rows)
-    return measure_workbooks(delivered, reports.columns)
-
-
-def measure_workbooks(delivered: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Control totals per ``report_id`` of delivered report workbooks that have the given columns.
-
-    The list of files is collected to name them to the reader; it has one row per report and million lines.
-    """
-    spark = delivered.sparkSession
-    listing = [row.asDict() | {"workbook_id": number} for number, row in enumerate(delivered.collect())]
-    files = small_frame(spark, listing, "workbook_id long, report_id string, file_name string, part int, path string")
-    contents = spark.read.format("binaryFile").load([item["path"] for item in listing])
-    workbooks = look_up(contents.selectExpr("path", "content AS file_bytes"), F.broadcast(files), ["path"])
-    rows = look_up(sheet_rows(workbooks, null_texts=()), F.broadcast(files), ["workbook_id"])
-    is_line = F.when(F.col("error").isNull(), F.col("sheet_row") > 1).otherwise(
-        F.raise_error(F.format_string("%s cannot be read back: %s", "path", "error"))
-    )
-
-    def cell(name: str) -> Column:
-        return F.when(is_line, F.get("cells", columns.index(name) if name in columns else -1))
-
-    return rows.groupBy("report_id", "file_name").agg(
-        F.count_if(is_line).alias("line_count"),
-        F.coalesce(F.max(cell("seq_no").cast("long")), F.lit(0)).alias("exhibit_count"),
-        sum_or_zero(cell("first_amt").cast(schema.MONEY)).alias("amount"),
-        F.sum("formula_count").alias("link_count"),
-        F.max(F.when(F.expr("part = 1 AND sheet_row = 2"), cell("invoice_no"))).alias("top_invoice_no"),
-    )
+    return measure_workbooks(delivered, output, reports.columns)

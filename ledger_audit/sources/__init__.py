@@ -1 +1,9 @@
 """Reading and writing: Parquet tables, published outputs, CSV and workbooks."""
+
+from pyspark import cloudpickle
+
+from ledger_audit.sources import xlsx_reader, xlsx_writer
+
+# Tasks get these two with their closures, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(xlsx_reader)
+cloudpickle.register_pickle_by_value(xlsx_writer)

@@ -9,13 +9,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledger_audit.functions.labels import report_name
 from ledger_audit.operators.columns import strip_timezones
-from ledger_audit.operators.joins import look_up
 from ledger_audit.operators.layout import DATE_COLUMNS, POSITION_COLUMNS, display_headers, hidden_columns
 from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
 from ledger_audit.sources.published import PublishedTable
@@ -65,38 +64,33 @@ def write_report_workbooks(
     periods: Mapping[str, Period],
     folder: str,
     rules: AuditRules = STANDARD_RULES,
-    file_name: Column | None = None,
+    file_names: Mapping[str, str] | None = None,
     max_rows: int = MAX_SHEET_ROWS,
 ) -> DataFrame:
     """Write a workbook for each of ``periods``, keyed by ``report_id``, and list the delivered files.
 
-    Files get the standard name of their period unless ``file_name`` gives another. A report without lines
+    Files get the standard name of their period unless ``file_names`` gives others. A report without lines
     gets its header only.
     """
-    if file_name is None:
-        if len({(period.year, period.first_month) for period in periods.values()}) < len(periods):
-            raise ValueError("reports that begin with the same month would share a file; give a file_name")
-        file_name = report_name(F.col("year"), F.col("month"), rules.report_title)
+    if not file_names and len({(period.year, period.first_month) for period in periods.values()}) < len(periods):
+        raise ValueError("reports that begin with the same month would share a file; give file_names")
     names = [name for name in reports.columns if name not in (*POSITION_COLUMNS, "report_id")]
     hidden = hidden_columns(names)
     settings = "".join("h" if name in hidden else "w" if name in DATE_COLUMNS else " " for name in names)
-
-    def header_row(report_id: str, period: Period) -> dict:
+    header_rows, ids_and_files = [], []
+    for report_id, period in periods.items():
         titles = display_headers(period, rules)
-        cells = [titles.get(name, name) for name in names]
-        return {"report_id": report_id, "year": period.year, "month": period.first_month, "cells": cells}
-
-    headers = small_frame(
-        reports.sparkSession,
-        (header_row(report_id, period) for report_id, period in periods.items()),
-        "report_id string, year int, month int, cells array<string>",
-    ).select("report_id", file_name.alias("file_name"), "cells", F.lit(settings).alias("kinds"))
-    files = headers.select("report_id", "file_name")
+        header_rows.append({"report_id": report_id, "cells": [titles.get(name, name) for name in names]})
+        standard = report_name(F.lit(period.year), F.lit(period.first_month), rules.report_title)
+        ids_and_files += [F.lit(report_id), F.lit(file_names[report_id]) if file_names else standard]
+    file_name = F.create_map(ids_and_files).cast("map<string,string>")[F.col("report_id")].alias("file_name")
+
+    sheets = small_frame(reports.sparkSession, header_rows, "report_id string, cells array<string>")
+    headers = sheets.select(file_name, "cells", F.lit(settings).alias("kinds"))
     cells, kinds = report_cells(reports, names)
-    lines = reports.select("report_id", "line_no", cells.alias("cells"), kinds.alias("kinds"))
-    filed = look_up(lines, F.broadcast(files), ["report_id"], "inner")
-    delivered = write_workbooks(filed, headers, folder, rules.sheet_name, max_rows)
-    return files.join(delivered, "file_name")
+    lines = reports.select(file_name, "line_no", cells.alias("cells"), kinds.alias("kinds"))
+    delivered = write_workbooks(lines, headers, folder, rules.sheet_name, max_rows)
+    return sheets.select("report_id", file_name).join(delivered, "file_name")
 
 
 def write_reports(

@@ -35,7 +35,7 @@ DAMAGE = (
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
 
-_ELEMENTS = ("c", "v", "f", "is", "r", "t")
+_ELEMENTS = ("c", "v", "is", "r", "t")
 _CHUNK_BYTES = 1 << 15
 _REMEMBERED_NUMBERS = 4096
 # A float holds fifteen digits, so larger numbers are taken as the file spells them.
@@ -50,7 +50,7 @@ class Workbook:
     """An opened file. Cells whose text is one of ``null_texts`` read as null."""
 
     def __init__(self, content: bytes, null_texts: Collection[str]):
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
+        self.archive = zipfile.ZipFile(io.BytesIO(content))
         self._null_texts = null_texts
         self._column_numbers: dict[str, int] = {}
         main = dict(self._links("").values())["officeDocument"]
@@ -66,8 +66,8 @@ class Workbook:
         self._shared_texts = [self._joined_text(item) for item in shared]
         self._date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
 
-    def rows(self, part: str) -> Iterator[tuple[list[str | None], str, int]]:
-        """Cells, kinds and formula count of each row through the last with a value; at least one row."""
+    def rows(self, part: str) -> Iterator[tuple[list[str | None], str]]:
+        """Cells and kinds of each row from the first through the last with a value; at least one row."""
         number = given = 0
         for row in self._children(part, "*/{*}sheetData"):
             number = int(row.get("r") or number + 1)
@@ -75,11 +75,11 @@ class Workbook:
             if cells:
                 if not given < number <= MAX_SHEET_ROWS:
                     raise ValueError(f"row {number} is out of place")
-                yield from (([], "", 0) for _ in range(given + 1, number))
-                yield cells, kinds, len(list(row.iter(self._tags["f"])))
+                yield from (([], "") for _ in range(given + 1, number))
+                yield cells, kinds
                 given = number
         if not given:
-            yield [], "", 0
+            yield [], ""
 
     def _cells(self, row: ElementTree.Element) -> tuple[list[str | None], str]:
         cells, kinds, place = [], [], 0
@@ -131,13 +131,13 @@ class Workbook:
         return self._column_numbers[letters]
 
     def _xml(self, part: str) -> ElementTree.Element:
-        return ElementTree.fromstring(self._archive.read(part))
+        return ElementTree.fromstring(self.archive.read(part))
 
     def _children(self, part: str, path: str) -> Iterator[ElementTree.Element]:
         """Stream the children of the element at ``path``, forgetting each once it is complete and used."""
         builder = ElementTree.TreeBuilder()
         document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
-        with self._archive.open(part) as stream:
+        with self.archive.open(part) as stream:
             while chunk := stream.read(_CHUNK_BYTES):
                 parser.feed(chunk)
                 for parent in document.findall(path):

@@ -1,6 +1,7 @@
 """The building blocks give exact results however the rows are cut, and spread a hot key over tasks."""
 
 import random
+import re
 from itertools import groupby
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledger_audit import Period
 from ledger_audit.analysis import queries as analysis
-from ledger_audit.operators import joins
+from ledger_audit.operators import invoices, joins, running
 from ledger_audit.operators.columns import with_invoice_date
 from ledger_audit.operators.graphs import chain_roots, linked_groups
 from ledger_audit.operators.invoices import invoice_total
@@ -25,6 +26,7 @@ from ledger_audit.operators.running import (
     with_running,
 )
 from ledger_audit.operators.sequencing import sequence_invoices
+from ledger_audit.plans.queries import full_report
 from ledger_audit.sources.ingest import store_by_invoice_month
 from ledger_audit.workspace import shared_folder
 from tests.comparing import rows_of
@@ -145,6 +147,17 @@ def test_a_span_of_text_dates_still_narrows_the_scan(spark, tmp_path, capsys):
     assert "GreaterThanOrEqual(row_id,16), LessThanOrEqual(row_id,18)" in plan_of(selected, capsys)
 
 
+def test_no_step_of_the_report_uses_python_a_cross_join_or_a_single_partition(spark, medium_dir, monkeypatch, capsys):
+    def explained(store):
+        return lambda rows, *arguments: rows.explain() or store(rows, *arguments)
+
+    monkeypatch.setattr(running, "checkpoint", explained(running.checkpoint))
+    monkeypatch.setattr(invoices, "stage", explained(invoices.stage))
+    plans = plan_of(full_report(spark, medium_dir), capsys)
+    assert plans.count("== Physical Plan ==") == 3
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plans)
+
+
 def test_top_vendors_are_pruned_and_cut_before_the_shuffle(spark, medium_dir, capsys):
     plan = plan_of(analysis.top_vendors_by_quarter(spark, medium_dir), capsys)
     assert "row_number(), 10, Partial" in plan

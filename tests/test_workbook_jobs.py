@@ -16,7 +16,7 @@ from ledger_audit import (
     report_from_workbooks,
     write_monthly_workbooks,
 )
-from ledger_audit.sources import ledger_workbooks, workbook_sink
+from ledger_audit.sources import ledger_workbooks, workbook_sink, workbook_totals
 from ledger_audit.sources.ingest import LedgerStore, load_crosswalk
 from tests import workbook_files
 from tests import workbook_samples as samples
@@ -116,7 +116,8 @@ def test_each_workbook_keeps_its_own_columns(spark, tmp_path, delivered):
     assert sorted(values(PublishedTable(spark, f"{tmp_path}/warnings").read(), "workbook_id")) == [2, 5]
 
 
-def test_long_reports_continue_in_numbered_files(spark, tmp_path):
+def test_long_reports_continue_in_numbered_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbook_totals, "_BLOCK_BYTES", 700)
     measured = rows_of(write_monthly_workbooks(ledger(spark), crosswalk(spark), str(tmp_path), 2024, max_rows=4))
     october = [tmp_path / STANDARD_NAME.replace(".xlsx", f"{suffix}.xlsx") for suffix in ("", " (2)", " (3)")]
     assert [values(sheet_of(path)[1], "For Sequence #") for path in october] == [[1, 1, 1], [2, 3, 4], [5, 6, 7]]

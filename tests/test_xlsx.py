@@ -13,7 +13,7 @@ from tests.workbook_samples import UNTIDY
 
 def first_sheet(content, null_texts=()):
     book = xlsx_reader.Workbook(content, null_texts)
-    return [(cells, kinds) for cells, kinds, _ in book.rows(book.sheets[0][1])]
+    return list(book.rows(book.sheets[0][1]))
 
 
 def written_and_read(cells, kinds):
