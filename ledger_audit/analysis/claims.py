@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledger_audit.analysis.relations import rebill_parents
 from ledger_audit.operators.crosswalk import named_images
 from ledger_audit.operators.invoices import keep_reportable, total_invoices
-from ledger_audit.operators.layout import exhibit_labels
 from ledger_audit.operators.reviews import current_reviews
 from ledger_audit.operators.running import RunningSum, with_running
 from ledger_audit.rules import STANDARD_RULES, AuditRules
@@ -16,7 +15,7 @@ from ledger_audit.schema import MONEY_SUM
 from ledger_audit.workspace import checkpoint
 
 
-def claim_schedule(numbered: DataFrame, ledger: DataFrame, reviews: DataFrame) -> DataFrame:
+def claim_schedule(exhibits: DataFrame, ledger: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per invoice of a report, in exhibit order, with its tax and whether that can be claimed.
 
     ``status`` is ``claimed`` unless the invoice is ``unreviewed``, ``untaxed``, ``rebilled`` under another
@@ -25,7 +24,7 @@ def claim_schedule(numbered: DataFrame, ledger: DataFrame, reviews: DataFrame) -
     """
     has_image = (F.size(named_images()) > 0).alias("has_image")
     first_exhibit = F.min(F.struct("seq_no", "exhibit_file", "invoice_total", has_image)).alias("first")
-    exhibits = exhibit_labels(numbered.where("is_first")).groupBy("invoice_no").agg(first_exhibit)
+    invoices = exhibits.groupBy("invoice_no").agg(first_exhibit)
     replaced = rebill_parents(ledger).where("parent != node").selectExpr("parent AS invoice_no", "true AS replaced")
     status = F.expr(
         """CASE WHEN tax_sum IS NULL THEN 'unreviewed'
@@ -35,7 +34,7 @@ def claim_schedule(numbered: DataFrame, ledger: DataFrame, reviews: DataFrame) -
                 ELSE 'claimed' END AS status"""
     )
     judged = checkpoint(
-        exhibits.join(current_reviews(reviews, "tax_sum"), "invoice_no", "left")
+        invoices.join(current_reviews(reviews, "tax_sum"), "invoice_no", "left")
         .join(replaced.distinct(), "invoice_no", "left")
         .select("first.seq_no", "first.exhibit_file", "invoice_no", "first.invoice_total", "tax_sum", status)
     )

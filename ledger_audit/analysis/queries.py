@@ -20,9 +20,8 @@ from ledger_audit.analysis import (
     sketches,
     tax_reviews,
 )
-from ledger_audit.operators.periods import Calendar
-from ledger_audit.plans.report import period_lines, report_lines
-from ledger_audit.rules import AUDIT_PERIOD, STANDARD_RULES, Period
+from ledger_audit.plans.exhibits import exhibits_by_period, period_exhibits
+from ledger_audit.rules import AUDIT_PERIOD, Period
 from ledger_audit.sources.published import publish_table
 from ledger_audit.sources.tables import Tables
 from ledger_audit.workspace import new_folder
@@ -150,15 +149,14 @@ def crosswalk_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every link of every requested report, which scan folder holds the file."""
     tables = Tables(spark, data_dir)
-    selected = Calendar(tables.charge_lines()).lines_by_period(tables.periods)
-    numbered = report_lines(selected, tables.crosswalk, STANDARD_RULES, "report_id")
-    return _by_request(scans.link_targets(numbered, tables.image_files, "report_id"))
+    exhibits = exhibits_by_period(tables.charge_lines(), tables.crosswalk, tables.periods)
+    return _by_request(scans.link_targets(exhibits, tables.image_files, "report_id"))
 
 
 def exhibit_manifest(spark: SparkSession, data_dir: str, period: Period = AUDIT_PERIOD) -> DataFrame:
     """Write the list of source files and pages to bind into each exhibit."""
     tables = Tables(spark, data_dir)
-    manifest = scans.binding_list(period_lines(tables.charge_lines(), tables.crosswalk, period), tables.image_files)
+    manifest = scans.binding_list(period_exhibits(tables.charge_lines(), tables.crosswalk, period), tables.image_files)
     return publish_table(manifest, new_folder(spark, "exhibit-manifest"))
 
 
@@ -219,8 +217,8 @@ def overcharged_tax_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_claim_schedule(spark: SparkSession, data_dir: str, period: Period = AUDIT_PERIOD) -> DataFrame:
     """The tax that can be claimed on each exhibit of a report, and why the rest is held back."""
     tables = Tables(spark, data_dir)
-    numbered = period_lines(tables.charge_lines(), tables.crosswalk, period)
-    return claims.claim_schedule(numbered, tables.ledger, tables.reviews)
+    exhibits = period_exhibits(tables.charge_lines(), tables.crosswalk, period)
+    return claims.claim_schedule(exhibits, tables.ledger, tables.reviews)
 
 
 def implausible_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:

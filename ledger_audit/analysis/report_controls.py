@@ -17,11 +17,10 @@ from ledger_audit.operators.invoices import (
     filter_material,
     is_material,
     sum_or_zero,
-    total_invoices,
 )
 from ledger_audit.operators.joins import broadcast_if_small, look_up
 from ledger_audit.operators.periods import Calendar, select_period
-from ledger_audit.operators.running import RunNumber, with_running
+from ledger_audit.plans.exhibits import number_exhibits
 from ledger_audit.plans.report import report_lines
 from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
 from ledger_audit.schema import CHARGE_KEY, MONEY_SUM
@@ -140,27 +139,16 @@ def spend_rollup(lines: DataFrame, periods: DataFrame, rules: AuditRules = STAND
 def renumbering(
     old_lines: DataFrame, new_lines: DataFrame, period: Period, rules: AuditRules = STANDARD_RULES
 ) -> DataFrame:
-    """Each invoice's exhibit number and total in the report of an earlier and of a later state of the ledger.
-
-    Runs depend only on total, vendor and invoice number, so one row per vendor and invoice is numbered.
-    """
-    key = ["is_new", "invoice_no"]
+    """Each invoice's exhibit number and total in the report of an earlier and of a later state of the ledger."""
     old, new = (
         select_period(lines, period, rules).withColumn("is_new", F.lit(is_new))
         for is_new, lines in ((False, old_lines), (True, new_lines))
     )
-    selected = exclude_prefixes(old.unionByName(new), rules.excluded_prefixes)
-    bills = checkpoint(total_invoices(selected, "is_new", "vendor_name").select(*key, "vendor_name", "total"))
-    totals = bills.groupBy(key).agg(F.sum("total").alias("invoice_total"), F.min("vendor_name").alias("first_vendor"))
-    reported = look_up(bills, filter_material(totals, rules.threshold), key, "inner")
-    together = ["first_vendor", "invoice_no"] if rules.numbering == "invoices" else []
-    order = [F.desc("invoice_total"), *map(F.asc_nulls_last, [*together, "vendor_name", "invoice_no"])]
-    numbered = with_running(reported, order, by=["is_new"], seq_no=RunNumber(F.col("invoice_no")))
-    compared = numbered.groupBy("invoice_no").agg(
+    compared = number_exhibits(old.unionByName(new), None, rules, "is_new").groupBy("invoice_no").agg(
         F.expr("min(seq_no) FILTER (WHERE NOT is_new) AS old_seq_no"),
         F.expr("min(seq_no) FILTER (WHERE is_new) AS new_seq_no"),
-        F.expr("min(invoice_total) FILTER (WHERE NOT is_new)").cast(MONEY_SUM).alias("old_total"),
-        F.expr("min(invoice_total) FILTER (WHERE is_new)").cast(MONEY_SUM).alias("new_total"),
+        F.expr("min(invoice_total) FILTER (WHERE NOT is_new) AS old_total"),
+        F.expr("min(invoice_total) FILTER (WHERE is_new) AS new_total"),
     )
     change = F.expr(
         """CASE WHEN old_seq_no IS NULL THEN 'added'

@@ -13,7 +13,6 @@ from ledger_audit.functions.labels import scan_folders
 from ledger_audit.functions.text import names_image
 from ledger_audit.operators.crosswalk import dedupe_crosswalk, invoice_images, named_images
 from ledger_audit.operators.joins import broadcast_if_small, look_up, look_up_salted
-from ledger_audit.operators.layout import exhibit_labels
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 from ledger_audit.schema import IMAGE_COLUMNS, SLOTS
 from ledger_audit.workspace import checkpoint
@@ -58,19 +57,19 @@ def lost_images(crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def _exhibit_slots(numbered: DataFrame) -> DataFrame:
+def _exhibit_slots(exhibits: DataFrame) -> DataFrame:
     """One row per exhibit and linked image, with the two folders linked to; a null ``slot`` without images."""
     slots = F.array(*(F.struct(F.lit(slot).alias("slot"), F.col(f"image_{slot}").alias("image")) for slot in SLOTS))
     folders = scan_folders(F.col("report_year"), F.col("report_month"))
     filled = F.filter(slots, lambda slot: names_image(slot["image"]))
-    linked = numbered.where("is_first").select("*", F.inline_outer(filled))
+    linked = exhibits.select("*", F.inline_outer(filled))
     return linked.withColumns({"name": F.lower("image")} | {f"{when}_folder": name for when, name in folders.items()})
 
 
-def link_targets(numbered: DataFrame, files: DataFrame, *by: str) -> DataFrame:
-    """For each link of some numbered report lines, where the file really is."""
+def link_targets(exhibits: DataFrame, files: DataFrame, *by: str) -> DataFrame:
+    """For each link of some exhibits, where the file really is."""
     places = checkpoint(files.select(F.lower("file_name").alias("name"), "folder").distinct())
-    links = _exhibit_slots(numbered).where("slot IS NOT NULL")
+    links = _exhibit_slots(exhibits).where("slot IS NOT NULL")
     key = ["name", "cur_folder", "next_folder"]
     folder_counts = places.groupBy("name").agg(F.count("*").alias("folder_count"))
     targets = look_up(links.groupBy(key).agg(F.count("*").alias("links")), folder_counts, ["name"])
@@ -92,13 +91,13 @@ def link_targets(numbered: DataFrame, files: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def binding_list(numbered: DataFrame, files: DataFrame) -> DataFrame:
+def binding_list(exhibits: DataFrame, files: DataFrame) -> DataFrame:
     """The files and pages to bind into each exhibit of one report, in exhibit and slot order.
 
     An image's source is its newest listing in the report's own folder, else in the next quarter's. An exhibit
     without images has one row with slot 0.
     """
-    slots = _exhibit_slots(exhibit_labels(numbered))
+    slots = _exhibit_slots(exhibits)
     folders = slots.selectExpr("stack(2, cur_folder, true, next_folder, false) AS (folder, preferred)").distinct()
     listing = F.struct("preferred", "modified_at", "size_bytes", "page_count", "folder")
     sources = (

@@ -26,7 +26,7 @@ from ledger_audit.operators.joins import broadcast_if_small, look_up
 from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
 from ledger_audit.workspace import checkpoint, small_frame
 
-_LABELS = ("report_id", "report_year", "report_month")
+REPORT_LABELS = ("report_id", "report_year", "report_month")
 
 
 class EmptyPeriodWarning(UserWarning):
@@ -127,7 +127,7 @@ class Calendar:
         return (
             _listed_months(periods)
             .join(F.broadcast(self._linked_months()), "month")
-            .groupBy(*_LABELS)
+            .groupBy(*REPORT_LABELS)
             .agg(
                 F.sum("line_count").alias("match_count"),
                 F.expr("max(lines_before + line_count) - min(lines_before)").alias("inside_count"),
@@ -157,9 +157,9 @@ class Calendar:
         """
         whole_month = f"CAST(NULL AS {self.lines.schema['row_id'].dataType.simpleString()}) AS _only_row"
         if rules.period_rule == "strict":
-            return _listed_months(periods).selectExpr(*_LABELS, "month AS _month", whole_month)
+            return _listed_months(periods).selectExpr(*REPORT_LABELS, "month AS _month", whole_month)
         return self.bounds(periods).selectExpr(
-            *_LABELS,
+            *REPORT_LABELS,
             f"""inline(concat(
                 transform(sequence(first_month, last_month), month -> (month AS _month, {whole_month})),
                 array((before_month AS _month, before_row_id AS _only_row)),

@@ -7,6 +7,7 @@ or a space for null. Whole numbers read as plain digits, dates as ``yyyy-MM-dd H
 from __future__ import annotations
 
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -23,6 +24,7 @@ from xml.etree import ElementTree
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     struct.error,
     ElementTree.ParseError,
     EOFError,

@@ -31,7 +31,7 @@ def test_dates_are_read_in_three_formats_and_no_other(spark):
     check(spark, "string", dates.parse_invoice_date, good | dict.fromkeys(bad))
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(texts=st.lists(st.from_regex(r" ?(20\d\d-[01]\d-[0-3]\d|\d\d?/\d\d?/20\d\d)\s?", fullmatch=True), min_size=30))
 def test_dates_agree_with_python(spark, texts):
     assert apply(spark, "string", texts, dates.parse_invoice_date) == list(map(brute_force.parse_date, texts))

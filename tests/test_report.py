@@ -18,10 +18,11 @@ from ledger_audit import (
     run_audit_report,
     run_requested_reports,
 )
-from ledger_audit.operators.columns import normalize_columns
+from ledger_audit.operators.columns import normalize_columns, with_invoice_date
 from ledger_audit.operators.crosswalk import resolve_crosswalk
 from ledger_audit.operators.layout import hidden_columns
 from ledger_audit.operators.periods import EmptyPeriodWarning, periods_frame
+from ledger_audit.plans.exhibits import period_exhibits
 from ledger_audit.rules import STANDARD_RULES, STRICT_RULES
 from ledger_audit.schema import LINK_COLUMNS
 from tests import brute_force
@@ -178,6 +179,14 @@ def test_a_batch_equals_its_single_reports(spark, rules):
     assert_same_rows(audit_reports_by_period(ledger(spark), crosswalk(spark), batch, rules), singles)
 
 
+@pytest.mark.parametrize("rules", [STANDARD_RULES, STRICT_RULES], ids=["standard", "strict"])
+def test_exhibits_alone_get_the_numbers_of_the_report(spark, rules):
+    names = ("exhibit_file", "invoice_no", "invoice_total", "image_2")
+    first_lines = [line for line in report_of(spark, ledger(spark), rules=rules) if line["exhibit_file"] != "0"]
+    exhibits = period_exhibits(with_invoice_date(ledger(spark)), crosswalk(spark), PERIOD, rules)
+    assert values(exhibits, *names) == values(first_lines, *names)
+
+
 def test_a_rerun_replaces_only_the_requested_reports(spark, tmp_path):
     def run(*requests):
         typed = frame(spark, "request_id long, year_text string, months_text string", requests)
@@ -202,7 +211,7 @@ _LINES = st.tuples(
 
 
 @pytest.mark.filterwarnings("ignore::ledger_audit.operators.periods.EmptyPeriodWarning")
-@settings(max_examples=6, deadline=None, database=None, phases=[Phase.generate])
+@settings(max_examples=6, phases=[Phase.generate])
 @given(lines=st.lists(_LINES, min_size=12, max_size=40))
 def test_any_ledger_gets_the_brute_force_report(spark, lines):
     rows = [(row_id, *line) for row_id, line in enumerate(lines)]

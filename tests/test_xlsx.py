@@ -3,7 +3,7 @@
 import io
 
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from ledger_audit.sources import xlsx_reader, xlsx_writer
@@ -65,7 +65,6 @@ def test_skipped_rows_keep_their_places_and_trailing_ones_go():
     assert first_sheet(build({"S": [[], [None, 1], ["NA"]]}), {"NA"}) == [([], ""), ([None, "1"], " n")]
 
 
-@settings(deadline=None, database=None)
 @given(place=st.integers(0, len(UNTIDY) - 1), byte=st.binary(min_size=1, max_size=1))
 def test_a_damaged_file_raises_only_what_the_loader_expects(place, byte):
     try:
@@ -76,7 +75,6 @@ def test_a_damaged_file_raises_only_what_the_loader_expects(place, byte):
     assert len(rows) == 14
 
 
-@settings(deadline=None, database=None)
 @given(text=st.text())
 @example(text=" =1+1\r\n<&>\x00_x000D_ _x0041\x01")
 def test_any_text_survives_a_round_trip(text):
