@@ -57,6 +57,7 @@ def reconcile(lines: DataFrame, periods: DataFrame, rules: AuditRules = STANDARD
     judged = look_up(invoices, whole, ["invoice_no"]).withColumns(
         {"dropped_as": dropped_as, "numbered": F.col("invoice_no").isNotNull().cast("int")}
     )
+    # A selected invoice is dropped whole or splits into first lines and repeats; either way it is not outside.
     shares = judged.selectExpr(
         "report_id",
         """stack(4,
