@@ -43,6 +43,15 @@ def test_a_charge_is_appended_when_it_first_appears(spark, tmp_path):
     assert sorted(values(feed.result(), "gross_amt"), key=str) == [5, 6, None]
 
 
+def test_state_goes_to_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
+    before = spark.conf.getAll
+    ChargeFeed(spark, f"{tmp_path}/job").catch_up(arrive(lines(spark, (1, "A", 5)), tmp_path / "in"), partitions=2)
+    recorded = (tmp_path / "job" / "progress" / "offsets" / "0").read_text()
+    assert "RocksDBStateStoreProvider" in recorded
+    assert '"spark.sql.shuffle.partitions":"2"' in recorded
+    assert spark.conf.getAll == before
+
+
 def test_a_credit_withdraws_an_invoice_and_a_replayed_batch_counts_once(spark, tmp_path, monkeypatch):
     job = ReportableInvoices(spark, f"{tmp_path}/job")
     job.catch_up(arrive(lines(spark, (1, "A", 2500), (2, "B", 1500)), tmp_path / "in"))
