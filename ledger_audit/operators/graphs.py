@@ -20,12 +20,20 @@ def linked_groups(holdings: DataFrame) -> DataFrame:
     result names that leader for every other ``member``.
 
     A token's holders are tied to its lowest holder only, never to each other, so a token that everyone holds
-    adds one edge per member. The edges are then flattened into stars by the alternating method of Kiveris
-    et al., "Connected Components in MapReduce and Beyond" (2014).
+    adds one edge per member.
     """
     hubs = holdings.groupBy("token").agg(F.min("member").alias("low"), F.count("*").alias("holders"))
     spokes = look_up_salted(holdings, hubs.where("holders > 1"), ["token"], "inner", spread_by=["member"])
-    edges = stage(spokes.where("member != low").selectExpr("member AS high", "low").distinct(), "edges")
+    return connected_groups(spokes.where("member != low").selectExpr("member AS high", "low"))
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """The lowest node, as ``leader``, that each other ``member`` is connected to by edges from ``high`` to ``low``.
+
+    The edges are flattened into stars by the alternating method of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014).
+    """
+    edges = stage(edges.distinct(), "edges")
     while not _are_stars(edges):
         edges = stage(_join_lower_neighbours(_skip_to_lowest(edges)), "edges")
     return edges.selectExpr("high AS member", "low AS leader")

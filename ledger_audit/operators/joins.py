@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.workspace import shuffle_width
+from ledger_audit.workspace import checkpoint, shuffle_width
 
 BROADCAST_ROWS = 100_000
 ROWS_PER_SALT = 20_000
@@ -32,7 +32,7 @@ def look_up_salted(
     keys: Sequence[str],
     how: str = "left",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     size: str | None = None,
 ) -> DataFrame:
     """:func:`look_up` where hot keys are to be expected, so that they are split whatever the session's settings.
@@ -48,21 +48,27 @@ def look_up_salted(
     sizes = table.selectExpr(*keys, f"{size} AS count") if size else rows.groupBy(*keys).count()
     largest = sizes.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count")).limit(limit)
     salts = largest.selectExpr(*keys, f"int(least(count div {ROWS_PER_SALT} + 1, {limit})) AS _salts")
-    found = salts.toArrow()
-    if not found.num_rows:
+    hot = F.broadcast(checkpoint(salts))
+    if hot.isEmpty():
         return look_up(rows, table, keys, how)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(found, salts.schema))
     count = F.coalesce("_salts", F.lit(1))
     dealt = look_up(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), count).cast("int"))
     copied = look_up(table, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
     return look_up(dealt.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def look_up_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """:func:`look_up` in a narrow table that is cheap to count: by broadcast if it has few rows, else salted."""
+    if table.count() <= BROADCAST_ROWS:
+        return look_up(rows, F.broadcast(table), keys, how)
+    return look_up_salted(rows, table, keys, how, spread_by=spread_by)
+
+
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is among the distinct ``keys``: by broadcast if those are few, else by a salted join."""
-    if keys.count() <= BROADCAST_ROWS:
-        return look_up(rows, F.broadcast(keys), keys.columns, "left_semi")
-    return look_up_salted(rows, keys, keys.columns, "left_semi", spread_by=rows.columns)
+    """The rows whose key is among the distinct ``keys``."""
+    return look_up_stored(rows, keys, keys.columns, "left_semi", spread_by=rows.columns)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import decimal
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
 from typing import Any, NamedTuple
@@ -175,9 +175,14 @@ def _carries(ends: list[dict], by: Sequence[str], measures: Mapping[str, Measure
         yield {_SLICE: after[_SLICE]} | {key: first[key] for key in by} | carried
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Sort all rows and number them from 1 without gaps. It needs no window, so it shuffles only once."""
-    placed = checkpoint(
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
+    """Sort all rows and number them from 1 without gaps. It needs no window, so it shuffles only once.
+
+    The sorted rows are kept by ``store``. A checkpoint returns them in order; a table is smaller.
+    """
+    placed = store(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn(name, F.monotonically_increasing_id())
