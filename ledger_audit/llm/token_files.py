@@ -13,6 +13,7 @@ sequence. No document continues in another file.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -42,17 +43,19 @@ def write_token_files(
     end_id: int,
     sequence_length: int = 2048,
     batch_sequences: int = 256,
+    text_bytes_per_file: int = 64 << 20,
 ) -> DataFrame:
-    """Write one file per sorted partition, in place of an earlier run's, and return the list of files.
+    """Write the documents in place of an earlier run's, and return the list of files.
 
     The list has each file's ``uri``, its counts, and the numbers of its ``first_sequence`` and ``first_token``
-    in the whole corpus.
+    in the whole corpus. A file is one task's work and takes about ``text_bytes_per_file``, or less if cores
+    would otherwise be idle. The more text a task has, the more of its words it has seen before.
 
     - A null or empty text is just the end id. A long text runs on over as many sequences as it needs.
     - Null ids come last. Rows that share an id are all written, in an order that their texts decide.
     - An empty table gives no files. Columns other than ``doc_id`` and ``text`` are not read.
     """
-    if min(sequence_length, batch_sequences) < 1 or not 0 <= end_id < 1 << 32:
+    if min(sequence_length, batch_sequences, text_bytes_per_file) < 1 or not 0 <= end_id < 1 << 32:
         raise ValueError("lengths must be positive, and the end id must fit 32 bits")
     spark = docs.sparkSession
     folder = run_folder(spark, path)
@@ -62,10 +65,13 @@ def write_token_files(
             documents = _encoded(chain([first], batches), vocabulary.encoder(), end_id)
             yield _write_file(task_file_uri(folder, ".arrow"), _packed(documents, sequence_length, batch_sequences))
 
-    # The partition that a row comes from lets a range end among the copies of one row.
     rows = Corpus(docs, "doc_id", "text").rows.select(F.col("doc_id").cast("long"), "text")
+    text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    file_count = max(math.ceil(text_bytes / text_bytes_per_file), spark.sparkContext.defaultParallelism)
+
+    # The partition that a row comes from lets a range end among the copies of one row.
     keyed = rows.withColumns({"key": document_key(), "origin": F.spark_partition_id()})
-    ordered = keyed.repartitionByRange("key", "origin").sortWithinPartitions("key").select(*rows.columns)
+    ordered = keyed.repartitionByRange(file_count, "key", "origin").sortWithinPartitions("key").select(*rows.columns)
     files = ordered.mapInArrow(write, _FILE).toArrow().sort_by("uri").to_pylist()
     listing = small_frame(spark, _with_offsets(files), f"{_FILE}, first_sequence long, first_token long")
     return publish_table(listing.coalesce(1), path)

@@ -10,8 +10,13 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+import string
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from importlib import metadata
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +27,7 @@ import tokenizers
 
 from ledger_audit.llm.batches import ranges, text_chunks, utf8_bytes
 
-_LIBRARY_CHUNK_BYTES = 1 << 16
+_LIBRARY_CHUNK_BYTES = 1 << 13
 _REMEMBERED_BYTES = 32 << 20
 
 # Settings of the tokenizers library under which no token reaches from a word into the space after it.
@@ -31,17 +36,31 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_SPLIT_KEEPING_SPACE = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-_SPLIT_DROPPING_SPACE = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_SPLIT_KEEPING_SPACE = [{"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}]
+_SPLIT_DROPPING_SPACE = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False},
+]
+
+# Both splits part a letter from these marks after it, and neither parts a word of these letters. They are the
+# Latin, Greek and Cyrillic ones on which all versions of Unicode agree, but for İ, whose lower case is no letter.
+_CLOSING_MARKS = '.,;:!?")#$%&*'
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+
+# An added token of this form is never cut, and never lies in a plain word.
+_MARKER = r"[<\[][\w|/]+[\]>]"
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
+# The ids of some texts, one after the other, and how many each has.
+_Encoded = tuple[Iterable[int], Iterable[int]]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -73,8 +92,8 @@ class Vocabulary:
         return _PieceEncoder(self) if self.is_wordwise else Encoder(self)
 
 
-def _wordwise_split(settings: dict) -> dict | None:
-    """The known split with which the tokenizer begins, unless another setting lets words affect each other."""
+def _wordwise_split(settings: dict) -> list[dict] | None:
+    """The known split that the tokenizer uses, unless another setting lets words affect each other."""
 
     def steps(step: dict | None, sequence: str) -> list[dict]:
         return step.get(sequence, [step]) if step else []
@@ -83,39 +102,44 @@ def _wordwise_split(settings: dict) -> dict | None:
         return None
     if any(step not in _WORDWISE_NORMALIZERS for step in steps(settings["normalizer"], "normalizers")):
         return None
-    if any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in settings["added_tokens"]):
+    if any(token["rstrip"] or not re.fullmatch(_MARKER, token["content"]) for token in settings["added_tokens"]):
         return None
-    first = next(iter(steps(settings["pre_tokenizer"], "pretokenizers")), {})
-    known = (_SPLIT_KEEPING_SPACE, _SPLIT_DROPPING_SPACE)
-    return next((split for split in known if split.items() <= first.items()), None)
+    used = [
+        {name: value for name, value in step.items() if name != "trim_offsets"}
+        for step in steps(settings["pre_tokenizer"], "pretokenizers")
+    ]
+    return next((split for split in (_SPLIT_KEEPING_SPACE, _SPLIT_DROPPING_SPACE) if split == used), None)
 
 
 class Encoder:
     """Encodes whole texts, on one thread because Spark runs a task per core."""
 
     def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
         if vocabulary.library == "sentencepiece":
-            model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.definition)
-            self.size = model.vocab_size()
-            self._encode = lambda texts: model.encode(texts, num_threads=1)
+            self._tokenizer = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.definition)
+            self.size = self._tokenizer.vocab_size()
         else:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            model = tokenizers.Tokenizer.from_buffer(vocabulary.definition)
-            model.no_truncation()
-            model.no_padding()
-            self.size = model.get_vocab_size()
-            self._encode = lambda texts: [text.ids for text in model.encode_batch_fast(texts, add_special_tokens=False)]
+            self._tokenizer = tokenizers.Tokenizer.from_buffer(vocabulary.definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+            self.size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
-        kind = pa.list_(pa.uint32())
-        parts = [pa.array(self._encode(part.to_pylist()), kind) for part in text_chunks(texts, _LIBRARY_CHUNK_BYTES)]
-        lists = pa.chunked_array(parts, kind).combine_chunks()
-        return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        return _in_chunks(self._encode_texts, texts)
 
     def count(self, texts: pa.StringArray) -> np.ndarray:
         return self.encode(texts)[1]
 
+    def _encode_texts(self, texts: list[str]) -> _Encoded:
+        if self._vocabulary.library == "sentencepiece":
+            ids = self._tokenizer.encode(texts, num_threads=1)
+        else:
+            ids = [text.ids for text in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return chain.from_iterable(ids), map(len, ids)
+
 
 class _PieceEncoder(Encoder):
     """Remembers the ids of the pieces that it has seen, and starts afresh when they fill its memory."""
@@ -124,9 +148,13 @@ class _PieceEncoder(Encoder):
         super().__init__(vocabulary)
         self._forget()
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.string())
-        self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        entries, counts = self._entries(texts)
+        starts = np.cumsum(self._lengths) - self._lengths
+        return self._ids[ranges(starts[entries], self._lengths[entries])], counts
+
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        return self._entries(texts)[1]
 
     def _entries(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Where each piece of the texts is remembered, and how many ids each text has."""
@@ -138,32 +166,61 @@ class _PieceEncoder(Encoder):
         entries = np.full(len(coded.dictionary), -1)
         entries[seen_as[seen_as >= 0]] = np.flatnonzero(seen_as >= 0)
 
-        unseen = coded.dictionary.filter(entries < 0)
-        ids, lengths = super().encode(unseen)
-        entries[entries < 0] = len(self._pieces) + np.arange(len(unseen))
-        self._pieces = pa.concat_arrays([self._pieces, unseen])
-        self._ids, self._lengths = np.append(self._ids, ids), np.append(self._lengths, lengths)
+        unseen = np.flatnonzero(entries < 0)
+        is_plain = np.asarray(pc.match_substring_regex(coded.dictionary.take(unseen), _PLAIN_WORD))
+        for new, encode in ((unseen[is_plain], self._encode_words), (unseen[~is_plain], self._encode_texts)):
+            entries[new] = len(self._pieces) + np.arange(len(new))
+            self._remember(coded.dictionary.take(new), encode)
 
         entries = entries[coded.indices.to_numpy()]
         return entries, np.diff(np.append(0, np.cumsum(self._lengths[entries]))[bounds])
 
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        entries, counts = self._entries(texts)
-        starts = np.cumsum(self._lengths) - self._lengths
-        return self._ids[ranges(starts[entries], self._lengths[entries])], counts
+    def _encode_words(self, words: list[str]) -> _Encoded:
+        """Plain words need no splitting, which is most of the library's work, so they go straight to its model."""
+        joined = "0".join(words)
+        for step in filter(None, (self._tokenizer.normalizer, tokenizers.normalizers.ByteLevel())):
+            joined = step.normalize_str(joined.replace(" ", "") if self._vocabulary.ignores_spacing else joined)
+        tokens = list(map(self._tokenizer.model.tokenize, joined.split("0")))
+        return map(attrgetter("id"), chain.from_iterable(tokens)), map(len, tokens)
+
+    def _remember(self, pieces: pa.StringArray, encode: Callable[[list[str]], _Encoded]) -> None:
+        ids, lengths = _in_chunks(encode, pieces)
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._ids, self._lengths = np.append(self._ids, ids), np.append(self._lengths, lengths)
 
-    def count(self, texts: pa.StringArray) -> np.ndarray:
-        return self._entries(texts)[1]
+    def _forget(self) -> None:
+        self._pieces = pa.array([], pa.string())
+        self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+
+def _in_chunks(encode: Callable[[list[str]], _Encoded], texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The libraries return a Python object per token, so they get little text at a time."""
+    ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    for chunk in text_chunks(texts, _LIBRARY_CHUNK_BYTES):
+        own_ids, own_lengths = encode(chunk.to_numpy(zero_copy_only=False).tolist())
+        ids.append(np.fromiter(own_ids, np.uint32))
+        lengths.append(np.fromiter(own_lengths, np.int64))
+    return np.concatenate(ids), np.concatenate(lengths)
 
 
 def _cut_after_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut before each space that surely follows no white space. Also gives the first piece of each text."""
+    """Cut before a space that surely follows no white space, and before a closing mark after a Latin-1 letter.
+
+    Also gives the first piece of each text.
+    """
     data, bounds = utf8_bytes(texts)
-    spaces = np.flatnonzero(data == ord(" "))
-    before, two_before = data.take(spaces - 1, mode="clip"), data.take(spaces - 2, mode="clip")
-    after_word = (before > ord(" ")) & ((before < 0x80) | ~np.isin(two_before, _WIDE_SPACE_BYTES))
+    ends = np.flatnonzero(data < ord("@"))
+    after, before, two_before = (data.take(ends - back, mode="clip") for back in range(3))
+    follows_word = (before > ord(" ")) & ((before < 0x80) | ~_is_among(two_before, _WIDE_SPACE_BYTES))
+    follows_accented = (two_before == "é".encode()[0]) & ~_is_among(before, "×÷".encode())
+    follows_letter = _is_among(before, string.ascii_letters.encode()) | follows_accented
+    closes_word = _is_among(after, _CLOSING_MARKS.encode()) & follows_letter
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[bounds] = True
+    is_cut[ends[(after == ord(" ")) & follows_word | closes_word]] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pieces, np.searchsorted(cuts, bounds)
+
+
+def _is_among(codes: np.ndarray, wanted: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(wanted))[codes]
