@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rules are presumed this accurate, with the weight of this share of the rows. That settles which class is the
-# good one, and keeps the model sane on a table that is all good or all bad.
+# good one, and keeps any single vote from counting as certain.
 _PRESUMED_ACCURACY, _PRESUMED_SHARE = 0.9, 0.02
 
 _TOLERANCE, _MAX_STEPS = 1e-9, 500
@@ -42,8 +42,12 @@ class LabelModel:
     accuracies: Mapping[str, Accuracy]
 
     @classmethod
-    def fit(cls, votes: DataFrame) -> LabelModel:
-        """Estimate from all rows. Each column is a rule: true for good, false for bad and null to abstain."""
+    def fit(cls, votes: DataFrame, max_false_alarms: float = 0.5) -> LabelModel:
+        """Estimate from all rows. Each column is a rule: true for good, false for bad and null to abstain.
+
+        No rule is taken to vote against more than ``max_false_alarms`` of the good rows. Without that bound,
+        the commonest kind of junk would pass for good in a table that has little else.
+        """
         counted = sorted(votes.groupBy(F.struct(*votes.columns)).count().collect(), key=str)
         total = sum(count for _, count in counted)
         shares = [
@@ -52,7 +56,7 @@ class LabelModel:
         ]
         model = cls(0.5, dict.fromkeys(votes.columns, Accuracy(_PRESUMED_ACCURACY, _PRESUMED_ACCURACY)))
         for _ in range(_MAX_STEPS):
-            before, model = model, model._improved(shares)
+            before, model = model, model._improved(shares, 1 - max_false_alarms)
             if math.dist(before._parameters(), model._parameters()) < _TOLERANCE:
                 break
         return model
@@ -61,7 +65,8 @@ class LabelModel:
         """The posterior probability that a row is good, from the struct of its votes."""
         log_odds = F.lit(self._prior_log_odds())
         for rule, accuracy in self.accuracies.items():
-            log_odds += F.when(votes[rule], accuracy.evidence(True)).when(~votes[rule], accuracy.evidence(False)).otherwise(0)
+            vote = votes[rule]
+            log_odds += F.when(vote, accuracy.evidence(True)).when(~vote, accuracy.evidence(False)).otherwise(0)
         return 1 / (1 + F.exp(-log_odds))
 
     def _prior_log_odds(self) -> float:
@@ -70,7 +75,7 @@ class LabelModel:
     def _parameters(self) -> list[float]:
         return [self.good_share, *(value for accuracy in self.accuracies.values() for value in accuracy)]
 
-    def _improved(self, shares: Sequence[tuple[Mapping[str, bool], float]]) -> LabelModel:
+    def _improved(self, shares: Sequence[tuple[Mapping[str, bool], float]], least_on_good: float) -> LabelModel:
         """Divide each pattern's rows between good and bad by this model, then estimate a model from that."""
         evidence = {(rule, vote): own.evidence(vote) for rule, own in self.accuracies.items() for vote in (False, True)}
         on_good, on_bad, all_good = dict.fromkeys(evidence, 0.0), dict.fromkeys(evidence, 0.0), 0.0
@@ -82,7 +87,7 @@ class LabelModel:
                 on_bad[cast] += share - good
         accuracies = {
             rule: Accuracy(
-                _smoothed(on_good[rule, True], on_good[rule, False], _PRESUMED_ACCURACY),
+                max(least_on_good, _smoothed(on_good[rule, True], on_good[rule, False], _PRESUMED_ACCURACY)),
                 _smoothed(on_bad[rule, False], on_bad[rule, True], _PRESUMED_ACCURACY),
             )
             for rule in self.accuracies

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.corpus import Corpus, text_or_empty
-from ledger_audit.llm.expressions import bind, matches, places
+from ledger_audit.llm.expressions import bind, matches, places, running_totals
 from ledger_audit.llm.pii_patterns import KINDS, Match, base_spans, each_match, has_base_span, span
 from ledger_audit.operators.joins import look_up, look_up_stored
 from ledger_audit.workspace import stage

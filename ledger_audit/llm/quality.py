@@ -21,6 +21,9 @@ from ledger_audit.workspace import stage
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
+# A rule's bad threshold should be so far out that at most this share of good texts crosses it.
+MAX_FALSE_ALARMS = 0.05
+
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (
     *("the", "of", "and", "to", "a", "in", "is", "that", "for", "it", "with", "be"),
@@ -83,7 +86,7 @@ def _judged(rows: DataFrame, carried: list[str], rules: Mapping[str, Rule], min_
     measured = stage(rows.select(*carried, text_measures(text_or_empty()).alias("measures")), "text-measures")
     votes = F.struct(*(rule.vote().alias(name) for name, rule in rules.items()))
     voted = measured.select(*carried, "measures.*").withColumn("votes", votes)
-    probability = LabelModel.fit(voted.select("votes.*")).probability(F.col("votes"))
+    probability = LabelModel.fit(voted.select("votes.*"), MAX_FALSE_ALARMS).probability(F.col("votes"))
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
     scored = voted.withColumns({"quality_probability": probability, "base_failed": base_failed})
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= min_probability))
