@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledger_audit.llm.corpus import Corpus, text_or_empty
 from ledger_audit.llm.expressions import bind, matches, places, running_totals
 from ledger_audit.llm.pii_patterns import KINDS, Match, base_spans, each_match, has_base_span, span
-from ledger_audit.operators.joins import look_up, look_up_stored
+from ledger_audit.operators.joins import look_up_stored
 from ledger_audit.workspace import stage
 
 LEARNED_KIND = "identifier"
@@ -34,6 +34,7 @@ _INSTANCE = (
 )
 _CONTEXT_WORD = r"\p{L}+|[:=]"
 _CONTEXT_CHARS = 64
+_LOTS = 32
 
 # Up to this many 8-byte hashes of word pairs are broadcast to the scan that counts them.
 BROADCAST_PHRASES = 2_000_000
@@ -121,13 +122,26 @@ def _pattern_graph(mentioned: DataFrame, rows: DataFrame, bootstrap: Bootstrap)
     sides = mentioned.unpivot(["instance", "is_seed"], ["before", "after"], *pattern).where("phrase IS NOT NULL")
     edges = stage(sides.groupBy(*pattern, "instance", "is_seed").count(), "pattern-edges")
     sizes = edges.groupBy(*pattern).agg(F.count("*").alias("instances"), F.sum("count").alias("mentions"))
-    supported = stage(sizes.where(F.col("instances") >= bootstrap.min_support), "patterns")
-    counted = supported.join(_phrase_counts(rows, supported.select("phrase")), "phrase")
-    specific = counted.where(F.col("mentions") >= bootstrap.min_specificity * F.col("count")).select(*pattern)
-    kept = look_up_stored(edges.drop("count"), stage(specific, "patterns"), pattern, "left_semi", spread_by=["instance"])
+    specific = _specific(stage(sizes.where(F.col("instances") >= bootstrap.min_support), "patterns"), rows, bootstrap)
+    kept = look_up_stored(edges.drop("count"), specific.select(*pattern), pattern, "left_semi", spread_by=["instance"])
     return stage(kept, "pattern-edges")
 
 
+def _specific(patterns: DataFrame, rows: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The patterns whose ``mentions`` are a large enough share of all occurrences of their phrase.
+
+    Counts only grow, so a pattern that fails on part of the corpus fails on all of it. A small first lot of the
+    documents thus rules out the common phrases for good, and the rest is searched only for the others.
+    """
+    in_first_lot = F.pmod(F.xxhash64("text"), F.lit(_LOTS)) == 0
+    patterns = patterns.withColumn("occurrences", F.lit(0))
+    for lot in (in_first_lot, ~in_first_lot):
+        counted = patterns.join(_phrase_counts(rows.where(lot), patterns.select("phrase")), "phrase", "left")
+        counted = counted.withColumn("occurrences", F.expr("occurrences + zeroifnull(count)")).drop("count")
+        patterns = stage(counted.where(f"mentions >= {bootstrap.min_specificity} * occurrences"), "patterns")
+    return patterns
+
+
 def _phrase_counts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """How often each ``phrase`` occurs in the corpus. Others than the wanted ones may be left out."""
     phrases = bind(
