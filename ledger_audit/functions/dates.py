@@ -18,11 +18,11 @@ def parse_invoice_date(text: Column, formats: Sequence[str] = ()) -> Column:
     """Read ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy`` as a timestamp without zone.
 
     Outer spaces are ignored. Anything else gives null: impossible days, words, and bare numbers, which a
-    plain cast would take for years. ``formats`` adds Spark datetime patterns to try after these three.
+    plain cast would take for years. ``formats`` are Spark datetime patterns to try in place of ``M/d/yyyy``.
     """
-    iso = F.when(text.rlike(_ISO_DATE), text).when(
-        text.rlike(_US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2")
-    )
+    iso = F.when(text.rlike(_ISO_DATE), text)
+    if not formats:
+        iso = iso.when(text.rlike(_US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2"))
     parsed = iso.try_cast("timestamp_ntz")
     for pattern in map(F.lit, formats):
         fits = F.try_to_timestamp(F.trim(text), pattern).isNotNull()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import warnings
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledger_audit.functions.dates import parse_invoice_date, utc_clock
+from ledger_audit.rules import STANDARD_EXPORT, ExportFormat
 from ledger_audit.schema import CHARGE_KEY, COLUMN_OF_HEADER, column
 
 
+class NoAmountsWarning(UserWarning):
+    """No export has an amount column, most likely because its header is not known."""
+
+
+def warn_of_missing_amounts() -> None:
+    warnings.warn("no export has an amount column; give its header an alias", NoAmountsWarning, stacklevel=3)
+
+
 @dataclass(frozen=True)
 class LedgerShape:
     """Which of the optional columns a ledger has. Sort and repeat keys shrink to fit."""
@@ -61,32 +71,32 @@ def normalize_columns(ledger: DataFrame, aliases: Mapping[str, str] | None = Non
     return ledger if names == ledger.columns else ledger.toDF(*names)
 
 
-def as_clock_time(rows: DataFrame, name: str) -> Column:
+def as_clock_time(rows: DataFrame, name: str, formats: Sequence[str] = ()) -> Column:
     """A date column of any type as a timestamp without zone; null where it holds no date."""
     kind = rows.schema[name].dataType
     if isinstance(kind, T.TimestampType):
         return utc_clock(column(name))
     if isinstance(kind, T.TimestampNTZType | T.DateType):
         return column(name).cast("timestamp_ntz")
-    return parse_invoice_date(column(name).cast("string"))
+    return parse_invoice_date(column(name).cast("string"), formats)
 
 
-def with_invoice_date(ledger: DataFrame) -> DataFrame:
+def with_invoice_date(ledger: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """Add ``inv_ts``, the parsed invoice date, unless it is there already or the ledger has no dates."""
     if "inv_ts" in ledger.columns or "inv_date" not in ledger.columns:
         return ledger
-    return ledger.withColumn("inv_ts", as_clock_time(ledger, "inv_date"))
+    return ledger.withColumn("inv_ts", as_clock_time(ledger, "inv_date", formats))
 
 
-def prepare_ledger(ledger: DataFrame) -> DataFrame:
+def prepare_ledger(ledger: DataFrame, export: ExportFormat = STANDARD_EXPORT) -> DataFrame:
     """Check a ledger and give it standard names, exact amounts and parsed dates. Starts no Spark job."""
-    lines = normalize_columns(ledger)
+    lines = normalize_columns(ledger, export.aliases)
     shape = adapt_schema(lines)
     if "row_id" not in lines.columns:
         raise ValueError("the ledger needs a unique 'row_id' that gives each line's position in the export")
     if shape.has_amounts and not isinstance(lines.schema["gross_amt"].dataType, T.DecimalType):
         lines = lines.withColumn("gross_amt", F.col("gross_amt").try_cast("decimal(24,6)"))
-    return with_invoice_date(lines)
+    return with_invoice_date(lines, export.date_formats)
 
 
 def strip_timezones(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 
+from ledger_audit.schema import COLUMN_OF_HEADER, LEDGER_HEADERS
+
 # A typed year is four digits; typed months are numbers from 1 to 12 with commas. Spaces are allowed.
 YEAR_PATTERN = r" *[0-9]{4} *"
 MONTHS_PATTERN = r" *(?:1[0-2]|0?[1-9]) *(?:, *(?:1[0-2]|0?[1-9]) *)*+"
@@ -70,6 +72,30 @@ class LinkStyle:
         return {"dropbox": self.dropbox_root, "drive": self.drive_root}
 
 
+@dataclass(frozen=True)
+class ExportFormat:
+    """How one site's ledger exports differ from the standard ones.
+
+    :param aliases: the ledger column that each of the site's own headers means, as ``{"Payee": "vendor_name"}``.
+    :param date_formats: Spark datetime patterns, such as ``dd-MMM-yyyy``. They take the place of ``M/d/yyyy``,
+        so that a day is never mistaken for a month. ISO dates are always understood.
+    """
+
+    aliases: Mapping[str, str] = field(default_factory=dict)
+    date_formats: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.aliases.values()) - set(LEDGER_HEADERS)):
+            raise ValueError(f"{unknown} are not among the ledger columns {list(LEDGER_HEADERS)}")
+
+    @property
+    def column_of_header(self) -> dict[str, str]:
+        return COLUMN_OF_HEADER | dict(self.aliases)
+
+
+STANDARD_EXPORT = ExportFormat()
+
+
 @dataclass(frozen=True)
 class AuditRules:
     """What goes into a report and how it is numbered.
@@ -84,6 +110,7 @@ class AuditRules:
         keeps an invoice's lines together under exactly one number.
     :param headers: display headers for workbooks, by column name, in place of the standard ones.
     :param max_tax_rate: tax above this share of an invoice's total is taken for a mistake.
+    :param export: the headers and date spellings of the ledger.
     """
 
     threshold: Decimal | int = 2000
@@ -96,6 +123,7 @@ class AuditRules:
     sheet_name: str = "sales tax by invoice"
     headers: Mapping[str, str] = field(default_factory=dict)
     max_tax_rate: Decimal = Decimal("0.1")
+    export: ExportFormat = STANDARD_EXPORT
 
     def __post_init__(self) -> None:
         if self.threshold < 0:

@@ -42,6 +42,11 @@ def test_further_date_formats_can_be_added(spark):
     check(spark, "string", lambda value: dates.parse_invoice_date(value, ["dd.MM.yyyy"]), cases)
 
 
+def test_a_day_first_format_is_never_read_month_first(spark):
+    cases = {"03/10/2024": datetime(2024, 10, 3), "10/13/2024": None}
+    check(spark, "string", lambda value: dates.parse_invoice_date(value, ["dd/MM/yyyy"]), cases)
+
+
 def test_utc_clock_and_day_ignore_the_session_zone(spark):
     in_repeated_hour, new_year = datetime(2024, 11, 3, 8, 30, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC)
     check(spark, "timestamp", dates.utc_clock, {in_repeated_hour: datetime(2024, 11, 3, 8, 30)})
