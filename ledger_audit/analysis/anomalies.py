@@ -77,7 +77,7 @@ def match_credits(ledger: DataFrame) -> DataFrame:
     lines = with_invoice_date(ledger).where("vendor_name IS NOT NULL AND property IS NOT NULL AND gross_amt != 0")
     lines = lines.withColumn("size", F.abs("gross_amt"))
     groups = lines.groupBy(group).agg(F.count("*").alias("line_count"), F.min("gross_amt").alias("lowest"))
-    credited = join_to_lines(lines, groups.where("lowest < 0").drop("lowest"), group, "left_semi")
+    credited = join_to_lines(lines, groups, group, "left_semi", only="lowest < 0")
     charges = distinct_charges(credited, "size", first=F.min(date_place()))
     numbered = with_running(
         charges.select(*group, "gross_amt", "invoice_no", "first.*"),

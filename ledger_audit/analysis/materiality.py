@@ -21,7 +21,7 @@ from ledger_audit.operators.invoices import (
     total_charges,
     total_invoices,
 )
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import look_up_salted
 from ledger_audit.operators.periods import dated_by_quarter, with_quarter
 from ledger_audit.operators.running import with_position
 from ledger_audit.rules import STANDARD_RULES, AuditRules
@@ -80,7 +80,8 @@ def numbers_shared_by_vendors(ledger: DataFrame, rules: AuditRules = STANDARD_RU
     )
     alone, pooled = is_material("vendor_total", rules.threshold), is_material("pooled_total", rules.threshold)
     effect = F.when(alone == pooled, "none").when(pooled, "pulled_in").otherwise("pushed_out")
-    shared = look_up(bills.where("vendor_name IS NOT NULL"), pools.where("vendor_count > 1"), ["invoice_no"], "inner")
+    vendors, several = bills.where("vendor_name IS NOT NULL"), pools.where("vendor_count > 1")
+    shared = look_up_salted(vendors, several, ["invoice_no"], "inner", spread_by=["vendor_name"])
     return shared.select(
         "invoice_no", "vendor_name", "vendor_count", "vendor_total", "pooled_total", effect.alias("effect")
     )
@@ -135,7 +136,7 @@ def top_vendors(ledger: DataFrame, count: int = 10, rules: AuditRules = STANDARD
     bills = checkpoint(total_invoices(lines, "quarter", "vendor_name").select(*key, "vendor_name", "total"))
     reportable = filter_material(bills.groupBy(key).agg(F.sum("total").alias("total")), rules.threshold, "total")
     vendors = checkpoint(
-        look_up(bills, reportable.select(key), key, "left_semi")
+        look_up_salted(bills, reportable.select(key), key, "left_semi", spread_by=["vendor_name"])
         .groupBy("quarter", "vendor_name")
         .agg(F.sum("total").cast(MONEY_SUM).alias("amount"), F.count("*").alias("invoice_count"))
     )

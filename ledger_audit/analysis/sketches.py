@@ -80,17 +80,19 @@ def frequent_values(
     """The values on at least ``min_share`` of a column's non-null lines, in one scan that shuffles no keys.
 
     Counts are off by less than a tenth of ``min_share`` of those lines, and the cut is lowered by as much, so
-    that no frequent value is missed.
+    that no frequent value is missed. The scan's sketches are merged in two levels, so that a task gets only
+    about the square root of their number.
     """
     error = min_share / 10
     wanted, tracked = math.ceil(1 / (min_share - 2 * error)), math.ceil(4 / error)
-    summaries = [
-        F.expr(
-            f"""struct('{name}' AS column_name, count({name}) AS total_lines,
-                approx_top_k({name}, {wanted}, {tracked}) FILTER (WHERE {name} IS NOT NULL) AS leaders)"""
-        )
-        for name in columns
-    ]
-    per_column = ledger.agg(F.array(*summaries).alias("summaries")).selectExpr("inline(summaries)")
+    groups = math.isqrt(ledger.select(*columns).rdd.getNumPartitions()) + 1
+    cells = ledger.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL")
+    sketches = cells.withColumn("group", F.spark_partition_id() % groups).groupBy("column_name", "group").agg(
+        F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch")
+    )
+    per_column = sketches.groupBy("column_name").agg(
+        F.sum("lines").alias("total_lines"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {wanted}) AS leaders"),
+    )
     values = per_column.selectExpr("column_name", "inline(leaders) AS (key_value, line_estimate)", "total_lines")
     return values.where(F.col("line_estimate") >= (min_share - error) * F.col("total_lines"))

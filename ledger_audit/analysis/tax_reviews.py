@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,15 +91,16 @@ def allocate_tax(ledger: DataFrame, reviews: DataFrame) -> DataFrame:
     shares = ledger.where("owner IS NOT NULL AND net_amt != 0").select("owner", *CHARGE_KEY, "net_amt").distinct()
     paid = shares.groupBy(*key, "owner").agg(F.sum("net_amt").alias("weight")).where("weight > 0")
     part = (F.col("weight") * 100).cast("decimal(30,0)")
-    weights = checkpoint(look_up(paid, taxed, key, "inner").withColumn("part", part))
+    per_owner = partial(look_up_salted, keys=key, how="inner", spread_by=["owner"])
+    weights = checkpoint(per_owner(checkpoint(paid), taxed).withColumn("part", part))
     wholes = weights.groupBy(key).agg(F.sum("part").alias("whole"))
-    cut = look_up(weights, wholes, key).selectExpr(
+    cut = per_owner(weights, wholes).selectExpr(
         *key, "owner", "weight", "tax", "(tax * part) div whole AS cents", "(tax * part) % whole AS remainder"
     )
     queued = with_running(cut, [F.desc("remainder"), "owner"], by=key, turn=RowNumber())
     spare = queued.groupBy(key).agg((F.max("tax") - F.sum("cents")).alias("spare_cents"))
     allocated = F.expr("(cents + int(turn <= spare_cents)) * 0.01").cast(MONEY).alias("allocated_tax")
-    return look_up(queued, spare, key).select(*key, "owner", "weight", allocated)
+    return per_owner(queued, spare).select(*key, "owner", "weight", allocated)
 
 
 def unusually_taxed(ledger: DataFrame, reviews: DataFrame, max_taxed_share: float = 0.25) -> DataFrame:

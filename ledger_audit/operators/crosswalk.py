@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.functions.text import names_image, normalize_image_slots
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import look_up, look_up_salted
 from ledger_audit.schema import IMAGE_COLUMNS, PLACEHOLDER, column, named
 
 KEY_HEADER = "Invoice #"
@@ -49,12 +50,16 @@ def dedupe_crosswalk(entries: DataFrame, *fields: str, **measures: Column) -> Da
 
 
 def attach_images(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Add the four images of each row's invoice, matched as exact text; placeholders without an entry."""
+    """Add the four images of each row's invoice, matched as exact text; placeholders without an entry.
+
+    Ledger lines, which have a ``row_id``, are salted. Any other table should have few rows per invoice.
+    """
     lookup = dedupe_crosswalk(resolve_crosswalk(crosswalk))
     lookup = lookup.select(F.col("invoice_no").alias("_invoice_text"), *IMAGE_COLUMNS)
     keyed = rows.withColumn("_invoice_text", F.col("invoice_no").cast("string"))
     shown = {name: F.coalesce(name, F.lit(PLACEHOLDER)) for name in IMAGE_COLUMNS}
-    return look_up(keyed, lookup, ["_invoice_text"]).withColumns(shown).drop("_invoice_text")
+    join = partial(look_up_salted, spread_by=["row_id"]) if "row_id" in rows.columns else look_up
+    return join(keyed, lookup, ["_invoice_text"]).withColumns(shown).drop("_invoice_text")
 
 
 def named_images(slots: Sequence[str] = IMAGE_COLUMNS) -> Column:

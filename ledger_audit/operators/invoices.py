@@ -74,24 +74,39 @@ def keep_reportable(invoices: DataFrame, rules: AuditRules = STANDARD_RULES) ->
     return filter_material(exclude_prefixes(invoices, rules.excluded_prefixes), rules.threshold, "total")
 
 
-def join_to_lines(lines: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Put the figures of invoices or charges, which have a ``line_count``, on their lines.
+def join_to_lines(
+    lines: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "left", only: Column | str = "true"
+) -> DataFrame:
+    """Put the figures of all groups of lines, which have a ``line_count``, or ``only`` of some, on their lines.
 
     The groups are stored first. Spark then knows their true size, and if it is under the broadcast threshold
-    the lines are not shuffled at all. Otherwise the lines of large groups are salted.
+    the lines are not shuffled at all. Otherwise the lines of large groups are salted, wanted or not.
     """
-    stored = stage(groups.withColumnRenamed("line_count", "_line_count"), "line-groups")
-    return look_up_salted(lines, stored, key, how, spread_by=["row_id"], size="_line_count").drop("_line_count")
+    stored = stage(groups, "line-groups")
+    wanted = stored.where(only).drop("line_count")
+    return look_up_salted(lines, wanted, key, how, spread_by=["row_id"], size="line_count", sizes=stored)
+
+
+def first_lines(lines: DataFrame, *by: str) -> DataFrame:
+    """:func:`distinct_charges` with ``first_row_id``, the charge's first line in date order."""
+    first = F.min(date_place())["row_id"] if adapt_schema(lines).has_dates else F.min("row_id")
+    return distinct_charges(lines, *by, first_row_id=first)
 
 
 def flag_duplicates(lines: DataFrame, *by: str) -> DataFrame:
     """Add ``first_row_id``, the charge's first line in date order, and ``is_duplicate`` for all its others."""
-    shape = adapt_schema(lines)
-    first = F.min(date_place())["row_id"] if shape.has_dates else F.min("row_id")
-    repeated = distinct_charges(lines, *by, first_row_id=first).where("line_count > 1")
-    first_row_id = F.coalesce("first_row_id", "row_id")
-    flags = {"first_row_id": first_row_id, "is_duplicate": first_row_id != F.col("row_id")}
-    return join_to_lines(lines, repeated, [*by, *shape.charge_key]).withColumns(flags)
+    flagged = join_to_lines(lines, first_lines(lines, *by), [*by, *adapt_schema(lines).charge_key])
+    return flagged.withColumn("is_duplicate", F.expr("first_row_id != row_id"))
+
+
+def flag_and_total(lines: DataFrame) -> DataFrame:
+    """:func:`flag_duplicates` and :func:`invoice_total` together, with one join to the lines."""
+    key, charges = adapt_schema(lines).charge_key, stage(first_lines(lines), "charges")
+    invoices = stage(_invoice_totals(charges, charge_count=F.count("*")), "invoices")
+    totalled = look_up_salted(charges, invoices, ["invoice_no"], spread_by=key, size="charge_count")
+    figures = totalled.select(*key, "first_row_id", "invoice_total")
+    flagged = look_up_salted(lines, figures, key, spread_by=["row_id"], size="line_count", sizes=charges)
+    return flagged.withColumn("is_duplicate", F.expr("first_row_id != row_id"))
 
 
 def first_occurrence_amount(lines: DataFrame) -> DataFrame:
@@ -102,5 +117,11 @@ def first_occurrence_amount(lines: DataFrame) -> DataFrame:
 
 def invoice_total(lines: DataFrame, *by: str) -> DataFrame:
     """Put each invoice's total on its lines: 0 without amounts, null without an invoice number."""
-    totals = total_invoices(lines, *by).drop("charge_count").withColumnRenamed("total", "invoice_total")
+    totals = _invoice_totals(distinct_charges(lines, *by), *by, line_count=F.sum("line_count"))
     return join_to_lines(lines, totals, ["invoice_no", *by])
+
+
+def _invoice_totals(charges: DataFrame, *by: str, **measures: Column) -> DataFrame:
+    """Charges without a number get a row too, since they can be as many as any invoice's."""
+    total = F.when(F.col("invoice_no").isNotNull(), sum_or_zero("gross_amt"))
+    return charges.groupBy(*by, "invoice_no").agg(total.alias("invoice_total"), *named(measures))

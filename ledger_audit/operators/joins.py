@@ -34,19 +34,22 @@ def look_up_salted(
     *,
     spread_by: Sequence[Column | str],
     size: str | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`look_up` where hot keys are to be expected, so that they are split whatever the session's settings.
 
     A hot key's rows are dealt out over salts by a hash of ``spread_by``, and its table row is copied to each
     salt. ``size`` names a column of the table that counts each key's rows; without one they are counted here.
-    Whichever is counted is read twice, so it should be stored or cheap.
+    A table that may lack a hot key cannot tell of it; ``sizes`` then holds that column for all keys. Whichever
+    is counted is read twice, so it should be stored or cheap.
 
     Only the largest keys are salted, four for each shuffle partition, which bounds the broadcast. Any other
     key has at most a quarter of an average partition's rows.
     """
     limit = 4 * shuffle_width(rows.sparkSession)
-    sizes = table.selectExpr(*keys, f"{size} AS count") if size else rows.groupBy(*keys).count()
-    largest = sizes.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count")).limit(limit)
+    counted = table if sizes is None else sizes
+    counted = counted.selectExpr(*keys, f"{size} AS count") if size else rows.groupBy(*keys).count()
+    largest = counted.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count")).limit(limit)
     salts = largest.selectExpr(*keys, f"int(least(count div {ROWS_PER_SALT} + 1, {limit})) AS _salts")
     hot = F.broadcast(checkpoint(salts))
     if hot.isEmpty():

@@ -75,8 +75,8 @@ def vendor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_line_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger sorted by vendor and invoice, with repeats marked and each invoice's true total."""
-    ordered = sequencing.order_lines(invoices.invoice_total(Tables(spark, data_dir).charge_lines()))
-    return invoices.first_occurrence_amount(invoices.flag_duplicates(ordered)).selectExpr(
+    ordered = sequencing.order_lines(invoices.flag_and_total(Tables(spark, data_dir).charge_lines()))
+    return invoices.first_occurrence_amount(ordered).selectExpr(
         "row_id", "line_pos", "first_row_id", "is_duplicate AS is_repeat", "first_amt", "invoice_total"
     )
 

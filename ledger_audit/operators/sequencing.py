@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.columns import adapt_schema
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.invoices import join_to_lines
 from ledger_audit.operators.running import RowNumber, RunNumber, StartsRun, with_position, with_running
 
 
@@ -53,7 +53,8 @@ def rank_invoices(lines: DataFrame, *by: str) -> DataFrame:
         return sequence_invoices(lines, *by)
     if "first_vendor" not in lines.columns:
         key = [*by, "invoice_no"]
-        lines = look_up(lines, lines.groupBy(*key).agg(F.min("vendor_name").alias("first_vendor")), key)
+        figures = F.min("vendor_name").alias("first_vendor"), F.count("*").alias("line_count")
+        lines = join_to_lines(lines, lines.groupBy(*key).agg(*figures), key)
     return _number(lines, adapt_schema(lines).report_order("first_vendor", "invoice_no"), by).drop("first_vendor")
 
 
