@@ -1,23 +1,26 @@
-"""Learn cost categories from memo, vendor and amount, to fill missing ones and question doubtful ones."""
+"""Learn cost categories from memo, vendor and amount, to fill missing ones and question doubtful ones.
+
+The model is naive Bayes, kept as a table and applied by a join, so it has room for every word and vendor.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_audit.functions.text import blank_to_null
-from ledger_audit.models.training import TRAINED_UP_TO, record_quality, subset
+from ledger_audit.models.training import TRAINED_UP_TO, new_run, publish_run, subset
+from ledger_audit.operators.joins import look_up_salted
 from ledger_audit.schema import CHARGE_KEY
-from ledger_audit.workspace import checkpoint
+from ledger_audit.workspace import stage
+
+# Each clue counts as seen this much more often with each category.
+_SMOOTHING = 0.1
 
-# The model has a weight per clue and category; the rarest clues are left out to stay within this many.
-_MAX_WEIGHTS = 1 << 22
+# Every charge has this clue. Its entry holds what does not depend on the other clues.
+_ANY = "@any"
 
 
 def clues() -> Column:
@@ -28,37 +31,52 @@ def clues() -> Column:
     return F.array_union(words, F.array(*facts))
 
 
-def _fit(training: DataFrame) -> PipelineModel:
-    """Naive Bayes needs one pass of counting, however many charges there are."""
-    labels = StringIndexer(inputCol="billing_cat", outputCol="label").fit(training)
-    categories = labels.labelsArray[0]
-    stages = [
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=max(1, _MAX_WEIGHTS // len(categories))),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="suggested_cat", labels=list(categories)),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(training))
+def fit(training: DataFrame) -> DataFrame:
+    """One row per ``clue`` with its ``evidence`` for the categories that it was seen with.
+
+    A category's log-likelihood is the sum of the ``weight`` of a charge's clues, plus ``per_clue`` for each known
+    one. That last term is the likelihood of a clue never seen with the category, so such pairs need no entry.
+    """
+    pairs = training.select("billing_cat", F.explode(F.array_append("clues", _ANY)).alias("clue"))
+    counts, count = stage(pairs.groupBy("clue", "billing_cat").count(), "clue-counts"), F.col("count")
+    specific = counts.where(F.col("clue") != _ANY)
+    vocabulary = specific.select("clue").distinct().count()
+    charges = F.sum(F.when(F.col("clue") == _ANY, count))
+    unseen = _SMOOTHING / (F.sum(count) - charges + _SMOOTHING * vocabulary)
+    general = counts.groupBy("billing_cat").agg(F.log(charges).alias("weight"), F.log(unseen).alias("per_clue"))
+    weighed = specific.withColumns({"weight": F.log1p(count / _SMOOTHING), "per_clue": F.lit(0.0)}).drop("count")
+    entries = general.withColumn("clue", F.lit(_ANY)).unionByName(weighed)
+    return entries.groupBy("clue").agg(F.collect_list(F.struct("billing_cat", "weight", "per_clue")).alias("evidence"))
+
+
+def predict(charges: DataFrame, model: DataFrame) -> DataFrame:
+    """The likeliest category of each ``min_row_id``, and its probability. Ties go to the first by name."""
+    mentions = charges.select("min_row_id", F.explode(F.array_append("clues", _ANY)).alias("clue"))
+    known, charge = look_up_salted(mentions, model, ["clue"], "inner", spread_by=["min_row_id"]), "min_row_id"
+    counted = known.withColumn("clue_count", F.count("*").over(Window.partitionBy(charge)) - 1)
+    scores = counted.select(charge, "clue_count", F.inline("evidence")).groupBy(charge, "billing_cat").agg(
+        F.expr("sum(bigint(1e9 * (weight + clue_count * per_clue))) / 1e9 AS score")
+    )
+    odds = scores.withColumn("odds", F.exp(F.col("score") - F.max("score").over(Window.partitionBy(charge))))
+    return odds.groupBy(charge).agg(
+        F.expr("min(if(odds = 1, billing_cat, NULL)) AS suggested_cat"), F.expr("1 / sum(odds) AS confidence")
+    )
 
 
 def suggest_categories(ledger: DataFrame, folder: str, cutoff: datetime = TRAINED_UP_TO) -> DataFrame:
     """Suggest a category for every charge, from a model of those loaded before ``cutoff``, saved in ``folder``."""
     firsts = ledger.groupBy(*CHARGE_KEY).agg(F.min(F.struct("row_id", "loaded_at", "memo")).alias("first"))
-    charges = checkpoint(
-        firsts.select(*CHARGE_KEY, "first.*").select(
-            F.col("row_id").alias("min_row_id"),
-            subset(blank_to_null(F.col("billing_cat")), F.col("loaded_at"), cutoff).alias("subset"),
-            "billing_cat",
-            clues().alias("clues"),
-        )
+    described = firsts.select(*CHARGE_KEY, "first.*").select(
+        F.col("row_id").alias("min_row_id"),
+        subset(blank_to_null(F.col("billing_cat")), F.col("loaded_at"), cutoff).alias("subset"),
+        "billing_cat",
+        clues().alias("clues"),
     )
-    training = charges.where("subset = 'train'")
-    if training.isEmpty():
-        scored = charges.selectExpr("*", "string(NULL) AS suggested_cat", "double(NULL) AS confidence")
-    else:
-        model = _fit(training)
-        model.save(f"{folder}/model")
-        scored = model.transform(charges).withColumn("confidence", F.array_max(vector_to_array("probability")))
+    spark, charges, run = ledger.sparkSession, stage(described, "charge-clues"), new_run(folder)
+    fit(charges.where("subset = 'train'")).write.parquet(run)
+    suggestions = stage(predict(charges, spark.read.parquet(run)), "suggestions")
+    scored = charges.drop("clues").join(suggestions, "min_row_id", "left")
     test = scored.where("subset = 'test'")
     figures = test.selectExpr("count(*) AS charges", "avg(int(suggested_cat = billing_cat)) AS accuracy").first()
-    record_quality(ledger.sparkSession, folder, figures.asDict())
-    return scored.select("min_row_id", "subset", "billing_cat", "suggested_cat", "confidence")
+    publish_run(spark, run, figures.asDict())
+    return scored

@@ -8,23 +8,23 @@ gives the same model every time, and has room for any number of vendors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_audit.models.training import TRAINED_UP_TO, record_quality, subset
+from ledger_audit.models.training import TRAINED_UP_TO, new_run, publish_run, subset
 from ledger_audit.operators.invoices import distinct_charges, keep_reportable, sum_or_zero
 from ledger_audit.operators.joins import broadcast_if_small, look_up, look_up_salted
 from ledger_audit.operators.reviews import current_reviews
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 from ledger_audit.schema import MONEY_SUM
-from ledger_audit.sources.published import PublishedTable
-from ledger_audit.workspace import checkpoint
+from ledger_audit.workspace import checkpoint, new_folder
 
-# A mean is taken as if this many more invoices had been just as expected.
-_PRIOR_INVOICES = 4
+# A mean is taken as if some more invoices had been just as expected. Training chooses how many among these.
+PRIORS = (1, 2, 4, 8, 16)
 
 
 def invoice_parts(ledger: DataFrame) -> DataFrame:
@@ -46,13 +46,12 @@ def invoice_parts(ledger: DataFrame) -> DataFrame:
 
 
 class TaxModel:
-    """The levels and shifts, saved as the tables ``categories`` and ``vendors`` in a folder."""
+    """The levels and shifts for one ``prior`` or more, saved as the tables ``categories`` and ``vendors``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._categories = PublishedTable(spark, f"{folder}/categories")
-        self._vendors = PublishedTable(spark, f"{folder}/vendors")
+        self._spark, self._categories, self._vendors = spark, f"{folder}/categories", f"{folder}/vendors"
 
-    def train(self, parts: DataFrame, rules: AuditRules = STANDARD_RULES) -> None:
+    def train(self, parts: DataFrame, priors: Sequence[int], rules: AuditRules = STANDARD_RULES) -> None:
         """Learn from :func:`invoice_parts` that carry their invoice's ``tax_sum``, and save the result."""
         taxed = F.col("tax_sum") != 0
         plausible_rate = F.least(F.greatest(_rate("tax_sum"), F.lit(0.0)), F.lit(float(rules.max_tax_rate)))
@@ -60,13 +59,14 @@ class TaxModel:
         targets = ("chance", "rate")
         overall = known.agg(*(F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in targets)).first()
 
+        known = _for_each(known, priors)
         levels = (_shrunken_mean(F.col(name), overall[name]).alias(f"{name}_level") for name in targets)
-        self._categories.replace(known.groupBy("billing_cat").agg(*levels))
+        known.groupBy("prior", "billing_cat").agg(*levels).write.parquet(self._categories)
         shifts = (_shrunken_mean(F.expr(f"{name} - {name}_level"), 0.0).alias(f"{name}_shift") for name in targets)
-        self._vendors.replace(self._with_levels(known).groupBy("vendor_name").agg(*shifts))
+        self._with_levels(known).groupBy("prior", "vendor_name").agg(*shifts).write.parquet(self._vendors)
 
     def apply(self, parts: DataFrame) -> DataFrame:
-        """One row per invoice, with ``score``, its chance of tax, and ``taxed_rate``, its rate if it is taxed.
+        """One row per invoice and prior, with ``score``, its chance of tax, and ``taxed_rate``, its rate if taxed.
 
         A category that no review has shown gives even odds and no rate.
         """
@@ -75,15 +75,30 @@ class TaxModel:
             value = F.expr(f"sum(share * (coalesce({name}_level, {unknown}) + zeroifnull({name}_shift)))")
             return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
 
-        vendors = self._vendors.read()
-        judged = look_up_salted(self._with_levels(parts), vendors, ["vendor_name"], spread_by=["invoice_no"])
+        priors = [prior for (prior,) in self._spark.read.parquet(self._categories).select("prior").distinct().collect()]
+        parts, vendors = _for_each(parts, priors or PRIORS[:1]), self._spark.read.parquet(self._vendors)
+        judged = look_up_salted(self._with_levels(parts), vendors, ["prior", "vendor_name"], spread_by=["invoice_no"])
         invoice = parts.drop("billing_cat", "vendor_name", "share").columns
         return judged.groupBy(invoice).agg(
             blended("chance", 0.5).alias("score"), blended("rate", 0.0).alias("taxed_rate")
         )
 
     def _with_levels(self, parts: DataFrame) -> DataFrame:
-        return look_up(parts, broadcast_if_small(self._categories.read()), ["billing_cat"])
+        return look_up(parts, broadcast_if_small(self._spark.read.parquet(self._categories)), ["prior", "billing_cat"])
+
+
+def choose_prior(training: DataFrame, rules: AuditRules = STANDARD_RULES) -> int:
+    """The prior whose model of three quarters of the training invoices best tells which of the rest are taxed."""
+    held_out = F.pmod(F.xxhash64("invoice_no"), F.lit(4)) == 0
+    trial = TaxModel(training.sparkSession, new_folder(training.sparkSession, "trial-models"))
+    trial.train(training.where(~held_out), PRIORS, rules)
+    error = F.expr("round(avg(pow(score - int(tax_sum != 0), 2)), 9) AS error")
+    best = trial.apply(training.where(held_out)).groupBy("prior").agg(error).orderBy("error", "prior").first()
+    return best.prior if best else PRIORS[0]
+
+
+def _for_each(parts: DataFrame, priors: Sequence[int]) -> DataFrame:
+    return parts.withColumn("prior", F.explode(F.lit(list(priors))))
 
 
 def _rate(tax: str) -> Column:
@@ -92,7 +107,7 @@ def _rate(tax: str) -> Column:
 
 def _shrunken_mean(value: Column, expected: float) -> Column:
     weight = F.when(value.isNotNull(), F.col("share"))
-    return (sum_or_zero(weight * value) + _PRIOR_INVOICES * expected) / (sum_or_zero(weight) + _PRIOR_INVOICES)
+    return (sum_or_zero(weight * value) + F.col("prior") * expected) / (sum_or_zero(weight) + F.col("prior"))
 
 
 def _train_and_apply(
@@ -101,18 +116,20 @@ def _train_and_apply(
     reviewed = look_up(parts, current_reviews(reviews, "tax_sum"), ["invoice_no"])
     split = subset(F.col("tax_sum"), F.col("reviewed_at"), cutoff)
     labelled = checkpoint(reviewed.withColumn("subset", split).drop("review_id", "reviewed_at"))
-    TaxModel(parts.sparkSession, folder).train(labelled.where("subset = 'train'"), rules)
-    return checkpoint(TaxModel(parts.sparkSession, folder).apply(labelled))
+    model, training = TaxModel(parts.sparkSession, folder), labelled.where("subset = 'train'")
+    model.train(training, [choose_prior(training, rules)], rules)
+    return checkpoint(model.apply(labelled))
 
 
 def classify_taxed(ledger: DataFrame, reviews: DataFrame, folder: str, cutoff: datetime = TRAINED_UP_TO) -> DataFrame:
     """Train on reviews from before ``cutoff``, save the model in ``folder``, and score every invoice with it."""
-    scored = _train_and_apply(invoice_parts(ledger), reviews, folder, cutoff, STANDARD_RULES)
+    run = new_run(folder)
+    scored = _train_and_apply(invoice_parts(ledger), reviews, run, cutoff, STANDARD_RULES)
     test = scored.where("subset = 'test'").selectExpr("score", "double(tax_sum != 0) AS label")
     figures = test.selectExpr("count_if(label = 1) AS taxed", "count_if(label = 0) AS untaxed").first().asDict()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
     figures["area_under_roc"] = evaluator.evaluate(test) if all(figures.values()) else None
-    record_quality(ledger.sparkSession, folder, figures)
+    publish_run(ledger.sparkSession, run, figures)
     return scored.selectExpr("invoice_no", "subset", "tax_sum != 0 AS taxed", "score")
 
 
@@ -128,7 +145,8 @@ def estimate_tax(
     An invoice is either untaxed or taxed at close to a statutory rate, so an average of the two would be wrong
     for both. The estimate is that of the likelier case.
     """
-    scored = _train_and_apply(keep_reportable(invoice_parts(ledger), rules), reviews, folder, cutoff, rules)
+    run = new_run(folder)
+    scored = _train_and_apply(keep_reportable(invoice_parts(ledger), rules), reviews, run, cutoff, rules)
     estimated = scored.selectExpr(
         "invoice_no", "total", "subset", "tax_sum", "if(score > 0.5, taxed_rate * total, 0) AS estimated_tax"
     )
@@ -140,5 +158,5 @@ def estimate_tax(
         F.sum("estimated_tax").alias("estimated_tax"),
         F.sum("tax_sum").cast("double").alias("reviewed_tax"),
     )
-    record_quality(ledger.sparkSession, folder, figures.first().asDict())
+    publish_run(ledger.sparkSession, run, figures.first().asDict())
     return estimated

@@ -1,15 +1,21 @@
-"""What the supervised models share: a split by time, and a record of how well they did."""
+"""What the supervised models share: a split by time, and a folder in which retraining is safe.
+
+Each training run saves its tables in a new folder. It then publishes that folder together with its figures on
+the test rows, so readers never see a model beside another's figures.
+"""
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_audit.sources.files import Location
+from ledger_audit.sources.published import PublishedTable, publish_table
+from ledger_audit.workspace import small_frame
 
 TRAINED_UP_TO = datetime(2024, 10, 1, tzinfo=UTC)
 
@@ -19,10 +25,20 @@ def subset(label: Column, labelled_at: Column, cutoff: datetime) -> Column:
     return F.when(label.isNull(), "unlabelled").when(labelled_at < cutoff, "train").otherwise("test")
 
 
-def record_quality(spark: SparkSession, folder: str, figures: Mapping[str, float | None]) -> None:
-    """Store a model's figures on the test rows beside it."""
-    Location(spark, f"{folder}/quality.json").create(json.dumps(dict(figures), indent=2))
+def new_run(folder: str) -> str:
+    return f"{folder}/runs/{uuid.uuid4().hex[:12]}"
+
+
+def publish_run(spark: SparkSession, run: str, figures: Mapping[str, float | None]) -> None:
+    """Make a :func:`new_run` the current model of its folder."""
+    folder, _, name = run.rpartition("/runs/")
+    current = {"run": name, "quality": json.dumps(figures)}
+    publish_table(small_frame(spark, [current], "run string, quality string"), folder)
+
+
+def current_run(spark: SparkSession, folder: str) -> str:
+    return f"{folder}/runs/{PublishedTable(spark, folder).read().first().run}"
 
 
 def read_quality(spark: SparkSession, folder: str) -> dict[str, float | None]:
-    return json.loads(Location(spark, f"{folder}/quality.json").read_text())
+    return json.loads(PublishedTable(spark, folder).read().first().quality)

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from ledger_audit.functions.text import has_prefix
 from ledger_audit.operators.columns import with_invoice_date
-from ledger_audit.operators.invoices import distinct_charges, exclude_prefixes, total_charges
-from ledger_audit.operators.joins import look_up, look_up_salted
+from ledger_audit.operators.invoices import distinct_charges, total_charges
+from ledger_audit.operators.joins import look_up, look_up_salted, look_up_stored
 from ledger_audit.operators.running import with_position
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 from ledger_audit.sources.published import publish_table
 from ledger_audit.workspace import checkpoint
 
-# Clustering gives the commonest categories an axis each, and all rarer ones a further axis together.
-_MAX_AXES = 63
-
 HABITS = ("amount", "timing", "wells", "categories")
 # A vendor's habits are blended with the whole ledger's, as if it had this many average bills more.
 _PRIOR_BILLS = 2
@@ -50,16 +49,24 @@ def segment_vendors(ledger: DataFrame, folder: str, segments: int = 10, seed: in
 
 
 def _cluster(counts: DataFrame, segments: int, seed: int) -> DataFrame:
-    category = F.col("billing_cat")
-    usage = counts.groupBy(category).agg(F.sum("count").alias("charges"))
-    axes = [row.billing_cat for row in usage.orderBy(F.desc("charges"), category).take(_MAX_AXES)]
-    on_axis = [category == name for name in axes] + [~category.isin(axes)]
-    profile = F.array(*(F.sum(F.when(test, F.col("count")).otherwise(0)) / F.sum("count") for test in on_axis))
-    vendors = counts.groupBy("vendor_name").agg(F.sum("count").alias("charge_count"), profile.alias("profile"))
-    if not axes:
+    """Every category has an axis. Profiles are sparse vectors, so they cost only what a vendor bills for."""
+    axes = with_position(counts.select("billing_cat").distinct(), ["billing_cat"], "axis")
+    placed = look_up_stored(counts, axes, ["billing_cat"], spread_by=["vendor_name"])
+    vendors = placed.groupBy("vendor_name").agg(
+        F.sum("count").alias("charge_count"), F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("entries")
+    )
+    if not (size := axes.count()):
         return vendors.selectExpr("vendor_name", "charge_count", "0 AS segment")
-    points = checkpoint(vendors).withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3).fit(points)
+
+    # No built-in function makes a sparse vector, but one can be read from its JSON form.
+    sparse = F.expr(
+        f"""array((0 AS type, {size} AS size, transform(entries.axis, axis -> axis - 1) AS indices,
+                   transform(entries.count, charges -> charges / charge_count) AS values))"""
+    )
+    points = checkpoint(vendors.withColumn("features", F.from_json(F.to_json(sparse), ArrayType(VectorUDT()))[0]))
+
+    # The block solver fails if there are fewer distinct profiles than segments.
+    model = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3, solver="row").fit(points)
     return model.transform(points).select("vendor_name", "charge_count", "segment")
 
 
@@ -69,9 +76,10 @@ def rank_unusual_bills(ledger: DataFrame, folder: str, rules: AuditRules = STAND
     An invoice is measured by its size, its delay in posting, and how rarely the vendor bills its wells and
     its categories. Each ``{habit}_deviation`` counts standard deviations from the vendor's mean, learned
     without the invoice itself; ``score`` is their Euclidean length and ``reason`` names the largest. The
-    vendors' habits are stored in ``folder``.
+    vendors' habits are stored in ``folder``. Invoices that a prefix keeps out of the report are ranked too, and
+    marked as ``excluded``.
     """
-    bills = checkpoint(_measure_bills(exclude_prefixes(ledger, rules.excluded_prefixes)))
+    bills = checkpoint(_measure_bills(ledger))
     moments = [
         moment.alias(f"{habit}_{name}")
         for habit in HABITS
@@ -85,7 +93,8 @@ def rank_unusual_bills(ledger: DataFrame, folder: str, rules: AuditRules = STAND
     largest = F.greatest(*(F.expr(f"({habit}_deviation AS size, '{habit}' AS habit)") for habit in HABITS))
     score = F.sqrt(sum(F.col(name) ** 2 for name in deviations))
     verdict = score.alias("score"), largest["habit"].alias("reason")
-    scored = measured.select("vendor_name", "invoice_no", "total", *verdict, *deviations)
+    excluded = has_prefix(F.col("invoice_no"), rules.excluded_prefixes).alias("excluded")
+    scored = measured.select("vendor_name", "invoice_no", "total", excluded, *verdict, *deviations)
     return with_position(scored, [F.desc("score"), "vendor_name", "invoice_no"], "attention_rank")
 
 

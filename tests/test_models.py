@@ -1,7 +1,7 @@
 """The models are judged on rows that they were not trained on."""
 
 from collections import defaultdict
-from datetime import datetime
+from datetime import UTC, datetime
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledger_audit import PublishedTable
 from ledger_audit.models import categories, tax, vendors
-from ledger_audit.models.training import TRAINED_UP_TO, read_quality
+from ledger_audit.models.training import TRAINED_UP_TO, current_run, read_quality
 from ledger_audit.operators import sql
 from ledger_audit.sources.tables import Tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -52,8 +52,9 @@ def test_the_estimate_beats_a_flat_rate_without_seeing_later_reviews(spark, tabl
 
     later = F.col("reviewed_at") >= TRAINED_UP_TO
     spoilt = tables.reviews.withColumn("tax_sum", F.when(later, 9).otherwise(F.col("tax_sum")))
-    again = dict(values(tax.estimate_tax(tables.ledger, spoilt, f"{tmp_path}/b"), "invoice_no", "estimated_tax"))
+    again = dict(values(tax.estimate_tax(tables.ledger, spoilt, f"{tmp_path}/a"), "invoice_no", "estimated_tax"))
     assert again == pytest.approx(dict(values(estimated, "invoice_no", "estimated_tax")), rel=1e-4)
+    assert read_quality(spark, f"{tmp_path}/a")["mean_rate_error"] != pytest.approx(error)
 
 
 def test_odd_invoices_get_an_estimate_before_any_review(spark, awkward_dir, tmp_path):
@@ -83,6 +84,29 @@ def test_without_training_charges_there_is_no_suggestion(spark, awkward_dir, tmp
     assert set(values(suggested, "suggested_cat", "confidence")) == {(None, None)}
 
 
+def _categorised(spark, pairs):
+    loaded = datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [(n, vendor, str(n), "P", category, 5, None, None, loaded) for n, (vendor, category) in enumerate(pairs)]
+    return frame(spark, f"{LEDGER_SCHEMA}, memo string, loaded_at timestamp", rows)
+
+
+def test_the_rarest_vendor_steers_its_suggestion_and_retraining_replaces_the_model(spark, tmp_path):
+    common = [(f"V{number % 200}", ("Fuel", "Rig")[number % 2]) for number in range(600)]
+    for category in ("Fuel", "Rig"):
+        ledger = _categorised(spark, [*common, ("Rare", category), ("Rare", None)])
+        suggested = categories.suggest_categories(ledger, str(tmp_path))
+        assert values(suggested.where("subset = 'unlabelled'"), "suggested_cat") == [category]
+    saved = spark.read.parquet(current_run(spark, str(tmp_path))).where("clue = '@vendor:Rare'")
+    assert saved.first().evidence[0].billing_cat == "Rig"
+
+
+def test_vendors_that_differ_only_in_rare_categories_are_told_apart(spark, tmp_path):
+    general = [("General", f"C{number % 98}") for number in range(400)]
+    ledger = _categorised(spark, [*general, ("A", "rare"), ("A too", "rare"), ("B", "rarer")])
+    segments = dict(values(vendors.segment_vendors(ledger, str(tmp_path)), "vendor_name", "segment"))
+    assert segments["A"] == segments["A too"] and len(set(segments.values())) == 3
+
+
 def test_segments_are_tight_and_distances_exact(spark, tables, medium_dir, tmp_path):
     segmented = vendors.segment_vendors(tables.ledger, str(tmp_path))
     found = pd.DataFrame(rows_of(segmented)).set_index("vendor_name").sort_index()
@@ -115,8 +139,10 @@ def test_planted_oddities_rank_first_and_for_the_right_reason(spark, tmp_path):
         bill("Small", "categories", 110, category="Rig"),
         bill("Small", "timing", 110, posted=datetime(2025, 1, 20)),
         bill("Small", "S-sparse", 120, None, None, None),
+        bill("Small", "PERM-7", 120),
     ]
     lines = frame(spark, f"{LEDGER_SCHEMA}, acct_date timestamp_ntz", [(n, *line) for n, line in enumerate(bills * 2)])
     ranked = rows_of(vendors.rank_unusual_bills(lines, str(tmp_path)))
     assert values(ranked, "attention_rank") == list(range(1, len(bills) + 1))
     assert set(values(ranked[:4], "invoice_no", "reason")) == {(habit, habit) for habit in vendors.HABITS}
+    assert [row["invoice_no"] for row in ranked if row["excluded"]] == ["PERM-7"]
