@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ledger_audit.plans import report, workbook_reports
 from ledger_audit.plans.quarterly import QuarterlyReports
-from ledger_audit.rules import RULE_CHOICES, STANDARD_RULES, AuditRules, LinkStyle, Period
+from ledger_audit.rules import RULE_CHOICES, STANDARD_RULES, AuditRules, ExportFormat, LinkStyle, Period
 from ledger_audit.session import build_session
 from ledger_audit.sources.ingest import LedgerStore
+from ledger_audit.sources.returned_reviews import ReturnedReviews
 from ledger_audit.sources.sinks import FORMATS, write_reports
 from ledger_audit.sources.tables import read_ordered_parquet
 
@@ -75,18 +76,33 @@ def _quarterly(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load ledger workbooks into a stored table, skipping those that it already has."""
     store = LedgerStore(spark, options.output)
-    store.load(options.ledger)
+    store.load(options.ledger, options.export)
     store.register().groupBy("status").count().show()
 
 
+def _returned(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the amounts and notes typed into returned report workbooks, skipping files that it already has."""
+    store = ReturnedReviews(spark, options.output)
+    store.load(options.workbooks)
+    store.quarantine().show(truncate=False)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables, and write its result as Parquet."""
     named_queries()[options.name](spark, options.data_dir).write.parquet(options.output)
 
 
-def _report_options() -> argparse.ArgumentParser:
+def _ledger_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--ledger", nargs="+", required=True, metavar="PATH")
+    repeated = {"action": "append", "default": []}
+    parser.add_argument("--alias", nargs=2, metavar=("HEADER", "COLUMN"), help="as in: Payee vendor_name", **repeated)
+    parser.add_argument("--date-format", metavar="PATTERN", help="in place of M/d/yyyy, as in dd-MMM-yyyy", **repeated)
+    return parser
+
+
+def _report_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False, parents=[_ledger_options()])
     parser.add_argument("--crosswalk", nargs="+", required=True, metavar="PATH")
     parser.add_argument("--threshold", type=Decimal, default=STANDARD_RULES.threshold)
     parser.add_argument("--exclude", nargs="*", default=STANDARD_RULES.excluded_prefixes, metavar="PREFIX")
@@ -117,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     from_workbooks.add_argument("--each", action="store_true", help="report on each ledger workbook alone")
     command(_requested, shared).add_argument("--requests", required=True, metavar="PATH")
     command(_quarterly, shared).add_argument("--refresh", action="store_true")
-    command(_load).add_argument("--ledger", nargs="+", required=True, metavar="PATH")
+    command(_load, _ledger_options())
+    command(_returned).add_argument("--workbooks", nargs="+", required=True, metavar="PATH")
     query = command(_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data-dir", required=True, metavar="PATH")
@@ -131,9 +148,11 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     try:
         if "year" in options:
             options.period = Period.parse(options.year, getattr(options, "months", "1"))
+        if "alias" in options:
+            options.export = ExportFormat(dict(options.alias), tuple(options.date_format))
         if "threshold" in options:
             links = LinkStyle(**{name: getattr(options, name) for name in vars(STANDARD_RULES.links)})
-            choices = {name: getattr(options, name) for name in RULE_CHOICES}
+            choices = {name: getattr(options, name) for name in (*RULE_CHOICES, "export")}
             options.rules = AuditRules(options.threshold, tuple(options.exclude), links=links, **choices)
     except ValueError as mistake:
         parser.error(str(mistake))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledger_audit.schema import PLACEHOLDER
+from ledger_audit.schema import MONEY, PLACEHOLDER
 
 _SPACE = r"\p{IsWhite_Space}"
 
@@ -46,6 +46,13 @@ def parse_number(text: Column, data_type: str) -> Column:
     return F.when(matches_whole(text, r"-?[0-9]+(?:\.[0-9]+)?"), text).try_cast(data_type)
 
 
+def parse_money(text: Column) -> Column:
+    """Read an amount as people type it: ``1234.5``, ``$1,234.50``, ``-$5`` or ``($5.00)``. Else it is null."""
+    digits = r"(?:(?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]++)(?:\.[0-9]*+)?|\.[0-9]++)"
+    well_formed = matches_whole(text, rf" *(?:(?:-?\$?|\$-) *{digits}|\$?\(\$? *{digits}\)) *")
+    return F.when(well_formed, F.translate(text, "()$, ", "-")).try_cast(MONEY)
+
+
 def image_slot(image: Column) -> Column:
     """An image name as a report shows it: untrimmed, but the placeholder if null or blank."""
     return F.coalesce(blank_to_null(image), F.lit(PLACEHOLDER))

@@ -23,8 +23,11 @@ DERIVED_COLUMNS = (*schema.AMOUNT_HEADERS, *schema.IMAGE_COLUMNS, *schema.LINK_C
 # A stored report ends with these two, which tie it to the ledger and give its order.
 POSITION_COLUMNS = ("row_id", "line_no")
 # Columns that serve to build a report and are not part of it.
-WORKING_COLUMNS = ("is_first", "is_duplicate", "first_vendor", "report_id", "report_year", "report_month")
-RESERVED_COLUMNS = frozenset((*schema.SEQUENCE_HEADERS, *DERIVED_COLUMNS, *WORKING_COLUMNS, "line_no"))
+NUMBERING_COLUMNS = ("first_row_id", "opening_line_no", "last_line_no", "earlier_lines")
+WORKING_COLUMNS = ("is_first", "is_duplicate", "has_amounts", "report_id", "report_year", "report_month")
+RESERVED_COLUMNS = frozenset(
+    (*schema.SEQUENCE_HEADERS, *DERIVED_COLUMNS, *NUMBERING_COLUMNS, *WORKING_COLUMNS, "line_no")
+)
 
 
 def in_period(numbered: DataFrame, period: Period) -> DataFrame:
@@ -97,11 +100,11 @@ def reviewer_view(report: DataFrame, ranges: Sequence[tuple[str, str]] = schema.
     return report.drop(*hidden_columns(report.columns, ranges))
 
 
-def format_report_dates(report: DataFrame) -> DataFrame:
+def format_report_dates(report: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """Show the invoice and posting dates like ``10/3/2024 12:00 AM``. What is no date stays as typed."""
     return report.withColumns(
         {
-            name: F.coalesce(display_date(as_clock_time(report, name)), F.col(name).cast("string"))
+            name: F.coalesce(display_date(as_clock_time(report, name, formats)), F.col(name).cast("string"))
             for name in DATE_COLUMNS
             if name in report.columns
         }

@@ -1,7 +1,7 @@
-"""A report's exhibits without its lines, for jobs that need only the numbers and the scans.
+"""A report's exhibits without its lines.
 
-Where a run starts depends on nothing but total, vendor and invoice number. One row per vendor and invoice
-therefore gets the same numbers as the lines would, and no line has to be sorted.
+Where a run starts depends on nothing but total, vendor and invoice number. One row per vendor and invoice, a
+*bill*, therefore gets the same numbers as the lines would, and no line has to be sorted for it.
 """
 
 from __future__ import annotations
@@ -10,31 +10,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.crosswalk import attach_images
-from ledger_audit.operators.invoices import exclude_prefixes, filter_material, total_invoices
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.invoices import distinct_charges, exclude_prefixes, is_material, sum_or_zero
+from ledger_audit.operators.joins import broadcast_if_small, look_up, look_up_salted
 from ledger_audit.operators.layout import exhibit_labels, in_period
 from ledger_audit.operators.periods import REPORT_LABELS, Calendar, select_period
-from ledger_audit.operators.running import RunNumber, StartsRun, with_running
+from ledger_audit.operators.running import RunningSum, RunNumber, StartsRun, with_running
 from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
-from ledger_audit.schema import MONEY_SUM
-from ledger_audit.workspace import checkpoint
+from ledger_audit.schema import named
+from ledger_audit.workspace import stage
 
 
-def number_exhibits(selected: DataFrame, crosswalk: DataFrame | None, rules: AuditRules, *by: str) -> DataFrame:
-    """One row per ``seq_no`` with its ``invoice_no`` and ``invoice_total``; and images, given a cross-walk."""
-    key = ["invoice_no", *by]
+def _is_priced(rows: DataFrame) -> str:
+    """Whether a row's ledger has amounts. Where only some of several have, ``has_amounts`` tells which."""
+    return "has_amounts" if "has_amounts" in rows.columns else str("gross_amt" in rows.columns)
+
+
+def eligible_lines(selected: DataFrame, rules: AuditRules) -> DataFrame:
+    """The lines that their invoice number does not keep out. Without one, a line can reach no threshold."""
     allowed = exclude_prefixes(selected, rules.excluded_prefixes)
-    bills = checkpoint(total_invoices(allowed, *by, "vendor_name").select(*key, "vendor_name", "total"))
-    totals = bills.groupBy(key).agg(
-        F.sum("total").cast(MONEY_SUM).alias("invoice_total"), F.min("vendor_name").alias("first_vendor")
-    )
-    invoices = filter_material(totals, rules.threshold)
-    reported = look_up(bills, invoices if crosswalk is None else attach_images(invoices, crosswalk), key, "inner")
-    together = ["first_vendor", "invoice_no"] if rules.numbering == "invoices" else []
-    order = [F.desc("invoice_total"), *map(F.asc_nulls_last, [*together, "vendor_name", "invoice_no"])]
+    return allowed.where(f"invoice_no IS NOT NULL OR NOT {_is_priced(selected)}")
+
+
+def bill_key(rows: DataFrame, *by: str) -> list[str]:
+    return [*by, *(name for name in ("vendor_name", "invoice_no") if name in rows.columns)]
+
+
+def number_bills(charges: DataFrame, crosswalk: DataFrame | None, rules: AuditRules, *by: str) -> DataFrame:
+    """From stored charges to the reported bills, each with its ``invoice_total``; and images, given a cross-walk.
+
+    ``seq_no`` and ``last_line_no`` are those of the bill's last line, and ``starts_run`` says whether its first
+    begins an exhibit. ``earlier_lines`` counts the lines of all ``by`` groups that sort before the bill's own.
+    """
     invoice = F.col("invoice_no")
-    numbered = with_running(reported.drop("total"), order, by, seq_no=RunNumber(invoice), is_first=StartsRun(invoice))
-    return numbered.where("is_first").drop("first_vendor")
+    together = ["first_vendor", "invoice_no"] if rules.numbering == "invoices" else []
+    order = [*by, F.desc("invoice_total"), *map(F.asc_nulls_last, [*together, *bill_key(charges)])]
+    run = F.when(invoice.isNotNull(), F.struct(*by, invoice))
+    counted = with_running(
+        _reported_bills(charges, crosswalk, rules, *by),
+        order,
+        starts_run=StartsRun(run),
+        seq_no=RunNumber(run),
+        unnumbered_runs=RunningSum(F.when(invoice.isNull(), F.col("line_count") - 1)),
+        last_line_no=RunningSum(F.col("line_count")),
+    )
+    counted = counted.withColumn("seq_no", F.expr("seq_no + unnumbered_runs")).drop("unnumbered_runs", "first_vendor")
+    if not by:
+        return counted.withColumn("earlier_lines", F.lit(0))
+    starts = counted.groupBy(*by).agg(
+        F.expr("min(last_line_no - line_count) AS earlier_lines"),
+        F.expr("min(seq_no - if(invoice_no IS NULL, line_count, 1)) AS earlier_runs"),
+    )
+    restarted = {"seq_no": F.expr("seq_no - earlier_runs"), "last_line_no": F.expr("last_line_no - earlier_lines")}
+    return look_up(counted, broadcast_if_small(starts), by).withColumns(restarted).drop("earlier_runs")
+
+
+def _reported_bills(charges: DataFrame, crosswalk: DataFrame | None, rules: AuditRules, *by: str) -> DataFrame:
+    """A ledger without amounts has no totals and no threshold."""
+    key, priced = [*by, "invoice_no"], F.expr(_is_priced(charges))
+    amount, vendor = (F.col(name) if name in charges.columns else F.lit(0) for name in ("gross_amt", "vendor_name"))
+    figures = {"invoice_total": F.when(priced, sum_or_zero(amount))}
+    if rules.numbering == "invoices":
+        figures["first_vendor"] = F.min(vendor)
+    invoices = charges.groupBy(key).agg(*named(figures)).where(~priced | is_material("invoice_total", rules.threshold))
+    if crosswalk is not None:
+        invoices = attach_images(invoices, crosswalk)
+    sizes = F.sum("line_count").alias("line_count"), F.count("*").alias("charge_count")
+    bills = charges.groupBy(bill_key(charges, *by)).agg(*sizes)
+    return look_up_salted(bills, invoices, key, "inner", spread_by=bill_key(charges))
+
+
+def number_exhibits(selected: DataFrame, crosswalk: DataFrame | None, rules: AuditRules, *by: str) -> DataFrame:
+    """One row per ``seq_no`` with its ``invoice_no`` and ``invoice_total``; and images, given a cross-walk."""
+    charges = stage(distinct_charges(eligible_lines(selected, rules), *by), "charges")
+    firsts = number_bills(charges, crosswalk, rules, *by).withColumnRenamed("starts_run", "is_first").where("is_first")
+    return firsts.drop("line_count", "charge_count", "last_line_no", "earlier_lines")
 
 
 def period_exhibits(

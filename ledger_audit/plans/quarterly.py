@@ -37,7 +37,7 @@ class QuarterlyReports:
 
         Each step reads the ledger again, so more steps cost more but lose less to an interruption.
         """
-        calendar = Calendar(report_source(ledger))
+        calendar = Calendar(report_source(ledger, self._rules))
         quarters = calendar.quarters()
         for names in batched(quarters, max(1, math.ceil(len(quarters) / steps))):
             missing = {name: quarters[name] for name in names if name not in self.table.parts}
@@ -56,7 +56,7 @@ class QuarterlyReports:
         report differs are rewritten: most late lines belong to small invoices and change nothing. A quarter
         that has lost all its lines becomes empty.
         """
-        calendar = Calendar(report_source(ledger))
+        calendar = Calendar(report_source(ledger, self._rules))
         quarters = calendar.quarters()
         quarters |= {name: Period.of_quarter(*map(int, name.split(" Q"))) for name in self.table.parts}
         digests = self._input_digests(calendar, crosswalk, quarters)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_audit.operators import layout
-from ledger_audit.operators.columns import strip_timezones
 from ledger_audit.operators.periods import Calendar, periods_frame
 from ledger_audit.operators.requests import describe_requests
 from ledger_audit.plans import report, workbook_reports
+from ledger_audit.plans.cell_trace import trace_cells
 from ledger_audit.plans.quarterly import QuarterlyReports
 from ledger_audit.rules import (
     AUDIT_PERIOD,
@@ -90,7 +90,7 @@ def reviewer_csv_export(spark: SparkSession, data_dir: str, period: Period = AUD
     """Export the report's narrow view as CSV with dates as display text, and read it back."""
     view, output = layout.format_report_dates(narrow_report(spark, data_dir, period)), new_folder(spark, "report-csv")
     write_csv(view, output)
-    return read_csv(spark, output, view.schema).selectExpr(
+    return read_csv(spark, output).selectExpr(
         "line_no",
         "seq_label",
         "property",
@@ -120,16 +120,24 @@ def audit_reports_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(F.col("report_id").alias("request_id"), "row_id", *_NUMBERS, "invoice_no", *_RESULTS)
 
 
-def audit_report_from_workbooks(spark: SparkSession, data_dir: str, period: Period = AUDIT_PERIOD) -> DataFrame:
-    """From ledger and cross-walk workbooks to one report workbook with live links."""
-    tables, output = Tables(spark, data_dir), new_folder(spark, "report-workbook")
-    lines = workbook_reports.report_from_workbooks(
+def _workbook_report(tables: Tables, period: Period) -> workbook_reports.WorkbookReport:
+    output = new_folder(tables.ledger_workbooks.sparkSession, "report-workbook")
+    return workbook_reports.report_from_workbooks(
         tables.ledger_workbooks, tables.crosswalk_workbooks, output, period.year, period.months
     )
-    charge = ("invoice_no", "vendor_name", "gross_amt")
+
+
+def audit_report_from_workbooks(spark: SparkSession, data_dir: str, period: Period = AUDIT_PERIOD) -> DataFrame:
+    """From ledger and cross-walk workbooks to one report workbook with live links."""
+    lines, charge = _workbook_report(Tables(spark, data_dir), period).lines, ("invoice_no", "vendor_name", "gross_amt")
     return lines.select("workbook_id", "sheet_row", *_NUMBERS, "seq_label", *charge, *_RESULTS)
 
 
+def report_cell_trace(spark: SparkSession, data_dir: str, period: Period = AUDIT_PERIOD) -> DataFrame:
+    """Write the report workbook, and find each passed-through ledger cell in the delivered files."""
+    return trace_cells(_workbook_report(Tables(spark, data_dir), period))
+
+
 def audit_report_per_workbook(spark: SparkSession, data_dir: str, period: Period = AUDIT_PERIOD) -> DataFrame:
     """Write a report for each ledger workbook alone, adapting to the columns that it has."""
     tables, output = Tables(spark, data_dir), new_folder(spark, "workbook-reports")
@@ -144,9 +152,9 @@ def monthly_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), new_folder(spark, "monthly-csv")
     calendar = Calendar(report.report_source(tables.ledger))
     months = {f"{month.year:04d}-{month.first_month:02d}": month for month in calendar.months()}
-    reports = strip_timezones(report.reports_from_calendar(calendar, tables.crosswalk, periods_frame(spark, months)))
+    reports = report.reports_from_calendar(calendar, tables.crosswalk, periods_frame(spark, months))
     write_reports(reports, months, output, "csv")
-    return read_csv(spark, output, reports.schema).select("report_id", "row_id", *_NUMBERS, "memo", *_RESULTS)
+    return read_csv(spark, output).select("report_id", "row_id", *_NUMBERS, "memo", *_RESULTS)
 
 
 def monthly_report_workbooks(spark: SparkSession, data_dir: str, year: int = AUDIT_PERIOD.year) -> DataFrame:

@@ -1,81 +1,71 @@
 """The audit report: every line of a period's large invoices, numbered as exhibits and linked to its scans.
 
-    select the period -> total each invoice -> keep material, non-excluded invoices -> attach images
-    -> join back to the lines -> sort and number -> label, link and lay out
+    select the period -> find each charge's first line -> total each invoice -> keep material, non-excluded
+    invoices -> attach images -> number the exhibits -> join back to the lines -> sort -> label, link and lay out
 
-Totals, threshold and images are settled on one row per invoice. Only then are the full lines touched, and
-the sixteen wide link columns are derived after the last shuffle.
+Everything but a line's own place is settled on narrow aggregates. The full lines are shuffled twice, for the
+join and for the sort, and the sixteen wide link columns are derived after that.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_audit.operators import layout
 from ledger_audit.operators.columns import adapt_schema, prepare_ledger
-from ledger_audit.operators.crosswalk import attach_images
-from ledger_audit.operators.invoices import (
-    exclude_prefixes,
-    filter_material,
-    first_occurrence_amount,
-    join_to_lines,
-    total_invoices,
-)
+from ledger_audit.operators.invoices import first_lines, first_occurrence_amount
+from ledger_audit.operators.joins import look_up_salted
 from ledger_audit.operators.periods import Calendar, select_period
 from ledger_audit.operators.requests import rejected_requests, requested_periods
 from ledger_audit.operators.reviews import fill_reviews
-from ledger_audit.operators.sequencing import rank_invoices, sequence_invoices
+from ledger_audit.operators.running import with_position
+from ledger_audit.plans.exhibits import bill_key, eligible_lines, number_bills
 from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
-from ledger_audit.schema import named
-from ledger_audit.sources.published import publish_table
+from ledger_audit.sources.published import PublishedTable, publish_table
 from ledger_audit.sources.sinks import publish_reports
+from ledger_audit.workspace import stage
 
-# Each stored report is a folder and an entry in the list of current folders.
-MAX_REPORTS = 100_000
+# About so many requested reports are built and published at a time. It bounds what is broadcast about them.
+REPORTS_PER_BATCH = 10_000
 
 
-def report_source(ledger: DataFrame) -> DataFrame:
+def report_source(ledger: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
     """The ledger made ready for reporting, or a ``ValueError`` before any work is done."""
-    lines = prepare_ledger(ledger)
+    lines = prepare_ledger(ledger, rules.export)
     clashes = [name for name in lines.columns if name.lower() in layout.RESERVED_COLUMNS]
     if clashes:
         raise ValueError(f"the report has columns of its own called {clashes}; rename them in the ledger")
     return lines
 
 
-def reported_invoices(selected: DataFrame, rules: AuditRules, *by: str) -> DataFrame:
-    """One row per invoice that gets into the report, with its ``line_count`` and what its lines sort by.
-
-    A ledger without amounts has no totals and no threshold, and its lines without a number stay.
-    """
-    shape, allowed = adapt_schema(selected), exclude_prefixes(selected, rules.excluded_prefixes)
-    by_vendor = rules.numbering == "invoices" and "vendor_name" in shape.charge_key
-    measures = {"first_vendor": F.min("vendor_name")} if by_vendor else {}
-    if not shape.has_amounts:
-        return allowed.groupBy(*by, "invoice_no").agg(*named({"line_count": F.count("*")} | measures))
-    invoices = total_invoices(allowed, *by, **measures).withColumnRenamed("total", "invoice_total")
-    return filter_material(invoices, rules.threshold).drop("charge_count")
-
-
-def number_lines(selected: DataFrame, invoices: DataFrame, rules: AuditRules, *by: str) -> DataFrame:
-    """The selected lines of the given invoices in report order, numbered, and with repeats zeroed.
+def report_lines(selected: DataFrame, crosswalk: DataFrame | None, rules: AuditRules, *by: str) -> DataFrame:
+    """From selected lines to numbered report lines, in order and with repeats zeroed.
 
-    A sort reads its input twice, first to sample it. Rebalancing makes that input the kept lines alone, where
-    it would otherwise be the scan of the whole ledger.
+    They get their images if there is a cross-walk. Each line without an invoice number is a run of its own.
     """
-    kept = join_to_lines(exclude_prefixes(selected, rules.excluded_prefixes), invoices, ["invoice_no", *by], "inner")
-    number = rank_invoices if rules.numbering == "invoices" else sequence_invoices
-    numbered = number(kept.hint("rebalance", "row_id"), *by)
-    return first_occurrence_amount(numbered) if "gross_amt" in numbered.columns else numbered
-
-
-def report_lines(selected: DataFrame, crosswalk: DataFrame | None, rules: AuditRules, *by: str) -> DataFrame:
-    """From selected lines to numbered report lines; with their images if there is a cross-walk."""
-    invoices = reported_invoices(selected, rules, *by)
-    return number_lines(selected, invoices if crosswalk is None else attach_images(invoices, crosswalk), rules, *by)
+    shape, lines = adapt_schema(selected), eligible_lines(selected, rules)
+    key, charges = [*by, *shape.charge_key], stage(first_lines(lines, *by), "charges")
+    opening = F.expr("if(starts_run, last_line_no - line_count + 1, NULL)")
+    bills = number_bills(charges, crosswalk, rules, *by).withColumn("opening_line_no", opening)
+    reported = look_up_salted(
+        charges, bills.drop("line_count"), bill_key(charges, *by), "inner", spread_by=key
+    ).drop("line_count", "charge_count", "starts_run")
+    kept = look_up_salted(lines, reported, key, "inner", spread_by=["row_id"], size="line_count", sizes=charges)
+
+    placed = with_position(kept, [F.expr("earlier_lines + last_line_no"), *shape.line_order()], "line_no")
+    numbered = placed.withColumn("line_no", F.expr("line_no - earlier_lines")).withColumns(
+        {
+            "seq_no": F.expr("seq_no - if(invoice_no IS NULL, last_line_no - line_no, 0)"),
+            "is_first": F.expr("invoice_no IS NULL OR line_no <=> opening_line_no"),
+            "is_duplicate": F.expr("row_id != first_row_id"),
+        }
+    )
+    numbered = numbered.drop(*layout.NUMBERING_COLUMNS)
+    return first_occurrence_amount(numbered) if shape.has_amounts else numbered.drop("invoice_total")
 
 
 def period_lines(
@@ -102,7 +92,7 @@ def audit_report(
 
     With ``reviews``, the review columns hold what was already entered, and ``review_id`` says where from.
     """
-    lines = report_source(ledger)
+    lines = report_source(ledger, rules)
     numbered = period_lines(lines, crosswalk, period, rules)
     if reviews is None:
         return finish_report(numbered, lines.columns, rules)
@@ -124,7 +114,7 @@ def audit_reports_by_period(
 
     Each has its own span, totals and numbering. A period without a line gives no rows.
     """
-    return reports_from_calendar(Calendar(report_source(ledger)), crosswalk, periods, rules)
+    return reports_from_calendar(Calendar(report_source(ledger, rules)), crosswalk, periods, rules)
 
 
 def run_audit_report(
@@ -145,12 +135,24 @@ def run_requested_reports(
 ) -> DataFrame:
     """Store one report per valid request in ``{output}/reports`` and return them.
 
-    Reports of other requests stay as they are. ``{output}/rejected`` lists this run's invalid requests.
+    Reports of other requests stay as they are. ``{output}/rejected`` lists this run's invalid requests. Any
+    number of requests is taken, in batches, and equal requests of a batch are computed once.
     """
-    periods = requested_periods(requests)
-    report_ids = [row.report_id for row in periods.select("report_id").take(MAX_REPORTS + 1)]
-    if len(report_ids) > MAX_REPORTS:
-        raise ValueError(f"one run stores at most {MAX_REPORTS} reports; divide the requests among several")
-    reports = audit_reports_by_period(ledger, crosswalk, periods, rules)
+    calendar, periods = Calendar(report_source(ledger, rules)), requested_periods(requests)
     publish_table(rejected_requests(requests), f"{output}/rejected")
-    return publish_reports(reports, report_ids, f"{output}/reports")
+    batch_count, stored = max(1, math.ceil(periods.count() / REPORTS_PER_BATCH)), []
+    for number in range(batch_count):
+        batch = periods.where(F.pmod(F.xxhash64("report_id"), F.lit(batch_count)) == number)
+        report_ids = [row.report_id for row in batch.select("report_id").collect()]
+        publish_reports(_reports_once_each(calendar, crosswalk, batch, rules), report_ids, f"{output}/reports")
+        stored += map(str, report_ids)
+    return PublishedTable(ledger.sparkSession, f"{output}/reports").read(stored)
+
+
+def _reports_once_each(calendar: Calendar, crosswalk: DataFrame, batch: DataFrame, rules: AuditRules) -> DataFrame:
+    """Requests for the same months, with the same one first, get copies of one report."""
+    alike = Window.partitionBy("report_year", F.col("months")[0], F.sort_array(F.array_distinct("months")))
+    led = batch.withColumns({"_request": F.col("report_id"), "report_id": F.min("report_id").over(alike)})
+    reports = reports_from_calendar(calendar, crosswalk, led.where("_request = report_id").drop("_request"), rules)
+    copies = reports.join(F.broadcast(led.select("report_id", "_request")), "report_id")
+    return copies.drop("report_id").withColumnRenamed("_request", "report_id")

@@ -28,6 +28,7 @@ _QUARTERS = f"""(
 _MONTHS = f"""(
     SELECT DISTINCT strftime(inv_ts, '%Y-%m') AS request_id, year(inv_ts) AS report_year, [month(inv_ts)] AS months
     FROM {sql.DATED_LINES})"""
+QUARTERLY_REPORT_LINES = report(sql.spans(_QUARTERS))
 _LISTED_MONTHS_ONLY = f"(SELECT * FROM {sql.one_period(2024, [10, 12])} JOIN {sql.LINES} ON {sql.IN_PERIOD})"
 
 AUDIT_REPORT = f"""
@@ -85,10 +86,10 @@ QUARTERLY_REPORTS_RESUME = f"""
     SELECT request_id AS quarter, count(row_id) AS line_count, count(DISTINCT invoice_no) AS invoice_count,
            coalesce(max(seq_no), 0) AS exhibit_count, coalesce(sum(first_amt), 0) AS amount,
            arg_max(exhibit_file, seq_no) FILTER (is_first) AS last_exhibit
-    FROM {_QUARTERS} LEFT JOIN {report(sql.spans(_QUARTERS))} USING (request_id) GROUP BY request_id"""
+    FROM {_QUARTERS} LEFT JOIN {QUARTERLY_REPORT_LINES} USING (request_id) GROUP BY request_id"""
 QUARTERLY_REPORTS_REFRESH = f"""
     WITH earlier AS (SELECT *, 1 AS in_old FROM {report(sql.spans(_QUARTERS, loaded_before("2025-02-01")))}),
-    later AS (SELECT *, 1 AS in_new FROM {report(sql.spans(_QUARTERS))}),
+    later AS (SELECT *, 1 AS in_new FROM {QUARTERLY_REPORT_LINES}),
     paired AS (SELECT request_id, first_amt, in_old, in_new
                FROM earlier FULL JOIN later USING (request_id, row_id, line_no, seq_no, invoice_total, first_amt)),
     unpaired AS (SELECT request_id FROM (FROM earlier UNION ALL FROM later)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit import schema
 from ledger_audit.functions.labels import report_name
-from ledger_audit.operators.crosswalk import attach_images
+from ledger_audit.operators.columns import warn_of_missing_amounts
 from ledger_audit.operators.layout import DATE_COLUMNS, display_headers, exhibit_labels, image_links, in_period
 from ledger_audit.operators.periods import Calendar, periods_frame, select_spans, spans_by_ledger
 from ledger_audit.plans import report
@@ -24,14 +25,27 @@ from ledger_audit.sources.sinks import write_report_workbooks
 from ledger_audit.sources.workbook_sink import report_cells, write_workbooks
 from ledger_audit.sources.workbook_totals import measure_workbooks
 from ledger_audit.sources.workbooks import as_workbooks
-from ledger_audit.sources.xlsx_reader import MAX_SHEET_ROWS
-from ledger_audit.workspace import stage
+from ledger_audit.sources.xlsx_reader import MAX_SHEET_COLUMNS, MAX_SHEET_ROWS
+from ledger_audit.workspace import small_frame, stage
 
 Workbooks = DataFrame | str | Sequence[str]
 
+# What decides a line's place in a report. Its other cells are passed through as they were typed.
+_DECIDING = ("row_id", "workbook_id", "sheet_row", *schema.CHARGE_KEY, "inv_ts")
+_FIRST_OWN = len(schema.SEQUENCE_HEADERS)
+
 _log = logging.getLogger(__name__)
 
 
+class WorkbookReport(NamedTuple):
+    """A report's numbered ``lines``, the ``files`` delivered to ``folder``, and the ``ledgers`` that it is of."""
+
+    lines: DataFrame
+    files: DataFrame
+    folder: str
+    ledgers: LedgerWorkbooks
+
+
 def report_from_workbooks(
     ledgers: Workbooks,
     crosswalks: Workbooks,
@@ -40,27 +54,55 @@ def report_from_workbooks(
     months: Sequence[int],
     rules: AuditRules = STANDARD_RULES,
     max_rows: int = MAX_SHEET_ROWS,
-) -> DataFrame:
-    """Report on all ledger workbooks together, write the report as a workbook, and return its lines.
+) -> WorkbookReport:
+    """Report on all ledger workbooks together, and write the report as a workbook.
 
     Workbooks are given as tables, or as paths of files or folders. ``output`` is a file name ending in
     ``.xlsx``, or a folder in which the file gets its standard name. Workbooks that cannot be used are listed
     in ``set_aside`` beside it. The threshold always applies, so a file without amounts adds nothing to a total.
+
+    The report has the :attr:`LedgerWorkbooks.columns` of all files. Every cell keeps its value and kind, except
+    that an invoice date typed as text becomes a date.
     """
     period = Period.requested(year, months)
-    ledger_files, crosswalk_files = LedgerWorkbooks(as_workbooks(ledgers)), CrosswalkWorkbooks(as_workbooks(crosswalks))
-    lines = ledger_files.ledger()
-    lacking = [(name, data_type) for name, data_type, _ in schema.LEDGER_COLUMNS if name not in lines.columns]
-    lines = lines.withColumns({name: F.lit(None).cast(kind) for name, kind in lacking if name in schema.CHARGE_KEY})
-    folder, file_names = output, None
-    if output.lower().endswith(".xlsx") and not Location(lines.sparkSession, output).is_folder():
-        folder, file_names = posixpath.dirname(output), {"report": posixpath.basename(output)}
-    folder = folder or "."
+    ledger_files = LedgerWorkbooks(as_workbooks(ledgers), rules.export)
+    crosswalk_files = CrosswalkWorkbooks(as_workbooks(crosswalks))
+    folder, file_name = output or ".", report_name(F.lit(period.year), F.lit(period.first_month), rules.report_title)
+    if output.lower().endswith(".xlsx") and not Location(ledger_files.layouts.sparkSession, output).is_folder():
+        folder, file_name = posixpath.dirname(output) or ".", F.lit(posixpath.basename(output))
     _set_aside(ledger_files, crosswalk_files, folder)
-    finished = report.audit_report(lines, crosswalk_files.entries(), period, rules)
-    sheet = finished.drop("workbook_id", "sheet_row").withColumn("report_id", F.lit("report"))
-    write_report_workbooks(sheet, {"report": period}, folder, rules, file_names, max_rows)
-    return finished
+    headers = _own_layout_headers(_combined_layout(ledger_files), file_name, period, rules)
+    titles = [column.title for column in ledger_files.columns]
+    has_amounts = schema.LEDGER_HEADERS["gross_amt"] in titles
+    if not has_amounts:
+        warn_of_missing_amounts()
+
+    lines = stage(ledger_files.lines().select(*_DECIDING), "lines")
+    numbered = exhibit_labels(report.period_lines(lines, crosswalk_files.entries(), period, rules))
+    typed = ledger_files.aligned_lines().selectExpr("row_id", "cells AS own_cells", "kinds AS own_kinds")
+    filled = _with_date_cell(numbered.join(typed, "row_id"), titles).withColumn("has_amounts", F.lit(has_amounts))
+    rows = _own_layout_rows(image_links(filled, rules.links), file_name)
+    files = write_workbooks(rows, headers, folder, rules.sheet_name, max_rows)
+    return WorkbookReport(numbered, files, folder, ledger_files)
+
+
+def _combined_layout(ledgers: LedgerWorkbooks) -> DataFrame:
+    own = {"headers": [own.title for own in ledgers.columns], "own_hidden": [own.hidden for own in ledgers.columns]}
+    layout = small_frame(ledgers.layouts.sparkSession, [own], "headers array<string>, own_hidden array<boolean>")
+    hidden = F.expr(f"transform(report_columns, (name, offset) -> get(own_hidden, offset - {_FIRST_OWN}))")
+    layout = with_report_columns(layout).withColumn("hidden", hidden)
+    if (width := len(layout.first().report_columns)) > MAX_SHEET_COLUMNS:
+        raise ValueError(f"the report would have {width} columns, more than a sheet holds; report on each file alone")
+    return layout
+
+
+def _with_date_cell(lines: DataFrame, titles: list[str]) -> DataFrame:
+    if schema.LEDGER_HEADERS["inv_date"] not in titles:
+        return lines
+    place = titles.index(schema.LEDGER_HEADERS["inv_date"])
+    cells = f"transform(own_cells, (cell, offset) -> if(offset = {place}, coalesce(string(inv_ts), cell), cell))"
+    kinds = f"if(inv_ts IS NULL, own_kinds, overlay(own_kinds PLACING 'd' FROM {place + 1}))"
+    return lines.withColumns({"own_cells": F.expr(cells), "own_kinds": F.expr(kinds)})
 
 
 def _set_aside(ledgers: LedgerWorkbooks, crosswalks: CrosswalkWorkbooks, folder: str) -> None:
@@ -87,15 +129,11 @@ def report_each_workbook(
     Only a missing amount column changes the rules: such a file has no totals and no threshold.
     """
     period = Period.requested(year, months)
-    ledger_files, crosswalk_files = LedgerWorkbooks(as_workbooks(ledgers)), CrosswalkWorkbooks(as_workbooks(crosswalks))
+    ledger_files = LedgerWorkbooks(as_workbooks(ledgers), rules.export)
+    crosswalk_files = CrosswalkWorkbooks(as_workbooks(crosswalks))
     _set_aside(ledger_files, crosswalk_files, output)
-    lines = ledger_files.lines(
-        has_column("gross_amt").alias("has_amounts"),
-        F.expr("transform(headers, (header, offset) -> get(cells, offset)) AS own_cells"),
-        F.expr("rpad(kinds, size(headers), ' ') AS own_kinds"),
-    )
-    own = ("has_amounts", "own_cells", "own_kinds")
-    lines = stage(lines.select("row_id", "workbook_id", "sheet_row", *schema.CHARGE_KEY, "inv_ts", *own), "lines")
+    typed = ledger_files.lines(has_column("gross_amt").alias("has_amounts"), "cells", "kinds")
+    lines = stage(typed.select(*_DECIDING, "has_amounts"), "lines")
 
     spans = spans_by_ledger(lines, period, "workbook_id")
     unmatched = ledger_files.accepted.join(spans.where("first_month IS NOT NULL"), "workbook_id", "left_anti")
@@ -103,18 +141,21 @@ def report_each_workbook(
     publish_table(unmatched.select("workbook_id", warning), f"{output}/warnings")
 
     selected = select_spans(lines, spans, period, rules)
-    priced = report.reported_invoices(selected.where("has_amounts"), rules, "workbook_id")
-    unpriced = report.reported_invoices(selected.where("NOT has_amounts").drop("gross_amt"), rules, "workbook_id")
-    invoices = attach_images(priced.unionByName(unpriced, allowMissingColumns=True), crosswalk_files.entries())
-    numbered = exhibit_labels(in_period(report.number_lines(selected, invoices, rules, "workbook_id"), period))
+    numbered = report.report_lines(selected, crosswalk_files.entries(), rules, "workbook_id", "has_amounts")
+    numbered = exhibit_labels(in_period(numbered, period))
     numbered = numbered.withColumn("first_amt", F.when(F.col("has_amounts"), F.col("first_amt")))
 
+    widths = ledger_files.sheets.selectExpr("workbook_id", "size(headers) AS width")
+    padded = typed.join(widths, "workbook_id").selectExpr(
+        "row_id",
+        "concat(cells, array_repeat(string(NULL), width - size(cells))) AS own_cells",
+        "rpad(kinds, width, ' ') AS own_kinds",
+    )
     standard_name = report_name(F.lit(period.year), F.lit(period.first_month), rules.report_title)
-    file_name = F.format_string("%d/%s", "workbook_id", standard_name).alias("file_name")
-    rows = _own_layout_rows(image_links(numbered, rules.links), file_name)
-    headers = _own_layout_headers(ledger_files.accepted, file_name, period, rules)
-    write_workbooks(rows, headers, output, rules.sheet_name)
-    return numbered.drop("own_cells", "own_kinds")
+    file_name = F.format_string("%d/%s", "workbook_id", standard_name)
+    rows = _own_layout_rows(image_links(numbered.join(padded, "row_id"), rules.links), file_name)
+    write_workbooks(rows, _own_layout_headers(ledger_files.sheets, file_name, period, rules), output, rules.sheet_name)
+    return numbered
 
 
 def _own_layout_rows(linked: DataFrame, file_name: Column) -> DataFrame:
@@ -126,23 +167,22 @@ def _own_layout_rows(linked: DataFrame, file_name: Column) -> DataFrame:
         F.concat(first, F.when(F.col("has_amounts"), F.concat(own, sums)).otherwise(F.col(own)), last)
         for first, own, sums, last in zip(sequence, ("own_cells", "own_kinds"), amounts, scans)
     )
-    return linked.select(file_name, "line_no", cells.alias("cells"), kinds.alias("kinds"))
+    return linked.select(file_name.alias("file_name"), "line_no", cells.alias("cells"), kinds.alias("kinds"))
 
 
 def _own_layout_headers(layouts: DataFrame, file_name: Column, period: Period, rules: AuditRules) -> DataFrame:
     titles = display_headers(period, rules)
     title_of = F.map_from_arrays(F.lit(list(titles)), F.lit(list(titles.values())))
     date_headers = [schema.LEDGER_HEADERS[name] for name in DATE_COLUMNS]
-    first_own = len(schema.SEQUENCE_HEADERS)
 
     def title(name: Column, offset: Column) -> Column:
-        return F.when(offset.between(first_own, F.size("headers") + first_own - 1), name).otherwise(title_of[name])
+        return F.when(offset.between(_FIRST_OWN, F.size("headers") + _FIRST_OWN - 1), name).otherwise(title_of[name])
 
     def setting(name: Column, hidden: Column) -> Column:
         return F.when(hidden, "h").when(name.isin(date_headers), "w").otherwise(" ")
 
-    return with_report_columns(layouts).select(
-        file_name,
+    return layouts.select(
+        file_name.alias("file_name"),
         F.transform("report_columns", title).alias("cells"),
         F.array_join(F.zip_with("report_columns", "hidden", setting), "").alias("kinds"),
     )
@@ -160,7 +200,7 @@ def write_monthly_workbooks(
 
     Returns control totals per report, measured by reading the delivered files back.
     """
-    calendar = Calendar(report.report_source(ledger))
+    calendar = Calendar(report.report_source(ledger, rules))
     periods = {str(month.first_month): month for month in calendar.months() if month.year == year}
     reports = report.reports_from_calendar(calendar, crosswalk, periods_frame(ledger.sparkSession, periods), rules)
     delivered = write_report_workbooks(reports, periods, output, rules, max_rows=max_rows)

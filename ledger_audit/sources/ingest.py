@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledger_audit.functions.dates import month_name, month_number
 from ledger_audit.operators.columns import with_invoice_date
 from ledger_audit.operators.sequencing import order_by_date
+from ledger_audit.rules import STANDARD_EXPORT, ExportFormat
 from ledger_audit.sources.crosswalk_workbooks import CrosswalkWorkbooks
 from ledger_audit.sources.ledger_workbooks import LedgerWorkbooks
 from ledger_audit.sources.published import PublishedTable, publish_table
@@ -27,7 +28,7 @@ class LedgerStore:
         self._lines = PublishedTable(spark, f"{path}/lines")
         self._register = PublishedTable(spark, f"{path}/register")
 
-    def load(self, source: DataFrame | str | Sequence[str]) -> None:
+    def load(self, source: DataFrame | str | Sequence[str], export: ExportFormat = STANDARD_EXPORT) -> None:
         """Load a table of workbooks, or ``.xlsx`` files or folders. A known ``workbook_id`` is skipped."""
         known = self.register() if self._register.version else None
         workbooks = as_workbooks(source, known)
@@ -35,7 +36,7 @@ class LedgerStore:
             workbooks = workbooks.join(known, "workbook_id", "left_anti")
             if workbooks.isEmpty():
                 return
-        unpacked = LedgerWorkbooks(workbooks)
+        unpacked = LedgerWorkbooks(workbooks, export)
         load_no = str(self._register.version + 1)
         self._lines.publish(unpacked.lines(), load_no)
         self._register.publish(unpacked.register(), load_no)
@@ -63,12 +64,13 @@ def load_crosswalk(source: DataFrame | str | Sequence[str], output: str) -> Data
 
 
 def store_by_invoice_month(ledger: DataFrame, output: str) -> DataFrame:
-    """Write the ledger in date order into a new table with a folder per ``inv_month``, and read it back.
+    """Publish the ledger in date order, a part per ``inv_month``, in place of an earlier one, and read it back.
 
     Reports on this copy parse no dates, and their filters on ``inv_ts`` skip the files of other periods. A
     busy month is written by many tasks, since the sort cuts through months.
     """
     month = F.coalesce(month_name(month_number("inv_ts")), F.lit("undated"))
     ordered = order_by_date(with_invoice_date(ledger)).withColumn("inv_month", month)
-    ordered.sortWithinPartitions("inv_month", "date_pos").write.partitionBy("inv_month").parquet(output)
-    return ledger.sparkSession.read.schema(ordered.schema).parquet(output)
+    table = PublishedTable(ledger.sparkSession, output)
+    table.publish_each(ordered, "inv_month", table.parts, ["date_pos"])
+    return table.read()

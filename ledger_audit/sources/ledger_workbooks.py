@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +14,36 @@ from ledger_audit.functions.dates import parse_invoice_date
 from ledger_audit.functions.text import parse_number
 from ledger_audit.operators.joins import look_up
 from ledger_audit.operators.layout import DERIVED_COLUMNS, RESERVED_COLUMNS
+from ledger_audit.rules import STANDARD_EXPORT, ExportFormat
 from ledger_audit.sources.tables import row_id_in_file
 from ledger_audit.sources.workbooks import detect_header, read_workbook_files, select_sheet, sheet_rows
-from ledger_audit.workspace import checkpoint, stage
+from ledger_audit.workspace import stage
 
 # The headers that the report's rules depend on. Only the first is indispensable.
 NEEDED_HEADERS = ("Txn Invoice No", "Txn Inv Date", "Txn Gross Amt", "Property", "Billing Cat")
 
-# So many unknown headers get a column each in a combined ledger; the values of any others share one.
-MAX_SPREAD_COLUMNS = 200
-OVERFLOW_COLUMN = "Other columns"
 _TYPE_OF_KIND = {"n": "double", "d": "timestamp_ntz", "b": "boolean"}
+_PLACE = ("row_id", "workbook_id", "sheet_row")
 
 
-def ledger_layouts(rows: DataFrame) -> DataFrame:
-    """One row per workbook: its ledger sheet, header row, column names (``headers``), which needed headers
-    are missing, and a ``status`` of ``ok``, ``no_invoice_column`` or ``unreadable``.
+class SheetColumn(NamedTuple):
+    """A column of one or more workbooks. ``occurrence`` numbers equal headers in a sheet from 1."""
+
+    header: str
+    occurrence: int
+    hidden: bool
+
+    @property
+    def title(self) -> str:
+        return self.header if self.occurrence == 1 else f"{self.header}.{self.occurrence - 1}"
+
+
+def ledger_layouts(rows: DataFrame, export: ExportFormat = STANDARD_EXPORT) -> DataFrame:
+    """One row per workbook: its ledger sheet, header row, which needed headers are missing, and a ``status``
+    of ``ok``, ``no_invoice_column`` or ``unreadable``. Columns are named as :func:`with_headers` says.
     """
+    standard = {header: schema.LEDGER_HEADERS[name] for header, name in export.column_of_header.items()}
+    aliases = F.create_map(*(F.lit(text) for pair in standard.items() if pair[0] != pair[1] for text in pair))
     cells = F.col("header_cells")
     status = (
         F.when(F.col("error").isNotNull(), "unreadable")
@@ -36,26 +51,23 @@ def ledger_layouts(rows: DataFrame) -> DataFrame:
         .otherwise("no_invoice_column")
     )
     missing = F.array_join(F.array_except(F.lit(list(NEEDED_HEADERS)), cells), ",")
-    return (
-        select_sheet(detect_header(rows, schema.COLUMN_OF_HEADER))
-        .withColumns({"status": status, "missing_headers": missing, "headers": F.transform(cells, _header_name)})
-        .withColumn("headers", _number_repeats(F.col("headers")))
-    )
-
+    sheets = select_sheet(detect_header(rows, standard))
+    sheets = sheets.withColumn("header_cells", F.transform(cells, lambda cell: F.coalesce(aliases[cell], cell)))
+    return with_headers(sheets.withColumns({"status": status, "missing_headers": missing}), "size(header_cells)")
 
-def _header_name(cell: Column, offset: Column) -> Column:
-    aliases = F.create_map(*(F.lit(text) for pair in schema.HEADER_ALIASES.items() for text in pair))
-    return F.coalesce(aliases[cell], cell, F.concat(F.lit("Unnamed: "), offset.cast("string")))
 
+def with_headers(layouts: DataFrame, width: str) -> DataFrame:
+    """Name the first ``width`` columns of each sheet.
 
-def _number_repeats(names: Column) -> Column:
-    """Repeats of ``X`` become ``X.1``, ``X.2``, so the leftmost keeps the name."""
-
-    def numbered(name: Column, offset: Column) -> Column:
-        earlier = offset - F.size(F.array_remove(F.slice(names, 1, offset), name))
-        return F.concat_ws(".", name, F.nullif(earlier, F.lit(0)).cast("string"))
-
-    return F.transform(names, numbered)
+    ``columns`` has the ``header`` and ``occurrence`` of each; one without a header is ``Unnamed: {offset}``. In
+    ``headers``, repeats of ``X`` become ``X.1`` and ``X.2``, so that the leftmost keeps the name.
+    """
+    padded = f"concat(header_cells, array_repeat(string(NULL), {width} - size(header_cells)))"
+    names = F.expr(f"transform({padded}, (cell, offset) -> coalesce(cell, 'Unnamed: ' || offset))")
+    occurrence = "offset + 1 - size(array_remove(slice(headers, 1, offset), header))"
+    columns = F.expr(f"transform(headers, (header, offset) -> (header AS header, {occurrence} AS occurrence))")
+    titles = F.expr("transform(columns, own -> own.header || if(own.occurrence > 1, '.' || (own.occurrence - 1), ''))")
+    return layouts.withColumn("headers", names).withColumn("columns", columns).withColumn("headers", titles)
 
 
 def has_column(name: str) -> Column:
@@ -66,10 +78,10 @@ def has_column(name: str) -> Column:
 class LedgerWorkbooks:
     """A set of ledger workbooks, unpacked once for all that is asked of them."""
 
-    def __init__(self, workbooks: DataFrame):
-        self._workbooks = workbooks
+    def __init__(self, workbooks: DataFrame, export: ExportFormat = STANDARD_EXPORT):
+        self._workbooks, self._export = workbooks, export
         self._rows = stage(sheet_rows(workbooks), "ledger-sheets")
-        self.layouts = checkpoint(ledger_layouts(self._rows))
+        self.layouts = stage(ledger_layouts(self._rows, export), "ledger-layouts")
         self.accepted = self.layouts.where(F.col("status") == "ok")
 
     def register(self) -> DataFrame:
@@ -82,84 +94,116 @@ class LedgerWorkbooks:
     def rejected(self) -> DataFrame:
         return self.register().where(F.col("status") != "ok")
 
+    @cached_property
+    def sheets(self) -> DataFrame:
+        """The accepted layouts :func:`with_report_columns`, each widened to the last value of any of its lines."""
+        below = self._below_headers(self.accepted.select("workbook_id", "sheet_no", "header_row"))
+        widths = below.groupBy("workbook_id").agg(F.max(F.length("kinds")).alias("width"))
+        widened = with_headers(self.accepted.join(widths, "workbook_id", "left"), "greatest(width, size(header_cells))")
+        return stage(with_report_columns(widened), "ledger-layouts")
+
+    @cached_property
+    def columns(self) -> list[SheetColumn]:
+        """The columns of all sheets in order of first appearance. One is hidden if every sheet with it hides it."""
+        own = self.sheets.selectExpr("workbook_id", "hidden", "posexplode(columns) AS (offset, own)")
+        combined = own.groupBy("own.header", "own.occurrence").agg(
+            F.expr(f"bool_and(hidden[offset + {len(schema.SEQUENCE_HEADERS)}])"), F.expr("min((workbook_id, offset))")
+        )
+        return [SheetColumn(*found[:-1]) for found in sorted(combined.collect(), key=lambda found: found[-1])]
+
     def lines(self, *also: Column | str) -> DataFrame:
         """One line per row below an accepted workbook's header, with every ledger column and ``inv_ts``.
 
-        A column that the file lacks is null. Cells under other headers are kept in ``other_cells``. ``also``
-        may refer to the raw ``cells`` and ``kinds`` and to the file's ``headers``.
+        A column that the file lacks is null. Cells under other headers, and those that do not fit the type of
+        their column, are kept in ``other_cells``. ``also`` may refer to the raw ``cells`` and ``kinds`` and to
+        the file's ``headers``.
         """
         known = F.lit(list(schema.LEDGER_HEADERS.values()))
         offsets = F.transform(known, lambda header: F.array_position("headers", header).cast("int") - 1)
         sheets = self.accepted.select("workbook_id", "sheet_no", "header_row", "headers", offsets.alias("offsets"))
-        sheets = sheets.withColumn("other_offsets", F.expr("array_except(sequence(0, size(headers) - 1), offsets)"))
-        below = look_up(self._rows, sheets, ["workbook_id", "sheet_no"], "inner").where("sheet_row > header_row")
-        texts = {name: F.expr(f"get(cells, offsets[{index}])") for index, name in enumerate(schema.LEDGER_HEADERS)}
-        return below.select(
-            row_id_in_file(F.col("workbook_id"), F.col("sheet_row")).alias("row_id"),
-            "workbook_id",
-            "sheet_row",
-            *(_typed(texts[name], data_type).alias(name) for name, data_type, _ in schema.LEDGER_COLUMNS),
-            parse_invoice_date(texts["inv_date"]).alias("inv_ts"),
-            _other_cells().alias("other_cells"),
-            *also,
+        typed = self._below_headers(sheets).withColumns(
+            {
+                name: self._typed(F.expr(f"get(cells, offsets[{index}])"), data_type)
+                for index, (name, data_type, _) in enumerate(schema.LEDGER_COLUMNS)
+            }
         )
+        inv_ts = self._typed(F.col("inv_date"), "timestamp_ntz").alias("inv_ts")
+        return typed.select(*_PLACE, *schema.LEDGER_HEADERS, inv_ts, _other_cells().alias("other_cells"), *also)
 
-    def ledger(self, types: Mapping[str, str] | None = None) -> DataFrame:
-        """All lines as one flat ledger, ready for the report, in which unknown headers are columns too.
+    def aligned_lines(self) -> DataFrame:
+        """Each line's ``cells`` and ``kinds`` as they were typed, but in the order of :attr:`columns`.
 
-        If the files all have the same header row, the ledger has just those columns in that order. Otherwise it
-        has the standard ones and then the others. An unknown column of only numbers, dates or booleans gets
-        that type, unless ``types`` declares one for its header.
+        ``offsets`` tells where in its own sheet each cell stood, with -1 for a column that the sheet lacks.
         """
-        lines = stage(self.lines(), "ledger-lines")
-        name_of = {header: name for name, header in (schema.REVIEW_HEADERS | schema.LEDGER_HEADERS).items()}
-        others = _spread_other_cells(lines, types or {})
-        for header in others:
-            name_of.setdefault(header, _unused(header, [*lines.columns, *RESERVED_COLUMNS, *name_of.values()]))
-        flat = lines.withColumns({name_of[header]: value for header, value in others.items()}).drop("other_cells")
-        layouts = self.accepted.select("headers").distinct().take(2)
-        if len(layouts) != 1:
-            return flat
-        own = [name_of[header] for header in (*layouts[0].headers, *others) if name_of.get(header) in flat.columns]
-        return flat.select("row_id", "workbook_id", "sheet_row", *map(schema.quoted, dict.fromkeys(own)), "inv_ts")
+        wanted = F.lit([f"{column.occurrence} {column.header}" for column in self.columns]).cast("array<string>")
+        keyed = self.sheets.withColumn("keys", F.expr("transform(columns, own -> own.occurrence || ' ' || own.header)"))
+        offsets = F.transform(wanted, lambda key: F.array_position("keys", key).cast("int") - 1).alias("offsets")
+        return self._below_headers(keyed.select("workbook_id", "sheet_no", "header_row", offsets)).selectExpr(
+            *_PLACE,
+            "offsets",
+            "transform(offsets, offset -> get(cells, offset)) AS cells",
+            """array_join(transform(offsets, offset -> if(offset BETWEEN 0 AND size(cells) - 1,
+                                                          substring(kinds, offset + 1, 1), ' ')), '') AS kinds""",
+        )
+
+    def ledger(self, types: Mapping[str, str] | None = None) -> DataFrame:
+        """All lines as one flat ledger with all :attr:`columns`, ready for the report.
 
+        An unknown column of only numbers, dates or booleans gets that type, unless ``types`` declares one for
+        its header. If some cells do not fit their column's type, they stand beside it in ``{header} (text)``.
+        """
+        lines, values = self.aligned_lines(), {}
+        known = {header: (name, data_type) for name, data_type, header in schema.LEDGER_COLUMNS}
+        reviewed = {header: name for name, header in schema.REVIEW_HEADERS.items()}
+        kinds = _only_kinds(lines)
+        for place, column in enumerate(self.columns):
+            text = F.col("cells")[place]
+            if column.title in known:
+                values[place] = self._typed(text, known[column.title][1])
+            else:
+                values[place] = text.try_cast((types or {}).get(column.title) or kinds.get(place, "string"))
+        misfits = _places_with_misfits(lines, values)
+
+        flat, taken = {}, [*_PLACE, "inv_ts", *RESERVED_COLUMNS, *schema.LEDGER_HEADERS, *schema.REVIEW_HEADERS]
+        for place, column in enumerate(self.columns):
+            name = known[column.title][0] if column.title in known else reviewed.get(column.title)
+            flat[name or _unused(column.title, [*taken, *flat])] = values[place]
+            if place in misfits:
+                flat[_unused(f"{column.title} (text)", [*taken, *flat])] = F.col("cells")[place]
+        if "inv_date" in flat:
+            flat["inv_ts"] = self._typed(flat["inv_date"], "timestamp_ntz")
+        return lines.select(*_PLACE, *schema.named(flat))
+
+    def _below_headers(self, sheets: DataFrame) -> DataFrame:
+        below = look_up(self._rows, sheets, ["workbook_id", "sheet_no"], "inner").where("sheet_row > header_row")
+        return below.withColumn("row_id", row_id_in_file(F.col("workbook_id"), F.col("sheet_row")))
 
-def _typed(text: Column, data_type: str) -> Column:
-    if data_type == "string":
-        return text
-    return parse_invoice_date(text) if data_type == "timestamp_ntz" else parse_number(text, data_type)
+    def _typed(self, text: Column, data_type: str) -> Column:
+        if data_type == "timestamp_ntz":
+            return parse_invoice_date(text, self._export.date_formats)
+        return text if data_type == "string" else parse_number(text, data_type)
 
 
 def _other_cells() -> Column:
-    beyond_header = F.expr("if(size(cells) > size(headers), sequence(size(headers), size(cells) - 1), array())")
-    return F.transform(
-        F.concat("other_offsets", beyond_header),
-        lambda offset: F.struct(
-            _header_name(F.get("headers", offset), offset).alias("header"),
-            F.get("cells", offset).alias("value"),
-            F.substring("kinds", offset + 1, 1).alias("kind"),
-        ),
+    read = ", ".join(f"if({name} IS NULL, -1, offsets[{index}])" for index, name in enumerate(schema.LEDGER_HEADERS))
+    filled = "transform(cells, (cell, offset) -> if(cell IS NULL, -1, offset))"
+    return F.expr(
+        f"""transform(array_except({filled}, array(-1, {read})), offset -> (
+            offset + 1 AS sheet_col, coalesce(get(headers, offset), 'Unnamed: ' || offset) AS header,
+            cells[offset] AS value, substring(kinds, offset + 1, 1) AS kind))"""
     )
 
 
-def _spread_other_cells(lines: DataFrame, types: Mapping[str, str]) -> dict[str, Column]:
-    """A column for each header in ``other_cells``, in order of first appearance."""
-    cells = lines.select("row_id", F.posexplode("other_cells").alias("place", "cell"))
-    kind = F.when(F.col("cell.value").isNotNull(), F.col("cell.kind"))
-    found = (
-        cells.groupBy("cell.header")
-        .agg(F.min(F.struct("row_id", "place")).alias("seen"), F.when(F.min(kind) == F.max(kind), F.min(kind)))
-        .orderBy("seen")
-        .take(MAX_SPREAD_COLUMNS + 1)
-    )
-    spread = {}
-    for header, _, only_kind in found[:MAX_SPREAD_COLUMNS]:
-        text = F.get("other_cells.value", F.array_position("other_cells.header", header).cast("int") - 1)
-        spread[header] = text.try_cast(types.get(header) or _TYPE_OF_KIND.get(only_kind, "string"))
-    if len(found) > MAX_SPREAD_COLUMNS:
-        rest = F.filter("other_cells", lambda cell: ~cell["header"].isin(*spread) & cell["value"].isNotNull())
-        spread[_unused(OVERFLOW_COLUMN, spread)] = F.when(F.size(rest) > 0, F.to_json(rest))
-    return spread
+def _only_kinds(lines: DataFrame) -> dict[int, str]:
+    """The type of each column, by place, whose cells are all numbers, all dates or all booleans."""
+    letters = lines.select("kinds").distinct().selectExpr("posexplode(split(kinds, '')) AS (place, kind)")
+    found = letters.where("kind != ' '").groupBy("place").agg(F.concat_ws("", F.collect_set("kind")))
+    return {place: _TYPE_OF_KIND[kind] for place, kind in found.collect() if kind in _TYPE_OF_KIND}
+
+
+def _places_with_misfits(lines: DataFrame, values: Mapping[int, Column]) -> set[int]:
+    lost = (F.when(F.col("cells")[place].isNotNull() & value.isNull(), place) for place, value in values.items())
+    return {place for (place,) in lines.select(F.explode(F.array_compact(F.array(*lost)))).distinct().collect()}
 
 
 def _unused(name: str, taken: Iterable[str]) -> str:
@@ -170,9 +214,14 @@ def _unused(name: str, taken: Iterable[str]) -> str:
     return name
 
 
-def read_ledger(spark: SparkSession, paths: str | Sequence[str], types: Mapping[str, str] | None = None) -> DataFrame:
+def read_ledger(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    types: Mapping[str, str] | None = None,
+    export: ExportFormat = STANDARD_EXPORT,
+) -> DataFrame:
     """The :meth:`LedgerWorkbooks.ledger` of some ``.xlsx`` files or folders of them."""
-    return LedgerWorkbooks(read_workbook_files(spark, paths)).ledger(types)
+    return LedgerWorkbooks(read_workbook_files(spark, paths), export).ledger(types)
 
 
 def _added_columns() -> Column:

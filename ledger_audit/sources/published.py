@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,7 +45,7 @@ class PublishedTable:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         folders = [self.parts[name] for name in (self.parts if parts is None else parts)]
         reader = self.spark.read.schema(StructType.fromJson(self._schema))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders if folder))
+        return self._load(reader, [f"{self.path}/{folder}" for folder in folders if folder])
 
     def replace(self, rows: DataFrame, part: str = "all") -> None:
         """Make the rows the whole table."""
@@ -72,9 +72,15 @@ class PublishedTable:
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        self._save(rows.write.partitionBy(*partition_by), f"{self.path}/{folder}")
         return folder
 
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return reader.parquet(*folders)
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder)
+
     def _commit(self, parts: dict[str, str | None], schema: StructType) -> None:
         version = self.version + 1
         listing = {"version": version, "parts": parts, "notes": self.notes, "schema": schema.jsonValue()}

@@ -9,9 +9,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledger_audit.functions.labels import report_name
 from ledger_audit.operators.columns import strip_timezones
@@ -44,19 +43,27 @@ def publish_reports(reports: DataFrame, report_ids: Iterable[object], output: st
     return table.read(parts)
 
 
-def write_csv(report: DataFrame, output: str, *partition_by: str) -> None:
-    """Write CSV files with a header into a new folder, in a form that :func:`read_csv` restores exactly."""
-    ordered = strip_timezones(report).sortWithinPartitions(*partition_by, "line_no")
-    ordered.write.options(**_CSV_OPTIONS).partitionBy(*partition_by).csv(output)
+class PublishedCsv(PublishedTable):
+    """A published table whose files are CSV with a header."""
 
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        """Spark takes any text equal to ``nullValue`` for null, quoted or not. A value that no file contains
+        leaves only unquoted empty fields null.
+        """
+        return reader.options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex).csv(folders)
 
-def read_csv(spark: SparkSession, path: str, layout: StructType | str) -> DataFrame:
-    """Read what :func:`write_csv` wrote.
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.options(**_CSV_OPTIONS).csv(folder)
 
-    Spark takes any text equal to ``nullValue`` for null, quoted or not. A value that no file contains leaves
-    only unquoted empty fields null.
-    """
-    return spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex).schema(layout).csv(path)
+
+def write_csv(report: DataFrame, output: str) -> None:
+    """Publish one report as CSV in place of an earlier one, in a form that :func:`read_csv` restores exactly."""
+    PublishedCsv(report.sparkSession, output).replace(strip_timezones(report).sortWithinPartitions("line_no"))
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The current lines of a report, or of several, published as CSV."""
+    return PublishedCsv(spark, path).read()
 
 
 def write_report_workbooks(
@@ -87,7 +94,7 @@ def write_report_workbooks(
 
     sheets = small_frame(reports.sparkSession, header_rows, "report_id string, cells array<string>")
     headers = sheets.select(file_name, "cells", F.lit(settings).alias("kinds"))
-    cells, kinds = report_cells(reports, names)
+    cells, kinds = report_cells(reports, names, rules.export.date_formats)
     lines = reports.select(file_name, "line_no", cells.alias("cells"), kinds.alias("kinds"))
     delivered = write_workbooks(lines, headers, folder, rules.sheet_name, max_rows)
     return sheets.select("report_id", file_name).join(delivered, "file_name")
@@ -100,11 +107,12 @@ def write_reports(
     file_format: str = "parquet",
     rules: AuditRules = STANDARD_RULES,
 ) -> None:
-    """Write one output per ``report_id`` in one of ``FORMATS``."""
+    """Write one output per ``report_id`` in one of ``FORMATS``, in place of an earlier one."""
     if file_format == "parquet":
         publish_reports(reports, periods, output)
     elif file_format == "csv":
-        write_csv(reports, output, "report_id")
+        table = PublishedCsv(reports.sparkSession, output)
+        table.publish_each(strip_timezones(reports), "report_id", periods, ["line_no"])
     elif file_format == "xlsx":
         write_report_workbooks(reports, periods, output, rules)
     else:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,13 @@ from pyspark.sql import functions as F
 from ledger_audit.operators.columns import with_invoice_date
 from ledger_audit.operators.joins import look_up
 from ledger_audit.operators.requests import requested_periods
+from ledger_audit.operators.running import with_position
 from ledger_audit.schema import CHARGE_KEY
 from ledger_audit.workspace import small_frame
 
+# The numbers of up to this many files, 24 bytes each, are broadcast, so that their contents are not shuffled.
+BROADCAST_FILES = 5_000_000
+
 
 class Tables:
     """The input tables in one folder, each stored as ``{name}.parquet`` and opened when first used."""
@@ -48,6 +51,14 @@ class Tables:
     def reviews(self) -> DataFrame:
         return self._read("tax_reviews")
 
+    @cached_property
+    def sample_reviews(self) -> DataFrame:
+        return self._read("sample_reviews")
+
+    @cached_property
+    def tax_rates(self) -> DataFrame:
+        return self._read("tax_rates")
+
     @cached_property
     def requests(self) -> DataFrame:
         return self._read("report_requests")
@@ -68,17 +79,18 @@ def row_id_in_file(file_no: Column, row_no: Column) -> Column:
 
 
 def listed_files(table: DataFrame) -> DataFrame:
-    """The files that Spark found for a table, empty ones too: ``file_name``, ``file_no`` and ``_file``.
-
-    They are numbered from 1 by name, and ``_file`` equals :func:`source_file` on the rows that they hold.
-    """
-    uris = sorted((uri.replace(":///", ":/", 1) for uri in table.inputFiles()), key=unquote)
-    files = ({"file_name": unquote(uri), "file_no": number, "_file": uri} for number, uri in enumerate(uris, start=1))
-    return small_frame(table.sparkSession, files, "file_name string, file_no long, _file string")
+    """The files that Spark found for a table, empty ones too: their ``file_name``, and their URI as ``_file``."""
+    uris = small_frame(table.sparkSession, ({"uri": uri} for uri in table.inputFiles()), "uri string")
+    files = uris.selectExpr("replace(uri, ':///', ':/') AS _file")
+    return files.withColumn("file_name", F.expr("url_decode(replace(_file, '+', '%2B'))"))
 
 
-def source_file() -> Column:
-    return F.expr("replace(_metadata.file_path, ':///', ':/')")
+def with_file_number(table: DataFrame, files: DataFrame, number: str) -> DataFrame:
+    """Give each row of a scan the ``number`` that the stored :func:`listed_files` have for its file."""
+    numbers = files.select(F.unhex(F.md5("_file")).alias("_file"), number)
+    located = table.withColumn("_file", F.expr("unhex(md5(replace(_metadata.file_path, ':///', ':/')))"))
+    fits = files.count() <= BROADCAST_FILES
+    return look_up(located, F.broadcast(numbers) if fits else numbers, ["_file"]).drop("_file")
 
 
 def read_ordered_parquet(spark: SparkSession, *paths: str) -> DataFrame:
@@ -86,7 +98,7 @@ def read_ordered_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     table = spark.read.parquet(*paths)
     if "row_id" in table.columns:
         return table
-    located = table.withColumns({"_file": source_file(), "_row_no": F.col("_metadata.row_index")})
-    numbered = look_up(located, listed_files(table).selectExpr("_file", "file_no AS _file_no"), ["_file"])
+    files = with_position(listed_files(table), ["file_name"], "_file_no")
+    numbered = with_file_number(table.withColumn("_row_no", F.col("_metadata.row_index")), files, "_file_no")
     row_id = row_id_in_file(F.col("_file_no"), F.col("_row_no"))
-    return numbered.withColumn("row_id", row_id).drop("_file", "_file_no", "_row_no")
+    return numbered.withColumn("row_id", row_id).drop("_file_no", "_row_no")

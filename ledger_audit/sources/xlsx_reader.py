@@ -83,6 +83,17 @@ class Workbook:
         if not given:
             yield [], ""
 
+    def hidden_columns(self, part: str) -> list[int]:
+        """The numbers of a sheet's hidden columns. They are listed ahead of its rows, which are not read."""
+        hidden: list[int] = []
+        with self.archive.open(part) as stream:
+            for _, item in ElementTree.iterparse(stream, ["start"]):
+                if item.tag.endswith("}sheetData"):
+                    break
+                if item.tag.endswith("}col") and item.get("hidden") in ("1", "true"):
+                    hidden += range(int(item.attrib["min"]), int(item.attrib["max"]) + 1)
+        return hidden
+
     def _cells(self, row: ElementTree.Element) -> tuple[list[str | None], str]:
         cells, kinds, place = [], [], 0
         for cell in row.findall(self._tags["c"]):

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_audit import Period, PublishedTable, write_reports
+from ledger_audit.sources.ingest import store_by_invoice_month
 from ledger_audit.sources.published import KeyedTable
 from ledger_audit.sources.sinks import read_csv, write_csv
 from ledger_audit.sources.tables import read_ordered_parquet
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import frame, values
+from tests.samples import frame, ledger, values
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -56,7 +57,15 @@ def test_any_text_survives_csv(spark, tmp_path):
     rows = [(text, number, datetime(2024, 3, 10, 2, 30, 0, 1), text) for number, text in enumerate(texts)]
     table = frame(spark, "first string, line_no long, at timestamp_ntz, last string", rows)
     write_csv(table, f"{tmp_path}/csv")
-    assert_same_rows(read_csv(spark, f"{tmp_path}/csv", table.schema), rows_of(table))
+    assert_same_rows(read_csv(spark, f"{tmp_path}/csv"), rows_of(table))
+
+
+def test_a_second_run_replaces_csv_reports_and_the_ledger_by_month(spark, tmp_path):
+    for lines in (ledger(spark), ledger(spark).where("row_id = 1")):
+        reports = lines.selectExpr("row_id AS line_no", "'a' AS report_id")
+        write_reports(reports, {"a": Period(2024, (10,))}, f"{tmp_path}/csv", "csv")
+        stored = store_by_invoice_month(lines, f"{tmp_path}/months")
+    assert values(read_csv(spark, f"{tmp_path}/csv"), "line_no") == values(stored, "row_id") == [1]
 
 
 def test_unusable_output_settings_are_refused(spark, tmp_path):

@@ -22,6 +22,7 @@ from ledger_audit.operators.columns import normalize_columns, with_invoice_date
 from ledger_audit.operators.crosswalk import resolve_crosswalk
 from ledger_audit.operators.layout import hidden_columns
 from ledger_audit.operators.periods import EmptyPeriodWarning, periods_frame
+from ledger_audit.operators.requests import requested_periods
 from ledger_audit.plans.exhibits import period_exhibits
 from ledger_audit.rules import STANDARD_RULES, STRICT_RULES
 from ledger_audit.schema import LINK_COLUMNS
@@ -187,6 +188,17 @@ def test_exhibits_alone_get_the_numbers_of_the_report(spark, rules):
     assert values(exhibits, *names) == values(first_lines, *names)
 
 
+def test_requests_published_in_batches_equal_one_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledger_audit.plans.report.REPORTS_PER_BATCH", 3)
+    months = ["10,12", "10, 12,12", "12,10", "10,12", "9", "5"]
+    requests = [(number, "2024", text) for number, text in enumerate(months)]
+    typed = frame(spark, "request_id long, year_text string, months_text string", requests)
+    stored = run_requested_reports(ledger(spark), crosswalk(spark), typed, str(tmp_path))
+    assert PublishedTable(spark, f"{tmp_path}/reports").version == 2
+    in_one_run = audit_reports_by_period(ledger(spark), crosswalk(spark), requested_periods(typed))
+    assert_same_rows(stored, rows_of(in_one_run))
+
+
 def test_a_rerun_replaces_only_the_requested_reports(spark, tmp_path):
     def run(*requests):
         typed = frame(spark, "request_id long, year_text string, months_text string", requests)

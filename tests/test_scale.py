@@ -2,20 +2,25 @@
 
 import random
 import re
+from collections import Counter
+from functools import partial
 from itertools import groupby
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ledger_audit import Period
+from ledger_audit import Period, PublishedTable
 from ledger_audit.analysis import queries as analysis
-from ledger_audit.operators import invoices, joins, running
+from ledger_audit.operators import joins, sequencing
 from ledger_audit.operators.columns import with_invoice_date
+from ledger_audit.operators.crosswalk import attach_images
 from ledger_audit.operators.graphs import chain_roots, linked_groups
 from ledger_audit.operators.invoices import invoice_total
 from ledger_audit.operators.joins import broadcast_if_small, look_up
 from ledger_audit.operators.periods import filter_period, period_span
+from ledger_audit.operators.queries import repeated_line_flags
 from ledger_audit.operators.running import (
     Previous,
     RowNumber,
@@ -26,11 +31,13 @@ from ledger_audit.operators.running import (
     with_running,
 )
 from ledger_audit.operators.sequencing import sequence_invoices
+from ledger_audit.plans import report
 from ledger_audit.plans.queries import full_report
+from ledger_audit.rules import STANDARD_RULES
 from ledger_audit.sources.ingest import store_by_invoice_month
 from ledger_audit.workspace import shared_folder
 from tests.comparing import rows_of
-from tests.samples import frame, ledger, values
+from tests.samples import crosswalk, frame, ledger, values
 
 
 def plan_of(rows, capsys):
@@ -103,6 +110,44 @@ def test_salting_spreads_a_hot_invoice_without_help_from_the_session(spark, conf
     assert max(sizes) < 16_000 / 6
 
 
+def _input_of(module, step, monkeypatch, job):
+    """The rows that a job hands to one of its steps."""
+    seen, original = [], getattr(module, step)
+    monkeypatch.setattr(module, step, lambda rows, *arguments: seen.append(rows) or original(rows, *arguments))
+    job()
+    return seen[0]
+
+
+@pytest.mark.parametrize("case", ["null number", "under the threshold", "images", "ranks"])
+def test_a_third_of_all_lines_on_one_key_is_spread_without_adaptive_help(spark, configure, monkeypatch, case):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"}
+    configure(settings | {"spark.sql.shuffle.partitions": "16"})
+    hot = "NULL" if case == "null number" else "'HOT'"
+    lines = spark.range(9000, numPartitions=4).selectExpr(
+        "id AS row_id",
+        "'Acme' AS vendor_name",
+        f"if(id % 3 = 0, {hot}, string(id)) AS invoice_no",
+        "CAST(if(id % 3 = 0, 5, 5000) AS decimal(18,2)) AS gross_amt",
+    )
+    if case == "null number":
+        joined = invoice_total(lines)
+    elif case == "images":
+        joined = attach_images(lines, crosswalk(spark))
+    elif case == "ranks":
+        joined = _input_of(sequencing, "_number", monkeypatch, lambda: sequencing.rank_invoices(invoice_total(lines)))
+    else:
+        # As an outer join, it also shows where the lines go that it drops.
+        def outer(rows, table, keys, _, **options):
+            return joins.look_up_salted(rows, table, keys, "left", **options)
+
+        monkeypatch.setattr(report, "look_up_salted", outer)
+        job = partial(report.report_lines, lines, None, STANDARD_RULES)
+        joined = _input_of(report, "with_position", monkeypatch, job)
+    sizes = Counter(row["task"] for row in rows_of(joined.withColumn("task", F.spark_partition_id())))
+    assert sizes.total() == 9000 and max(sizes.values()) < 9000 / 6
+
+
 def test_adaptive_execution_can_split_an_unsalted_lookup(spark, configure, capsys):
     configure(
         {
@@ -135,7 +180,7 @@ def test_rows_are_kept_by_key_once_each(spark, monkeypatch, limit):
 
 def test_period_filters_reach_the_scan_of_a_stored_ledger(spark, tmp_path, capsys):
     stored = store_by_invoice_month(ledger(spark), str(tmp_path / "ledger"))
-    assert (tmp_path / "ledger" / "inv_month=2024-10").is_dir()
+    assert PublishedTable(spark, str(tmp_path / "ledger")).read(["2024-10"]).count() == 11
     assert values(stored.where("inv_month = 'undated'"), "inv_date", "date_pos") == [("pending", 19)]
     for select in (filter_period, period_span):
         assert "GreaterThanOrEqual(inv_ts" in plan_of(select(stored, Period(2024, (10,))), capsys)
@@ -147,14 +192,19 @@ def test_a_span_of_text_dates_still_narrows_the_scan(spark, tmp_path, capsys):
     assert "GreaterThanOrEqual(row_id,16), LessThanOrEqual(row_id,18)" in plan_of(selected, capsys)
 
 
-def test_no_step_of_the_report_uses_python_a_cross_join_or_a_single_partition(spark, medium_dir, monkeypatch, capsys):
-    def explained(store):
-        return lambda rows, *arguments: rows.explain() or store(rows, *arguments)
+@pytest.mark.parametrize("query", [full_report, repeated_line_flags])
+def test_lines_are_shuffled_twice_and_no_step_uses_python_or_a_single_partition(
+    spark, medium_dir, configure, monkeypatch, capsys, query
+):
+    def explained(store, rows_of_caller):
+        return lambda caller, *arguments: rows_of_caller(caller).explain("formatted") or store(caller, *arguments)
 
-    monkeypatch.setattr(running, "checkpoint", explained(running.checkpoint))
-    monkeypatch.setattr(invoices, "stage", explained(invoices.stage))
-    plans = plan_of(full_report(spark, medium_dir), capsys)
-    assert plans.count("== Physical Plan ==") == 3
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frames = type(spark.range(0))
+    monkeypatch.setattr(frames, "checkpoint", explained(frames.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained(DataFrameWriter.parquet, lambda writer: writer._df))
+    plans = plan_of(query(spark, medium_dir), capsys)
+    assert len(re.findall(r"\) Exchange\nInput .*\brow_id#", plans)) == 2
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plans)
 
 

@@ -1,6 +1,6 @@
 """What the workbook jobs leave on disk. The damaged files and the failures are made up for the tests."""
 
-import json
+import re
 from datetime import datetime
 
 import pytest
@@ -16,8 +16,12 @@ from ledger_audit import (
     report_from_workbooks,
     write_monthly_workbooks,
 )
-from ledger_audit.sources import ledger_workbooks, workbook_sink, workbook_totals
+from ledger_audit.cli import main
+from ledger_audit.operators.columns import NoAmountsWarning
+from ledger_audit.plans.cell_trace import trace_cells
+from ledger_audit.sources import workbook_sink, workbook_totals
 from ledger_audit.sources.ingest import LedgerStore, load_crosswalk
+from ledger_audit.sources.workbooks import read_workbook_files
 from tests import workbook_files
 from tests import workbook_samples as samples
 from tests.comparing import rows_of
@@ -59,9 +63,10 @@ def test_from_folders_to_a_report_workbook(spark, tmp_path, delivered):
     report_from_workbooks(*delivered, str(output), 2024, [10])
     header, (first, second) = sheet_of(output / STANDARD_NAME)
 
-    assert header[:3] == ["For Sequence #", "Sequence #", "Owner"]
+    assert header[:5] == ["For Sequence #", "Sequence #", "Memo", "Vendor Name", "Unnamed: 2"]
+    assert header[10:16] == ["Color Code", "Unnamed: 9", "Owner", "Interest", "Txn Net Amt", "Entity Tax Pd Amt"]
     assert header[-1] == "Team Notes"
-    assert (first["For Sequence #"], first["Sequence #"], first["Txn Invoice No"]) == (1, "001", "123")
+    assert (first["For Sequence #"], first["Sequence #"], first["Txn Invoice No"]) == (1, "001", 123)
     assert (first["Txn Inv Date"], second["Txn Inv Date"]) == (datetime(2024, 10, 3, 13, 30), datetime(2024, 10, 4))
     assert (first["Unnamed: 2"], first["Ok.?"], first["Memo.1"], second["Unnamed: 9"]) == (7, True, "second", "stray")
     assert (first["Image 2 from Look-up"], second["Filename of Image for the UT Tax Comm."]) == (0, 0)
@@ -74,10 +79,7 @@ def test_from_folders_to_a_report_workbook(spark, tmp_path, delivered):
 
     styles = workbook_files.part((output / STANDARD_NAME).read_bytes(), "xl/styles.xml")
     assert styles.find(".//{*}numFmt").get("formatCode") == "m/d/yyyy h:mm AM/PM"
-    assert hidden_headers(output / STANDARD_NAME) == [
-        *("Owner", "Billing Cat Type", "Txn Net Amt", "Interest", "Property Hid", "Vendor Code", "Addr 1"),
-        *("Billing Date", "Color Code", "Memo", "Unnamed: 2", "Memo.1", "Ok.?", "Unnamed: 9"),
-    ]
+    assert hidden_headers(output / STANDARD_NAME) == ["Unnamed: 9", "Owner", "Interest", "Txn Net Amt"]
     set_aside = PublishedTable(spark, f"{output}/set_aside").read().where("reason IS NOT NULL")
     assert sorted(values(set_aside, "role", "workbook_id")) == [("crosswalk", 2), ("ledger", 3), ("ledger", 4)]
 
@@ -88,11 +90,53 @@ def test_a_single_export_keeps_its_column_order(tmp_path, delivered):
     export = workbook_files.build({"JIB": [header, [2500, "O1", 77, "LOE", "other", "A-1", "seen"]]})
     report_from_workbooks(folder_of(tmp_path / "one", a=export) + "/a.xlsx", delivered[1], str(tmp_path), 2024, [10])
     written, (line,) = sheet_of(tmp_path / STANDARD_NAME)
-    assert written[2:10] == [name.replace("OWNER", "OWNER (source)") for name in header]
-    assert (line["AFE"], line["Team Notes"], written.count("Team Notes")) == (77, "seen", 1)
+    assert written[2:10] == header
+    assert (line["AFE"], line["OWNER"], line["Team Notes"], written[-1]) == (77, "other", "seen", "Team Notes")
     assert hidden_headers(tmp_path / STANDARD_NAME) == ["Owner", "AFE", "Billing Cat Type", "Addr 1"]
 
 
+def test_no_cell_is_lost_and_a_file_without_lines_hides_nothing(spark, tmp_path, delivered):
+    extra = [f"Extra {number}" for number in range(250)]
+    header = ["Txn Invoice No", "Txn Gross Amt", "Txn Inv Date", "Txn Net Amt", "Interest", "Billing Date"]
+    header += ["AFE", "AFE", "AFE.1", *extra]
+    cells = ["A", 2500.005, datetime(2024, 10, 1), "1,200.00", "25%", "Oct 2024"]
+    cells += [1, "2", True, *range(250), None, "far"]
+    no_lines = workbook_files.build({"JIB": [["Txn Invoice No", "Txn Gross Amt", "Color Code", "AFE"]]})
+    folder = folder_of(tmp_path / "wide", a=workbook_files.build({"JIB": [header, cells, cells]}), b=no_lines)
+
+    report = report_from_workbooks(folder, delivered[1], str(tmp_path), 2024, [10], max_rows=2)
+    written, line = next(iter(workbook_files.read((tmp_path / STANDARD_NAME).read_bytes()).values()))
+    assert written[8:264] == ["AFE", "AFE.1", "AFE.1", *extra, "Unnamed: 259", "Unnamed: 260", "Color Code"]
+    assert line[2:263] == cells
+    assert hidden_headers(tmp_path / STANDARD_NAME) == ["Txn Net Amt", "Interest", "Billing Date"]
+    traced = values(trace_cells(report).where("header LIKE 'AFE%'"), "line_no", "position", "occurrence", "kind")
+    in_each_line = [(9, 1, "number"), (10, 2, "text"), (11, 1, "boolean")]
+    assert sorted(traced) == [(line_no, *cell) for line_no in (1, 2) for cell in in_each_line]
+
+    flat = rows_of(read_ledger(spark, folder))[0]
+    assert [flat[f"{name} (text)"] for name in header[3:6]] == cells[3:6]
+    unknown = ("AFE", "AFE.1", "AFE.1 (source)", *extra, "Unnamed: 259", "Unnamed: 260")
+    assert [flat[name] for name in unknown] == cells[6:]
+
+
+def test_a_site_gives_its_own_headers_and_dates_on_the_command_line(tmp_path, delivered):
+    rows = [["Title"], ["Doc No.", "Dated", "Amount"], ["A", "03-Oct-2024", 2500]]
+    folder = folder_of(tmp_path / "site", a=workbook_files.build({"JIB": rows}))
+    command = ["workbook", "--ledger", folder, "--crosswalk", delivered[1], "--output", str(tmp_path)]
+    command += [*"--year 2024 --months 10 --date-format dd-MMM-yyyy --alias Dated inv_date --alias".split()]
+    with pytest.warns(NoAmountsWarning):
+        main([*command, "Doc No.", "invoice_no"])
+    main([*command, "Doc No.", "invoice_no", "--alias", "Amount", "gross_amt"])
+    _, (line,) = sheet_of(tmp_path / STANDARD_NAME)
+    assert (line["Txn Invoice No"], line["Txn Inv Date"], line["Txn Gross Amt"]) == ("A", datetime(2024, 10, 3), 2500)
+
+
+def test_file_contents_are_not_shuffled_to_be_numbered(spark, configure, delivered, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    read_workbook_files(spark, delivered[0]).explain("formatted")
+    assert not re.search(r"\) Exchange\nInput .*content", capsys.readouterr().out)
+
+
 def test_a_report_without_lines_has_its_header_under_the_given_name(tmp_path, delivered):
     report_from_workbooks(*delivered, str(tmp_path / "mine.xlsx"), 2024, [10], AuditRules(threshold=10**9))
     header, lines = sheet_of(tmp_path / "mine.xlsx")
@@ -105,6 +149,7 @@ def test_each_workbook_keeps_its_own_columns(spark, tmp_path, delivered):
     header, lines = sheet_of(tmp_path / "1" / STANDARD_NAME)
     assert header[2:6] == ["Memo", "Vendor Name", "Unnamed: 2", "Txn Invoice No"]
     assert values(lines, "Ok.?", "Txn Invoice No", "Image 4 from Look-up") == [(True, 123, "4"), (False, "123", "4")]
+    assert values(lines, "Unnamed: 9") == [None, "stray"]
 
     header, lines = sheet_of(tmp_path / "2" / STANDARD_NAME)
     assert header[2:5] == ["Txn Invoice No", "Owner", "Image 1 from Look-up"]
@@ -160,10 +205,17 @@ def test_tasks_that_are_lost_after_their_work_double_nothing(spark, tmp_path, mo
     assert values(sheet_of(tmp_path / "a.xlsx")[1], "A") == list("abc")
 
 
-def test_leftover_parts_of_a_longer_report_are_pointed_out(spark, tmp_path):
-    _write(spark, tmp_path, "abc", max_rows=3)
-    with pytest.warns(UserWarning, match="earlier run"):
+def test_a_shorter_rerun_leaves_only_its_own_lines(spark, tmp_path):
+    _write(spark, tmp_path, "abcde", max_rows=3)
+    _write(spark, tmp_path, "x", max_rows=3)
+    assert [line for path in tmp_path.glob("*.xlsx") for line in sheet_of(path)[1]] == [{"A": "x"}]
+
+
+def test_a_numbered_file_of_someone_else_is_pointed_out_and_left_alone(spark, tmp_path):
+    (tmp_path / "a (2).xlsx").write_bytes(b"a copy")
+    with pytest.warns(UserWarning, match="unknown origin"):
         _write(spark, tmp_path, "ab", max_rows=3)
+    assert (tmp_path / "a (2).xlsx").read_bytes() == b"a copy"
 
 
 def test_loading_a_folder_again_adds_only_new_files(spark, tmp_path):
@@ -178,12 +230,10 @@ def test_loading_a_folder_again_adds_only_new_files(spark, tmp_path):
     assert values(kept, "header", "value") == [("Unnamed: 2", "7"), ("Memo.1", "second"), ("Ok.?", "TRUE")]
 
 
-def test_unknown_columns_are_typed_and_never_lost(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ledger_workbooks, "MAX_SPREAD_COLUMNS", 3)
+def test_unknown_columns_are_typed_and_never_lost(spark, tmp_path):
     lines = read_ledger(spark, folder_of(tmp_path, a=samples.UNTIDY), {"Unnamed: 2": "int"})
     assert set(lines.dtypes) >= {("Unnamed: 2", "int"), ("Memo.1", "string"), ("Ok.?", "boolean")}
-    (overflow,) = filter(None, values(lines, "Other columns"))
-    assert json.loads(overflow) == [{"header": "Unnamed: 9", "value": "stray", "kind": "t"}]
+    assert list(filter(None, values(rows_of(lines), "Unnamed: 9"))) == ["stray"]
 
 
 def test_a_crosswalk_folder_is_loaded_with_its_quarantine(spark, tmp_path, delivered):

@@ -28,8 +28,16 @@ def files(data_dir):
     return workbook_samples.ledger_files(data_dir)
 
 
+def _typed(value):
+    return {
+        "kind": {str: "text", bool: "boolean", float: "number", datetime: "date"}[type(value)],
+        "text_value": {str: value, bool: str(value).upper()}.get(type(value)),
+        "number_value": value if isinstance(value, float) else None,
+        "date_value": value if isinstance(value, datetime) else None,
+    }
+
+
 def test_cells(spark, data_dir, files):
-    kinds = {str: "text", bool: "boolean", float: "number", datetime: "date"}
     expected = [
         {
             "workbook_id": file.workbook_id,
@@ -37,10 +45,7 @@ def test_cells(spark, data_dir, files):
             "sheet_row": sheet_row,
             "sheet_col": sheet_col,
             "sheet_name": name,
-            "kind": kinds[type(value)],
-            "text_value": {str: value, bool: str(value).upper()}.get(type(value)),
-            "number_value": value if isinstance(value, float) else None,
-            "date_value": value if isinstance(value, datetime) else None,
+            **_typed(value),
         }
         for file in files
         for sheet_no, (name, rows) in enumerate(file.sheets.items(), start=1)
@@ -136,6 +141,30 @@ def test_the_report_of_all_workbooks_together(spark, data_dir, files):
     assert_same_rows(report, _expected_report(lines, workbook_samples.image_lookup(data_dir), report.columns))
 
 
+def test_every_passed_through_cell_is_found_in_the_written_report(spark, data_dir, files):
+    own_columns, hidden = {}, {}
+    for file in (file for file in files if file.accepted):
+        width = max(map(len, file.rows[file.header_row - 1 :]))
+        header = [name or f"Unnamed: {place}" for place, name in enumerate([*file.header, *[None] * width][:width])]
+        own_columns[file.workbook_id] = [(name, header[: place + 1].count(name)) for place, name in enumerate(header)]
+        for place, column in enumerate(own_columns[file.workbook_id]):
+            hidden[column] = hidden.get(column, True) and _is_hidden(_report_columns(header), place + 2)
+
+    read = {"Owner", "Txn Invoice No", "Vendor Name", "Property", "Billing Cat"}
+    read |= {"Txn Gross Amt", "Txn Inv Date", "Memo"}
+    rows, lines = {file.workbook_id: file.rows for file in files}, [line for file in files for line in file.lines()]
+    expected = [
+        {"workbook_id": workbook_id, "sheet_row": sheet_row, "sheet_col": place + 1, "line_no": line_no}
+        | {"header": column[0], "occurrence": column[1], "position": list(hidden).index(column) + 3}
+        | {"hidden": hidden[column], **_typed(value)}
+        for line in _expected_report(lines, {}, ["workbook_id", "sheet_row", "line_no"])
+        for workbook_id, sheet_row, line_no in [line.values()]
+        for place, (column, value) in enumerate(zip(own_columns[workbook_id], rows[workbook_id][sheet_row - 1]))
+        if value is not None and (column[0] not in read or column[1] > 1)
+    ]
+    assert_same_rows(plans.report_cell_trace(spark, data_dir), expected)
+
+
 def test_the_report_of_each_workbook_alone(spark, data_dir, files):
     report, lookup = plans.audit_report_per_workbook(spark, data_dir), workbook_samples.image_lookup(data_dir)
     expected = [

@@ -3,10 +3,12 @@
 import io
 
 import pytest
-from hypothesis import example, given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from ledger_audit.sources import xlsx_reader, xlsx_writer
+from ledger_audit.sources.sheet_markup import header_markup, row_markup
+from tests.samples import frame
 from tests.workbook_files import Raw, build
 from tests.workbook_samples import UNTIDY
 
@@ -16,9 +18,12 @@ def first_sheet(content, null_texts=()):
     return list(book.rows(book.sheets[0][1]))
 
 
-def written_and_read(cells, kinds):
+def written_and_read(spark, cells, kinds):
+    row = frame(spark, "cells array<string>, kinds string, row_no string", [(cells, kinds, "2")])
+    titled = row.selectExpr("transform(cells, cell -> 'header') AS cells", "' h' AS kinds")
+    markup = [titled.select(header_markup()).first()[0], row.select(row_markup()).first()[0]]
     target = io.BytesIO()
-    xlsx_writer.write_sheet(target, "a & b", iter([(["header"] * len(cells), " " * len(cells)), (cells, kinds)]))
+    xlsx_writer.write_sheet(target, "a & b", map(str.encode, markup))
     return first_sheet(target.getvalue())[1]
 
 
@@ -75,12 +80,14 @@ def test_a_damaged_file_raises_only_what_the_loader_expects(place, byte):
     assert len(rows) == 14
 
 
-@given(text=st.text())
-@example(text=" =1+1\r\n<&>\x00_x000D_ _x0041\x01")
-def test_any_text_survives_a_round_trip(text):
-    assert written_and_read([text], "t") == ([text], "t")
+@settings(max_examples=10)
+@given(texts=st.lists(st.text(), min_size=10))
+@example(texts=[" =1+1\r\n<&>\x00_x000D_ _x0041\x01", "😀\uffff\x0b", "_x0041_ & \r"])
+def test_any_text_survives_a_round_trip(spark, texts):
+    assert written_and_read(spark, texts, "t" * len(texts)) == (texts, "t" * len(texts))
 
 
-def test_other_kinds_survive_or_fall_back_on_text():
-    cells = ["-12.5", "2024-03-10 02:30:01", None, "TRUE", "NaN", "1899-01-01 00:00:00", *"x" * 30]
-    assert written_and_read(cells, "ndtbnd" + "t" * 30) == (cells, "nd btt" + "t" * 30)
+def test_other_kinds_survive_or_fall_back_on_text(spark):
+    cells = ["-12.5", "2024-03-10 02:30:01", None, "TRUE", "NaN", "1899-01-01 00:00:00"]
+    cells += ["1899-12-30 08:15:00", "1900-02-28 00:00:00", "1900-03-01 00:00:00", *map(str, range(1500))]
+    assert written_and_read(spark, cells, "ndtbndddd" + "t" * 1500) == (cells, "nd bttddd" + "t" * 1500)

@@ -6,6 +6,7 @@ import io
 import re
 import zipfile
 from datetime import datetime, timedelta
+from string import ascii_uppercase
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
@@ -18,6 +19,7 @@ _STYLES = (
     '<numFmt numFmtId="165" formatCode="0.0 &quot;days&quot;;[Red]0"/></numFmts><cellXfs>'
     '<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>'
 )
+_LETTERS = [first + second for first in ("", *ascii_uppercase) for second in ascii_uppercase]
 MISSING = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
 
@@ -52,7 +54,7 @@ def _links(targets: list[tuple[str, str]]) -> str:
 
 
 def build(sheets: dict[str, list[list]], shared: str = "", from_1904: bool = False) -> bytes:
-    """A workbook of up to 26 columns. Empty rows and ``None`` cells are left out of the file."""
+    """A workbook of up to 702 columns. Empty rows and ``None`` cells are left out of the file."""
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="r{number}"/>' for number, name in enumerate(sheets))
     targets = [("worksheet", f"/xl/tab{number}.xml") for number in range(len(sheets))]
     parts = {
@@ -68,7 +70,7 @@ def build(sheets: dict[str, list[list]], shared: str = "", from_1904: bool = Fal
     for number, rows in enumerate(sheets.values()):
         body = ""
         for row_no, row in enumerate(rows, start=1):
-            cells = [(chr(65 + place), _raw(value)) for place, value in enumerate(row) if value is not None]
+            cells = [(_LETTERS[place], _raw(value)) for place, value in enumerate(row) if value is not None]
             xml = "".join(f'<c r="{letter}{row_no}" {raw.attributes}>{raw.content}</c>' for letter, raw in cells)
             body += xml and f'<row r="{row_no}">{xml}</row>'
         parts[f"xl/tab{number}.xml"] = f"<worksheet {_MAIN}><sheetData>{body}</sheetData></worksheet>"
