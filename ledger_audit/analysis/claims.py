@@ -2,57 +2,86 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.analysis.relations import rebill_parents
+from ledger_audit.functions.dates import quarter_name
 from ledger_audit.operators.crosswalk import named_images
 from ledger_audit.operators.invoices import keep_reportable, total_invoices
+from ledger_audit.operators.periods import dated_by_quarter
 from ledger_audit.operators.reviews import current_reviews
 from ledger_audit.operators.running import RunningSum, with_running
-from ledger_audit.rules import STANDARD_RULES, AuditRules
+from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
 from ledger_audit.schema import MONEY_SUM
 from ledger_audit.workspace import checkpoint
 
 
-def claim_schedule(exhibits: DataFrame, ledger: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row per invoice of a report, in exhibit order, with its tax and whether that can be claimed.
+def claim_schedule(
+    exhibits: DataFrame, ledger: DataFrame, reviews: DataFrame, period: Period, rules: AuditRules = STANDARD_RULES
+) -> DataFrame:
+    """One row per invoice of the period's report, in exhibit order, with its tax and whether that is claimed.
+
+    ``status`` is the first of these holds that applies, or else ``claimed``:
+
+    1. ``unreviewed``, ``unfinished`` or ``untaxed``: there is no review, it has no sum, or the sum is 0.
+    2. ``other_period``: the tax belongs to another period's claim. An invoice can be in several reports, but its
+       tax has one month: that of its first line in the reviewed quarter or, without one, of its first line.
+    3. ``rebilled``: the invoice was replaced under another number.
+    4. ``implausible``: the tax fails the tests of :func:`implausible_rates`.
+    5. ``no_scan``: no image proves the tax. Tax given back on a credit lowers the claim even without one.
 
-    ``status`` is ``claimed`` unless the invoice is ``unreviewed``, ``untaxed``, ``rebilled`` under another
-    number, or has ``no_scan`` to prove it. Tax given back on a credit lowers the claim even without a scan.
     ``claimed_so_far`` ends on the amount of the whole claim.
     """
     has_image = (F.size(named_images()) > 0).alias("has_image")
     first_exhibit = F.min(F.struct("seq_no", "exhibit_file", "invoice_total", has_image)).alias("first")
     invoices = exhibits.groupBy("invoice_no").agg(first_exhibit)
     replaced = rebill_parents(ledger).where("parent != node").selectExpr("parent AS invoice_no", "true AS replaced")
-    status = F.expr(
-        """CASE WHEN tax_sum IS NULL THEN 'unreviewed'
-                WHEN tax_sum = 0 THEN 'untaxed'
-                WHEN replaced THEN 'rebilled'
-                WHEN tax_sum > 0 AND NOT first.has_image THEN 'no_scan'
-                ELSE 'claimed' END AS status"""
+    current = checkpoint(current_reviews(reviews, "report_quarter", "tax_sum"))
+    tax, claimed_on = F.col("tax_sum"), F.col("claimed_on")
+    in_period = (F.year(claimed_on) == period.year) & F.month(claimed_on).isin(*period.months)
+    status = (
+        F.when(F.isnull("review_id"), "unreviewed")
+        .when(tax.isNull(), "unfinished")
+        .when(tax == 0, "untaxed")
+        .when(~in_period.eqNullSafe(True), "other_period")
+        .when(F.col("replaced"), "rebilled")
+        .when(_rate_problem(rules).isNotNull(), "implausible")
+        .when((tax > 0) & ~F.col("first.has_image"), "no_scan")
+        .otherwise("claimed")
     )
     judged = checkpoint(
-        invoices.join(current_reviews(reviews, "tax_sum"), "invoice_no", "left")
+        invoices.join(total_invoices(ledger), "invoice_no")
+        .join(current, "invoice_no", "left")
+        .join(_claim_dates(ledger, current), "invoice_no", "left")
         .join(replaced.distinct(), "invoice_no", "left")
-        .select("first.seq_no", "first.exhibit_file", "invoice_no", "first.invoice_total", "tax_sum", status)
+        .select("first.seq_no", "first.exhibit_file", "invoice_no", "first.invoice_total", tax, status.alias("status"))
     )
     claimed = RunningSum(F.when(F.col("status") == "claimed", F.col("tax_sum")))
     schedule = with_running(judged, ["seq_no"], claimed_so_far=claimed)
     return schedule.withColumn("claimed_so_far", F.col("claimed_so_far").cast(MONEY_SUM))
 
 
+def _claim_dates(ledger: DataFrame, current: DataFrame) -> DataFrame:
+    quarters = dated_by_quarter(ledger).groupBy("invoice_no", "quarter").agg(F.min("inv_ts").alias("inv_ts"))
+    reviewed = F.when(quarter_name(F.col("quarter")) == F.col("report_quarter"), F.col("inv_ts"))
+    claimed_on = F.coalesce(F.min(reviewed), F.min("inv_ts")).alias("claimed_on")
+    return quarters.join(current, "invoice_no").groupBy("invoice_no").agg(claimed_on)
+
+
+def _rate_problem(rules: AuditRules) -> Column:
+    tax, total = F.col("tax_sum"), F.col("total")
+    too_high = F.abs(tax) > F.abs(total) * rules.max_tax_rate
+    return F.when(F.signum(tax) * F.signum(total) < 0, "wrong_sign").when(too_high, "too_high")
+
+
 def implausible_rates(ledger: DataFrame, reviews: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
     """Reportable invoices whose reviewed tax has the ``wrong_sign`` for their total, or is ``too_high`` a share.
 
     Such tax was mistyped or read off another invoice, or credits have since shrunk what was paid.
     """
     invoices = keep_reportable(total_invoices(ledger), rules)
-    tax, total = F.col("tax_sum"), F.col("total")
-    problem = F.when(F.signum(tax) * F.signum(total) < 0, "wrong_sign").when(
-        F.abs(tax) > F.abs(total) * rules.max_tax_rate, "too_high"
-    )
+    tax, total, problem = F.col("tax_sum"), F.col("total"), _rate_problem(rules)
     rate = F.try_divide(tax.cast("double"), total)
     reviewed = invoices.join(current_reviews(reviews, "tax_sum"), "invoice_no").where(problem.isNotNull())
     return reviewed.select("invoice_no", "review_id", total, tax, rate.alias("rate"), problem.alias("problem"))

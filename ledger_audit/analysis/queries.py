@@ -18,6 +18,7 @@ from ledger_audit.analysis import (
     sampling,
     scans,
     sketches,
+    statutory,
     tax_reviews,
 )
 from ledger_audit.plans.exhibits import exhibits_by_period, period_exhibits
@@ -218,7 +219,7 @@ def refund_claim_schedule(spark: SparkSession, data_dir: str, period: Period = A
     """The tax that can be claimed on each exhibit of a report, and why the rest is held back."""
     tables = Tables(spark, data_dir)
     exhibits = period_exhibits(tables.charge_lines(), tables.crosswalk, period)
-    return claims.claim_schedule(exhibits, tables.ledger, tables.reviews)
+    return claims.claim_schedule(exhibits, tables.ledger, tables.reviews, period)
 
 
 def implausible_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,6 +228,12 @@ def implausible_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.implausible_rates(tables.ledger, tables.reviews)
 
 
+def statutory_tax_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most and least tax that each invoice can bear at its wells' rates, against the reviewed tax."""
+    tables = Tables(spark, data_dir)
+    return statutory.tax_limits(tables.ledger, tables.tax_rates, tables.reviews)
+
+
 def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample in which an invoice's chance is proportional to its amount."""
     return sampling.sample_by_amount(Tables(spark, data_dir).ledger)
@@ -237,6 +244,11 @@ def small_invoice_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_below_threshold(Tables(spark, data_dir).ledger)
 
 
+def small_invoice_tax_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tax on all invoices under the threshold, projected from the sample with a 95% confidence interval."""
+    return sampling.project_tax(small_invoice_sample(spark, data_dir), Tables(spark, data_dir).sample_reviews)
+
+
 def approx_invoice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary per month, and estimate each period's distinct invoices and vendors from those."""
     summaries = sketches.monthly_summaries(Tables(spark, data_dir).ledger)

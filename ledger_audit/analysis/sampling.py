@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.operators.invoices import exclude_prefixes, total_invoices
+from ledger_audit.operators.invoices import exclude_prefixes, sum_or_zero, total_invoices
 from ledger_audit.operators.joins import broadcast_if_small, look_up
+from ledger_audit.operators.reviews import current_reviews
 from ledger_audit.operators.running import RowNumber, RunningSum, with_running
 from ledger_audit.rules import STANDARD_RULES, AuditRules
 from ledger_audit.schema import MONEY_SUM
 
+# A 95% confidence interval reaches this many standard errors to either side.
+_CONFIDENCE_FACTOR = 1.96
+
 
 def _population(ledger: DataFrame, rules: AuditRules) -> DataFrame:
     invoices = total_invoices(exclude_prefixes(ledger, rules.excluded_prefixes))
@@ -50,3 +54,33 @@ def sample_below_threshold(
     drawn = look_up(queued, broadcast_if_small(strata), ["stratum"]).where("draw_no <= drawn")
     weight = F.expr("stratum_size / drawn AS weight")
     return drawn.select("invoice_no", "total", "stratum", "stratum_size", "draw_no", weight)
+
+
+def project_tax(sample: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The tax on the whole population of :func:`sample_below_threshold`, per stratum and in ``all``.
+
+    This is the usual stratified estimator, with the correction for drawing from a finite population. Drawn
+    invoices without a finished review are left out. What too few reviews cannot tell is null, in the sum too.
+    """
+    reviewed = sample.join(current_reviews(reviews, "tax_sum"), "invoice_no", "left")
+    size, count = F.col("stratum_size"), F.count("tax_sum")
+    variance = F.try_divide(size.cast("double") * (size - count) * F.var_samp("tax_sum"), count)
+    strata = reviewed.groupBy("stratum", "stratum_size").agg(
+        F.count("*").alias("drawn_count"),
+        count.alias("reviewed_count"),
+        sum_or_zero("tax_sum").alias("sample_tax"),
+        F.try_divide(size * F.sum("tax_sum").cast("double"), count).alias("projected_tax"),
+        F.when(count == size, 0.0).otherwise(variance).alias("variance"),
+    )
+
+    def unless_any_null(name: str) -> Column:
+        return F.when(F.count(name) == F.count("*"), F.sum(name))
+
+    summed = strata.withColumn("stratum", F.expr("explode(array(string(stratum), 'all'))")).groupBy("stratum").agg(
+        *(F.sum(name).alias(name) for name in ("stratum_size", "drawn_count", "reviewed_count")),
+        F.sum("sample_tax").cast(MONEY_SUM).alias("sample_tax"),
+        unless_any_null("projected_tax").alias("projected_tax"),
+        F.sqrt(unless_any_null("variance")).alias("std_error"),
+    )
+    estimate, margin = F.col("projected_tax"), _CONFIDENCE_FACTOR * F.col("std_error")
+    return summed.withColumns({"ci_low": estimate - margin, "ci_high": estimate + margin})

@@ -308,12 +308,19 @@ OVERCHARGED_TAX_CANDIDATES = f"""
 REFUND_CLAIM_SCHEDULE = f"""
     WITH replaced AS (SELECT arg_min(substring(memo, 11), row_id) AS parent FROM ledger_lines
                       WHERE memo LIKE 'REBILL OF _%' GROUP BY invoice_no HAVING parent <> invoice_no),
+    claim_days AS (
+        SELECT invoice_no, coalesce(min(inv_ts) FILTER (quarter = report_quarter), min(inv_ts)) AS claim_day
+        FROM {sql.DATED_LINES} JOIN {sql.CURRENT_REVIEWS} USING (invoice_no) GROUP BY invoice_no),
     judged AS (
         SELECT seq_no, exhibit_file, invoice_no, invoice_total, tax_sum,
-               CASE WHEN tax_sum IS NULL THEN 'unreviewed' WHEN tax_sum = 0 THEN 'untaxed'
+               CASE WHEN review_id IS NULL THEN 'unreviewed' WHEN tax_sum IS NULL THEN 'unfinished'
+                    WHEN tax_sum = 0 THEN 'untaxed'
+                    WHEN {sql.quarter_of("claim_day")} IS DISTINCT FROM '2024 Q4' THEN 'other_period'
                     WHEN invoice_no IN (FROM replaced) THEN 'rebilled'
+                    WHEN sign(tax_sum) * sign(total) < 0 OR abs(tax_sum) > abs(total) * 0.1 THEN 'implausible'
                     WHEN tax_sum > 0 AND link_count = 0 THEN 'no_scan' ELSE 'claimed' END AS status
-        FROM {reports.REPORT_LINES} LEFT JOIN {sql.CURRENT_REVIEWS} USING (invoice_no)
+        FROM {reports.REPORT_LINES} JOIN (SELECT invoice_no, total FROM {sql.INVOICES}) USING (invoice_no)
+        LEFT JOIN {sql.CURRENT_REVIEWS} USING (invoice_no) LEFT JOIN claim_days USING (invoice_no)
         QUALIFY line_no = min(line_no) OVER (PARTITION BY invoice_no))
     SELECT *, sum(if(status = 'claimed', tax_sum, 0)) OVER (ORDER BY seq_no) AS claimed_so_far FROM judged"""
 IMPLAUSIBLE_TAX_RATES = f"""
@@ -321,6 +328,24 @@ IMPLAUSIBLE_TAX_RATES = f"""
            if(rate < 0, 'wrong_sign', 'too_high') AS problem
     FROM {sql.REPORTABLE_INVOICES} JOIN {sql.CURRENT_REVIEWS} USING (invoice_no)
     WHERE rate < 0 OR abs(tax_sum) > abs(total) * 0.1"""
+STATUTORY_TAX_LIMITS = f"""
+    WITH charges AS (SELECT {sql.CHARGE}, min(inv_ts) AS billed FROM {sql.LINES}
+                     WHERE invoice_no IS NOT NULL GROUP BY ALL),
+    rated AS (
+        SELECT invoice_no, gross_amt,
+               (SELECT coalesce(state_rate, 0) + coalesce(county_rate, 0) + coalesce(local_rate, 0) FROM tax_rates
+                WHERE property = charges.property AND valid_from <= billed
+                ORDER BY valid_from DESC, rate_id DESC LIMIT 1) AS rate
+        FROM charges),
+    limits AS (
+        SELECT invoice_no, count(*) AS charge_count, count(*) - count(rate) AS unrated_count,
+               round(coalesce(sum(tax) FILTER (gross_amt < 0), 0), 2) AS min_tax,
+               round(coalesce(sum(tax) FILTER (gross_amt > 0), 0), 2) AS max_tax
+        FROM (SELECT *, gross_amt::DECIMAL(28,2) * coalesce(rate, 0.1)::DECIMAL(6,4) AS tax FROM rated) GROUP BY ALL)
+    SELECT limits.*, tax_sum,
+           CASE WHEN tax_sum IS NULL THEN 'unchecked' WHEN tax_sum > max_tax + 0.05 THEN 'too_high'
+                WHEN tax_sum < min_tax - 0.05 THEN 'too_low' ELSE 'fits' END AS verdict
+    FROM limits LEFT JOIN {sql.CURRENT_REVIEWS} USING (invoice_no)"""
 
 MONETARY_UNIT_SAMPLE = f"""
     SELECT invoice_no, total, sum(total) OVER (ORDER BY invoice_no) AS running_total,
@@ -333,6 +358,20 @@ SMALL_INVOICE_SAMPLE = f"""
            stratum_size / ceil(stratum_size / 20) AS weight
     FROM {sql.INVOICES} WHERE total > 0 AND total < 2000 AND NOT {sql.EXCLUDED}
     QUALIFY draw_no <= ceil(stratum_size / 20)"""
+SMALL_INVOICE_TAX_PROJECTION = f"""
+    WITH latest AS (FROM sample_reviews
+                    QUALIFY row_number() OVER (PARTITION BY invoice_no ORDER BY reviewed_at DESC, review_id DESC) = 1),
+    strata AS (
+        SELECT stratum AS band, stratum_size AS size, count(*) AS drawn, count(tax_sum) AS n, sum(tax_sum) AS tax,
+               stratum_size * avg(tax_sum) AS projected,
+               if(n = stratum_size, 0, stratum_size * (stratum_size - n) * var_samp(tax_sum) / n) AS variance
+        FROM ({SMALL_INVOICE_SAMPLE}) LEFT JOIN latest USING (invoice_no) GROUP BY stratum, stratum_size)
+    SELECT coalesce(band::VARCHAR, 'all') AS stratum, sum(size)::BIGINT AS stratum_size,
+           sum(drawn)::BIGINT AS drawn_count, sum(n)::BIGINT AS reviewed_count, coalesce(sum(tax), 0) AS sample_tax,
+           if(count(projected) = count(*), sum(projected), NULL) AS projected_tax,
+           if(count(variance) = count(*), sqrt(sum(variance)), NULL) AS std_error,
+           projected_tax - 1.96 * std_error AS ci_low, projected_tax + 1.96 * std_error AS ci_high
+    FROM strata GROUP BY ROLLUP (band) HAVING count(*) > 0"""
 
 VENDOR_IDENTITY_GROUPS = rf"""
     WITH lines AS (SELECT vendor_name AS member, if({sql.blank("vendor_code")}, NULL, vendor_code) AS code,

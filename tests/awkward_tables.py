@@ -111,6 +111,25 @@ def _tax_reviews(draw: random.Random) -> list[dict]:
     return reviews + reviews[:20]
 
 
+def _sample_reviews(draw: random.Random) -> list[dict]:
+    numbers = [*INVOICES, *(f"S{number}" for number in range(300))] * 2
+    reviews = [
+        {"review_id": -number, "invoice_no": invoice_no, "reviewed_at": draw.choice(MOMENTS), "tax_sum": _money(draw)}
+        for number, invoice_no in enumerate(numbers, start=1)
+    ]
+    return reviews + reviews[::3]
+
+
+def _tax_rates(draw: random.Random) -> list[dict]:
+    days = [None, datetime(2024, 3, 10, 2, 30), datetime(2024, 10, 1), datetime(2024, 10, 7), datetime(2040, 1, 1)]
+    rates = [None, *map(Decimal, ("0", "0.0125", "0.046", "9.9999"))]
+    return [
+        {"rate_id": -number, "property": draw.choice([None, "", "P1", "P1 ", "P2"]), "valid_from": draw.choice(days)}
+        | {name: draw.choice(rates) for name in ("state_rate", "county_rate", "local_rate")}
+        for number in range(1, 40)
+    ]
+
+
 def _report_requests(draw: random.Random) -> list[dict]:
     typed = [("2031", "6"), ("2019", "12,05"), ("2024\n", "1"), ("2024", "1,"), ("2024", "00"), ("２０２４", "1")]
     return [
@@ -125,6 +144,8 @@ def write_awkward_tables(source: Path, target: Path, seed: int = 1) -> None:
         "crosswalk_rows": _crosswalk_rows,
         "image_files": _image_files,
         "tax_reviews": _tax_reviews,
+        "sample_reviews": _sample_reviews,
+        "tax_rates": _tax_rates,
         "report_requests": _report_requests,
     }
     for name, make in makers.items():
