@@ -173,18 +173,19 @@ def _learn(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 
 
 def _ordered(spans: Column) -> Column:
-    kinds = F.lit([*KINDS, LEARNED_KIND])
-    keyed = F.transform(spans, lambda one: F.struct(one["start"], F.array_position(kinds, one["kind"]), one.alias("span")))
-    return F.sort_array(keyed)["span"]
+    def keyed(one: Column) -> Column:
+        return F.struct(one["start"], F.array_position(F.lit([*KINDS, LEARNED_KIND]), one["kind"]), one.alias("span"))
+
+    return F.sort_array(F.transform(spans, keyed))["span"]
 
 
 def _masked(text: Column, spans: Column) -> Column:
     """Sweep over the starts and ends of the spans. Text is kept wherever as many have ended as started."""
 
     def edges(one: Column, number: Column) -> Column:
-        mark = F.concat(F.lit("["), F.upper(one["kind"]), F.lit("]"))
+        mark = F.concat(F.lit("["), F.upper(one["kind"]), F.lit("]")).alias("mark")
         ends = ((one["start"], 1), (one["end"], -1))
-        return F.array(*(F.struct(at.alias("at"), F.lit(step).alias("step"), number, mark.alias("mark")) for at, step in ends))
+        return F.array(*(F.struct(at.alias("at"), F.lit(step).alias("step"), number, mark) for at, step in ends))
 
     def pieces(characters: Column, sweep: Column, depths: Column) -> Column:
         def after(edge: Column, place: Column) -> Column:

@@ -153,24 +153,26 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, block_size: in
 
 def _gray_rank(bits: Column) -> Column:
     """The place of a code in the reflected Gray order, less 2**63 so that it sorts as a signed number."""
-    shifts = F.array(*(F.lit(1 << power) for power in range(6)))
-    rank = F.aggregate(shifts, bits, lambda so_far, by: so_far.bitwiseXOR(F.call_function("shiftrightunsigned", so_far, by)))
-    return rank.bitwiseXOR(-(1 << 63))
+
+    def fold(so_far: Column, shift: Column) -> Column:
+        return so_far.bitwiseXOR(F.call_function("shiftrightunsigned", so_far, shift))
+
+    return F.aggregate(F.lit([1, 2, 4, 8, 16, 32]), bits, fold).bitwiseXOR(-(1 << 63))
 
 
 def _gray_blocks(fingerprints: DataFrame, block_size: int) -> DataFrame:
-    """Each ``block``, named by its lowest rank, with its ``fingerprints`` and the ``mask`` of the ``bits`` they share."""
+    """Each ``block``, named by its lowest rank, with its ``fingerprints`` and a ``mask`` of the ``bits`` they share."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):
             held = np.concatenate([part["fingerprint"].to_numpy() for part in parts])
-            mask = ~np.bitwise_or.reduce(held ^ held[0])
-            yield pa.record_batch({"block": parts[0]["rank"][:1], "bits": held[:1], "mask": [mask], "fingerprints": [held]})
+            lowest, mask = parts[0]["rank"][:1], ~np.bitwise_or.reduce(held ^ held[0])
+            yield pa.record_batch({"block": lowest, "bits": held[:1], "mask": [mask], "fingerprints": [held]})
 
     count = min(_MAX_BLOCKS, max(1, math.ceil(fingerprints.count() / block_size)))
     ranked = fingerprints.distinct().withColumn("rank", _gray_rank(F.col("fingerprint")))
     ordered = ranked.repartitionByRange(count, "rank").sortWithinPartitions("rank")
-    return stage(ordered.mapInArrow(gather, "block long, bits long, mask long, fingerprints array<long>"), "gray-blocks")
+    return stage(ordered.mapInArrow(gather, "block long, bits long, mask long, fingerprints array<long>"), "blocks")
 
 
 def _lot(block: int, are_queries: bool, fingerprints: np.ndarray) -> pa.RecordBatch:

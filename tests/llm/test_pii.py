@@ -52,7 +52,8 @@ def test_base_spans_are_those_of_the_plain_patterns(spark):
 
 
 def test_long_runs_neither_stall_nor_overflow_the_stack(spark):
-    texts = ["a" * 300_000 + " @ 1.1", "1" * 300_000 + " 1.1", "1 " * 150_000, "+1" + "(" * 300_000, "a@" + "b." * 99_999]
+    texts = ["a" * 300_000 + " @ 1.1", "1" * 300_000 + " 1.1", "1 " * 150_000]
+    texts += ["+1" + "(" * 300_000, "a@" + "b." * 99_999]
     found = dict(values(find_personal_data(documents(spark, enumerate(texts))), "doc_id", "spans"))
     assert found == dict.fromkeys(range(4), []) | {4: [{"kind": "email", "start": 0, "end": 199_999}]}
 

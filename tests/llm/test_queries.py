@@ -53,7 +53,8 @@ def test_every_text_arrives_in_a_shard(spark, medium_dir, texts):
 
 def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    judged = values(queries.quality_verdicts(spark, medium_dir).where("NOT base_failed").join(labels, "doc_id"), "quality", "kept")
+    verdicts = queries.quality_verdicts(spark, medium_dir).where("NOT base_failed")
+    judged = values(verdicts.join(labels, "doc_id"), "quality", "kept")
     good, bad = (np.mean([kept for quality, kept in judged if quality == label]) for label in (1, 0))
     assert good >= 0.99 and bad <= 0.1
 

@@ -52,12 +52,14 @@ def _walks(draw, count):
 def expected():
     prints = [_fingerprint(text) for _, text in ROWS]
     groups = _components(prints, _all_pairs(set(prints), 2))
-    lowest = {own: min((row[0] for row, other in zip(ROWS, prints) if other in groups[own]), key=id_order) for own in prints}
-    return [(doc_id, own, lowest[own], groups[own]) for (doc_id, _), own in zip(ROWS, prints)]
+    docs = [(doc_id, own) for (doc_id, _), own in zip(ROWS, prints)]
+    lowest = {own: min((doc_id for doc_id, other in docs if other in groups[own]), key=id_order) for own in prints}
+    return [(doc_id, own, lowest[own], groups[own]) for doc_id, own in docs]
 
 
 def test_groups_equal_those_from_comparing_all_pairs(spark, as_if_large, expected):
-    found = values(near_duplicate_groups(documents(spark, ROWS), block_size=20), "doc_id", "fingerprint", "component_id")
+    groups = near_duplicate_groups(documents(spark, ROWS), block_size=20)
+    found = values(groups, "doc_id", "fingerprint", "component_id")
     unsigned = [(doc_id, own % 2**64, component) for doc_id, own, component in found]
     assert in_any_order(unsigned) == in_any_order(row[:3] for row in expected)
     assert any(len(group) > 2 for *_, group in expected)
@@ -65,7 +67,8 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, as_if_large, expecte
 
 def test_exactly_one_row_of_each_group_stays(spark, expected):
     kept = rows_of(drop_near_duplicates(documents(spark, ROWS)))
-    assert in_any_order(values(kept, "doc_id")) == in_any_order({group: first for *_, first, group in expected}.values())
+    firsts = {group: first for *_, first, group in expected}
+    assert in_any_order(values(kept, "doc_id")) == in_any_order(firsts.values())
     assert set(values(kept, "doc_id", "text")) <= set(ROWS)
     assert_clashing_columns_survive(kept)
 

@@ -22,7 +22,8 @@ from tests.samples import values
 
 BYTE_LEVEL, WORD_LEVEL, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 FRAGMENTS = [*"  \n\t\r\x1c\x85  ᠎  　", "a", "'s", "'", "1", "é", "e", "́", "Σ", "😀"]
-FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "!", "\x00", "\x7f", "中", "à", ".", ",", "Word", "İ", "ß", "Жук", "ǅ", "0", "×"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "!", "\x00", "\x7f", "中", "à"]
+FRAGMENTS += [".", ",", "Word", "İ", "ß", "Жук", "ǅ", "0", "×"]
 DOCS = [*((number, prose(number, number * 3)) for number in range(20)), (20, "a  <|endoftext|> #"), *ODD_ROWS]
 
 
