@@ -37,3 +37,11 @@ def document_key() -> Column:
     """
     doc_id = F.col("doc_id")
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64("text").alias("content"))
+
+
+def origin() -> Column:
+    """The partition that a row comes from. It is all that can spread the repeats of one row over several tasks.
+
+    Unlike a random number or a row's position, it is the same when a lost task is run again.
+    """
+    return F.spark_partition_id()

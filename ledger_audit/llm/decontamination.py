@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.batches import ranges, text_chunks, utf8_bytes
-from ledger_audit.llm.corpus import Corpus, text_or_empty
+from ledger_audit.llm.corpus import Corpus, origin, text_or_empty
 from ledger_audit.llm.expressions import bind, matches, places
 from ledger_audit.llm.wu_manber import PatternSearch
 from ledger_audit.operators.joins import look_up_salted
@@ -119,7 +119,7 @@ def _add_earlier_hits(found: DataFrame, rows: DataFrame, blocks: list[DataFrame]
         found.withColumn("digest", digest),
         stage(per_text, "benchmark-hits"),
         ["digest"],
-        spread_by=[F.spark_partition_id()],
+        spread_by=[origin()],
         size="finds",
     )
     merged = {name: F.sort_array(F.array_union(name, F.coalesce(f"earlier_{name}", F.array()))) for name in lists}

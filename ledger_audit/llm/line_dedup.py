@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.llm.corpus import Corpus, document_key
+from ledger_audit.llm.corpus import Corpus, document_key, origin
 from ledger_audit.llm.expressions import bind, places
-from ledger_audit.operators.joins import look_up, look_up_salted
+from ledger_audit.operators.joins import look_up_salted
 from ledger_audit.workspace import stage
 
 _SPACING = " \t\r\f\v"
@@ -38,7 +38,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     corpus = Corpus(docs, "doc_id", "text")
     keyed = corpus.rows.withColumn("key", document_key())
     runs = repeated_runs(docs, min_lines).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    cut = look_up(keyed, runs, ["key"]).withColumns({"lines": _lines(), "runs": F.coalesce("runs", F.array())})
+    cut = look_up_salted(keyed, runs, ["key"], spread_by=[origin()])
+    cut = cut.withColumns({"lines": _lines(), "runs": F.coalesce("runs", F.array())})
     deleted = F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["last"])))
     cut = cut.withColumn("left", F.array_except(places(F.size("lines")), deleted))
     shortened = F.array_join(F.transform("left", lambda place: F.col("lines")[place]), "\n")
@@ -105,7 +106,7 @@ def _after_earliest(rows: DataFrame, value: str, *carried: str) -> DataFrame:
     here = F.struct("key", "line", *carried)
     seen = rows.groupBy(value).agg(F.min(here).alias("earliest"), F.count("*").alias("occurrences"))
     repeated = stage(seen.where("occurrences > 1"), "earliest-lines")
-    joined = look_up_salted(rows, repeated, [value], "inner", spread_by=["key", "line"], size="occurrences")
+    joined = look_up_salted(rows, repeated, [value], "inner", spread_by=["key", "line", origin()], size="occurrences")
     return joined.where(here > F.col("earliest"))
 
 

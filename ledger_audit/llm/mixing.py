@@ -14,7 +14,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.llm.corpus import Corpus, text_or_empty
+from ledger_audit.llm.corpus import Corpus, origin, text_or_empty
 from ledger_audit.operators.joins import look_up_stored
 from ledger_audit.workspace import shuffle_width, stage
 
@@ -69,7 +69,7 @@ def mix_sources(
     """
     corpus = Corpus(docs, "doc_id", "text", "source")
     rates = source_rates(docs, weights, temperature, epochs).select("source", "rate")
-    rated = look_up_stored(corpus.rows, rates, ["source"], spread_by=["doc_id", "text"])
+    rated = look_up_stored(corpus.rows, rates, ["source"], spread_by=["doc_id", origin()])
     drawn = rated.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
     counted = drawn.withColumn("copies", poisson_quantile(_fraction(F.col("draw")), F.col("rate")))
     copies = _copies(counted, spread=not rates.where(F.col("rate") > COPIES_PER_BATCH).isEmpty())

@@ -18,7 +18,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.llm.corpus import Corpus
+from ledger_audit.llm.corpus import Corpus, origin
 from ledger_audit.operators.running import with_position
 from ledger_audit.sources.published import PublishedTable
 from ledger_audit.workspace import stage
@@ -88,9 +88,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     corpus = Corpus(docs, "doc_id")
-
-    # The partition that a row comes from lets a range end among the copies of one row.
-    keyed = corpus.rows.withColumns({"content": _row_hash(corpus.rows), "origin": F.spark_partition_id()})
+    keyed = corpus.rows.withColumns({"content": _row_hash(corpus.rows), "origin": origin()})
     order = [F.asc_nulls_last("doc_id"), "content", "origin"]
     numbered = with_position(keyed, order, "place", partial(stage, purpose="numbered-rows"))
     position = _permuted(FeistelPermutation(numbered.count(), seed))(F.col("place") - 1)

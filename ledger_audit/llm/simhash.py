@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.batches import text_chunks
-from ledger_audit.llm.corpus import Corpus, document_key
+from ledger_audit.llm.corpus import Corpus, document_key, origin
 from ledger_audit.llm.gray_index import GrayIndex
 from ledger_audit.operators.graphs import connected_groups
 from ledger_audit.operators.joins import look_up_stored
@@ -108,10 +108,10 @@ def _with_first_of_group(rows: DataFrame, shingle_words: int, max_distance: int,
     hashed = stage(hashed, "fingerprints")
     links = fingerprint_links(hashed.select("fingerprint"), max_distance, block_size)
     members = connected_groups(links).withColumnRenamed("member", "fingerprint")
-    led = look_up_stored(hashed, members, ["fingerprint"], spread_by=["key"])
+    led = look_up_stored(hashed, members, ["fingerprint"], spread_by=["key", origin()])
     led = stage(led.withColumn("leader", F.coalesce("leader", "fingerprint")), "components")
     firsts = led.groupBy("leader").agg(F.min("key").alias("first"), F.count("*").alias("size")).where("size > 1")
-    grouped = look_up_stored(led, stage(firsts.drop("size"), "component-firsts"), ["leader"], spread_by=["key"])
+    grouped = look_up_stored(led, stage(firsts.drop("size"), "firsts"), ["leader"], spread_by=["key", origin()])
     return grouped.select("key", "fingerprint", F.coalesce("first", "key").alias("first"))
 
 

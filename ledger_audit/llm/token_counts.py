@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.batches import text_chunks
-from ledger_audit.llm.corpus import Corpus, text_or_empty
+from ledger_audit.llm.corpus import Corpus, origin, text_or_empty
 from ledger_audit.llm.tokenizing import Vocabulary
 from ledger_audit.operators.joins import BROADCAST_ROWS, look_up_salted
 from ledger_audit.sources.files import Location
@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_path: str) -> Da
     sizes = stage(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "digests")
     missing = _missing_texts(texts.drop("doc_id"), sizes.select("digest").distinct(), _stored_counts(spark, folder))
     _encode(missing, vocabulary).write.mode("append").parquet(folder)
-    counted = look_up_salted(sizes, _stored_counts(spark, folder), ["digest"], spread_by=["doc_id"])
+    counted = look_up_salted(sizes, _stored_counts(spark, folder), ["digest"], spread_by=["doc_id", origin()])
     return counted.drop("digest")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.batches import text_chunks
-from ledger_audit.llm.corpus import Corpus, document_key
+from ledger_audit.llm.corpus import Corpus, document_key, origin
 from ledger_audit.llm.task_files import open_file, run_folder, task_file_uri, whole_file
 from ledger_audit.llm.tokenizing import Encoder, Vocabulary
 from ledger_audit.sources.published import PublishedTable, publish_table
@@ -69,8 +69,7 @@ def write_token_files(
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     file_count = max(math.ceil(text_bytes / text_bytes_per_file), spark.sparkContext.defaultParallelism)
 
-    # The partition that a row comes from lets a range end among the copies of one row.
-    keyed = rows.withColumns({"key": document_key(), "origin": F.spark_partition_id()})
+    keyed = rows.withColumns({"key": document_key(), "origin": origin()})
     ordered = keyed.repartitionByRange(file_count, "key", "origin").sortWithinPartitions("key").select(*rows.columns)
     files = ordered.mapInArrow(write, _FILE).toArrow().sort_by("uri").to_pylist()
     listing = small_frame(spark, _with_offsets(files), f"{_FILE}, first_sequence long, first_token long")

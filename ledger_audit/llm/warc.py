@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_audit.llm.corpus import Corpus
+from ledger_audit.llm.corpus import Corpus, origin
 from ledger_audit.llm.task_files import open_file, run_folder, task_file_uri, whole_file
 from ledger_audit.llm.warc_format import GZIP, RECORD_END, Archive
 from ledger_audit.operators.joins import look_up, look_up_stored
@@ -73,7 +73,7 @@ def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     large = captures.where(F.length("payload") >= min_revisit_bytes)
     groups = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
     originals = stage(groups.where("copies > 1").drop("copies"), "original-pages")
-    joined = look_up_stored(captures, originals, ["digest"], spread_by=["page_id", "url"])
+    joined = look_up_stored(captures, originals, ["digest"], spread_by=["page_id", origin()])
     return joined.withColumn("original", F.nullif("original", "page_id"))
 
 
