@@ -22,6 +22,9 @@ from pyspark.sql.types import StructType
 
 from ledger_audit.sources.files import Location
 
+# Tables that gain a part with every batch are folded once they have this many.
+MAX_PARTS = 16
+
 
 class PublishedTable:
     """A Parquet table made of named parts, such as one per report, that are replaced independently.
@@ -65,6 +68,13 @@ class PublishedTable:
         self.notes = {name: note for name, note in self.notes.items() if name not in replaced}
         self._commit(self.parts | replaced, rows.schema)
 
+    def fold(self, parts: Sequence[str]) -> None:
+        """If these parts are many, rewrite them as one under the last one's name, so that reading stays cheap."""
+        if len(parts) > MAX_PARTS:
+            others = {name: folder for name, folder in self.parts.items() if name not in parts}
+            rows = self.read(parts)
+            self._commit({parts[-1]: self._write(rows)} | others, rows.schema)
+
     def annotate(self, notes: Mapping[str, str]) -> None:
         """Record a note on each named part; it lasts until :meth:`publish_each` replaces the part."""
         self.notes = self.notes | dict(notes)
@@ -102,7 +112,7 @@ class KeyedTable:
     changes are folded into one part, which also bounds the rows that a key has in the reader's window.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = MAX_PARTS):
         self._stored = PublishedTable(spark, path)
         self._key, self._max_parts = list(key), max_parts
 

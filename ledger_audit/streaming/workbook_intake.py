@@ -47,6 +47,7 @@ class WorkbookIntake(StreamJob):
 
     def _take_batch(self, workbooks: DataFrame, batch_id: int) -> None:
         deliveries, part = self._deliveries(), str(batch_id)
+        deliveries.fold([name for name in deliveries.parts if name != part])
         contents = workbooks.groupBy(F.sha2("file_bytes", 256).alias("digest")).agg(
             F.min("workbook_id").alias("workbook_id"), F.count("*").alias("delivery_count")
         )

@@ -48,6 +48,7 @@ class MergedTable(ABC):
         fresh = self.facts_of(batch)
         earlier = fresh.where("false")
         if self._current.version:
+            self._facts.fold(self._finished_merges())
             offered = checkpoint(fresh)
             earlier = checkpoint(keep_keys(self._known_facts(), offered.select("invoice_no").distinct()))
             fresh = look_up(offered, earlier, offered.columns, "left_anti")
@@ -66,7 +67,10 @@ class MergedTable(ABC):
         return self._known_facts().where("invoice_no IS NULL").withColumn("reason", F.lit("no invoice number"))
 
     def _known_facts(self) -> DataFrame:
-        return self._facts.read(str(number) for number in range(1, self._current.version + 1))
+        return self._facts.read(self._finished_merges())
+
+    def _finished_merges(self) -> list[str]:
+        return [name for name in self._facts.parts if int(name) <= self._current.version]
 
 
 class ImageLookup(MergedTable):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.layout import add_review_columns
+from ledger_audit.sources import published
 from ledger_audit.upkeep.merged import CurrentReviews, ImageLookup, TotalHistory
 from tests.samples import crosswalk, frame, values
 
@@ -30,6 +31,15 @@ def test_the_first_entry_wins_whenever_and_however_often_it_comes(spark, tmp_pat
     ]
 
 
+def test_the_facts_of_many_merges_are_folded_and_none_is_lost(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "MAX_PARTS", 1)
+    lookup = ImageLookup(spark, str(tmp_path))
+    for row_id in (3, 1, 2, 3):
+        lookup.merge(entries(spark, (row_id, "A", f"{row_id}.pdf", None)))
+    assert values(lookup.read(), "image_1", "entry_count") == [("1.pdf", 3)]
+    assert len(published.PublishedTable(spark, f"{tmp_path}/facts").parts) == 1
+
+
 def test_a_failed_merge_leaves_no_trace(spark, tmp_path):
     class FailingLookup(ImageLookup):
         def derive(self, facts):
