@@ -50,11 +50,10 @@ def look_up_salted(
     counted = table if sizes is None else sizes
     counted = counted.selectExpr(*keys, f"{size} AS count") if size else rows.groupBy(*keys).count()
     largest = counted.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count")).limit(limit)
-    salts = largest.selectExpr(*keys, f"int(least(count div {ROWS_PER_SALT} + 1, {limit})) AS _salts")
-    hot = F.broadcast(checkpoint(salts))
-    if hot.isEmpty():
+    salts = checkpoint(largest.selectExpr(*keys, f"int(least(count div {ROWS_PER_SALT} + 1, {limit})) AS _salts"))
+    if salts.isEmpty():
         return look_up(rows, table, keys, how)
-    count = F.coalesce("_salts", F.lit(1))
+    hot, count = F.broadcast(salts), F.coalesce("_salts", F.lit(1))
     dealt = look_up(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), count).cast("int"))
     copied = look_up(table, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
     return look_up(dealt.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
