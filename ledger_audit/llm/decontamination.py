@@ -111,17 +111,9 @@ def _add_earlier_hits(found: DataFrame, rows: DataFrame, blocks: list[DataFrame]
     digest, lists = F.sha2("text", 256), ("hit_words", "item_ids")
     scans = (rows.select(digest.alias("digest"), _search(block).alias("hits")) for block in blocks)
     hits = [stage(scan.where("size(hits.hit_words) > 0"), "benchmark-hits") for scan in scans]
-    per_text = reduce(DataFrame.union, hits).groupBy("digest").agg(
-        *(F.flatten(F.collect_set(f"hits.{name}")).alias(f"earlier_{name}") for name in lists),
-        F.count("*").alias("finds"),
-    )
-    joined = look_up_salted(
-        found.withColumn("digest", digest),
-        stage(per_text, "benchmark-hits"),
-        ["digest"],
-        spread_by=[origin()],
-        size="finds",
-    )
+    gathered = (F.flatten(F.collect_set(f"hits.{name}")).alias(f"earlier_{name}") for name in lists)
+    per_text = stage(reduce(DataFrame.union, hits).groupBy("digest").agg(*gathered), "benchmark-hits")
+    joined = look_up_salted(found.withColumn("digest", digest), per_text, ["digest"], spread_by=[origin()])
     merged = {name: F.sort_array(F.array_union(name, F.coalesce(f"earlier_{name}", F.array()))) for name in lists}
     return joined.withColumns(merged)
 

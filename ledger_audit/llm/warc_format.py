@@ -13,7 +13,7 @@ RECORD_END = b"\r\n\r\n"
 GZIP = 16 + zlib.MAX_WBITS
 
 _PLAIN_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
-_FIELDS = re.compile(rb"WARC/1\.[01]\r\n(?:(?:[^\r\n:]++:|[ \t])[^\r\n]*+\r\n)++")
+_FIELDS = re.compile(rb"WARC/1\.[01]\r\n(?:(?:[^\r\n:]++:|[ \t])[^\r\n]*+\r\n)*+")
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*([0-9]{1,18})[ \t]*\r", re.IGNORECASE)
 _READ_AHEAD, _FIRST_READ = 1 << 22, 1 << 12
 
@@ -91,7 +91,7 @@ class Archive:
 def _may_continue(head: bytes) -> bool:
     """Whether the bytes could be header fields that are cut off."""
     fields = _FIELDS.match(head)
-    return b"\n" not in head[fields.end() if fields else len(b"WARC/1.1\r\n") :]
+    return fields is not None and b"\n" not in head[fields.end() :]
 
 
 def _frame(head: bytes) -> tuple[bytes, int, int] | None:

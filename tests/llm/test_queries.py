@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from ledger_audit.llm import queries, sql
+from ledger_audit.llm.__main__ import main
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.samples import values
 
@@ -67,8 +68,9 @@ def test_personal_data_is_counted_and_digested_as_listed(spark, medium_dir, text
         assert row["n_email"] == texts[row["doc_id"]].count("@")
 
 
-def test_copies_share_a_component(spark, medium_dir, texts):
-    found = rows_of(queries.near_duplicates(spark, medium_dir))
+def test_copies_share_a_component_when_run_from_the_command_line(spark, medium_dir, texts, tmp_path):
+    main(["near_duplicates", "--data-dir", medium_dir, "--output", f"{tmp_path}/out"])
+    found = rows_of(spark.read.parquet(f"{tmp_path}/out"))
     assert all(re.fullmatch("[0-9a-f]{16}", row["fingerprint"]) for row in found)
     assert len({(texts[row["doc_id"]], row["component_id"]) for row in found}) == len(set(texts.values())) < len(texts)
 

@@ -32,6 +32,7 @@ PAGES = [
     (32, "https://example.com/a b\r\nContent-Length: 1" + "/long" * 2000, FORGERY.decode()),
     (33, "https://example.com/long", prose("page", 2000)),
     (34, "https://example.com/far", "WARC/1.1\r\nContent-Length: 999999999999\r\n\r\n" + "WARC/1.0\r\n" * 50),
+    (35, "https://example.com/magic", "WARC/1." * 500),
 ]
 
 
