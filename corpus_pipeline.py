@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents.parquet`` and
 ``benchmark.parquet``, and works on all that the stage before it kept.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. Further columns pass
+through under any name, except that the last stage replaces ``row_number``, ``shard`` and ``slot``. Nulls matter
+only where a stage says so.
 """
 
 from __future__ import annotations
@@ -19,28 +23,40 @@ from ledger_audit.workspace import stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts among it."""
+    """Drop what the quality rules reject, null and empty texts among it. Repeated rows share one verdict."""
     return filter_quality(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies, near copies and repeated rows."""
+    """Keep the document with the smallest id of each group of copies, near copies and repeated rows.
+
+    Null ids rank last, and a hash of the text decides between equal ones. Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item, or all words of a shorter one."""
+    """Drop the documents that share ten words in a row with a benchmark item, or all words of a shorter one.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until each source weighs the square root of its size. Copies keep their id."""
+    """Repeat or drop documents until each source weighs the square root of its size. Copies keep their id.
+
+    A null source is one of its own, a null or empty text has size 1, and repeated rows are copied equally often.
+    """
     corpus = Corpus(docs, "doc_id", "text", "source")
     return corpus.restore(mix_sources(corpus.rows))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, each copy too, a ``row_number``, ``shard`` and ``slot``, and sort by the last two."""
+    """Give every row, each copy too, a ``row_number``, ``shard`` and ``slot``, and sort by the last two.
+
+    Null ids are numbered last, and a hash of the row orders equal ones. Null and empty texts are placed like others.
+    """
     return in_shard_order(assign_shards(docs, SHARDS))
 
 
