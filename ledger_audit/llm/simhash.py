@@ -67,7 +67,10 @@ def drop_near_duplicates(
     corpus = Corpus(docs, "doc_id", "text")
     grouped = _with_first_of_group(corpus.rows, shingle_words, max_distance, block_size)
     firsts = grouped.where("key = first").select("key").distinct()
-    return corpus.restore(corpus.rows.withColumn("key", document_key()).dropDuplicates(["key"]).join(firsts, "key"))
+
+    # With keys of exactly one type, the join reuses the shuffle that drops the repeats.
+    keyed = corpus.rows.withColumn("key", document_key().cast(firsts.schema["key"].dataType))
+    return corpus.restore(keyed.dropDuplicates(["key"]).join(firsts, "key"))
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:

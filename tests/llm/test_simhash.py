@@ -73,6 +73,11 @@ def test_exactly_one_row_of_each_group_stays(spark, expected):
     assert_clashing_columns_survive(kept)
 
 
+def test_dropping_shuffles_the_texts_once(spark, as_if_large, capsys):
+    drop_near_duplicates(documents(spark, ROWS[:5])).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|valueSet)#", capsys.readouterr().out)) == 1
+
+
 def test_links_cross_blocks_and_a_dense_crowd_gives_a_forest(spark, monkeypatch):
     monkeypatch.setattr(simhash, "_LINKS_PER_TASK", 5000)
     prints = {value - 2**63 for value in _walks(random.Random(1), 500)} | {low << 20 for low in range(512)}
