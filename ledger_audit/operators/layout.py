@@ -23,11 +23,12 @@ DERIVED_COLUMNS = (*schema.AMOUNT_HEADERS, *schema.IMAGE_COLUMNS, *schema.LINK_C
 # A stored report ends with these two, which tie it to the ledger and give its order.
 POSITION_COLUMNS = ("row_id", "line_no")
 # Columns that serve to build a report and are not part of it.
-NUMBERING_COLUMNS = ("first_row_id", "opening_line_no", "last_line_no", "earlier_lines")
-WORKING_COLUMNS = ("is_first", "is_duplicate", "has_amounts", "report_id", "report_year", "report_month")
-RESERVED_COLUMNS = frozenset(
-    (*schema.SEQUENCE_HEADERS, *DERIVED_COLUMNS, *NUMBERING_COLUMNS, *WORKING_COLUMNS, "line_no")
+STACK_COLUMNS = (
+    *("row_range", "stack_hash", "stack_size", "stack_place", "starts_run", "starts_charge"),
+    *("last_line_no", "last_position", "sort_task"),
 )
+WORKING_COLUMNS = ("is_first", "is_duplicate", "has_amounts", "report_id", "report_year", "report_month")
+RESERVED_COLUMNS = frozenset((*schema.SEQUENCE_HEADERS, *DERIVED_COLUMNS, *STACK_COLUMNS, *WORKING_COLUMNS, "line_no"))
 
 
 def in_period(numbered: DataFrame, period: Period) -> DataFrame:

@@ -6,17 +6,19 @@ Where a run starts depends on nothing but total, vendor and invoice number. One
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.operators.crosswalk import attach_images
-from ledger_audit.operators.invoices import distinct_charges, exclude_prefixes, is_material, sum_or_zero
+from ledger_audit.operators.invoices import exclude_prefixes, is_material, sum_or_zero, total_invoices
 from ledger_audit.operators.joins import broadcast_if_small, look_up, look_up_salted
 from ledger_audit.operators.layout import exhibit_labels, in_period
 from ledger_audit.operators.periods import REPORT_LABELS, Calendar, select_period
-from ledger_audit.operators.running import RunningSum, RunNumber, StartsRun, with_running
+from ledger_audit.operators.running import Measure, RunningSum, RunNumber, StartsRun, with_running
 from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
-from ledger_audit.schema import named
+from ledger_audit.schema import MONEY_SUM, named
 from ledger_audit.workspace import stage
 
 
@@ -31,59 +33,62 @@ def eligible_lines(selected: DataFrame, rules: AuditRules) -> DataFrame:
     return allowed.where(f"invoice_no IS NOT NULL OR NOT {_is_priced(selected)}")
 
 
-def bill_key(rows: DataFrame, *by: str) -> list[str]:
-    return [*by, *(name for name in ("vendor_name", "invoice_no") if name in rows.columns)]
+def reported_invoices(charges: DataFrame, crosswalk: DataFrame | None, rules: AuditRules, *by: str) -> DataFrame:
+    """The invoices that get into the report, with their ``invoice_total``; and images, given a cross-walk.
+
+    A ledger without amounts has no totals and no threshold.
+    """
+    priced = F.expr(_is_priced(charges))
+    amount, vendor = (F.col(name) if name in charges.columns else F.lit(0) for name in ("gross_amt", "vendor_name"))
+    figures = {"invoice_total": F.when(priced, sum_or_zero(amount))}
+    if rules.numbering == "invoices":
+        figures["first_vendor"] = F.min(vendor)
+    invoices = charges.groupBy(*by, "invoice_no").agg(*named(figures))
+    invoices = invoices.where(~priced | is_material("invoice_total", rules.threshold))
+    return invoices if crosswalk is None else attach_images(invoices, crosswalk)
 
 
-def number_bills(charges: DataFrame, crosswalk: DataFrame | None, rules: AuditRules, *by: str) -> DataFrame:
-    """From stored charges to the reported bills, each with its ``invoice_total``; and images, given a cross-walk.
+def number_groups(
+    groups: DataFrame, invoices: DataFrame, order: Sequence[Column], by: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """Number stored groups of ``line_count`` lines that stand together in a report, and add their invoice's columns.
 
-    ``seq_no`` and ``last_line_no`` are those of the bill's last line, and ``starts_run`` says whether its first
-    begins an exhibit. ``earlier_lines`` counts the lines of all ``by`` groups that sort before the bill's own.
+    Groups of equal invoice totals follow ``order``. ``seq_no`` and ``last_line_no`` are those of a group's last
+    line, and ``starts_run`` says whether its first begins an exhibit. ``last_position`` counts on through all
+    ``by`` groups. Each line without an invoice number is a run of its own.
     """
     invoice = F.col("invoice_no")
-    together = ["first_vendor", "invoice_no"] if rules.numbering == "invoices" else []
-    order = [*by, F.desc("invoice_total"), *map(F.asc_nulls_last, [*together, *bill_key(charges)])]
+    together = ["first_vendor", "invoice_no"] if "first_vendor" in invoices.columns else []
     run = F.when(invoice.isNotNull(), F.struct(*by, invoice))
     counted = with_running(
-        _reported_bills(charges, crosswalk, rules, *by),
-        order,
+        look_up_salted(groups, invoices, [*by, "invoice_no"], "inner", spread_by=groups.columns),
+        [*by, F.desc("invoice_total"), *map(F.asc_nulls_last, together), *order],
         starts_run=StartsRun(run),
         seq_no=RunNumber(run),
-        unnumbered_runs=RunningSum(F.when(invoice.isNull(), F.col("line_count") - 1)),
-        last_line_no=RunningSum(F.col("line_count")),
+        further_runs=RunningSum(F.when(invoice.isNull(), F.col("line_count") - 1)),
+        last_position=RunningSum(F.col("line_count")),
+        **measures,
     )
-    counted = counted.withColumn("seq_no", F.expr("seq_no + unnumbered_runs")).drop("unnumbered_runs", "first_vendor")
-    if not by:
-        return counted.withColumn("earlier_lines", F.lit(0))
-    starts = counted.groupBy(*by).agg(
-        F.expr("min(last_line_no - line_count) AS earlier_lines"),
-        F.expr("min(seq_no - if(invoice_no IS NULL, line_count, 1)) AS earlier_runs"),
-    )
-    restarted = {"seq_no": F.expr("seq_no - earlier_runs"), "last_line_no": F.expr("last_line_no - earlier_lines")}
-    return look_up(counted, broadcast_if_small(starts), by).withColumns(restarted).drop("earlier_runs")
-
-
-def _reported_bills(charges: DataFrame, crosswalk: DataFrame | None, rules: AuditRules, *by: str) -> DataFrame:
-    """A ledger without amounts has no totals and no threshold."""
-    key, priced = [*by, "invoice_no"], F.expr(_is_priced(charges))
-    amount, vendor = (F.col(name) if name in charges.columns else F.lit(0) for name in ("gross_amt", "vendor_name"))
-    figures = {"invoice_total": F.when(priced, sum_or_zero(amount))}
-    if rules.numbering == "invoices":
-        figures["first_vendor"] = F.min(vendor)
-    invoices = charges.groupBy(key).agg(*named(figures)).where(~priced | is_material("invoice_total", rules.threshold))
-    if crosswalk is not None:
-        invoices = attach_images(invoices, crosswalk)
-    sizes = F.sum("line_count").alias("line_count"), F.count("*").alias("charge_count")
-    bills = charges.groupBy(bill_key(charges, *by)).agg(*sizes)
-    return look_up_salted(bills, invoices, key, "inner", spread_by=bill_key(charges))
+    counted = counted.withColumns({"seq_no": F.expr("seq_no + further_runs"), "last_line_no": F.col("last_position")})
+    if by:
+        starts = counted.groupBy(*by).agg(
+            F.expr("min(last_position - line_count) AS earlier_lines"),
+            F.expr("min(seq_no - if(invoice_no IS NULL, line_count, 1)) AS earlier_runs"),
+        )
+        restarted = {"seq_no": F.expr("seq_no - earlier_runs"), "last_line_no": F.expr("last_position - earlier_lines")}
+        counted = look_up(counted, broadcast_if_small(starts), by).withColumns(restarted)
+    return counted.drop("further_runs", "first_vendor", "earlier_lines", "earlier_runs")
 
 
 def number_exhibits(selected: DataFrame, crosswalk: DataFrame | None, rules: AuditRules, *by: str) -> DataFrame:
     """One row per ``seq_no`` with its ``invoice_no`` and ``invoice_total``; and images, given a cross-walk."""
-    charges = stage(distinct_charges(eligible_lines(selected, rules), *by), "charges")
-    firsts = number_bills(charges, crosswalk, rules, *by).withColumnRenamed("starts_run", "is_first").where("is_first")
-    return firsts.drop("line_count", "charge_count", "last_line_no", "earlier_lines")
+    totals = total_invoices(eligible_lines(selected, rules), *by, "vendor_name")
+    bills = stage(totals.selectExpr(*by, "vendor_name", "invoice_no", "total AS gross_amt", "line_count"), "bills")
+    invoices = reported_invoices(bills, crosswalk, rules, *by)
+    invoices = invoices.withColumn("invoice_total", F.col("invoice_total").cast(MONEY_SUM))
+    numbered = number_groups(bills, invoices, [F.asc_nulls_last("vendor_name"), F.asc("invoice_no")], by)
+    firsts = numbered.withColumnRenamed("starts_run", "is_first").where("is_first")
+    return firsts.drop("gross_amt", "line_count", "last_line_no", "last_position")
 
 
 def period_exhibits(

@@ -1,10 +1,10 @@
 """The audit report: every line of a period's large invoices, numbered as exhibits and linked to its scans.
 
-    select the period -> find each charge's first line -> total each invoice -> keep material, non-excluded
-    invoices -> attach images -> number the exhibits -> join back to the lines -> sort -> label, link and lay out
+    select the period -> total each invoice -> keep material, non-excluded invoices -> attach images
+    -> number the exhibits -> join back to the lines -> sort -> label, link and lay out
 
-Everything but a line's own place is settled on narrow aggregates. The full lines are shuffled twice, for the
-join and for the sort, and the sixteen wide link columns are derived after that.
+Totals, images and numbers are settled on narrow aggregates. The full lines are read once and shuffled twice, for
+the join and for the sort, and the sixteen wide link columns are derived after that.
 """
 
 from __future__ import annotations
@@ -12,25 +12,27 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ledger_audit.operators import layout
 from ledger_audit.operators.columns import adapt_schema, prepare_ledger
-from ledger_audit.operators.invoices import first_lines, first_occurrence_amount
-from ledger_audit.operators.joins import look_up_salted
+from ledger_audit.operators.invoices import first_occurrence_amount
+from ledger_audit.operators.joins import look_up
 from ledger_audit.operators.periods import Calendar, select_period
 from ledger_audit.operators.requests import rejected_requests, requested_periods
 from ledger_audit.operators.reviews import fill_reviews
-from ledger_audit.operators.running import with_position
-from ledger_audit.plans.exhibits import bill_key, eligible_lines, number_bills
+from ledger_audit.operators.running import StartsRun
+from ledger_audit.plans.exhibits import eligible_lines, number_groups, reported_invoices
 from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
 from ledger_audit.sources.published import PublishedTable, publish_table
 from ledger_audit.sources.sinks import publish_reports
-from ledger_audit.workspace import stage
+from ledger_audit.workspace import shuffle_width, stage
 
 # About so many requested reports are built and published at a time. It bounds what is broadcast about them.
 REPORTS_PER_BATCH = 10_000
+ROWS_PER_STACK = 20_000
 
 
 def report_source(ledger: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
@@ -45,29 +47,43 @@ def report_source(ledger: DataFrame, rules: AuditRules = STANDARD_RULES) -> Data
 def report_lines(selected: DataFrame, crosswalk: DataFrame | None, rules: AuditRules, *by: str) -> DataFrame:
     """From selected lines to numbered report lines, in order and with repeats zeroed.
 
-    They get their images if there is a cross-walk. Each line without an invoice number is a run of its own.
+    They get their images if there is a cross-walk. What is numbered are *stacks*: the copies of a charge that
+    share a date and a short range of ``row_id``. A stack's lines stand together in the report, and are few even
+    if the charge has a third of the ledger. So the join needs no salt, and the sort no sample.
     """
     shape, lines = adapt_schema(selected), eligible_lines(selected, rules)
-    key, charges = [*by, *shape.charge_key], stage(first_lines(lines, *by), "charges")
-    opening = F.expr("if(starts_run, last_line_no - line_count + 1, NULL)")
-    bills = number_bills(charges, crosswalk, rules, *by).withColumn("opening_line_no", opening)
-    reported = look_up_salted(
-        charges, bills.drop("line_count"), bill_key(charges, *by), "inner", spread_by=key
-    ).drop("line_count", "charge_count", "starts_run")
-    kept = look_up_salted(lines, reported, key, "inner", spread_by=["row_id"], size="line_count", sizes=charges)
-
-    placed = with_position(kept, [F.expr("earlier_lines + last_line_no"), *shape.line_order()], "line_no")
-    numbered = placed.withColumn("line_no", F.expr("line_no - earlier_lines")).withColumns(
-        {
-            "seq_no": F.expr("seq_no - if(invoice_no IS NULL, last_line_no - line_no, 0)"),
-            "is_first": F.expr("invoice_no IS NULL OR line_no <=> opening_line_no"),
-            "is_duplicate": F.expr("row_id != first_row_id"),
-        }
-    )
-    numbered = numbered.drop(*layout.NUMBERING_COLUMNS)
+    lines = lines.withColumn("row_range", _row_range(lines))
+    charge = [*by, *shape.charge_key]
+    key = [*charge, *(["inv_ts"] if shape.has_dates else []), "row_range"]
+    stacks = stage(lines.groupBy(key).agg(F.count("*").alias("line_count")), "stacks")
+    invoices = reported_invoices(stacks.select(charge).distinct(), crosswalk, rules, *by)
+    order = [*shape.line_order()[:-1], F.asc("row_range")]
+    stacks = number_groups(stacks, invoices, order, by, starts_charge=StartsRun(F.struct(*charge)))
+
+    width = shuffle_width(lines.sparkSession)
+    per_task = (stacks.agg(F.max("last_position")).first()[0] or 0) // width + 1
+    stacks = stacks.withColumn("sort_task", F.expr(f"int(last_position div {per_task})"))
+
+    # With a hash as its first key, the join's sort seldom has to compare the others.
+    lines, stacks = (rows.withColumn("stack_hash", F.xxhash64(*key)) for rows in (lines, stacks))
+    kept = look_up(lines, stacks.withColumnRenamed("line_count", "stack_size"), ["stack_hash", *key], "inner")
+    in_stack = Window.partitionBy("sort_task", "last_position").orderBy("row_id")
+    placed = kept.repartitionById(width, "sort_task").withColumn("stack_place", F.row_number().over(in_stack))
+    numbers = {
+        "line_no": "last_line_no - stack_size + stack_place",
+        "seq_no": "seq_no - if(invoice_no IS NULL, stack_size - stack_place, 0)",
+        "is_first": "invoice_no IS NULL OR starts_run AND stack_place = 1",
+        "is_duplicate": "NOT starts_charge OR stack_place > 1",
+    }
+    numbered = placed.withColumns({name: F.expr(sql) for name, sql in numbers.items()}).drop(*layout.STACK_COLUMNS)
     return first_occurrence_amount(numbered) if shape.has_amounts else numbered.drop("invoice_total")
 
 
+def _row_range(lines: DataFrame) -> Column:
+    is_number = isinstance(lines.schema["row_id"].dataType, NumericType)
+    return F.expr(f"row_id - pmod(row_id, {ROWS_PER_STACK})" if is_number else "row_id")
+
+
 def period_lines(
     lines: DataFrame, crosswalk: DataFrame, period: Period, rules: AuditRules = STANDARD_RULES
 ) -> DataFrame:

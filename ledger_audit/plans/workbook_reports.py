@@ -78,7 +78,7 @@ def report_from_workbooks(
         warn_of_missing_amounts()
 
     lines = stage(ledger_files.lines().select(*_DECIDING), "lines")
-    numbered = exhibit_labels(report.period_lines(lines, crosswalk_files.entries(), period, rules))
+    numbered = exhibit_labels(stage(report.period_lines(lines, crosswalk_files.entries(), period, rules), "report"))
     typed = ledger_files.aligned_lines().selectExpr("row_id", "cells AS own_cells", "kinds AS own_kinds")
     filled = _with_date_cell(numbered.join(typed, "row_id"), titles).withColumn("has_amounts", F.lit(has_amounts))
     rows = _own_layout_rows(image_links(filled, rules.links), file_name)
@@ -142,7 +142,7 @@ def report_each_workbook(
 
     selected = select_spans(lines, spans, period, rules)
     numbered = report.report_lines(selected, crosswalk_files.entries(), rules, "workbook_id", "has_amounts")
-    numbered = exhibit_labels(in_period(numbered, period))
+    numbered = exhibit_labels(in_period(stage(numbered, "reports"), period))
     numbered = numbered.withColumn("first_amt", F.when(F.col("has_amounts"), F.col("first_amt")))
 
     widths = ledger_files.sheets.selectExpr("workbook_id", "size(headers) AS width")

@@ -10,6 +10,7 @@ import pytest
 
 from ledger_audit.cli import named_queries
 from ledger_audit.operators import joins
+from ledger_audit.plans import report
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -26,6 +27,7 @@ def _stated_queries() -> list:
 @pytest.mark.parametrize(("query", "sql"), _stated_queries())
 def test_query_matches_its_sql(spark, awkward_dir, monkeypatch, query, sql):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(report, "ROWS_PER_STACK", 500)
     expected = run_sql(sql, awkward_dir)
     assert expected, "the tables must give the query something to find"
     assert_same_rows(query(spark, awkward_dir), expected)

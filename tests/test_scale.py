@@ -111,9 +111,9 @@ def test_salting_spreads_a_hot_invoice_without_help_from_the_session(spark, conf
 
 
 def _input_of(module, step, monkeypatch, job):
-    """The rows that a job hands to one of its steps."""
+    """The arguments that a job hands to one of its steps."""
     seen, original = [], getattr(module, step)
-    monkeypatch.setattr(module, step, lambda rows, *arguments: seen.append(rows) or original(rows, *arguments))
+    monkeypatch.setattr(module, step, lambda *arguments: seen.append(arguments) or original(*arguments))
     job()
     return seen[0]
 
@@ -135,15 +135,13 @@ def test_a_third_of_all_lines_on_one_key_is_spread_without_adaptive_help(spark,
     elif case == "images":
         joined = attach_images(lines, crosswalk(spark))
     elif case == "ranks":
-        joined = _input_of(sequencing, "_number", monkeypatch, lambda: sequencing.rank_invoices(invoice_total(lines)))
+        job = partial(sequencing.rank_invoices, invoice_total(lines))
+        joined = _input_of(sequencing, "_number", monkeypatch, job)[0]
     else:
-        # As an outer join, it also shows where the lines go that it drops.
-        def outer(rows, table, keys, _, **options):
-            return joins.look_up_salted(rows, table, keys, "left", **options)
-
-        monkeypatch.setattr(report, "look_up_salted", outer)
+        monkeypatch.setattr(report, "ROWS_PER_STACK", 100)
         job = partial(report.report_lines, lines, None, STANDARD_RULES)
-        joined = _input_of(report, "with_position", monkeypatch, job)
+        # As an outer join, it also shows where the lines go that it drops.
+        joined = look_up(*_input_of(report, "look_up", monkeypatch, job)[:3], "left")
     sizes = Counter(row["task"] for row in rows_of(joined.withColumn("task", F.spark_partition_id())))
     assert sizes.total() == 9000 and max(sizes.values()) < 9000 / 6
 
