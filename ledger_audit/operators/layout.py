@@ -24,7 +24,7 @@ DERIVED_COLUMNS = (*schema.AMOUNT_HEADERS, *schema.IMAGE_COLUMNS, *schema.LINK_C
 POSITION_COLUMNS = ("row_id", "line_no")
 # Columns that serve to build a report and are not part of it.
 STACK_COLUMNS = (
-    *("row_range", "stack_hash", "stack_size", "stack_place", "starts_run", "starts_charge"),
+    *("row_range", "stack_size", "stack_place", "starts_run", "starts_charge"),
     *("last_line_no", "last_position", "sort_task"),
 )
 WORKING_COLUMNS = ("is_first", "is_duplicate", "has_amounts", "report_id", "report_year", "report_month")

@@ -63,10 +63,7 @@ def report_lines(selected: DataFrame, crosswalk: DataFrame | None, rules: AuditR
     width = shuffle_width(lines.sparkSession)
     per_task = (stacks.agg(F.max("last_position")).first()[0] or 0) // width + 1
     stacks = stacks.withColumn("sort_task", F.expr(f"int(last_position div {per_task})"))
-
-    # With a hash as its first key, the join's sort seldom has to compare the others.
-    lines, stacks = (rows.withColumn("stack_hash", F.xxhash64(*key)) for rows in (lines, stacks))
-    kept = look_up(lines, stacks.withColumnRenamed("line_count", "stack_size"), ["stack_hash", *key], "inner")
+    kept = look_up(lines, stacks.withColumnRenamed("line_count", "stack_size"), key, "inner")
     in_stack = Window.partitionBy("sort_task", "last_position").orderBy("row_id")
     placed = kept.repartitionById(width, "sort_task").withColumn("stack_place", F.row_number().over(in_stack))
     numbers = {
