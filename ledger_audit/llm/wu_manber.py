@@ -2,11 +2,13 @@
 
 A window as long as the shortest pattern slides over the text. The hash of its last block of bytes tells how far
 it can jump without passing an occurrence. Where it cannot jump, that hash names a bucket of patterns, a hash of
-the window's first block narrows the bucket, and what is left is compared with the text.
+the window's first block narrows the bucket, and what is left is compared with the text. Questions written from
+one template all fall into one bucket, so buckets are kept sorted and compared by bisection.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -38,7 +40,7 @@ class PatternSearch:
 
 class _ShiftTable:
     def __init__(self, patterns: Sequence[bytes], numbers: np.ndarray, block: int):
-        self._patterns, self._block = patterns, block
+        self._block = block
         window = min(_MAX_WINDOW, min(len(patterns[number]) for number in numbers))
         self._last = window - block
         self._bits = min(26, (16 * len(numbers) * window).bit_length())
@@ -47,9 +49,11 @@ class _ShiftTable:
         self._shifts = np.full(1 << self._bits, self._last + 1, np.uint8)
         for place in range(self._last + 1):
             self._shifts[self._hash(heads[starts + place])] = self._last - place
-        buckets = self._bucket(heads, starts)
-        order = np.argsort(buckets)
-        self._buckets, self._numbers = buckets[order], numbers[order].tolist()
+        entries = zip(self._bucket(heads, starts).tolist(), (patterns[number] for number in numbers), numbers.tolist())
+        buckets, self._patterns, self._numbers = zip(*sorted(entries))
+        self._buckets, self._prefixes = np.array(buckets), _longest_prefixes(self._patterns)
+        self._longest = np.zeros(len(buckets), np.int64)
+        np.maximum.at(self._longest, np.searchsorted(self._buckets, self._buckets), list(map(len, self._patterns)))
 
     def _blocks(self, text: bytes) -> np.ndarray:
         """The block that starts at each byte, as a number. It is a view, so only blocks that are looked at cost."""
@@ -82,6 +86,20 @@ class _ShiftTable:
         firsts, stops = (np.searchsorted(self._buckets, buckets, side) for side in ("left", "right"))
         filled = firsts < stops
         for start, first, stop in zip(starts[filled].tolist(), firsts[filled].tolist(), stops[filled].tolist()):
-            for number in self._numbers[first:stop]:
-                if text.startswith(self._patterns[number], start):
-                    yield start, number
+            # What occurs here is the last pattern that does not sort after the text, or a prefix of that one.
+            place = bisect_right(self._patterns, text[start : start + self._longest[first]], first, stop) - 1
+            while place >= first:
+                if text.startswith(self._patterns[place], start):
+                    yield start, self._numbers[place]
+                place = self._prefixes[place]
+
+
+def _longest_prefixes(ordered: Sequence[bytes]) -> list[int]:
+    """For each pattern of the sorted buckets, the place of the nearest earlier one that it starts with, or -1."""
+    prefixes: list[int] = []
+    for place, pattern in enumerate(ordered):
+        earlier = place - 1
+        while earlier >= 0 and not pattern.startswith(ordered[earlier]):
+            earlier = prefixes[earlier]
+        prefixes.append(earlier)
+    return prefixes

@@ -84,3 +84,19 @@ def test_the_search_finds_what_comparing_everywhere_finds(lengths, size, seed):
     patterns = [text[start : start + length] or b"b" * length for start, length in zip(starts, lengths)]
     expected = [(at, n) for at in range(size) for n, pattern in enumerate(patterns) if text.startswith(pattern, at)]
     assert sorted(zip(*PatternSearch(patterns).occurrences(text))) == expected
+
+
+def test_questions_from_one_template_are_not_compared_one_by_one():
+    class Watched(bytes):
+        comparisons = 0
+
+        def startswith(self, *arguments):
+            self.comparisons += 1
+            return super().startswith(*arguments)
+
+    template = b"which of the following is true of item "
+    patterns = [*(template + b"%d" % number for number in range(5000)), template]
+    text = Watched(template + b"4071, and " + template + b"x")
+    found = sorted(zip(*PatternSearch(patterns).occurrences(text)))
+    assert found == [(0, 4), (0, 40), (0, 407), (0, 4071), (0, 5000), (len(template) + 10, 5000)]
+    assert text.comparisons <= 12
