@@ -1,8 +1,8 @@
 """Delete runs of lines that repeat an earlier run, in built-in Spark functions only.
 
 Runs are found by winnowing (Schleimer, Wilkerson and Aiken, 2003). The smallest line hash of every window of
-lines is a fingerprint, so two runs that are equal over a whole window are sure to share one. Only fingerprints
-are shuffled, each with the few hashes on either side of it.
+lines is a fingerprint, so two runs that are equal over a whole window are sure to share one. Windows are shorter
+where lines are long. Only fingerprints are shuffled, each with the few hashes on either side of it.
 
 Every position of a fingerprint is joined to its earliest position alone, never to all others, and the match is
 extended both ways. A window that this match does not span may still repeat some other position, so those
@@ -11,6 +11,8 @@ windows are compared among themselves. Matches that overlap make up a run, howev
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,21 @@ from ledger_audit.workspace import stage
 _SPACING = " \t\r\f\v"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete from each ``text`` every run of at least ``min_lines`` lines that occurred earlier.
+class _Threshold(NamedTuple):
+    """A run counts if it has this many lines or this many words. One that counts and has no more lines is a window."""
+
+    lines: int
+    words: int
+
+    def is_met(self, words_per_line: Column) -> Column:
+        words = F.aggregate(words_per_line, F.lit(0), lambda total, count: total + count)
+        return (F.size(words_per_line) >= self.lines) | (words >= self.words)
+
 
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """Delete from each ``text`` every run of lines that occurred earlier and is too long for chance.
+
+    That takes ``min_lines`` lines or ``min_words`` words, so a copied paragraph goes even if it is one line.
     Earlier means in a document with a smaller id, or higher up in the same one. Lines are compared without
     the white space around them. Blank lines are not compared or counted, and go only from inside a deleted run.
     Adds ``n_lines``, the lines before deletion, and ``n_removed``.
@@ -37,7 +51,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     corpus = Corpus(docs, "doc_id", "text")
     keyed = corpus.rows.withColumn("key", document_key())
-    runs = repeated_runs(docs, min_lines).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    matches = repeated_runs(docs, min_lines, min_words)
+    runs = matches.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     cut = look_up_salted(keyed, runs, ["key"], spread_by=[origin()])
     cut = cut.withColumns({"lines": _lines(), "runs": F.coalesce("runs", F.array())})
     deleted = F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["last"])))
@@ -51,18 +66,18 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     return corpus.restore(cut.withColumns(results), "n_lines", "n_removed")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """The ``first`` and ``last`` line, from 0, of matches that together cover what a document ``key`` repeats."""
-    if min_lines < 1:
-        raise ValueError("a run needs at least one line")
-    rows = Corpus(docs, "doc_id", "text").rows
-    marks = bind(_hashed_lines(), lambda lines: _fingerprints(lines, min_lines))
+    if min(min_lines, min_words) < 1:
+        raise ValueError("a run needs at least one line and one word")
+    rows, threshold = Corpus(docs, "doc_id", "text").rows, _Threshold(min_lines, min_words)
+    marks = bind(_hashed_lines(), lambda lines: _fingerprints(lines, threshold))
     marks = stage(rows.select(document_key().alias("key"), F.inline(marks)), "line-fingerprints")
     extended = stage(_extend(_after_earliest(marks, "fingerprint", "around"), min_lines), "line-matches")
 
-    spanned = extended.where(F.col("high") - F.col("low") + 1 >= min_lines)
+    spanned = extended.where(threshold.is_met(F.expr("slice(words, low + 1, high - low + 1)")))
     runs = spanned.selectExpr("key", "numbers[low] AS first", "numbers[high] AS last")
-    others = _after_earliest(_unspanned_windows(extended, min_lines), "hashes")
+    others = _after_earliest(_unspanned_windows(extended, threshold), "hashes")
     return runs.union(others.select("key", "line", "last"))
 
 
@@ -71,34 +86,43 @@ def _lines() -> Column:
 
 
 def _hashed_lines() -> Column:
-    """The ``number`` and ``hash`` of each line that is not blank."""
+    """The ``number``, ``hash`` and count of ``words`` of each line that is not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+        words = F.regexp_count(line, F.lit(r"\S+")).alias("words")
+        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words))
 
     return F.array_compact(F.transform(F.transform(_lines(), lambda line: F.btrim(line, F.lit(_SPACING))), hashed))
 
 
-def _fingerprints(lines: Column, window: int) -> Column:
+def _fingerprints(lines: Column, threshold: _Threshold) -> Column:
     """The lines that have the smallest hash of some window, the first of equal ones.
 
-    Each comes with the hashes ``around`` it and their line ``numbers``, as far as a window with it can reach.
+    Each comes with the hashes ``around`` it, their line ``numbers`` and ``words``, as far as a window can reach.
     """
 
-    def minimum(first: Column) -> Column:
-        hashes = F.slice(lines, first + 1, window)["hash"]
-        return first + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+    def minima(length: int) -> Column:
+        def minimum(first: Column) -> Column:
+            run = F.slice(lines, first + 1, length)
+            return F.when(threshold.is_met(run["words"]), first + _place_of_minimum(run["hash"]))
+
+        return F.array_compact(F.transform(places(F.size(lines) - length + 1), minimum))
 
     def mark(place: Column) -> Column:
-        near = [F.get(lines, place + step) for step in range(1 - window, window)]
+        near = [F.get(lines, place + step) for step in range(1 - threshold.lines, threshold.lines)]
         return F.struct(
             lines[place]["hash"].alias("fingerprint"),
             lines[place]["number"].alias("line"),
             F.array(*(line["hash"] for line in near)).alias("around"),
             F.array(*(line["number"] for line in near)).alias("numbers"),
+            F.array(*(line["words"] for line in near)).alias("words"),
         )
 
-    return F.transform(F.array_distinct(F.transform(places(F.size(lines) - window + 1), minimum)), mark)
+    return F.transform(F.array_distinct(F.concat(*map(minima, range(1, threshold.lines + 1)))), mark)
+
+
+def _place_of_minimum(hashes: Column) -> Column:
+    return F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
 
 
 def _after_earliest(rows: DataFrame, value: str, *carried: str) -> DataFrame:
@@ -119,17 +143,17 @@ def _extend(matches: DataFrame, window: int) -> DataFrame:
 
     low = window - length(F.reverse(F.slice(agree, 1, window)))
     high = window - 2 + length(F.slice(agree, window, window))
-    return matches.select("key", "around", "numbers", low.alias("low"), high.alias("high"))
-
-
-def _unspanned_windows(extended: DataFrame, window: int) -> DataFrame:
-    """The whole windows around a fingerprint that its match with the earliest position does not span."""
-    start, end = F.col("start"), F.col("start") + window - 1
-    windows = extended.withColumn("start", F.explode(places(F.lit(window))))
-    beyond = windows.where((start < F.col("low")) | (end > F.col("high"))).select(
-        "key",
-        F.col("numbers")[start].alias("line"),
-        F.col("numbers")[end].alias("last"),
-        F.slice("around", start + 1, window).alias("hashes"),
+    return matches.select("key", "around", "numbers", "words", low.alias("low"), high.alias("high"))
+
+
+def _unspanned_windows(extended: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The windows that chose a fingerprint, but that its match with the earliest position does not span."""
+    middle, start, end = threshold.lines - 1, F.col("start"), F.col("end")
+    hashes, words = (F.slice(name, start + 1, end - start + 1) for name in ("around", "words"))
+    runs = extended.withColumn("start", F.explode(places(F.lit(threshold.lines))))
+    runs = runs.withColumn("end", F.explode(F.sequence(F.lit(middle), start + middle)))
+    beyond = runs.where((start < F.col("low")) | (end > F.col("high")))
+    windows = beyond.where(threshold.is_met(words) & (start + _place_of_minimum(hashes) == middle)).select(
+        "key", F.col("numbers")[start].alias("line"), F.col("numbers")[end].alias("last"), hashes.alias("hashes")
     )
-    return beyond.dropna(subset=["line", "last"])
+    return windows.dropna(subset=["line", "last"])

@@ -87,7 +87,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without the runs of three lines or more that an earlier place has."""
+    """The documents without the runs of lines that an earlier place has, from three lines or 50 words up."""
     return remove_repeated_lines(_table(spark, data_dir)).withColumn("n_chars", F.length("text").cast("long"))
 
 

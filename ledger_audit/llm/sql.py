@@ -35,11 +35,15 @@ ARCHIVED_PAGES = """
 DEDUPLICATED_LINES = """
     WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> ''),
     lines AS (SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS number FROM split),
-    windows AS (
-        SELECT doc_id, number, lead(number, 2) OVER down AS last_number,
-               [bare, lead(bare) OVER down, lead(bare, 2) OVER down] AS run
+    triples AS (
+        SELECT doc_id, number, list(number) OVER down AS numbers, list(bare) OVER down AS texts
         FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM lines WHERE bare <> '')
-        WINDOW down AS (PARTITION BY doc_id ORDER BY number) QUALIFY last_number IS NOT NULL),
+        WINDOW down AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
+    runs AS (
+        SELECT doc_id, number, numbers[height] AS last_number, texts[1:height] AS run
+        FROM (SELECT *, unnest(generate_series(1, len(texts))) AS height FROM triples)),
+    windows AS (
+        FROM runs WHERE len(run) = 3 OR len(regexp_extract_all(array_to_string(run, ' '), '[^[:space:]]+')) >= 50),
     repeats AS (FROM windows QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1),
     deleted AS (SELECT DISTINCT doc_id, unnest(range(number, last_number + 1)) AS number, true AS goes FROM repeats),
     rebuilt AS (

@@ -1,21 +1,24 @@
 import random
+from itertools import product
 
 import pytest
 
 from ledger_audit.llm.line_dedup import remove_repeated_lines
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_survive, documents, id_order, in_any_order
+from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_survive, documents, id_order, in_any_order, prose
 from tests.samples import values
 
 
-def _brute_force(rows, min_lines):
+def _brute_force(rows, min_lines, min_words):
     """Remember every window of lines, and delete those seen before."""
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: id_order(row[0])):
         lines, deleted = text.split("\n") if text else [], set()
         filled = [(number, bare) for number, line in enumerate(lines) if (bare := line.strip(" \t\r\f\v"))]
-        for first in range(len(filled) - min_lines + 1):
-            numbers, window = zip(*filled[first : first + min_lines])
+        for first, length in product(range(len(filled)), range(1, min_lines + 1)):
+            numbers, window = zip(*filled[first : first + length])
+            if len(window) < length or (length < min_lines and len(" ".join(window).encode().split()) < min_words):
+                continue
             if window in seen:
                 deleted.update(range(numbers[0], numbers[-1] + 1))
             seen.add(window)
@@ -36,14 +39,27 @@ def test_later_runs_go_and_short_repeats_stay(spark):
     assert dict(values(found, "doc_id", "text")) == {doc_id: after for doc_id, (_, after) in texts.items()}
 
 
-@pytest.mark.parametrize("min_lines", [1, 3, 5])
-def test_winnowing_misses_no_repeated_window(spark, as_if_large, min_lines):
+def test_a_copied_passage_of_fifty_words_goes_however_few_lines_it_has(spark):
+    long, short, half, other_half = (prose(words, words).replace("\n", " ") for words in (50, 49, 24, 26))
+    texts = {
+        1: (f"{half}\na\n{long}\nb\n{short}",) * 2,
+        2: (f"c\n{long}\nd\n{short}", f"c\nd\n{short}"),
+        3: (f"e\n{half}\n{other_half}",) * 2,
+        4: (f"f\n{half}\n\n{other_half}\ng", "f\ng"),
+        5: (f"c\n{long}\nh", "h"),
+    }
+    found = remove_repeated_lines(documents(spark, [(doc_id, before) for doc_id, (before, _) in texts.items()]))
+    assert dict(values(found, "doc_id", "text")) == {doc_id: after for doc_id, (_, after) in texts.items()}
+
+
+@pytest.mark.parametrize(("min_lines", "min_words"), [(1, 50), (3, 50), (5, 50), (3, 2), (4, 4)])
+def test_winnowing_misses_no_repeated_window(spark, as_if_large, min_lines, min_words):
     draw = random.Random(min_lines)
     pool = ["menu", "menu", " menu", "", "home", "about", *(f"line {number}" for number in range(12 // min_lines))]
     rows = [(number, "\n".join(draw.choices(pool, k=draw.randrange(25)))) for number in range(80)] + ODD_ROWS
     rows.append((100, "\n".join(str(number % 9000) for number in range(20_000))))
-    found = rows_of(remove_repeated_lines(documents(spark, rows), min_lines))
-    expected = _brute_force(rows, min_lines)
+    found = rows_of(remove_repeated_lines(documents(spark, rows), min_lines, min_words))
+    expected = _brute_force(rows, min_lines, min_words)
     assert in_any_order(values(found, "doc_id", "text", "n_lines", "n_removed")) == in_any_order(expected)
     assert_clashing_columns_survive(found)
 
