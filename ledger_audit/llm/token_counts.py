@@ -2,7 +2,7 @@
 
 The cache is a Parquet folder per tokenizer version with the ``digest`` of a normalised text and its
 ``n_tokens``. Rows are only ever added and each is true by itself, so a run that fails half-way, or two that
-overlap, can at worst store a count twice.
+overlap, can at worst store a count twice. A run scans the cache once, and a small run shuffles only its own entries.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.batches import text_chunks
@@ -33,15 +33,16 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_path: str) -> Da
     - Every row comes back, whether its id is null or repeated. Equal texts are encoded once.
     - An empty table gives no rows. Columns other than ``doc_id`` and ``text`` are not read.
     """
-    spark = docs.sparkSession
     folder = f"{cache_path}/tokenizer={vocabulary.version()}"
     texts = Corpus(docs, "doc_id", "text").rows.select("doc_id", text_or_empty().alias("text"))
     texts = texts.withColumn("digest", _digest(F.col("text"), vocabulary))
     sizes = stage(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "digests")
-    missing = _missing_texts(texts.drop("doc_id"), sizes.select("digest").distinct(), _stored_counts(spark, folder))
-    _encode(missing, vocabulary).write.mode("append").parquet(folder)
-    counted = look_up_salted(sizes, _stored_counts(spark, folder), ["digest"], spread_by=["doc_id", origin()])
-    return counted.drop("digest")
+    cached = stage(_cached_counts(sizes.select("digest"), folder), "cached-counts")
+    missing = _one_text_each(texts.drop("doc_id"), cached.where("n_tokens IS NULL").select("digest"))
+    fresh = stage(_encode(missing, vocabulary), "fresh-counts")
+    fresh.write.mode("append").parquet(folder)
+    counts = cached.where("n_tokens IS NOT NULL").union(fresh)
+    return look_up_salted(sizes, counts, ["digest"], spread_by=["doc_id", origin()]).drop("digest")
 
 
 def _digest(text: Column, vocabulary: Vocabulary) -> Column:
@@ -50,17 +51,21 @@ def _digest(text: Column, vocabulary: Vocabulary) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
+def _cached_counts(digests: DataFrame, folder: str) -> DataFrame:
+    """Each distinct ``digest`` with its ``n_tokens``, which is null if the cache lacks it."""
+    spark = digests.sparkSession
     folders = [folder] if Location(spark, folder).is_folder() else []
-    return spark.read.schema(_ENTRY).parquet(*folders).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    stored = spark.read.schema(_ENTRY).parquet(*folders)
+    if folders and digests.count() <= BROADCAST_ROWS:
+        stored = stored.join(F.broadcast(digests), "digest", "left_semi")
+    return digests.distinct().join(stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")), "digest", "left")
 
 
-def _missing_texts(texts: DataFrame, digests: DataFrame, stored: DataFrame) -> DataFrame:
-    """One text for each digest that is not stored. If those are few, no other text is shuffled."""
-    missing = stage(digests.join(stored, "digest", "left_anti"), "cache-misses")
-    if missing.count() <= BROADCAST_ROWS:
-        return texts.join(F.broadcast(missing), "digest").dropDuplicates(["digest"])
-    return texts.dropDuplicates(["digest"]).join(missing, "digest")
+def _one_text_each(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """One text for each of the distinct digests. If those are few, no other text is shuffled."""
+    if digests.count() <= BROADCAST_ROWS:
+        return texts.join(F.broadcast(digests), "digest").dropDuplicates(["digest"])
+    return texts.dropDuplicates(["digest"]).join(digests, "digest")
 
 
 def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -126,3 +126,11 @@ def test_only_distinct_misses_are_encoded_and_stored(spark, tokenizer_dir, tmp_p
     monkeypatch.setattr(token_counts, "_encode", lambda texts, _: texts.selectExpr("digest", "99L AS n_tokens"))
     assert run(["c", "new", "new", " a b"]) == ([1, 99, 99, 2], 3)
     assert run(["c"], BYTE_LEVEL) == ([99], 4)
+
+
+def test_a_count_that_two_runs_both_stored_doubles_no_row(spark, tokenizer_dir, tmp_path):
+    vocabulary = Vocabulary.load(tokenizer_dir / WORD_LEVEL)
+    twice = spark.range(2).selectExpr("unhex(sha2('a b', 256)) AS digest", "7L AS n_tokens")
+    twice.write.parquet(f"{tmp_path}/tokenizer={vocabulary.version()}")
+    counts = count_tokens(documents(spark, [(1, "a b"), (2, "c")]), vocabulary, str(tmp_path))
+    assert sorted(values(counts, "doc_id", "n_tokens")) == [(1, 7), (2, 1)]
