@@ -21,7 +21,8 @@ class LedgerStore:
     """The lines of all ledger workbooks loaded so far, and a register of those workbooks.
 
     A load writes its lines first and its register entries last. Lines count only once their load is in the
-    register, so a load that fails midway leaves no trace and can simply be run again.
+    register, so a load that fails midway leaves no trace and can simply be run again. Every load reads the
+    register, so its parts are folded; the lines are written once and never moved.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -30,6 +31,7 @@ class LedgerStore:
 
     def load(self, source: DataFrame | str | Sequence[str], export: ExportFormat = STANDARD_EXPORT) -> None:
         """Load a table of workbooks, or ``.xlsx`` files or folders. A known ``workbook_id`` is skipped."""
+        self._register.fold(list(self._register.parts))
         known = self.register() if self._register.version else None
         workbooks = as_workbooks(source, known)
         if known is not None:
@@ -37,12 +39,12 @@ class LedgerStore:
             if workbooks.isEmpty():
                 return
         unpacked = LedgerWorkbooks(workbooks, export)
-        load_no = str(self._register.version + 1)
+        load_no = str(self._finished_loads() + 1)
         self._lines.publish(unpacked.lines(), load_no)
         self._register.publish(unpacked.register(), load_no)
 
     def lines(self) -> DataFrame:
-        return self._lines.read(self._register.parts)
+        return self._lines.read(map(str, range(1, self._finished_loads() + 1)))
 
     def register(self) -> DataFrame:
         """``workbook_id``, ``file_name``, ``status`` and ``reason`` of every workbook seen."""
@@ -52,6 +54,9 @@ class LedgerStore:
         """The register's entries for the workbooks that were refused."""
         return self.register().where(F.col("status") != "ok")
 
+    def _finished_loads(self) -> int:
+        return max(map(int, self._register.parts), default=0)
+
 
 def load_crosswalk(source: DataFrame | str | Sequence[str], output: str) -> DataFrame:
     """Build the image lookup from a table of cross-walk workbooks, or from ``.xlsx`` files or folders.

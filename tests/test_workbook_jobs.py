@@ -230,6 +230,26 @@ def test_loading_a_folder_again_adds_only_new_files(spark, tmp_path):
     assert values(kept, "header", "value") == [("Unnamed: 2", "7"), ("Memo.1", "second"), ("Ok.?", "TRUE")]
 
 
+def test_folding_the_register_keeps_every_load_and_revives_no_failed_one(spark, tmp_path, monkeypatch):
+    def load(workbook_id):
+        files = [(workbook_id, "a.xlsx", samples.UNTIDY)]
+        store = LedgerStore(spark, str(tmp_path))
+        store.load(frame(spark, "workbook_id long, file_name string, file_bytes binary", files))
+        return store
+
+    monkeypatch.setattr("ledger_audit.sources.published.MAX_PARTS", 1)
+    load(1)
+    load(2)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr("ledger_audit.sources.ingest.LedgerWorkbooks.register", lambda _: 1 / 0)
+        load(3)
+    assert set(values(LedgerStore(spark, str(tmp_path)).lines(), "workbook_id")) == {1, 2}
+    store = load(4)
+    assert sorted(values(store.register(), "workbook_id")) == [1, 2, 4]
+    assert sorted(values(store.lines(), "workbook_id")) == [1] * 5 + [2] * 5 + [4] * 5
+    assert len({name.rpartition("/")[0] for name in store.register().inputFiles()}) == 2
+
+
 def test_unknown_columns_are_typed_and_never_lost(spark, tmp_path):
     lines = read_ledger(spark, folder_of(tmp_path, a=samples.UNTIDY), {"Unnamed: 2": "int"})
     assert set(lines.dtypes) >= {("Unnamed: 2", "int"), ("Memo.1", "string"), ("Ok.?", "boolean")}
