@@ -8,7 +8,7 @@ after Agichtein and Gravano, "Snowball" (2000), which finds identifiers of no kn
 2. A pattern is dropped unless, over the whole corpus, its words mostly stand next to an instance. "of the"
    precedes many addresses and says nothing about them.
 3. Patterns are scored by their distinct instances, and instances by their best trusted pattern, in turn, until
-   no new instance turns up.
+   the scores have settled.
 """
 
 from __future__ import annotations
@@ -49,12 +49,14 @@ class Bootstrap:
 
     It needs ``min_support`` distinct known instances. A share of ``min_specificity`` of all occurrences of its
     words must stand next to an instance. Its confidence, the mean score of its instances with one unknown
-    instance added, must reach ``min_confidence``.
+    instance added, must reach ``min_confidence``. Scoring ends when no further pattern comes to be trusted and
+    no trusted one gains more than ``tolerance``.
     """
 
     min_support: int = 3
     min_specificity: float = 0.5
     min_confidence: float = 0.5
+    tolerance: float = 0.01
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -157,19 +159,21 @@ def _phrase_counts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def _learn(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each ``instance`` that is no seed but has a trusted pattern. Scores only rise, so the set only grows."""
     pattern = ["side", "phrase"]
-    learned, count = edges.select("instance", F.lit(1).cast(_SCORE).alias("score")).limit(0), 0
+    nothing = edges.withColumn("score", F.lit(0).cast(_SCORE)).limit(0)
+    learned, earlier = nothing.select("instance", "score"), nothing.select(*pattern, "score")
     while True:
         scored = look_up_stored(edges, learned, ["instance"], spread_by=pattern)
         score = F.when(F.col("is_seed"), F.lit(1).cast(_SCORE)).otherwise(F.col("score"))
         confidence = (F.sum(score) / (F.count("*") + 1)).cast(_SCORE)
         patterns = scored.groupBy(*pattern).agg(F.count(score).alias("support"), confidence.alias("confidence"))
         trusted = patterns.where(f"support >= {bootstrap.min_support} AND confidence >= {bootstrap.min_confidence}")
-        unknown = edges.where("NOT is_seed")
-        reached = look_up_stored(unknown, stage(trusted, "patterns"), pattern, "inner", spread_by=["instance"])
-        learned = stage(reached.groupBy("instance").agg(F.max("confidence").alias("score")), "learned-instances")
-        before, count = count, learned.count()
-        if count == before:
+        trusted = stage(trusted, "patterns")
+        compared = trusted.join(earlier, pattern, "left")
+        if compared.where(f"score IS NULL OR confidence - score > {max(bootstrap.tolerance, 0)}").isEmpty():
             return learned.select("instance")
+        reached = look_up_stored(edges.where("NOT is_seed"), trusted, pattern, "inner", spread_by=["instance"])
+        learned = stage(reached.groupBy("instance").agg(F.max("confidence").alias("score")), "learned-instances")
+        earlier = trusted.selectExpr(*pattern, "confidence AS score")
 
 
 def _ordered(spans: Column) -> Column:

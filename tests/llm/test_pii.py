@@ -79,6 +79,15 @@ def test_patterns_learned_from_seeds_find_identifiers_of_unknown_form(spark, req
     assert sorted(value for kind, value in spans if kind == "identifier") == sorted([*handles, "ZX-48213"] * 2)
 
 
+def test_scoring_goes_on_through_a_pass_that_finds_nothing_new(spark):
+    handles = [f"night_owl{number}" for number in range(4)]
+    # The handles score 0.55, 0.74 and then 0.82. Only that lifts "login:" over 0.5.
+    texts = [f"write to {name}" for name in (*handles, *(f"user{number}@example.com" for number in range(6)))]
+    texts += [f"login: {name}" for name in (*handles, "ZX-48213")]
+    found = find_personal_data(documents(spark, enumerate(texts)), pii.Bootstrap(tolerance=0.05))
+    assert dict(values(found, "doc_id", "spans"))[len(texts) - 1] == [{"kind": "identifier", "start": 7, "end": 15}]
+
+
 def test_redaction_masks_overlapping_and_adjacent_spans(spark):
     texts = {
         "😀 a@b.c, from 10.0.0.1.": "😀 [EMAIL], from [IP].",
