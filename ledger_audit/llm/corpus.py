@@ -39,6 +39,11 @@ def document_key() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64("text").alias("content"))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Each is hashed alone, so that it matters which of them is null."""
+    return F.xxhash64(*(F.xxhash64(F.col(name).cast("string")) for name in rows.columns))
+
+
 def origin() -> Column:
     """The partition that a row comes from. It is all that can spread the repeats of one row over several tasks.
 

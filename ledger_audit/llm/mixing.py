@@ -14,8 +14,9 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.llm.corpus import Corpus, origin, text_or_empty
+from ledger_audit.llm.corpus import Corpus, origin, row_hash, text_or_empty
 from ledger_audit.operators.joins import look_up_stored
+from ledger_audit.operators.running import RowNumber, with_running
 from ledger_audit.workspace import shuffle_width, stage
 
 COPIES_PER_BATCH = 1000
@@ -63,15 +64,14 @@ def mix_sources(
 
     - A null source is a source like any other, weighted under ``None``. A null or empty text has size 1,
       and a long one is copied whole.
-    - The draw depends on the seed, the id and the text, so rows without an id draw apart. Repeated rows are
-      each copied, the same number of times.
+    - The draw depends on the seed, the id and the text, so rows without an id draw apart. Each repeat of a
+      row has a draw of its own too, so a large group of them is neither dropped nor placed as one.
     - An empty table gives no rows. Other columns pass through, unless they have the name of a result.
     """
     corpus = Corpus(docs, "doc_id", "text", "source")
     rates = source_rates(docs, weights, temperature, epochs).select("source", "rate")
-    rated = look_up_stored(corpus.rows, rates, ["source"], spread_by=["doc_id", origin()])
-    drawn = rated.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    counted = drawn.withColumn("copies", poisson_quantile(_fraction(F.col("draw")), F.col("rate")))
+    rated = look_up_stored(_with_draws(corpus.rows, seed), rates, ["source"], spread_by=["draw"])
+    counted = rated.withColumn("copies", poisson_quantile(_fraction(F.col("draw")), F.col("rate")))
     copies = _copies(counted, spread=not rates.where(F.col("rate") > COPIES_PER_BATCH).isEmpty())
     keyed = copies.withColumn("shuffle_key", _fraction(F.xxhash64("draw", "copy")))
     width = shuffle_width(docs.sparkSession)
@@ -101,6 +101,22 @@ def poisson_quantile(fraction: Column, mean: Column) -> Column:
     return F.when(mean > 0, found["count"]).otherwise(0)
 
 
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Give each row a ``draw`` of its own. Only rows that share their id must be sorted and numbered for that."""
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    shared = stage(rows.groupBy("doc_id").count().where("count > 1").drop("count"), "shared-ids")
+    if shared.isEmpty():
+        return drawn
+    keyed = drawn.withColumn("origin", origin())
+    alone, together = (
+        look_up_stored(keyed, shared, ["doc_id"], how, spread_by=["draw", "origin"]) for how in ("anti", "semi")
+    )
+    together = together.withColumn("content", row_hash(rows))
+    numbered = with_running(together, ["content", "origin"], ["draw"], repeat=RowNumber())
+    redrawn = numbered.withColumn("draw", F.expr("if(repeat = 1, draw, xxhash64(draw, repeat))"))
+    return alone.select(drawn.columns).union(redrawn.select(drawn.columns))
+
+
 def _log_factorial(count: Column) -> Column:
     """Exact while the factorial fits a long, and by Stirling's series beyond."""
     stirling = count * F.log(count) - count + F.log(2 * math.pi * count) / 2 + 1 / (12 * count) - count**-3 / 360

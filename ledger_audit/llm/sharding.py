@@ -18,7 +18,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_audit.llm.corpus import Corpus, origin
+from ledger_audit.llm.corpus import Corpus, origin, row_hash
 from ledger_audit.operators.running import with_position
 from ledger_audit.sources.published import PublishedTable
 from ledger_audit.workspace import stage
@@ -88,7 +88,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     corpus = Corpus(docs, "doc_id")
-    keyed = corpus.rows.withColumns({"content": _row_hash(corpus.rows), "origin": origin()})
+    keyed = corpus.rows.withColumns({"content": row_hash(corpus.rows), "origin": origin()})
     order = [F.asc_nulls_last("doc_id"), "content", "origin"]
     numbered = with_position(keyed, order, "place", partial(stage, purpose="numbered-rows"))
     position = _permuted(FeistelPermutation(numbered.count(), seed))(F.col("place") - 1)
@@ -111,11 +111,6 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> Publ
     return table
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """Each column is hashed alone, so that it matters which of them is null."""
-    return F.xxhash64(*(F.xxhash64(F.col(name).cast("string")) for name in rows.columns))
-
-
 def _permuted(permutation: FeistelPermutation) -> Callable[[Column], Column]:
     @F.arrow_udf("long")
     def position(row_numbers: pa.Array) -> pa.Array:

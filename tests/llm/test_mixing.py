@@ -63,6 +63,19 @@ def test_odd_rows_are_copied_whole_and_a_tiny_source_thousands_of_times(spark, a
     assert_clashing_columns_survive(mixed)
 
 
+@pytest.mark.parametrize("shared_id", ["NULL", "0"])
+def test_repeats_of_one_row_are_drawn_and_placed_one_by_one(spark, configure, as_if_large, shared_id):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    columns = f"if(id % 3 = 0, {shared_id}, id) AS doc_id", "'a copy' AS text", "'web' AS source", "id % 2 AS mark"
+    docs = spark.range(9000, numPartitions=8).selectExpr(*columns)
+    mixed = rows_of(mix_sources(docs).withColumn("task", F.spark_partition_id()))
+    repeats = [row for row in mixed if not row["doc_id"]]
+    assert len(repeats) == pytest.approx(3000, rel=0.06)
+    assert values(repeats, "copy").count(0) == pytest.approx(3000 * (1 - 1 / math.e), rel=0.06)
+    assert max(Counter(values(mixed, "task")).values()) < len(mixed) / 6
+    assert rows_of(mix_sources(docs.repartition(5)).withColumn("task", F.spark_partition_id())) == mixed
+
+
 def test_empty_tables_give_no_rows_and_useless_weights_are_refused(spark):
     assert rows_of(mix_sources(documents(spark, [], SOURCED))) == []
     for weights in ({"hot": -1}, {"absent": 1}, {}):
