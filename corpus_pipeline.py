@@ -46,7 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until each source weighs the square root of its size. Copies keep their id.
 
-    A null source is one of its own, a null or empty text has size 1, and repeated rows are copied equally often.
+    A null source is one of its own, a null or empty text has size 1, and each repeated row is drawn by itself.
     """
     corpus = Corpus(docs, "doc_id", "text", "source")
     return corpus.restore(mix_sources(corpus.rows))
