@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_audit.llm.batches import text_chunks
-from ledger_audit.llm.corpus import Corpus, document_key, origin
+from ledger_audit.llm.corpus import Corpus, document_key, origin, text_or_empty
 from ledger_audit.llm.task_files import open_file, run_folder, task_file_uri, whole_file
 from ledger_audit.llm.tokenizing import Encoder, Vocabulary
 from ledger_audit.sources.published import PublishedTable, publish_table
@@ -31,6 +31,7 @@ from ledger_audit.workspace import small_frame
 
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 _FILE = "uri string, n_documents long, n_sequences long, n_tokens long"
+_MIN_BALLAST_BYTES = 256
 
 # The ids of some documents, one after the other, with the id and the length of each document.
 _Documents = tuple[np.ndarray, pa.Array, np.ndarray]
@@ -48,8 +49,9 @@ def write_token_files(
     """Write the documents in place of an earlier run's, and return the list of files.
 
     The list has each file's ``uri``, its counts, and the numbers of its ``first_sequence`` and ``first_token``
-    in the whole corpus. A file is one task's work and takes about ``text_bytes_per_file``, or less if cores
-    would otherwise be idle. The more text a task has, the more of its words it has seen before.
+    in the whole corpus. A file is one task's work and takes about ``text_bytes_per_file``: up to twice that
+    where texts are long, and less if cores would otherwise be idle. The more text a task has, the more of its
+    words it has seen before.
 
     - A null or empty text is just the end id. A long text runs on over as many sequences as it needs.
     - Null ids come last. Rows that share an id are all written, in an order that their texts decide.
@@ -62,16 +64,12 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
-            documents = _encoded(chain([first], batches), vocabulary.encoder(), end_id)
+            texts = (batch.filter(batch["is_document"]) for batch in chain([first], batches))
+            documents = _encoded(texts, vocabulary.encoder(), end_id)
             yield _write_file(task_file_uri(folder, ".arrow"), _packed(documents, sequence_length, batch_sequences))
 
     rows = Corpus(docs, "doc_id", "text").rows.select(F.col("doc_id").cast("long"), "text")
-    text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    file_count = max(math.ceil(text_bytes / text_bytes_per_file), spark.sparkContext.defaultParallelism)
-
-    keyed = rows.withColumns({"key": document_key(), "origin": origin()})
-    ordered = keyed.repartitionByRange(file_count, "key", "origin").sortWithinPartitions("key").select(*rows.columns)
-    files = ordered.mapInArrow(write, _FILE).toArrow().sort_by("uri").to_pylist()
+    files = _in_ranges(rows, text_bytes_per_file).mapInArrow(write, _FILE).toArrow().sort_by("uri").to_pylist()
     listing = small_frame(spark, _with_offsets(files), f"{_FILE}, first_sequence long, first_token long")
     return publish_table(listing.coalesce(1), path)
 
@@ -121,6 +119,22 @@ class TokenFile:
         return map(self._reader.get_batch, range(self._reader.num_record_batches))
 
 
+def _in_ranges(rows: DataFrame, range_bytes: int) -> DataFrame:
+    """The rows in order, in partitions with similar amounts of text.
+
+    Spark cuts ranges by counting rows. So a text is joined by an empty row of ballast for each mean length that
+    it holds, which at most doubles the rows. ``is_document`` is false on those.
+    """
+    size = F.octet_length(text_or_empty())
+    total, mean = rows.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.avg(size))).first()
+    count = max(math.ceil(total / range_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+    ballast = F.array_repeat(F.lit(False), (size / max(mean, _MIN_BALLAST_BYTES)).cast("int"))
+    keyed = rows.withColumns({"key": document_key(), "origin": origin()})
+    weighted = keyed.withColumn("is_document", F.explode(F.array_prepend(ballast, True)))
+    weighted = weighted.withColumn("text", F.when(F.col("is_document"), F.col("text")))
+    return weighted.repartitionByRange(count, "key", "origin").sortWithinPartitions("key").drop("key", "origin")
+
+
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Documents]:
     id_type = np.uint16 if max(encoder.size - 1, end_id) < 1 << 16 else np.uint32
     for batch in batches:

@@ -134,3 +134,12 @@ def test_a_count_that_two_runs_both_stored_doubles_no_row(spark, tokenizer_dir,
     twice.write.parquet(f"{tmp_path}/tokenizer={vocabulary.version()}")
     counts = count_tokens(documents(spark, [(1, "a b"), (2, "c")]), vocabulary, str(tmp_path))
     assert sorted(values(counts, "doc_id", "n_tokens")) == [(1, 7), (2, 1)]
+
+
+def test_a_run_of_long_texts_is_spread_over_files(spark, tokenizer_dir, tmp_path):
+    text = "repeat('word ', if(id BETWEEN 1000 AND 1039, 20000, 10)) AS text"
+    docs = spark.range(3000).selectExpr("id AS doc_id", text)
+    vocabulary = Vocabulary.load(tokenizer_dir / "byte_bpe_50k.json")
+    files = rows_of(write_token_files(docs, str(tmp_path), vocabulary, 2, text_bytes_per_file=1 << 19))
+    assert sum(values(files, "n_documents")) == 3000
+    assert max(values(files, "n_tokens")) < sum(values(files, "n_tokens")) / 3
