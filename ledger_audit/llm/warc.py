@@ -35,6 +35,9 @@ _BATCH_BYTES = 4 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
+# The two base 32 alphabets of RFC 4648. Crawlers write digests in the first, and Spark converts from the second.
+_BASE32, _BASE32_HEX = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+
 
 def write_warc(
     pages: DataFrame, path: str, min_revisit_bytes: int = 1000, compress: bool = True, captured_at: datetime = _EPOCH
@@ -130,7 +133,8 @@ def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES, allow_damage: bo
 
     The columns are ``uri``, ``offset``, ``record_type``, ``page_id``, ``url``, ``refers_to``, ``payload``,
     ``payload_bytes``, ``payload_digest`` and all header ``fields`` as text. Size and SHA-1 are computed from
-    the payload that was read. A revisit has none, so they are what its headers state of the original.
+    the payload that was read. A revisit has none, so they are what its headers state of the original. Digests
+    come in lower-case hex even where the archive has base 32, so revisits can be joined to their originals.
 
     The chain of records must reach the end of each file. With ``allow_damage``, a file where it does not gives
     the records before the damage. ``split_bytes`` changes no result, and empty files give no rows.
@@ -215,6 +219,14 @@ def _batched(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(waiting)
 
 
+def _as_hex(digest: Column) -> Column:
+    """A SHA-1 in lower-case hex, whether given in hex or in base 32. Anything else stays as it is."""
+    digits = F.translate(F.upper(digest), _BASE32, _BASE32_HEX)
+    groups = (F.lpad(F.conv(F.substring(digits, first, 8), 32, 16), 10, "0") for first in range(1, 32, 8))
+    in_hex = F.when(digest.rlike("^[A-Za-z2-7]{32}$"), F.concat(*groups)).when(F.length(digest) == 40, digest)
+    return F.coalesce(F.lower(in_hex), digest)
+
+
 def _described(records: DataFrame) -> DataFrame:
     def field(name: str, head: str = "fields") -> Column:
         return F.trim(F.regexp_substr(head, F.lit(rf"(?i)(?<=\n{name}:)[^\r\n]+")))
@@ -222,7 +234,7 @@ def _described(records: DataFrame) -> DataFrame:
     typed = records.withColumn("record_type", field("WARC-Type"))
     revisits = F.col("record_type").eqNullSafe("revisit")
     stated_size = field("Content-Length", "http").try_cast("long")
-    stated_digest = F.regexp_replace(field("WARC-Payload-Digest"), r"(?i)\Asha1:", "")
+    stated_digest = _as_hex(F.regexp_replace(field("WARC-Payload-Digest"), r"(?i)\Asha1:", ""))
     return typed.select(
         "uri",
         "offset",

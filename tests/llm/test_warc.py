@@ -1,5 +1,6 @@
 """WARC archives. The forged records and the damage are made up for the tests."""
 
+import base64
 import gzip
 import hashlib
 import re
@@ -95,3 +96,13 @@ def test_an_empty_table_replaces_earlier_archives_by_none(spark, tmp_path):
     for pages in (PAGES, []):
         write_warc(documents(spark, pages, PAGE), str(tmp_path))
     assert rows_of(read_warc(PublishedTable(spark, str(tmp_path)).read())) == []
+
+
+def test_revisits_of_other_crawlers_get_the_digest_of_their_original(spark, tmp_path):
+    """The archive is made up for the test."""
+    digests = [hashlib.sha1(b"a page").digest(), bytes(20), b"\xff" * 20]
+    spellings = [b"sha1:" + spell(digest) for digest in digests for spell in (base64.b32encode, base64.b16encode)]
+    record = b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: %s\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    (tmp_path / "other.warc").write_bytes(b"".join(record % spelled for spelled in [*spellings, b"md5:AB"]))
+    found = values(read_warc(list_archives(spark, str(tmp_path))).orderBy("offset"), "payload_digest")
+    assert found == [*(digest.hex() for digest in digests for _ in range(2)), "md5:AB"]
