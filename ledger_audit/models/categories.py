@@ -5,6 +5,7 @@ The model is naive Bayes, kept as a table and applied by a join, so it has room
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from ledger_audit.functions.text import blank_to_null
 from ledger_audit.models.training import TRAINED_UP_TO, new_run, publish_run, subset
 from ledger_audit.operators.joins import look_up_salted
 from ledger_audit.schema import CHARGE_KEY
-from ledger_audit.workspace import stage
+from ledger_audit.workspace import checkpoint, shuffle_width, stage
 
 # Each clue counts as seen this much more often with each category.
 _SMOOTHING = 0.1
@@ -22,6 +23,12 @@ _SMOOTHING = 0.1
 # Every charge has this clue. Its entry holds what does not depend on the other clues.
 _ANY = "@any"
 
+# Categories are scored in blocks, each category of a block in a column of its own.
+CATEGORIES_PER_BLOCK = 32
+# The weights of the most frequent clues are broadcast, up to this many blocks of them.
+BROADCAST_BLOCKS = 20_000
+_SUMMED_BLOCKS_PER_TASK = 250_000
+
 
 def clues() -> Column:
     """The words of the whole memo in any script, the vendor, and the amount's order of magnitude."""
@@ -51,18 +58,76 @@ def fit(training: DataFrame) -> DataFrame:
 
 def predict(charges: DataFrame, model: DataFrame) -> DataFrame:
     """The likeliest category of each ``min_row_id``, and its probability. Ties go to the first by name."""
-    mentions = charges.select("min_row_id", F.explode(F.array_append("clues", _ANY)).alias("clue"))
-    known, charge = look_up_salted(mentions, model, ["clue"], "inner", spread_by=["min_row_id"]), "min_row_id"
-    counted = known.withColumn("clue_count", F.count("*").over(Window.partitionBy(charge)) - 1)
-    scores = counted.select(charge, "clue_count", F.inline("evidence")).groupBy(charge, "billing_cat").agg(
-        F.expr("sum(bigint(1e9 * (weight + clue_count * per_clue))) / 1e9 AS score")
+    general = model.where(F.col("clue") == _ANY).select(F.posexplode(F.sort_array("evidence")))
+    categories = general.selectExpr(
+        "col.*", f"pos div {CATEGORIES_PER_BLOCK} AS block", f"pos % {CATEGORIES_PER_BLOCK} AS place"
+    )
+    category_count = max(1, categories.count())
+    places = range(min(category_count, CATEGORIES_PER_BLOCK))
+    block_count = math.ceil(category_count / CATEGORIES_PER_BLOCK)
+    found = _weights_by_charge(charges, stage(_weight_blocks(model, categories, places), "clue-weights"), block_count)
+    sums = found.groupBy("min_row_id", "block").agg(
+        F.count_if("is_counted").alias("clue_count"), *(F.expr(f"sum(weights[{n}]) AS sum_{n}") for n in places)
+    )
+
+    charge = Window.partitionBy("min_row_id")
+    members = F.sort_array(F.collect_list(F.struct("billing_cat", "weight", "per_clue"))).alias("members")
+    blocks = categories.groupBy("block").agg(members)
+    totals = F.array(*(f"sum_{n}" for n in places)).alias("totals")
+    counted = sums.select("min_row_id", "block", totals, F.sum("clue_count").over(charge).alias("clue_count"))
+    score = "(total + bigint(1e9 * (member.weight + clue_count * member.per_clue))) / 1e9"
+    scores = F.expr(f"zip_with(totals, members, (total, member) -> {score})")
+    scored = counted.join(F.broadcast(blocks), "block").withColumn("scores", scores)
+    leaders = scored.withColumn("best", F.array_max("scores")).selectExpr(
+        "min_row_id",
+        "best",
+        "members[int(array_position(scores, best)) - 1].billing_cat AS billing_cat",
+        "aggregate(scores, 0d, (total, score) -> total + zeroifnull(exp(score - best))) AS block_odds",
     )
-    odds = scores.withColumn("odds", F.exp(F.col("score") - F.max("score").over(Window.partitionBy(charge))))
-    return odds.groupBy(charge).agg(
-        F.expr("min(if(odds = 1, billing_cat, NULL)) AS suggested_cat"), F.expr("1 / sum(odds) AS confidence")
+    odds = leaders.withColumn("odds", F.exp(F.col("best") - F.max("best").over(charge)))
+    return odds.groupBy("min_row_id").agg(
+        F.expr("min(if(odds = 1, billing_cat, NULL)) AS suggested_cat"),
+        F.expr("1 / sum(odds * block_odds) AS confidence"),
     )
 
 
+def _weight_blocks(model: DataFrame, categories: DataFrame, places: range) -> DataFrame:
+    """Each clue's ``frequency`` in training, and its ``blocks`` of weights in billionths, which add up exactly.
+
+    Blocks that a clue says nothing about are left out. Of the others, one ``is_counted`` as a known clue.
+    """
+    entries = model.select("clue", F.inline("evidence")).join(
+        F.broadcast(categories.select("billing_cat", "block", "place")), "billing_cat"
+    )
+    weights = (F.expr(f"sum(if(place = {n} AND clue != '{_ANY}', bigint(1e9 * weight), 0))") for n in places)
+    blocks = entries.groupBy("clue", "block").agg(
+        F.array(*weights).alias("weights"), F.sum(F.expm1("weight") * _SMOOTHING).alias("frequency")
+    )
+    is_counted = (F.col("clue") != _ANY) & (F.col("block") == F.min("block").over(Window.partitionBy("clue")))
+    return blocks.withColumn("is_counted", is_counted).groupBy("clue").agg(
+        F.collect_list(F.struct("block", "is_counted", "weights")).alias("blocks"),
+        F.when(F.col("clue") == _ANY, math.inf).otherwise(F.sum("frequency")).alias("frequency"),
+    )
+
+
+def _weights_by_charge(charges: DataFrame, weights: DataFrame, block_count: int) -> DataFrame:
+    """The blocks of every known clue of every charge, with all those of a charge in one task.
+
+    Frequent clues are most of all mentions and come to be seen with every category, so they get their weights
+    after the shuffle. Only the other clues are joined before it and take theirs along.
+    """
+    ranked = weights.orderBy(F.desc("frequency"), "clue").selectExpr("clue", "blocks AS frequent_blocks")
+    frequent = F.broadcast(checkpoint(ranked.limit(max(1, BROADCAST_BLOCKS // block_count))))
+    listed = charges.select("min_row_id", F.array_append("clues", _ANY).alias("clues"))
+    others = listed.select("min_row_id", F.explode("clues").alias("clue")).join(frequent, "clue", "left_anti")
+    joined = look_up_salted(others, weights, ["clue"], "inner", spread_by=["min_row_id"]).select("min_row_id", "blocks")
+
+    tasks = max(shuffle_width(charges.sparkSession), charges.count() * block_count // _SUMMED_BLOCKS_PER_TASK)
+    together = listed.unionByName(joined, allowMissingColumns=True).repartition(tasks, "min_row_id")
+    mentions = together.withColumn("clue", F.explode_outer("clues")).join(frequent, "clue", "left")
+    return mentions.select("min_row_id", F.inline(F.coalesce("blocks", "frequent_blocks")))
+
+
 def suggest_categories(ledger: DataFrame, folder: str, cutoff: datetime = TRAINED_UP_TO) -> DataFrame:
     """Suggest a category for every charge, from a model of those loaded before ``cutoff``, saved in ``folder``."""
     firsts = ledger.groupBy(*CHARGE_KEY).agg(F.min(F.struct("row_id", "loaded_at", "memo")).alias("first"))

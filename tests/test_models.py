@@ -100,6 +100,31 @@ def test_the_rarest_vendor_steers_its_suggestion_and_retraining_replaces_the_mod
     assert saved.first().evidence[0].billing_cat == "Rig"
 
 
+@pytest.mark.parametrize(("per_block", "broadcast"), [(32, 1000), (32, 3), (2, 9)])
+def test_scores_are_those_of_naive_bayes_however_the_model_is_cut(spark, monkeypatch, per_block, broadcast):
+    monkeypatch.setattr(categories, "CATEGORIES_PER_BLOCK", per_block)
+    monkeypatch.setattr(categories, "BROADCAST_BLOCKS", broadcast)
+    training = [(n, f"C{n % 5}", [f"a{n % 7}", f"b{n % 10}", f"c{n // 3}"]) for n in range(42)]
+    rows = [*training, (42, None, ["unseen"]), (43, None, ["b4", "b0", "unseen"]), (44, None, [])]
+    charges = frame(spark, "min_row_id long, billing_cat string, clues array<string>", rows)
+    found = rows_of(categories.predict(charges, categories.fit(charges.dropna())).orderBy("min_row_id"))
+
+    labelled = pd.DataFrame(training, columns=["id", "category", "clue"])
+    counts = labelled.explode("clue").groupby(["clue", "category"]).size().unstack(fill_value=0) + 0.1
+    for row, (_, _, clues) in zip(found, rows, strict=True):
+        odds = labelled.groupby("category").size() * (counts / counts.sum()).filter(clues, axis=0).prod()
+        shares = (odds / odds.sum()).round(9)
+        assert (row["suggested_cat"], row["confidence"]) == (shares.idxmax(), pytest.approx(shares.max()))
+
+
+def test_frequent_clues_get_their_weights_after_the_last_shuffle(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    charges = spark.range(50).selectExpr("id AS min_row_id", "string(id % 5) AS billing_cat", "array('pump') AS clues")
+    categories.predict(charges, categories.fit(charges)).explain()
+    after_shuffle = capsys.readouterr().out.partition("Exchange hashpartitioning(min_row_id")[0]
+    assert "BroadcastHashJoin [clue" in after_shuffle
+
+
 def test_vendors_that_differ_only_in_rare_categories_are_told_apart(spark, tmp_path):
     general = [("General", f"C{number % 98}") for number in range(400)]
     ledger = _categorised(spark, [*general, ("A", "rare"), ("A too", "rare"), ("B", "rarer")])
