@@ -180,6 +180,21 @@ def _write(spark, folder, cells, kinds="t", max_rows=100):
     workbook_sink.write_workbooks(lines, headers, str(folder), "sales tax by invoice", max_rows)
 
 
+def test_each_long_sheet_has_a_task_to_itself(spark, tmp_path, monkeypatch):
+    def watched(rows, *arguments, original=workbook_sink._write_drafts):
+        placed = rows.select(F.spark_partition_id().alias("task"), "part")
+        tasks.extend(values(placed.groupBy("task").agg(F.collect_set("part").alias("parts")), "parts"))
+        return original(rows, *arguments)
+
+    tasks, cells = [], [f"line {number}" for number in range(91)]
+    monkeypatch.setattr(workbook_sink, "LONG_SHEET_ROWS", 2)
+    monkeypatch.setattr(workbook_sink, "_write_drafts", watched)
+    _write(spark, tmp_path, cells, max_rows=4)
+    assert sorted(tasks) == [[part] for part in range(1, 32)]
+    names = ["a.xlsx", *(f"a ({part}).xlsx" for part in range(2, 32))]
+    assert [line["A"] for name in names for line in sheet_of(tmp_path / name)[1]] == cells
+
+
 def test_a_failure_in_the_last_part_leaves_the_earlier_report_and_nothing_else(spark, tmp_path):
     _write(spark, tmp_path, ["old"])
     with pytest.raises(Exception, match="no date at all"):
