@@ -25,7 +25,7 @@ POSITION_COLUMNS = ("row_id", "line_no")
 # Columns that serve to build a report and are not part of it.
 STACK_COLUMNS = (
     *("row_range", "stack_size", "stack_place", "starts_run", "starts_charge"),
-    *("last_line_no", "last_position", "sort_task"),
+    *("last_line_no", "last_position", "sort_task", "_piece", "_repeats"),
 )
 WORKING_COLUMNS = ("is_first", "is_duplicate", "has_amounts", "report_id", "report_year", "report_month")
 RESERVED_COLUMNS = frozenset((*schema.SEQUENCE_HEADERS, *DERIVED_COLUMNS, *STACK_COLUMNS, *WORKING_COLUMNS, "line_no"))

@@ -107,6 +107,18 @@ class QuarterlyReports:
         }
 
     def _differing(self, rebuilt: DataFrame, published: list[str]) -> set[str]:
+        """The published quarters whose rebuilt report is not the stored one.
+
+        Another length proves that, and takes only the key columns to find. The rest are compared line by line.
+        """
+        if not published:
+            return set()
+        reports = self.table.read(published), rebuilt.where(F.col("report_id").isin(published))
+        old, new = (dict(report.groupBy("report_id").count().collect()) for report in reports)
+        resized = {name for name in published if old.get(name) != new.get(name)}
+        return resized | self._differing_lines(rebuilt, sorted(old.keys() - resized))
+
+    def _differing_lines(self, rebuilt: DataFrame, published: list[str]) -> set[str]:
         """The published quarters in which some line is not the same in the stored and the rebuilt report."""
         if not published:
             return set()

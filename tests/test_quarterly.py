@@ -45,3 +45,11 @@ def test_a_refresh_rewrites_only_the_reports_that_differ(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == everything
 
     assert reports.refresh(later, crosswalk(spark, [*CROSSWALK, (6, "D-LATE", "new.pdf", None)])) == ["2025 Q1"]
+
+
+def test_a_report_of_another_length_is_not_built_in_full_just_to_compare_it(spark, tmp_path, monkeypatch):
+    reports, compared = QuarterlyReports(spark, str(tmp_path)), []
+    lines = [(number, "Acme", f"A-{number}", "P1", "LOE", "5000", "2024-11-05") for number in (1, 2)]
+    reports.refresh(ledger(spark, lines[:1]), crosswalk(spark))
+    monkeypatch.setattr(reports, "_differing_lines", lambda rebuilt, names: compared.extend(names) or set())
+    assert (reports.refresh(ledger(spark, lines), crosswalk(spark)), compared) == (["2024 Q4"], [])

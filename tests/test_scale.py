@@ -146,6 +146,36 @@ def test_a_third_of_all_lines_on_one_key_is_spread_without_adaptive_help(spark,
     assert sizes.total() == 9000 and max(sizes.values()) < 9000 / 6
 
 
+def _bills_of_all_sizes(spark):
+    """One long bill for each of two vendors, then 50 short ones of which every fifth is material."""
+    return spark.range(900).selectExpr(
+        "id * 7 % 900 AS row_id",
+        "if(id < 400 AND id % 2 = 0, NULL, 'Acme') AS vendor_name",
+        "if(id < 400, 'LONG', string(id div 10)) AS invoice_no",
+        "nullif(string(id % 3), '0') AS property",
+        "CAST(if(id % 10 = 9, NULL, if(id div 10 % 5 = 0, 900, 5)) AS decimal(18,2)) AS gross_amt",
+        "make_timestamp_ntz(2024, 10, nullif(int(id % 4), 0), 0, 0, 0) AS inv_ts",
+    )
+
+
+def _assert_numbered_as_by_a_full_sort(lines):
+    columns = "row_id", "line_no", "seq_no", "is_first", "is_duplicate", "invoice_total"
+    expected = sequence_invoices(invoice_total(lines).where("invoice_total >= 2000")).select(*columns)
+    found = report.report_lines(lines, None, STANDARD_RULES).select(*columns)
+    assert (found.dtypes, found.collect()) == (expected.dtypes, expected.collect())
+
+
+@pytest.mark.parametrize("rows_per_stack", [3, 50, 1000])
+def test_a_report_is_the_same_whichever_bills_are_cut(spark, monkeypatch, rows_per_stack):
+    monkeypatch.setattr(report, "ROWS_PER_STACK", rows_per_stack)
+    _assert_numbered_as_by_a_full_sort(_bills_of_all_sizes(spark))
+
+
+def test_a_short_bill_is_numbered_as_one_row(spark, monkeypatch):
+    job = partial(report.report_lines, _bills_of_all_sizes(spark), None, STANDARD_RULES)
+    assert _input_of(report, "look_up", monkeypatch, job)[1].count() == 12
+
+
 def test_adaptive_execution_can_split_an_unsalted_lookup(spark, configure, capsys):
     configure(
         {
