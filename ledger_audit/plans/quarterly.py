@@ -75,16 +75,19 @@ class QuarterlyReports:
         """Control totals of each complete quarter, measured on its published files."""
         if not self.table.parts:
             return small_frame(self._spark, [], _SUMMARY)
-        opens_exhibit = F.when(F.col("exhibit_file") != "0", F.col("seq_no"))
-        measured = self.table.read().groupBy(F.col("report_id").alias("quarter")).agg(
+        lines = self.table.read()
+        quarter = F.col("report_id").alias("quarter")
+        measured = lines.groupBy(quarter).agg(
             F.count("*").alias("line_count"),
             F.count_distinct("invoice_no").alias("invoice_count"),
             F.max("seq_no").alias("exhibit_count"),
             F.sum("first_amt").alias("amount"),
-            F.max_by("exhibit_file", opens_exhibit).alias("last_exhibit"),
         )
+        # An aggregate of text sorts its input, so it gets only the lines that open an exhibit.
+        opening = lines.where(F.col("exhibit_file") != "0")
+        named = opening.groupBy(quarter).agg(F.max_by("exhibit_file", "seq_no").alias("last_exhibit"))
         quarters = small_frame(self._spark, ({"quarter": name} for name in self.table.parts), "quarter string")
-        return quarters.join(measured, "quarter", "left").fillna(0)
+        return quarters.join(measured, "quarter", "left").join(named, "quarter", "left").fillna(0)
 
     def _build(self, calendar: Calendar, crosswalk: DataFrame, quarters: Mapping[str, Period]) -> DataFrame:
         return reports_from_calendar(calendar, crosswalk, periods_frame(self._spark, quarters), self._rules)

@@ -53,3 +53,11 @@ def test_a_report_of_another_length_is_not_built_in_full_just_to_compare_it(spar
     reports.refresh(ledger(spark, lines[:1]), crosswalk(spark))
     monkeypatch.setattr(reports, "_differing_lines", lambda rebuilt, names: compared.extend(names) or set())
     assert (reports.refresh(ledger(spark, lines), crosswalk(spark)), compared) == (["2024 Q4"], [])
+
+
+def test_the_summary_sorts_only_the_lines_that_open_an_exhibit(spark, tmp_path, capsys):
+    reports = QuarterlyReports(spark, str(tmp_path))
+    reports.publish(ledger(spark), crosswalk(spark), steps=1)
+    reports.summary().explain()
+    sorting = [step for step in capsys.readouterr().out.splitlines() if "SortAggregate" in step]
+    assert not any("first_amt" in step for step in sorting)
