@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_audit.schema import quoted
 from ledger_audit.workspace import checkpoint, shuffle_width
 
 BROADCAST_ROWS = 100_000
 ROWS_PER_SALT = 20_000
+# A sieve has at most this many words of 64 bits.
+SIEVE_WORDS = 1 << 19
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -73,6 +76,20 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return look_up_stored(rows, keys, keys.columns, "left_semi", spread_by=rows.columns)
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str], key_count: int) -> DataFrame:
+    """Drop most of the rows that have no match in a stored table, before a join shuffles them. No match is lost.
+
+    The sieve is a broadcast Bloom filter in which each of the ``key_count`` keys sets two bits of one word. Its
+    size is bounded: past some millions of keys it only lets more rows through to the join.
+    """
+    hashed = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = F.expr(f"pmod(shiftright({hashed}, 12), {min(key_count // 4 + 1, SIEVE_WORDS)})")
+    bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))")
+    sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(checkpoint(sieve)), passes).drop("_word", "_bits")
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Narrow rows computed once and marked for broadcast if there are at most ``max_rows``.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledger_audit.operators import layout
 from ledger_audit.operators.columns import adapt_schema, prepare_ledger
 from ledger_audit.operators.invoices import first_occurrence_amount
-from ledger_audit.operators.joins import look_up
+from ledger_audit.operators.joins import look_up, sift
 from ledger_audit.operators.periods import Calendar, select_period
 from ledger_audit.operators.requests import rejected_requests, requested_periods
 from ledger_audit.operators.reviews import fill_reviews
@@ -35,6 +35,8 @@ from ledger_audit.workspace import shuffle_width
 # About so many requested reports are built and published at a time. It bounds what is broadcast about them.
 REPORTS_PER_BATCH = 10_000
 ROWS_PER_STACK = 20_000
+# From this many report lines on, it pays to drop the lines of small invoices before they are shuffled.
+SIFTED_FROM_LINES = 200_000
 
 
 def report_source(ledger: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
@@ -54,7 +56,10 @@ def report_lines(selected: DataFrame, crosswalk: DataFrame | None, rules: AuditR
     """
     shape = adapt_schema(selected)
     lines, stacks, key = number_stacks(eligible_lines(selected, rules), crosswalk, rules, by, ROWS_PER_STACK)
-    width, line_count = shuffle_width(lines.sparkSession), stacks.agg(F.max("last_position")).first()[0] or 0
+    stack_count, line_count = stacks.selectExpr("count(*)", "zeroifnull(max(last_position))").first()
+    if line_count >= SIFTED_FROM_LINES:
+        lines = sift(lines, stacks, key, stack_count)
+    width = shuffle_width(lines.sparkSession)
     stacks = stacks.withColumn("sort_task", F.expr(f"int(last_position div {line_count // width + 1})"))
     kept = look_up(lines, stacks.withColumnRenamed("line_count", "stack_size"), key, "inner")
 

@@ -176,6 +176,20 @@ def test_a_short_bill_is_numbered_as_one_row(spark, monkeypatch):
     assert _input_of(report, "look_up", monkeypatch, job)[1].count() == 12
 
 
+def test_lines_of_small_invoices_are_dropped_before_the_join(spark, monkeypatch):
+    monkeypatch.setattr(report, "SIFTED_FROM_LINES", 1)
+    job = partial(report.report_lines, _bills_of_all_sizes(spark), None, STANDARD_RULES)
+    assert 500 <= _input_of(report, "look_up", monkeypatch, job)[0].count() <= 550
+
+
+@pytest.mark.parametrize("words", [1, 1000], ids=["overfull", "roomy"])
+def test_sifting_loses_no_report_line(spark, monkeypatch, words):
+    monkeypatch.setattr(report, "SIFTED_FROM_LINES", 1)
+    monkeypatch.setattr(report, "ROWS_PER_STACK", 50)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    _assert_numbered_as_by_a_full_sort(_bills_of_all_sizes(spark))
+
+
 def test_adaptive_execution_can_split_an_unsalted_lookup(spark, configure, capsys):
     configure(
         {
