@@ -1,11 +1,16 @@
 """Report workbooks that come back filled in. The damaged file and the typing errors are made up for the tests."""
 
+import io
+import zipfile
 from decimal import Decimal
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from ledger_audit import ReturnedReviews, schema
 from ledger_audit.functions.text import parse_money
+from ledger_audit.sources import workbooks
 from tests import workbook_files
 from tests.samples import frame, values
 
@@ -52,3 +57,44 @@ def test_entries_are_loaded_once_wherever_they_stand_and_the_unreadable_is_set_a
         ("UT + SJ Combined Sales Tax is no amount", 6),
         ("missing columns", None),
     ]
+
+
+def _report(invoice_no, padding=0):
+    """A report of one entry, made large by a picture that is made up for the test."""
+    content = io.BytesIO(workbook_files.build({"Report": [HEADER, _line(1, "S202410-001.pdf", invoice_no, 5)]}))
+    with zipfile.ZipFile(content, "a") as archive:
+        archive.writestr("xl/media/image1.bmp", bytes(padding))
+    return content.getvalue()
+
+
+@pytest.mark.parametrize("opens_in_tasks", [True, False])
+def test_large_files_are_opened_by_the_tasks_and_still_loaded_once(spark, tmp_path, monkeypatch, opens_in_tasks):
+    if not opens_in_tasks:
+        monkeypatch.setattr(workbooks, "open_file", lambda path: pa.OSFile(f"{tmp_path}/no access"))
+    large, inbox = _report("A", 5 << 20), tmp_path / "in box"
+    inbox.mkdir()
+    files = {"größe 5%20 #1+": large, "again": large, "cut": large[:-99], "small": _report("B"), "empty": b""}
+    for name, content in files.items():
+        (inbox / f"{name}.xlsx").write_bytes(content)
+    as_values = workbooks.read_workbook_files(spark, str(inbox)).where(f"length(file_bytes) > {1 << 20}")
+    assert as_values.count() == (0 if opens_in_tasks else 3)
+
+    store = ReturnedReviews(spark, f"{tmp_path}/store")
+    store.load(str(inbox))
+    store.load(frame(spark, "workbook_id long, file_name string, file_bytes binary", [(1, "sent.xlsx", large)]))
+    assert sorted(values(store.entries(), "invoice_no", "combined_tax")) == [("A", 5), ("B", 5)]
+    set_aside = sorted(name.rpartition("/")[2] for name in values(store.quarantine(), "file_name"))
+    assert set_aside == ["cut.xlsx", "empty.xlsx"]
+
+
+def test_decoded_rows_wait_outside_memory_and_late_damage_withholds_them_all():
+    layout, before = pa.schema({"text": pa.string(), "error": pa.string()}), pa.total_allocated_bytes()
+
+    def batches(*errors):
+        for error in errors:
+            assert pa.total_allocated_bytes() - before < 10 << 20
+            yield pa.record_batch([["x" * (1 << 20)], [error]], layout)
+
+    assert sum(batch.num_rows for batch in workbooks._all_or_error(batches(*[None] * 40), layout)) == 40
+    (only,) = workbooks._all_or_error(batches(None, None, "cut off"), layout)
+    assert only["error"].to_pylist() == ["cut off"]
