@@ -54,7 +54,7 @@ def number_stacks(
 
     order = [*shape.line_order()[:-1], F.asc("row_range")]
     numbered = number_groups(stacks, invoices, order, by, starts_charge=StartsRun(F.struct(*by, *shape.charge_key)))
-    piece = F.when(is_cut, F.struct(*cut))
+    piece = F.when(is_cut, F.struct(*cut).cast(lines.select(cut).schema.toNullable()))
     keyed = lines.withColumn("_piece", piece).drop("row_range")
     return Stacks(keyed, numbered.withColumn("_piece", piece).drop(*cut), [*bill, "_piece"])
 
