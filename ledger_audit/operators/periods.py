@@ -24,6 +24,7 @@ from ledger_audit.functions.dates import UNDATED_MONTH, month_number, quarter_nu
 from ledger_audit.operators.columns import with_invoice_date
 from ledger_audit.operators.joins import broadcast_if_small, look_up
 from ledger_audit.rules import STANDARD_RULES, AuditRules, Period
+from ledger_audit.schema import named
 from ledger_audit.workspace import checkpoint, small_frame
 
 REPORT_LABELS = ("report_id", "report_year", "report_month")
@@ -45,11 +46,14 @@ def _clock_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
-def month_ends(lines: DataFrame, *by: str) -> DataFrame:
-    """One row per month with lines, with the fields of :class:`Month`."""
-    moments = lines.groupBy(*by, "inv_ts").agg(
-        F.count("*").alias("line_count"), F.min("row_id").alias("lowest"), F.max("row_id").alias("highest")
-    )
+def month_ends(lines: DataFrame, *by: str, line_hash: Column | None = None) -> DataFrame:
+    """One row per month with lines, with the fields of :class:`Month`; its checksums only given a ``line_hash``."""
+    figures, checksums = {"line_count": F.count("*"), "lowest": F.min("row_id"), "highest": F.max("row_id")}, {}
+    if line_hash is not None:
+        figures["hash"] = F.bit_xor(line_hash)
+        moment = F.struct("inv_ts", "line_count", "hash")
+        checksums = {"checksum": F.bit_xor("hash"), "first_checksum": F.min(moment), "last_checksum": F.max(moment)}
+    moments = lines.groupBy(*by, "inv_ts").agg(*named(figures))
     return moments.groupBy(*by, _line_month().alias("month")).agg(
         F.sum("line_count").alias("line_count"),
         F.min("inv_ts").alias("first_ts"),
@@ -57,11 +61,15 @@ def month_ends(lines: DataFrame, *by: str) -> DataFrame:
         F.min(F.struct("inv_ts", "lowest"))["lowest"].alias("first_row_id"),
         F.max(F.struct("inv_ts", "highest"))["highest"].alias("last_row_id"),
         F.array(F.min("lowest"), F.max("highest")).alias("row_id_range"),
+        *named(checksums),
     )
 
 
 class Month(NamedTuple):
-    """A month's lines: their number, the first and last in date order, and their lowest and highest ``row_id``."""
+    """A month's lines: their number, the first and last in date order, and their lowest and highest ``row_id``.
+
+    The checksums are of all its lines, of those dated ``first_ts`` and of those dated ``last_ts``.
+    """
 
     month: int
     line_count: int
@@ -70,6 +78,24 @@ class Month(NamedTuple):
     first_row_id: int
     last_row_id: int
     row_id_range: list[int]
+    checksum: int | None = None
+    first_checksum: dict | None = None
+    last_checksum: dict | None = None
+
+
+class SpanMonths(NamedTuple):
+    """The months ``inside`` a span, and on each side the month of its neighbouring line, if it has one."""
+
+    before: list[Month]
+    inside: list[Month]
+    after: list[Month]
+
+    def neighbours(self) -> list[int]:
+        return [month.last_row_id for month in self.before] + [month.first_row_id for month in self.after]
+
+    def row_id_range(self) -> tuple[int, int]:
+        row_ids = [row_id for month in self.inside for row_id in month.row_id_range] + self.neighbours()
+        return min(row_ids), max(row_ids)
 
 
 def _within(row_ids: Sequence[int]) -> Column:
@@ -78,11 +104,14 @@ def _within(row_ids: Sequence[int]) -> Column:
 
 
 class Calendar:
-    """A ledger's months in order, read in one narrow scan. Four-digit years allow at most 120,001 of them."""
+    """A ledger's months in order, read in one narrow scan. Four-digit years allow at most 120,001 of them.
 
-    def __init__(self, lines: DataFrame):
+    Given a ``line_hash``, the same scan also finds the :meth:`checksums` of any period.
+    """
+
+    def __init__(self, lines: DataFrame, line_hash: Column | None = None):
         self.lines = lines
-        self._months = sorted(Month(**row) for row in month_ends(lines).toArrow().to_pylist())
+        self._months = sorted(Month(**row) for row in month_ends(lines, line_hash=line_hash).toArrow().to_pylist())
         self.line_count = sum(month.line_count for month in self._months)
 
     def months(self) -> list[Period]:
@@ -94,18 +123,37 @@ class Calendar:
         """The quarters in which a line is dated, oldest first, under names like ``2024 Q4``."""
         return {f"{m.year:04d} Q{m.quarter}": Period.of_quarter(m.year, m.quarter) for m in self.months()}
 
-    def span(self, period: Period) -> Column | None:
-        """The filter for a period's span, made of literals that reach the scan; None if no line matches."""
+    def span_months(self, period: Period) -> SpanMonths | None:
+        """The months that a period's span takes lines from; None if no line matches."""
         wanted = _month_numbers(period)
         places = [place for place, month in enumerate(self._months) if month.month in wanted]
         if not places:
             return None
         start, end = places[0], places[-1] + 1
-        before, inside, after = self._months[:start], self._months[start:end], self._months[end:]
-        neighbours = [month.last_row_id for month in before[-1:]] + [month.first_row_id for month in after[:1]]
-        rows = _within([row_id for month in inside for row_id in month.row_id_range] + neighbours)
-        dates = F.col("inv_ts").between(_clock_literal(inside[0].first_ts), _clock_literal(inside[-1].last_ts))
-        return rows & (dates | F.col("row_id").isin(neighbours))
+        return SpanMonths(self._months[:start][-1:], self._months[start:end], self._months[end:][:1])
+
+    def span(self, period: Period) -> Column | None:
+        """The filter for a period's span, made of literals that reach the scan; None if no line matches."""
+        months = self.span_months(period)
+        if months is None:
+            return None
+        first, last = _clock_literal(months.inside[0].first_ts), _clock_literal(months.inside[-1].last_ts)
+        dates = F.col("inv_ts").between(first, last)
+        return _within(months.row_id_range()) & (dates | F.col("row_id").isin(months.neighbours()))
+
+    def checksums(self, period: Period, rules: AuditRules = STANDARD_RULES) -> list[tuple]:
+        """Figures that change whenever a line that the period selects is added, altered or removed.
+
+        A neighbouring line is summed with the lines that share its date, so they also change with one of those.
+        """
+        months = self.span_months(period)
+        if months is None:
+            return []
+        sums = [(month.line_count, month.checksum) for month in months.inside]
+        if rules.period_rule != "strict":
+            sums += [(month.last_row_id, month.last_checksum) for month in months.before]
+            sums += [(month.first_row_id, month.first_checksum) for month in months.after]
+        return sums
 
     def _linked_months(self) -> DataFrame:
         """Each month with the count of all lines before it, and the line just before and just after it."""

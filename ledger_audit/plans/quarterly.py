@@ -42,7 +42,7 @@ class QuarterlyReports:
         for names in batched(quarters, max(1, math.ceil(len(quarters) / steps))):
             missing = {name: quarters[name] for name in names if name not in self.table.parts}
             if missing:
-                self._store(self._build(calendar, crosswalk, missing), list(missing))
+                self._store(self._build(calendar, crosswalk, missing), list(missing), self.table)
                 yield list(missing)
 
     def publish(self, ledger: DataFrame, crosswalk: DataFrame, steps: int = 2) -> list[str]:
@@ -52,22 +52,19 @@ class QuarterlyReports:
     def refresh(self, ledger: DataFrame, crosswalk: DataFrame) -> list[str]:
         """Make the published reports equal those of this ledger, and return the quarters rewritten.
 
-        Only quarters whose input has changed since the last refresh are rebuilt. Of those, only the ones whose
-        report differs are rewritten: most late lines belong to small invoices and change nothing. A quarter
-        that has lost all its lines becomes empty.
+        Only quarters whose input has changed since the last refresh are rebuilt, once, as drafts. Only the drafts
+        that differ from the published report take its place: most late lines belong to small invoices and change
+        nothing. A quarter that has lost all its lines becomes empty.
         """
-        calendar = Calendar(report_source(ledger, self._rules))
+        lines = report_source(ledger, self._rules)
+        calendar = Calendar(lines, _row_hash(lines))
         quarters = calendar.quarters()
         quarters |= {name: Period.of_quarter(*map(int, name.split(" Q"))) for name in self.table.parts}
         digests = self._input_digests(calendar, crosswalk, quarters)
         stale = {name: period for name, period in quarters.items() if self.table.notes.get(name) != digests[name]}
         if not stale:
             return []
-        rebuilt = self._build(calendar, crosswalk, stale)
-        published = [name for name in stale if name in self.table.parts]
-        rewritten = sorted((stale.keys() - published) | self._differing(rebuilt, published))
-        if rewritten:
-            self._store(rebuilt.where(F.col("report_id").isin(rewritten)), rewritten)
+        rewritten = self._store_differing(self._build(calendar, crosswalk, stale), sorted(stale))
         self.table.annotate(digests)
         return rewritten
 
@@ -92,27 +89,38 @@ class QuarterlyReports:
     def _build(self, calendar: Calendar, crosswalk: DataFrame, quarters: Mapping[str, Period]) -> DataFrame:
         return reports_from_calendar(calendar, crosswalk, periods_frame(self._spark, quarters), self._rules)
 
-    def _store(self, reports: DataFrame, names: list[str]) -> None:
-        self.table.publish_each(reports, "report_id", names, ["line_no"])
+    def _store(self, reports: DataFrame, names: list[str], table: PublishedTable) -> None:
+        table.publish_each(reports, "report_id", names, ["line_no"])
+
+    def _store_differing(self, reports: DataFrame, names: list[str]) -> list[str]:
+        """Publish those of the named reports that are new or differ from the stored one, and return their names."""
+        published = [name for name in names if name in self.table.parts]
+        if not published:
+            self._store(reports, names, self.table)
+            return names
+        with self.table.drafts() as drafts:
+            self._store(reports, names, drafts)
+            differing = self._differing(drafts.read(published), published)
+            rewritten = [name for name in names if name in differing or name not in published]
+            if rewritten:
+                self.table.adopt(drafts, rewritten)
+        return rewritten
 
     def _input_digests(
         self, calendar: Calendar, crosswalk: DataFrame, quarters: Mapping[str, Period]
     ) -> dict[str, str]:
         """A digest of all that each quarter's report depends on: its lines, the cross-walk and the rules."""
-        lines = calendar.lines_by_period(periods_frame(self._spark, quarters), self._rules)
         entries = resolve_crosswalk(crosswalk)
-        hashed = lines.select("report_id", _row_hash(lines)).union(entries.select(F.lit(None), _row_hash(entries)))
-        folded = hashed.groupBy("report_id").agg(F.count("*"), F.bit_xor("hash"))
-        sums = {name: figures for name, *figures in folded.collect()}
+        shared = (*entries.select(F.count("*"), F.bit_xor(_row_hash(entries))).first(), self._rules)
         return {
-            name: hashlib.sha256(repr((sums.get(name), sums.get(None), self._rules)).encode()).hexdigest()
-            for name in quarters
+            name: hashlib.sha256(repr((calendar.checksums(period, self._rules), shared)).encode()).hexdigest()
+            for name, period in quarters.items()
         }
 
     def _differing(self, rebuilt: DataFrame, published: list[str]) -> set[str]:
         """The published quarters whose rebuilt report is not the stored one.
 
-        Another length proves that, and takes only the key columns to find. The rest are compared line by line.
+        Another length proves that, and takes only one column to find. The rest are compared line by line.
         """
         if not published:
             return set()

@@ -69,6 +69,12 @@ class Location:
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self} was written by another job")
 
+    def move_to(self, target: Location) -> None:
+        """Move this to an unused path on the same storage."""
+        self._system.mkdirs(target._path.getParent())
+        if self._system.exists(target._path) or not self._system.rename(self._path, target._path):
+            raise OSError(f"{self} could not be moved to {target}")
+
     @contextmanager
     def drafts(self) -> Iterator[Location]:
         """Make a new hidden folder in this one, and remove that folder again afterwards."""

@@ -6,14 +6,15 @@ Here Spark always writes into a fresh folder, and a small list of the current fo
     {path}/data/{write id}/...           Parquet files, never changed once written
     {path}/versions/0000000007.json      which folder holds each part
 
-Nothing is deleted: superseded folders stay as an audit trail. One job at a time may write to a table.
+Only drafts are deleted: superseded folders stay as an audit trail. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
@@ -64,9 +65,23 @@ class PublishedTable:
         folder = self._write(labelled, "_part")
         names = [name for name in Location(self.spark, f"{self.path}/{folder}").names() if name.startswith("_part=")]
         written = {unquote(name.removeprefix("_part=")): f"{folder}/{name}" for name in names}
-        replaced = dict.fromkeys(parts) | written
-        self.notes = {name: note for name, note in self.notes.items() if name not in replaced}
-        self._commit(self.parts | replaced, rows.schema)
+        self._replace_parts(dict.fromkeys(parts) | written, rows.schema)
+
+    @contextmanager
+    def drafts(self) -> Iterator[PublishedTable]:
+        """A new table that readers of this one do not see. Whatever :meth:`adopt` leaves in it is discarded."""
+        with Location(self.spark, self.path).drafts() as folder:
+            drafts = type(self)(self.spark, str(folder))
+            drafts.version = self.version
+            yield drafts
+
+    def adopt(self, drafts: PublishedTable, parts: Sequence[str]) -> None:
+        """Add or replace these parts, all at once, by moving in what :meth:`publish_each` wrote to :meth:`drafts`."""
+        adopted = {name: drafts.parts[name] for name in parts}
+        source, target = Location(self.spark, drafts.path), Location(self.spark, self.path)
+        for folder in filter(None, adopted.values()):
+            (source / folder).move_to(target / folder)
+        self._replace_parts(adopted, StructType.fromJson(drafts._schema))
 
     def fold(self, parts: Sequence[str]) -> None:
         """If these parts are many, rewrite them as one under the last one's name, so that reading stays cheap."""
@@ -76,10 +91,14 @@ class PublishedTable:
             self._commit({parts[-1]: self._write(rows)} | others, rows.schema)
 
     def annotate(self, notes: Mapping[str, str]) -> None:
-        """Record a note on each named part; it lasts until :meth:`publish_each` replaces the part."""
+        """Record a note on each named part; it lasts until :meth:`publish_each` or :meth:`adopt` replaces the part."""
         self.notes = self.notes | dict(notes)
         self._commit(self.parts, StructType.fromJson(self._schema))
 
+    def _replace_parts(self, replaced: dict[str, str | None], schema: StructType) -> None:
+        self.notes = {name: note for name, note in self.notes.items() if name not in replaced}
+        self._commit(self.parts | replaced, schema)
+
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         self._save(rows.write.partitionBy(*partition_by), f"{self.path}/{folder}")

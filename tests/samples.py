@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 from decimal import Decimal
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from ledger_audit import Period
@@ -67,6 +69,18 @@ def crosswalk(spark: SparkSession, rows: Iterable[tuple] = CROSSWALK) -> DataFra
     return frame(spark, "row_id long, invoice_no string, image_1 string, image_2 string", rows)
 
 
+def counting_passes(lines: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same lines, and a count of how often they have been read, taken at ``row_id`` 1."""
+    passes = lines.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(row_id):
+        passes.add(int(row_id == 1))
+        return True
+
+    return lines.where(counted.asNondeterministic()("row_id")), passes
+
+
 def values(rows: DataFrame | list[dict], *names: str) -> list:
     """The named columns in row order: as tuples, or as plain values if there is one name."""
     found = rows_of(rows.select(*names)) if isinstance(rows, DataFrame) else rows

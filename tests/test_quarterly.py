@@ -3,7 +3,8 @@ from pathlib import Path
 import pytest
 
 from ledger_audit import QuarterlyReports
-from tests.samples import CROSSWALK, LEDGER, crosswalk, ledger, values
+from ledger_audit.rules import STANDARD_RULES, STRICT_RULES
+from tests.samples import CROSSWALK, LEDGER, counting_passes, crosswalk, ledger, values
 
 
 def files_of(reports, quarter):
@@ -55,6 +56,49 @@ def test_a_report_of_another_length_is_not_built_in_full_just_to_compare_it(spar
     assert (reports.refresh(ledger(spark, lines), crosswalk(spark)), compared) == (["2024 Q4"], [])
 
 
+def test_a_refresh_reads_the_ledger_no_more_often_than_one_report_does(spark, tmp_path):
+    reports = QuarterlyReports(spark, str(tmp_path))
+    reports.refresh(ledger(spark), crosswalk(spark))
+    untouched = files_of(reports, "2024 Q4")
+
+    corrected = (1, "Acme", "A-OLD", "P1", "LOE", "9500", "2024-09-01")
+    small_and_unnamed = (20, None, "SMALL", None, None, "5", "2024-11-11")
+    later, passes = counting_passes(ledger(spark, [corrected, *LEDGER[1:], small_and_unnamed]))
+    assert (reports.refresh(later, crosswalk(spark)), passes.value) == (["2024 Q3"], 3)
+    assert 9500 in values(QuarterlyReports(spark, str(tmp_path)).table.read(["2024 Q3"]), "first_amt")
+    assert files_of(reports, "2024 Q4") == untouched
+    assert len(list(tmp_path.rglob("_part=*Q4"))) == 1
+
+
+@pytest.mark.parametrize(
+    ("rules", "late", "rebuilt"),
+    [
+        (STANDARD_RULES, (20, None, None, None, None, None, "2024-09-15"), ["2024 Q3"]),
+        (STANDARD_RULES, LEDGER[1], ["2024 Q3", "2024 Q4"]),
+        (STRICT_RULES, LEDGER[1], ["2024 Q3"]),
+        (STANDARD_RULES, (20, "Dyne", "D-1", "P1", "LOE", "1", "2025-01-01"), ["2024 Q4", "2025 Q1"]),
+        (STANDARD_RULES, (0, "Dyne", "", "P1", "LOE", "1", None), ["2025 Q1"]),
+    ],
+    ids=["nulls", "neighbour twice", "no neighbours", "new neighbour", "undated neighbour"],
+)
+def test_a_late_line_rebuilds_the_quarters_that_select_it(spark, tmp_path, monkeypatch, rules, late, rebuilt):
+    reports = QuarterlyReports(spark, str(tmp_path), rules)
+    monkeypatch.setattr(reports, "_build", lambda *arguments: None)
+    monkeypatch.setattr(reports, "_store_differing", lambda built, names: names)
+    monkeypatch.setattr(reports.table, "annotate", reports.table.notes.update)
+    reports.refresh(ledger(spark), crosswalk(spark))
+    assert reports.refresh(ledger(spark, [*LEDGER, late]), crosswalk(spark)) == rebuilt
+
+
+def test_one_refresh_empties_a_quarter_and_adds_another(spark, tmp_path):
+    reports = QuarterlyReports(spark, str(tmp_path))
+    assert reports.refresh(ledger(spark, []), crosswalk(spark, [])) == []
+    reports.refresh(ledger(spark, LEDGER[:1]), crosswalk(spark, []))
+    assert reports.refresh(ledger(spark, [LEDGER[2]] * 2), crosswalk(spark, [])) == ["2024 Q3", "2024 Q4"]
+    summary = values(reports.summary(), "quarter", "line_count", "amount")
+    assert sorted(summary) == [("2024 Q3", 0, 0), ("2024 Q4", 2, 3000)]
+
+
 def test_the_summary_sorts_only_the_lines_that_open_an_exhibit(spark, tmp_path, capsys):
     reports = QuarterlyReports(spark, str(tmp_path))
     reports.publish(ledger(spark), crosswalk(spark), steps=1)
