Store the period's lines once in a multi-site report

Symptom: multi_site_audit_report read every export in full and parsed its dates on each of three passes, and on a fourth once a bill grew long.
Evidence: On 1,784,030 lines the three scans read 3,568,060 rows each and took 40 of 56 CPU seconds; the period's row range was on a computed id, so it skipped no file.
Fix: Select the period once, by each site's own row ids and by month, and store those lines with their parsed dates for the later passes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 929 -> 518 s, shuffle 0.76 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.54 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 4646 -> 2053 s, shuffle 4.49 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 12.93 -> 9.39 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 934 -> 534 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 1.56 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from ledger_audit.functions.dates import month_number
 from ledger_audit.operators.columns import warn_of_missing_amounts
+from ledger_audit.operators.periods import Calendar
 from ledger_audit.plans.report import finish_report, period_lines, report_source
 from ledger_audit.rules import STANDARD_EXPORT, STANDARD_RULES, AuditRules, ExportFormat, Period
 from ledger_audit.schema import column
 from ledger_audit.sources.ledger_workbooks import LedgerWorkbooks
 from ledger_audit.sources.published import publish_table
 from ledger_audit.sources.workbooks import as_workbooks
+from ledger_audit.workspace import stage
 
 
 class SiteExport(NamedTuple):
@@ -56,10 +60,29 @@ def run_multi_site_report(
         for number, ledger in enumerate(_with_common_types(ledgers))
     )
     lines = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), interleaved)
+    if "inv_ts" in lines.columns and rules.period_rule != "strict":
+        lines = _stored_span(lines, period, len(ledgers))
     numbered = period_lines(lines, crosswalk, period, rules).drop("row_id").withColumnRenamed("_own_row_id", "row_id")
     return publish_table(finish_report(numbered, lines.columns, rules, "site", "inv_ts"), output)
 
 
+def _stored_span(lines: DataFrame, period: Period, site_count: int) -> DataFrame:
+    """The period's span, stored with its dates so that no pass of the report parses them; all lines if it has none.
+
+    The interleaved ``row_id`` is computed and lets no scan skip a file, so its range is put in the sites' own ids.
+    Dates are matched by month, since Spark would parse them once for each end of a range.
+    """
+    span = Calendar(lines).span_months(period)
+    if span is None:
+        return lines
+    if isinstance(lines.schema["_own_row_id"].dataType, NumericType):
+        lowest, highest = (int(row_id) // site_count for row_id in span.row_id_range())
+        # One more on each side, because an id with a fraction was rounded.
+        lines = lines.where(F.col("_own_row_id").between(Decimal(lowest - 1), Decimal(highest + 1)))
+    inside = month_number("inv_ts").isin([month.month for month in span.inside])
+    return stage(lines.where(inside | F.col("row_id").isin(span.neighbours())), "site-lines")
+
+
 def _site_lines(export: SiteExport, output: str) -> DataFrame:
     ledger = export.source
     if export.is_workbooks():

@@ -6,9 +6,12 @@ import pytest
 
 from ledger_audit import ExportFormat, SiteExport, run_multi_site_report
 from ledger_audit.operators.columns import NoAmountsWarning
+from ledger_audit.plans import report as reporting
+from ledger_audit.plans import sites
+from ledger_audit.workspace import stage
 from tests import workbook_files
 from tests.comparing import rows_of
-from tests.samples import crosswalk, frame, values
+from tests.samples import LEDGER, REPORTED_ROW_IDS, counting_passes, crosswalk, frame, ledger, values
 
 DAY_FIRST = ExportFormat({"No.": "invoice_no", "Dated": "inv_date", "Gross": "gross_amt"}, ("dd/MM/yyyy",))
 
@@ -45,6 +48,39 @@ def test_a_site_without_invoice_numbers_is_refused_and_one_without_amounts_point
     assert values(report, "invoice_no", "seq_no") == [("A", 1)]
 
 
+def test_exports_are_read_twice_even_if_a_long_bill_takes_a_further_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reporting, "ROWS_PER_STACK", 2)
+    east, passes = counting_passes(ledger(spark, LEDGER[:9]))
+    exports = [SiteExport("east", east), SiteExport("west", ledger(spark, LEDGER[9:]))]
+    report = run_multi_site_report(exports, crosswalk(spark), str(tmp_path), 2024, [10, 12])
+    assert (values(report.orderBy("line_no"), "row_id"), passes.value) == (REPORTED_ROW_IDS, 2)
+
+
+def test_the_rows_of_the_period_narrow_the_scan_of_each_export(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(sites, "stage", lambda rows, purpose: rows.explain("formatted") or stage(rows, purpose))
+    exports = [SiteExport(site, stage(ledger(spark), site)) for site in ("east", "west")]
+    run_multi_site_report(exports, crosswalk(spark), str(tmp_path), 2025, [1])
+    assert capsys.readouterr().out.count("GreaterThanOrEqual(row_id,15), LessThanOrEqual(row_id,19)") == 2
+
+
+@pytest.mark.parametrize("row_id", ["row_id - 10", "row_id - 0.4", "string(row_id)"])
+def test_storing_the_span_changes_no_report_of_odd_rows(spark, tmp_path, monkeypatch, row_id):
+    neighbour_on_another_day = (2, "Acme", "A-PRE", "P2", "LOE", "100", "2023-01-01")
+    odd = [LEDGER[1], LEDGER[2], neighbour_on_another_day, (17, None, "", None, None, "2000", None), (20, *[None] * 6)]
+    exports = [
+        SiteExport(site, ledger(spark, rows).selectExpr(f"{row_id} AS row_id", "* EXCEPT (row_id)"))
+        for site, rows in {"east": LEDGER[2:8], "idle": [], "west": [*LEDGER, *odd]}.items()
+    ]
+
+    def report():
+        written = run_multi_site_report(exports, crosswalk(spark), str(tmp_path), 2024, [10, 12])
+        return written.dtypes, rows_of(written.orderBy("line_no"))
+
+    stored = report()
+    monkeypatch.setattr(sites, "_stored_span", lambda lines, *arguments: lines)
+    assert stored == report()
+
+
 def test_an_alias_must_name_a_ledger_column():
     with pytest.raises(ValueError, match="vendor"):
         ExportFormat({"Payee": "vendor"})
