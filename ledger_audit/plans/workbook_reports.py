@@ -203,5 +203,5 @@ def write_monthly_workbooks(
     calendar = Calendar(report.report_source(ledger, rules))
     periods = {str(month.first_month): month for month in calendar.months() if month.year == year}
     reports = report.reports_from_calendar(calendar, crosswalk, periods_frame(ledger.sparkSession, periods), rules)
-    delivered = write_report_workbooks(reports, periods, output, rules, max_rows=max_rows)
+    delivered = write_report_workbooks(reports, periods, output, rules, max_rows=max_rows, in_order=True)
     return measure_workbooks(delivered, output, reports.columns)

@@ -73,11 +73,12 @@ def write_report_workbooks(
     rules: AuditRules = STANDARD_RULES,
     file_names: Mapping[str, str] | None = None,
     max_rows: int = MAX_SHEET_ROWS,
+    in_order: bool = False,
 ) -> DataFrame:
     """Write a workbook for each of ``periods``, keyed by ``report_id``, and list the delivered files.
 
     Files get the standard name of their period unless ``file_names`` gives others. A report without lines
-    gets its header only.
+    gets its header only. Reports that come straight from the numbering step are ``in_order``, and need no shuffle.
     """
     if not file_names and len({(period.year, period.first_month) for period in periods.values()}) < len(periods):
         raise ValueError("reports that begin with the same month would share a file; give file_names")
@@ -96,7 +97,7 @@ def write_report_workbooks(
     headers = sheets.select(file_name, "cells", F.lit(settings).alias("kinds"))
     cells, kinds = report_cells(reports, names, rules.export.date_formats)
     lines = reports.select(file_name, "line_no", cells.alias("cells"), kinds.alias("kinds"))
-    delivered = write_workbooks(lines, headers, folder, rules.sheet_name, max_rows)
+    delivered = write_workbooks(lines, headers, folder, rules.sheet_name, max_rows, in_order)
     return sheets.select("report_id", file_name).join(delivered, "file_name")
 
 

@@ -25,7 +25,7 @@ from ledger_audit.sources.workbooks import read_workbook_files
 from tests import workbook_files
 from tests import workbook_samples as samples
 from tests.comparing import rows_of
-from tests.samples import crosswalk, frame, ledger, values
+from tests.samples import LEDGER, crosswalk, frame, ledger, values
 from tests.workbook_files import Formula
 
 STANDARD_NAME = "2024 10 Sales Tax - ENTITY PY d1-4-4.xlsx"
@@ -195,6 +195,33 @@ def test_each_long_sheet_has_a_task_to_itself(spark, tmp_path, monkeypatch):
     assert [line["A"] for name in names for line in sheet_of(tmp_path / name)[1]] == cells
 
 
+def test_the_task_of_a_sheet_sorts_a_list_of_runs_and_no_lines(spark, tmp_path, monkeypatch):
+    def watched(rows, *arguments, original=workbook_sink._write_drafts):
+        sorted_rows.append(rows.count())
+        return original(rows, *arguments)
+
+    sorted_rows, nameless = [], [(number, None, "", None, None, "2500", "2024-10-20") for number in range(20, 120)]
+    monkeypatch.setattr(workbook_sink, "_write_drafts", watched)
+    write_monthly_workbooks(ledger(spark, [*nameless, LEDGER[2], LEDGER[2]]), crosswalk(spark), str(tmp_path), 2024)
+    amounts = values(sheet_of(tmp_path / STANDARD_NAME)[1], "Gross amount of first occurrence")
+    assert amounts == [3000, 0, 2500, *[0] * 99]
+    assert sorted_rows[0] <= 4
+
+
+@pytest.mark.parametrize("in_order", [False, True], ids=["dealt out", "wrongly said to be in order"])
+def test_scattered_lines_reach_their_places_across_runs_and_batches(spark, tmp_path, monkeypatch, configure, in_order):
+    monkeypatch.setattr(workbook_sink, "ROWS_PER_RUN", 3)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    places = ["a1", "b2", "b1", "a3", "a4", "a5", "a6", "a2"]
+    columns = "file_name string, cells array<string>, kinds string"
+    rows = [(f"{place[0]}.xlsx", [None, "", place], "ttt", int(place[1])) for place in places]
+    lines = frame(spark, f"{columns}, line_no long", rows).coalesce(1)
+    headers = frame(spark, columns, [(f"{name}.xlsx", ["A", "B", "Ç"], "   ") for name in "abc"])
+    workbook_sink.write_workbooks(lines, headers, str(tmp_path), "sales tax by invoice", 6, in_order)
+    sheets = {path.stem: values(sheet_of(path)[1], "Ç") for path in tmp_path.glob("*.xlsx")}
+    assert sheets == {"a": ["a1", "a2", "a3", "a4", "a5"], "a (2)": ["a6"], "b": ["b1", "b2"], "c": []}
+
+
 def test_a_failure_in_the_last_part_leaves_the_earlier_report_and_nothing_else(spark, tmp_path):
     _write(spark, tmp_path, ["old"])
     with pytest.raises(Exception, match="no date at all"):
@@ -203,7 +230,7 @@ def test_a_failure_in_the_last_part_leaves_the_earlier_report_and_nothing_else(s
     assert sheet_of(tmp_path / "a.xlsx")[1] == [{"A": "old"}]
 
 
-@pytest.mark.parametrize("step", ["_write_drafts", "_deliver"])
+@pytest.mark.parametrize("step", ["_write_runs", "_write_drafts", "_deliver"])
 def test_tasks_that_are_lost_after_their_work_double_nothing(spark, tmp_path, monkeypatch, step):
     def fail_once(batches):
         yield from batches
